@@ -1,4 +1,8 @@
-"""Times as UTC ``timestamp_ntz`` values, whatever the time zone of the session or the machine."""
+"""Times as UTC ``timestamp_ntz`` values, whatever the time zone of the session or the machine.
+
+``timestamp_diff`` and ``date_trunc`` are avoided: they pass such values through the session's zone,
+and so shift those that fall into a daylight-saving gap.
+"""
 
 from __future__ import annotations
 
@@ -32,7 +36,8 @@ def from_epoch_micros(micros: Column) -> Column:
 
 def epoch_micros(time: Column) -> Column:
     """The microseconds from the start of 1970 to ``time``."""
-    return F.timestamp_diff("MICROSECOND", moment(_EPOCH), time)
+    seconds = (time - moment(_EPOCH)).cast("decimal(18,6)")
+    return (seconds * 1_000_000).cast("bigint")
 
 
 def month_of(time: Column) -> Column:
@@ -51,6 +56,5 @@ def start_of_second(time: Column) -> Column:
 
 
 def _round_down(time: Column, step_micros: int) -> Column:
-    """``date_trunc`` would take a detour through the session's zone, and shift times in its gaps."""
     micros = epoch_micros(time)
     return from_epoch_micros(micros - F.pmod(micros, F.lit(step_micros)))

@@ -88,7 +88,7 @@ def accept_files(tx: Transaction, stage: Stage, feed: FileFeed) -> Load:
 
     Files that an earlier load skipped are tried again; those that it took aren't opened.
     """
-    return accept_lines(tx, stage.lines(feed.pattern, skip=_taken_files(tx, feed.table.name)), feed)
+    return accept_lines(tx, stage.lines(feed.pattern, skip=taken_files(tx, feed.table.name)), feed)
 
 
 def accept_lines(tx: Transaction, lines: DataFrame, feed: FileFeed) -> Load:
@@ -123,7 +123,7 @@ def delivery_order() -> Column:
 def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | None = None) -> Load:
     """Append one ``json_data`` variant per outer-array element of each new file; skip broken files."""
     load_id = uuid.uuid4().hex
-    texts = stage.texts(pattern, skip=_taken_files(tx, table)).select("file_path", "text")
+    texts = stage.texts(pattern, skip=taken_files(tx, table)).select("file_path", "text")
     files = materialize(with_documents(texts, "text"))
     counts = files.selectExpr(
         "file_path",
@@ -145,6 +145,13 @@ def load_report(tables: Snapshot, table: str, load_id: str) -> DataFrame:
     return tables.read(_history_table(table)).where(F.col("load_id") == load_id)
 
 
+def taken_files(tables: Snapshot, table: str) -> DataFrame | None:
+    """The ``file_path`` of every file that the table has taken; None before its first load."""
+    if not tables.has(_history_table(table)):
+        return None
+    return tables.read(_history_table(table)).where(F.col("load_status") != SKIPPED).select("file_path")
+
+
 def _errors_table(table: str) -> str:
     return f"{table}_load_errors"
 
@@ -153,12 +160,6 @@ def _history_table(table: str) -> str:
     return f"{table}_load_history"
 
 
-def _taken_files(tables: Snapshot, table: str) -> DataFrame | None:
-    if not tables.has(_history_table(table)):
-        return None
-    return tables.read(_history_table(table)).where(F.col("load_status") != SKIPPED).select("file_path")
-
-
 def _file_counts(numbered_lines: DataFrame, errors: DataFrame, feed: FileFeed) -> DataFrame:
     """Records and errors per file. Counting over all lines keeps files that hold only a header."""
     lines = numbered_lines.select("file_path", feed.file_format.is_record().alias("is_record"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import from_epoch_micros
 from quayside.operators.joins import lookup
-from quayside.sources.json_text import is_one_value, parse_wrapped
+from quayside.sources.json_text import END_MARKER, with_parsed
 from quayside.sources.stage import Stage
 from quayside.workspace import materialize
 
@@ -67,9 +67,9 @@ def query_history(logs: Stage, pattern: str | None = None) -> DataFrame:
 
 def _facts(lines: DataFrame) -> DataFrame:
     """Boil the logs down in one pass: repeated events to the first, and a stage's tasks to their sum."""
-    parsed = lines.withColumn("parsed", parse_wrapped(F.col("line"), EVENT_TYPE))
-    kind = F.when(is_one_value(F.col("parsed")), F.regexp_extract("parsed.value.Event", _KIND, 1))
-    events = parsed.select("file_path", "split_start", "row", kind.alias("kind"), "parsed.value.*")
+    parsed = with_parsed(lines, "event", F.col("line"), EVENT_TYPE, f'{{"Event":"{END_MARKER}"}}')
+    kind = F.regexp_extract("event.Event", _KIND, 1)
+    events = parsed.select("file_path", "split_start", "row", kind.alias("kind"), "event.*")
     execution_id = """CASE WHEN kind = 'JobStart' THEN try_cast(Properties.`spark.sql.execution.id` AS bigint)
                            WHEN kind LIKE 'SQLExecution%' THEN executionId END"""
     # Other lines drop out by exploding into nothing. A filter would be pushed down and parse them twice.

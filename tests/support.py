@@ -13,6 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.sources.literals import literal_rows
@@ -99,7 +100,14 @@ def executed_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-# Makes small inputs take the paths of large ones: nothing is broadcast and files are read in many pieces.
+def largest_partition_share(rows: DataFrame, of: int) -> float:
+    """The share that the busiest final task has of the rows, which must number ``of``."""
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == of
+    return max(sizes) / of
+
+
+# Makes small inputs take the paths of large ones: no table is broadcast and no tasks are merged.
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
