@@ -1,0 +1,14 @@
+"""Testing membership in long lists of numbers."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_one_of(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether a ``bigint`` SQL expression is among ``numbers``. ``isin`` would call the JVM once for each."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.sets import is_one_of
 from quayside.session import shuffle_partitions
 
 HOT_KEY_ROWS = 25_000
@@ -51,7 +52,7 @@ def lookup(
     if not hot:
         return facts.join(dimension, keys, how)
 
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
+    is_hot = is_one_of(key_hash, hot)
     salts = shuffle_partitions(facts.sparkSession)
     # The input partition spreads even identical rows, and is the same again when a task is retried.
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))

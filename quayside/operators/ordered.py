@@ -1,25 +1,27 @@
 """Running totals and neighbouring rows, without a whole group in one task.
 
 A window partitioned by key hands a hot key to a single task, and a window without a key hands it
-everything. Here the sort order is cut into slices of about equal size at sampled rows. Windows run
-inside a slice, and what a group carries over from its other slices is joined on afterwards. Only
-the groups at the two ends of a slice carry anything, so that table has at most two rows per slice.
+everything. Here each large group is cut, at sampled rows, into slices of about equal size. Windows
+run inside a slice, and what a slice carries over from the rest of its group is joined on
+afterwards. That table has at most two rows per cut, and the cuts are limited, so it is broadcast.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from quayside.functions.sets import is_one_of
 from quayside.session import shuffle_partitions
 
 SLICES_PER_TASK = 8
 ROWS_PER_SLICE = 1_000_000
-MAX_SLICES = 32_768
+MAX_CUTS = 65_535
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -78,7 +80,7 @@ def _neighbour(row: Column, shift: Callable[..., Column], outermost: Callable[..
 
 
 class SlicedOrder:
-    """An ascending order within groups, nulls first, cut into slices.
+    """An ascending order within groups, nulls first, in which the large groups are cut into slices.
 
     The cuts are sampled from ``like``, which needs only the ``by`` and ``order`` columns. They decide
     how evenly work is spread and never the result, so ``like`` may be the raw table of which the
@@ -88,61 +90,58 @@ class SlicedOrder:
     def __init__(self, like: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self._by, self._order = list(by), list(order)
         self._group = F.struct(F.lit(0).alias("_all"), *by)
-        self._position = F.struct(self._group.alias("group"), F.struct(*order).alias("order"))
+        group_hash = f"xxhash64({', '.join(['0', *by])})"
+        self._position = F.expr(f"struct({group_hash} AS _hash, {', '.join(order)})")
 
         positions = like.select(self._position.alias("position"))
-        total = positions.count()
-        wanted = max(SLICES_PER_TASK * shuffle_partitions(like.sparkSession), total // ROWS_PER_SLICE)
-        sample = positions.sample(min(wanted, MAX_SLICES, total) / max(total, 1), seed=0)
-        cuts = {row[0] for row in sample.select(F.to_json("position", _EXACT_TIMES)).collect()}
-
-        cuts_type = ArrayType(positions.schema["position"].dataType)
-        self._cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type, _EXACT_TIMES))
-        self._strides = [1 << bit for bit in reversed(range(max(len(cuts), 1).bit_length()))]
+        self._cuts_type = ArrayType(positions.schema["position"].dataType)
+        sample = _sorted_sample(positions)
+        large = {group for group, drawn in Counter(group for group, _ in sample).items() if drawn > 1}
+        self._cuts = list(dict.fromkeys(cut for group, cut in sample if group in large))
+        self._is_cut = is_one_of(group_hash, large)
 
     def scan(self, rows: DataFrame, *passes: Mapping[str, Measure]) -> DataFrame:
         """Add one column per measure. A pass may use the columns of earlier passes.
 
         ``order`` must identify a row within its group, so fold ties and copies into one row first.
         """
-        rows = rows.withColumn("_slice", self._slice_number())
+        rows = self._with_slice(rows)
         for measures in passes:
             rows = self._add(rows, measures)
         return rows.drop("_slice")
 
-    def _slice_number(self) -> Column:
-        """The number of cuts at or before the row, by binary search."""
-
-        def advance(passed: Column, stride: Column) -> Column:
-            reached = F.try_element_at(self._cuts, passed + stride) <= self._position
-            return F.when(reached, passed + stride).otherwise(passed)
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts at or before the row; 0 in a group that isn't cut.
 
-        return F.aggregate(F.lit(self._strides), F.lit(0), advance)
+        The binary search is unrolled into one projection per level. That compiles to straight code,
+        where a loop in a higher-order function would be interpreted for every row.
+        """
+        rows = rows.withColumns({"_position": F.when(self._is_cut, self._position), "_slice": F.lit(0)})
+        number, position = F.col("_slice"), F.col("_position")
+        for level in reversed(range(len(self._cuts).bit_length())):
+            pivots = ",".join(self._cuts[2**level - 1 :: 2 ** (level + 1)])
+            pivot = F.get(F.from_json(F.lit(f"[{pivots}]"), self._cuts_type, _EXACT_TIMES), number)
+            rows = rows.withColumn("_slice", 2 * number + F.when(position >= pivot, 1).otherwise(0))
+        return rows.drop("_position")
 
     def _add(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        carry = self._carry(rows, measures)
         in_slice = Window.partitionBy(*self._by, "_slice").orderBy(*self._order)
+        own = {name: measure.in_slice(in_slice) for name, measure in measures.items()}
+        whole = {name: measure.combined(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()}
         same_slice = (self._group == F.col("_group")) & (F.col("_slice") == F.col("_carried_to"))
         return (
-            rows.withColumns({name: measure.in_slice(in_slice) for name, measure in measures.items()})
-            .join(F.broadcast(carry), same_slice, "left")
-            .withColumns(
-                {
-                    name: measure.combined(F.col(name), F.col(f"_carried.{name}"))
-                    for name, measure in measures.items()
-                }
-            )
+            rows.withColumns(own)
+            .join(F.broadcast(self._carry(rows, measures)), same_slice, "left")
+            .withColumns(whole)
             .drop("_group", "_carried_to", "_carried")
         )
 
     def _carry(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         """What each slice of a cut group takes over from the group's other slices."""
-        number = F.col("_slice")
-        groups_at_ends = [F.get(self._cuts, end)["group"] for end in (number - 1, number)]
         order = F.struct(*self._order)
         summaries = (
-            rows.where((self._group == groups_at_ends[0]) | (self._group == groups_at_ends[1]))
-            .groupBy(self._group.alias("_group"), number.alias("_carried_to"))
+            rows.where(self._is_cut)
+            .groupBy(self._group.alias("_group"), F.col("_slice").alias("_carried_to"))
             .agg(*[measure.slice_summary(order).alias(name) for name, measure in measures.items()])
         )
         slices = Window.partitionBy("_group").orderBy("_carried_to")
@@ -150,6 +149,15 @@ class SlicedOrder:
         return summaries.select("_group", "_carried_to", F.struct(*carried).alias("_carried"))
 
 
+def _sorted_sample(positions: DataFrame) -> list[Row]:
+    """About one position per wanted slice, and never more than ``MAX_CUTS``: its group's hash and its JSON."""
+    total = positions.count()
+    wanted = max(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), total // ROWS_PER_SLICE)
+    sample = positions.sample(min(wanted, MAX_CUTS // 2, total) / max(total, 1), seed=0)
+    first = sample.orderBy("position").limit(MAX_CUTS)
+    return first.select("position._hash", F.to_json("position", _EXACT_TIMES)).collect()
+
+
 def number_rows(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
     """Number all rows without gaps from ``after + 1``. ``rows`` is read several times."""
     numbered = SlicedOrder(rows, [], order).scan(rows, {name: running_sum(F.lit(1))})
