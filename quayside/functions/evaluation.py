@@ -1,4 +1,4 @@
-"""Testing membership in long lists of numbers."""
+"""Ways of writing an expression that cost less than the obvious one."""
 
 from __future__ import annotations
 
@@ -12,3 +12,12 @@ def is_one_of(expression: str, numbers: Iterable[int]) -> Column:
     """Whether a ``bigint`` SQL expression is among ``numbers``. ``isin`` would call the JVM once for each."""
     listed = ", ".join(f"{number}L" for number in sorted(numbers))
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, for a new column that later filters read instead of computing it again.
+
+    Spark pushes a filter below a projection and copies the projected expression to every use. It
+    doesn't push one below a generator.
+    """
+    return F.explode(F.array(value))

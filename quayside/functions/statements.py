@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # Repeats are possessive so that the JVM's matcher needs no stack, however long a statement is.
 _LITERAL = r"'[^']*+'(?:'[^']*+')*+"
-_WHITE_SPACE = r"[ \t\r\n]++"
+_UNEVEN_SPACE = r"[ \t\r\n]{2,}+|[\t\r\n]"
 _NUMBER = r"(?<![a-z0-9_])[0-9]++(?![a-z0-9_])"
 _PLACEHOLDER_CHAIN = r"\?(?:(?:\.|, ?+)\?)++"
 
@@ -19,8 +19,10 @@ _SOURCE = r"(?<= )(?:from|join|clone)(?= ([^ ]++))"
 
 def plain_words(statement: Column) -> Column:
     """The statement with its ASCII letters in lower case and single spaces between its words."""
-    lowered = F.translate(statement, ascii_uppercase, ascii_lowercase)
-    return F.trim(F.regexp_replace(lowered, _WHITE_SPACE, " "))
+    is_ascii = F.length(statement) == F.octet_length(statement)
+    letter_by_letter = F.translate(statement, ascii_uppercase, ascii_lowercase)
+    lowered = F.when(is_ascii, F.lower(statement)).otherwise(letter_by_letter)
+    return F.trim(F.regexp_replace(lowered, _UNEVEN_SPACE, " "))
 
 
 def statement_shape(statement: Column) -> Column:
@@ -29,6 +31,11 @@ def statement_shape(statement: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(words, _NUMBER, "?"), _PLACEHOLDER_CHAIN, "?")
 
 
+def may_write_table(statement: Column) -> Column:
+    """A look at the first word, which spares most statements a closer reading."""
+    return statement.rlike(r"(?i)\A[ \t\r\n]*+(?:insert|create)")
+
+
 def table_written(words: Column) -> Column:
     """The table that a statement in :func:`plain_words` fills; null if it fills none."""
     return F.nullif(F.regexp_extract(words, _TARGET, 1), F.lit(""))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.sets import is_one_of
+from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
 
 HOT_KEY_ROWS = 25_000

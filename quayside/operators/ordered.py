@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from quayside.functions.sets import is_one_of
+from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
 
 SLICES_PER_TASK = 8

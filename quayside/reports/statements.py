@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.statements import plain_words, statement_shape, table_written, tables_read
+from quayside.functions.evaluation import computed_once
+from quayside.functions.statements import may_write_table, plain_words, statement_shape, table_written, tables_read
 from quayside.operators.graphs import shortest_paths
 from quayside.operators.joins import lookup
 
@@ -93,7 +94,8 @@ def slow_outliers(history: DataFrame, min_statements: int = 10, max_slowdown: fl
 
 def table_lineage(history: DataFrame) -> DataFrame:
     """Which tables feed which others, directly or through any number of steps, and in how few ``hops``."""
-    statements = history.where(SUCCEEDED).select(plain_words(F.col("query_text")).alias("words"))
-    words = F.col("words")
+    text, words = F.col("query_text"), F.col("words")
+    candidates = history.where(SUCCEEDED).where(may_write_table(text))
+    statements = candidates.select(computed_once(plain_words(text)).alias("words"))
     feeds = statements.select(table_written(words).alias("target"), F.explode(tables_read(words)).alias("source"))
     return shortest_paths(feeds).toDF("source_table", "target_table", "hops")

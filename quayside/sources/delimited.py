@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.declarations import BAD_VALUE, Check, Table, first_error
+from quayside.functions.evaluation import computed_once
 from quayside.functions.text import convert
 from quayside.operators.joins import lookup
 from quayside.workspace import materialize
@@ -31,7 +32,7 @@ class DelimitedFormat:
 
     def records(self, numbered_lines: DataFrame) -> DataFrame:
         """The lines that are records, each with its ``fields``."""
-        fields = F.split("line", re.escape(self.delimiter))
+        fields = computed_once(F.split("line", re.escape(self.delimiter)))
         return numbered_lines.where(self.is_record()).withColumn("fields", fields)
 
     def field(self, position: int) -> Column:
@@ -80,4 +81,5 @@ def typed_records(numbered_lines: DataFrame, file_format: DelimitedFormat, table
             value = F.when(found > position, value).otherwise(field.default_value())
         values.append(value.alias(field.name))
     records = table.with_computed(file_format.records(numbered_lines).select("*", *values))
-    return records.withColumn("error", first_error([*checks, *table.checks(numbered=False)])).drop("fields")
+    error = first_error([*checks, *table.checks(numbered=False)])
+    return records.withColumn("error", computed_once(error)).drop("fields")

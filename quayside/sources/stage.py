@@ -86,11 +86,9 @@ class Stage:
     def _open(self, reader: DataFrameReader | DataStreamReader, pattern: str | None) -> DataFrame:
         with batched_listing(self.spark):
             rows = reader.option("recursiveFileLookup", True).load(self.url)
-        # Spark reports URIs, in which a plus sign stands for itself and not for a space.
-        url = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         rows = rows.select(
             "*",
-            F.substr(url, F.lit(len(self.url) + 2)).alias("file_path"),
+            F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(self.url) + 2)).alias("file_path"),
             from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
@@ -122,6 +120,11 @@ def reading_order() -> Column:
     return F.monotonically_increasing_id()
 
 
+def _unescaped(uri: Column) -> Column:
+    """Spark reports files as URIs, in which a plus sign stands for itself and not for a space."""
+    return F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+
+
 def _line_columns() -> list[Column]:
     """Lines end in LF or CRLF. A carriage return anywhere else is data."""
     line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
