@@ -2,27 +2,37 @@
 
 from __future__ import annotations
 
-import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from quayside.database import Database
 from quayside.ingest import contacts, directory, retail
 from quayside.operators import audit, loading, validation
 from quayside.operators.mapping import ColumnMapping
-from quayside.plans import changes, elt, files, operations, rules, sales, streams, tables
-from quayside.plans import directory as directory_jobs
-from quayside.schemas import CUSTOMER_CHANGES, CUSTOMERS, MAPPING_RULES, VALIDATION_RULES
+from quayside.operators.replica import Replica
+from quayside.plans.catalog import JOBS, job_arguments, job_defaults
+from quayside.plans.elt import full_elt_run
+from quayside.schemas import (
+    CREDIT_USAGE,
+    CUSTOMER_CHANGES,
+    CUSTOMERS,
+    MAPPING_RULES,
+    ORDER_CHANGES,
+    ORDERS,
+    VALIDATION_RULES,
+)
 from quayside.session import build_session
 from quayside.sources.literals import literal_rows
 from quayside.sources.rest import live_fetch, recorded_fetch
 from quayside.sources.stage import Stage
-from quayside.streaming.changes import change_log_task
-from quayside.streaming.tasks import Feed
+from quayside.streaming import changes
+from quayside.streaming.files import file_load_task
+from quayside.streaming.quota import MONTHLY_USAGE, usage_task
+from quayside.streaming.tasks import Feed, Task
 
 FEEDS = {
     "contacts": contacts.CONTACT_FILES,
@@ -32,34 +42,60 @@ FEEDS = {
     "order-items": retail.NEW_ORDER_ITEMS,
 }
 
-JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: job
-    for module in (files, directory_jobs, tables, rules, changes, sales, operations, streams, elt)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+# Each streaming task, made from its database and the location that it watches.
+TASKS: dict[str, Callable[[Database, str], Task]] = {
+    "change-log": lambda db, url: changes.change_log_task(db, Feed(db.spark, CUSTOMER_CHANGES, url)),
+    "change-rate": lambda db, url: changes.change_rate_task(db, Feed(db.spark, CUSTOMER_CHANGES, url)),
+    "validation": lambda db, url: changes.validation_task(db, Feed(db.spark, CUSTOMER_CHANGES, url)),
+    "orders": lambda db, url: changes.replica_task(db, Feed(db.spark, ORDER_CHANGES, url), Replica(ORDERS)),
+    "quota": lambda db, url: usage_task(db, Feed(db.spark, CREDIT_USAGE, url)),
+    "contacts": lambda db, url: file_load_task(db, Stage(db.spark, url), contacts.CONTACT_FILES),
 }
 
+# The tables that take upserts, whose current rows are put together when they are read.
+KEYED_TABLES = (
+    contacts.CURRENT_CONTACTS,
+    directory.CURRENT_USERS,
+    retail.ORDER_TOTALS,
+    changes.HOURLY_CHANGES,
+    MONTHLY_USAGE,
+    Replica(CUSTOMERS),
+    Replica(ORDERS),
+)
+
 
 def list_jobs(options: Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs and their parameters."""
     for name, job in JOBS.items():
-        print(f"{name}: {job.__doc__.splitlines()[0]}")
+        parameters = ", ".join(job_defaults(job))
+        print(f"{name}: {job.__doc__.splitlines()[0]}" + (f" [{parameters}]" if parameters else ""))
 
 
 def run_job(options: Namespace) -> None:
     """Run a ready-made job over a data folder, and show or save its result."""
-    _emit(JOBS[options.job](build_session(options.job), options.data_dir), options)
+    job = JOBS[options.job]
+    try:
+        arguments = job_arguments(job, options.parameters)
+    except ValueError as mistake:
+        raise SystemExit(f"{options.job}: {mistake}") from None
+    _emit(job(build_session(options.job), options.data_dir, **arguments), options)
 
 
 def run_elt(options: Namespace) -> None:
     """Run the whole ELT into a database, resuming at the first unfinished step."""
-    _emit(elt.full_elt_run(build_session(), options.data_dir, options.database), options)
+    _emit(full_elt_run(build_session(), options.data_dir, options.database, options.label), options)
 
 
 def add_table(options: Namespace) -> None:
     """Create or replace a table from Parquet data."""
     with _database(options).transaction() as tx:
         tx.replace(options.table, tx.spark.read.parquet(options.location))
+        loading.forget_loads(tx, options.table)
+
+
+def list_stage(options: Namespace) -> None:
+    """List a stage's files without opening them."""
+    _emit(Stage(build_session(), options.stage).files(options.pattern), options)
 
 
 def load(options: Namespace) -> None:
@@ -70,6 +106,14 @@ def load(options: Namespace) -> None:
     _emit(loading.load_report(db.snapshot(), feed.table.name, load_id), options)
 
 
+def load_json(options: Namespace) -> None:
+    """Load a stage's new JSON files as documents and report on each."""
+    db = _database(options)
+    with db.transaction() as tx:
+        load_id = loading.load_json_files(tx, Stage(db.spark, options.stage), options.table, options.pattern).load_id
+    _emit(loading.load_report(db.snapshot(), options.table, load_id), options)
+
+
 def show_load_errors(options: Namespace) -> None:
     """Show which records of a past load failed and why."""
     table = FEEDS[options.feed].table.name
@@ -118,10 +162,9 @@ def summarize_emails(options: Namespace) -> None:
     print(audit.audit_emails(db, db.read(CUSTOMERS.name)))
 
 
-def log_changes(options: Namespace) -> None:
-    """Append a feed's customer changes to the change log, until stopped."""
-    db = _database(options)
-    task = change_log_task(db, Feed(db.spark, CUSTOMER_CHANGES, options.feed))
+def stream(options: Namespace) -> None:
+    """Run a streaming task on what is delivered to a location, until stopped."""
+    task = TASKS[options.task](_database(options), options.location)
     if options.once:
         task.catch_up()
     else:
@@ -130,9 +173,12 @@ def log_changes(options: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run Spark SQL over the database's tables, as they are or as they were."""
-    db = _database(options)
-    db.snapshot(options.at).create_views()
-    _emit(db.spark.sql(options.statement), options)
+    tables = _database(options).snapshot(options.at)
+    tables.create_views()
+    for keyed in KEYED_TABLES:
+        if keyed.exists(tables):
+            keyed.read(tables).createOrReplaceTempView(keyed.name)
+    _emit(tables.spark.sql(options.statement), options)
 
 
 def _database(options: Namespace) -> Database:
@@ -150,8 +196,11 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    database, table, result = (ArgumentParser(add_help=False) for _ in range(3))
+    database, feed, stage, pattern, table, result = (ArgumentParser(add_help=False) for _ in range(6))
     database.add_argument("database", help="location of the database")
+    feed.add_argument("feed", choices=FEEDS)
+    stage.add_argument("stage", help="URL of the stage")
+    pattern.add_argument("--pattern", help="regular expression for the whole path of a file within the stage")
     table.add_argument("--table", default=CUSTOMERS.name)
     result.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     result.add_argument("--output", help="save the whole result as Parquet at this new location instead")
@@ -165,17 +214,19 @@ def _parser() -> ArgumentParser:
     run = command("run", run_job, result)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
-    command("elt", run_elt, database, result).add_argument("data_dir")
+    run.add_argument("parameters", nargs="*", metavar="name=value")
+    elt = command("elt", run_elt, database, result)
+    elt.add_argument("data_dir")
+    elt.add_argument("--label", default="first", help="repeat a run's label to resume it; a new one starts over")
 
     add = command("add-table", add_table, database)
     add.add_argument("table")
     add.add_argument("location")
-    loader = command("load", load, database, result)
-    loader.add_argument("feed", choices=FEEDS)
-    loader.add_argument("stage", help="URL of the stage")
-    errors = command("load-errors", show_load_errors, database, result)
-    errors.add_argument("feed", choices=FEEDS)
-    errors.add_argument("load_id")
+    command("list-stage", list_stage, stage, pattern, result)
+    command("load", load, database, feed, stage, result)
+    documents = command("load-json", load_json, database, stage, pattern, result)
+    documents.add_argument("--table", default=contacts.CONTACT_DOCUMENTS)
+    command("load-errors", show_load_errors, database, feed, result).add_argument("load_id")
     origin = command("ingest-users", ingest_users, database, result).add_mutually_exclusive_group(required=True)
     origin.add_argument("--urls", nargs="+", help="pages to request")
     origin.add_argument("--replies", help="location of recorded replies")
@@ -185,10 +236,11 @@ def _parser() -> ArgumentParser:
     command("audit", audit_table, database, table, result)
     command("email-summary", summarize_emails, database)
 
-    log = command("log-changes", log_changes, database)
-    log.add_argument("feed", help="folder into which the changes are delivered")
-    log.add_argument("--every", default="1 minute", help="polling interval")
-    log.add_argument("--once", action="store_true", help="stop when the changes delivered so far are logged")
+    task = command("stream", stream, database)
+    task.add_argument("task", choices=TASKS)
+    task.add_argument("location", help="folder into which the rows or files are delivered")
+    task.add_argument("--every", default="1 minute", help="polling interval")
+    task.add_argument("--once", action="store_true", help="stop when what has been delivered so far is consumed")
     sql = command("sql", query, database, result)
     sql.add_argument("statement")
     sql.add_argument("--at", type=datetime.fromisoformat, help="UTC time of the state to read")

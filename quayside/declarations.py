@@ -35,9 +35,10 @@ class Field:
         """What the column holds when an insert omits it."""
         return F.expr(f"CAST({self.default or 'NULL'} AS {self.type})")
 
-    def computed_value(self) -> Column:
-        """The value derived from the rest of the row; null if it doesn't fit the type."""
-        return F.expr(f"TRY_CAST({self.computed} AS {self.type})")
+    @property
+    def value_sql(self) -> str:
+        """The column's value in SQL. A computed one is derived from its row, and null if it doesn't fit the type."""
+        return f"TRY_CAST({self.computed} AS {self.type})" if self.computed else self.name
 
 
 class Check(NamedTuple):
@@ -102,7 +103,7 @@ class Table:
 
     def with_computed(self, rows: DataFrame) -> DataFrame:
         """Add or refresh the computed columns."""
-        values = {field.name: field.computed_value() for field in self.fields if field.computed}
+        values = {field.name: F.expr(field.value_sql) for field in self.fields if field.computed}
         return rows.withColumns(values) if values else rows
 
     def checks(self, numbered: bool = True) -> list[Check]:
@@ -114,6 +115,6 @@ class Table:
             if field.max_length is not None:
                 checks.append(Check(TOO_LONG, field.name, F.length(field.name) > field.max_length))
             if field.computed:
-                overflows = F.expr(field.computed).isNotNull() & field.computed_value().isNull()
+                overflows = F.expr(f"({field.computed}) IS NOT NULL AND {field.value_sql} IS NULL")
                 checks.append(Check(OUT_OF_RANGE, field.name, overflows))
         return checks

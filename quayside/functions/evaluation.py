@@ -14,8 +14,8 @@ def is_one_of(expression: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"{expression} IN ({listed})" if listed else "false")
 
 
-def computed_once(value: Column) -> Column:
-    """``value``, for a new column that later filters read instead of computing it again.
+def computed_once(value: Column | str) -> Column:
+    """``value``, for a column that later filters read instead of computing it again.
 
     Spark pushes a filter below a projection and copies the projected expression to every use. It
     doesn't push one below a generator.

@@ -15,6 +15,7 @@ _PLACEHOLDER_CHAIN = r"\?(?:(?:\.|, ?+)\?)++"
 
 _TARGET = r"\A(?:insert into|create table|create or replace table) ([^ ]++)"
 _SOURCE = r"(?<= )(?:from|join|clone)(?= ([^ ]++))"
+_DOTTED_NAME = r"\A[^(),;']++"
 
 
 def plain_words(statement: Column) -> Column:
@@ -44,3 +45,8 @@ def table_written(words: Column) -> Column:
 def tables_read(words: Column) -> Column:
     """The tables that a statement in :func:`plain_words` selects from, joins or clones."""
     return F.regexp_extract_all(words, F.lit(_SOURCE), 1)
+
+
+def table_name(word: Column) -> Column:
+    """The dotted name that a word starts with, as in ``sales.orders);``. Null for the start of a subquery."""
+    return F.regexp_substr(word, F.lit(_DOTTED_NAME))

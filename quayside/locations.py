@@ -19,11 +19,6 @@ class Folder:
     def _child(self, name: str):
         return self._path(f"{self.url}/{name}")
 
-    def create(self) -> Folder:
-        """Make the folder if it is missing."""
-        self._fs.mkdirs(self._child(""))
-        return self
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
@@ -51,9 +46,10 @@ class Folder:
 class TemporaryFolder(Folder):
     """A new, uniquely named folder that is removed when the application ends, or earlier on request."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        super().__init__(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-        self._fs.deleteOnExit(self.create()._child(""))
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._child(""))
+        self._fs.deleteOnExit(self._child(""))
 
     def remove(self) -> None:
         """Remove the folder and what was written into it."""

@@ -72,7 +72,8 @@ def _contract(chunk: pa.Table) -> pa.RecordBatch:
     """Offer each node the node of lowest priority that the chunk's own edges connect it to."""
     a, b, a_priority, b_priority = (column.to_numpy() for column in chunk.columns)
     # The hash is one-to-one on 64-bit values, so a priority identifies its node.
-    priorities, first_use, ends = np.unique(np.concatenate([a_priority, b_priority]), return_index=True, return_inverse=True)
+    of_both_ends = np.concatenate([a_priority, b_priority])
+    priorities, first_use, ends = np.unique(of_both_ends, return_index=True, return_inverse=True)
     nodes = np.concatenate([a, b])[first_use]
     left, right = np.split(ends, 2)
     root = np.arange(len(nodes))

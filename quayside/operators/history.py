@@ -7,7 +7,6 @@ depends on row order, and copies are folded before any window sees them.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
 
@@ -76,20 +75,21 @@ class History:
         changed = decided.where("decision.row IS NOT NULL").select("decision.row.*")
         return self.snapshot.join(decided, self.key, "left_anti").unionByName(changed)
 
-    def states(self, touched: Column, **counted: Column) -> DataFrame:
-        """Several states, from one pass over the feed, of each key that has a ``touched`` change.
+    def states(self, touched: Column | None = None, **counted: Column) -> DataFrame:
+        """Several states, from one pass over the feed, of all keys or of those with a ``touched`` change.
 
         Each keyword gives a struct column with the row under the changes that satisfy its condition,
         null if the key is then absent. ``last_changed_at`` is the time of the key's last change.
         """
         decided = self.changes.groupBy(self.key).agg(
-            F.bool_or(touched).alias("touched"),
+            F.bool_or(F.lit(True) if touched is None else touched).alias("touched"),
             F.max("changed_at").alias("last_changed_at"),
             *[self._decision(condition).alias(name) for name, condition in counted.items()],
         )
         originals = self.snapshot.select(self.key, self._row().alias("original"))
+        both = decided.where("touched").join(originals, self.key, "full" if touched is None else "left")
         rows = [f"IF({name} IS NULL, original, {name}.row) AS {name}" for name in counted]
-        return decided.where("touched").join(originals, self.key, "left").selectExpr(self.key, "last_changed_at", *rows)
+        return both.selectExpr(self.key, "last_changed_at", *rows)
 
     def net_changes(self, old: Column, new: Column) -> DataFrame:
         """The rows that differ between two states, each given as a condition on the changes it counts."""
@@ -147,12 +147,9 @@ class History:
         decision = F.struct(change_rank().alias("rank"), F.when(is_insert(), F.struct(column)).alias("row"))
         unranked = F.lit(None).cast("struct<commit_version: bigint, is_insert: boolean, change_id: bigint>")
         original = F.struct(unranked.alias("rank"), F.struct(column).alias("row"))
-        steps = stack(
-            [
-                self.snapshot.select(self.key, original.alias("decision")),
-                self.changes.groupBy(self.key, day).agg(F.max(decision).alias("decision")).where(F.col("day") <= last_day),
-            ]
-        )
+        daily = self.changes.groupBy(self.key, day).agg(F.max(decision).alias("decision"))
+        originals = self.snapshot.select(self.key, original.alias("decision"))
+        steps = stack([originals, daily.where(F.col("day") <= last_day)])
         by_key = Window.partitionBy(self.key).orderBy("day")
         moves = (
             steps.withColumn("arrived", F.max("decision").over(by_key)["row"])

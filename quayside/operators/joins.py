@@ -9,23 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
+from quayside.sizes import fits_broadcast
 
 HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size for ``rows``. It comes from file sizes and runs no job."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def lookup(
     facts: DataFrame,
     dimension: DataFrame,

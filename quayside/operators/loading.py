@@ -12,14 +12,15 @@ from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import Table
 from quayside.operators.joins import lookup
 from quayside.operators.writes import append_numbered
-from quayside.sources.delimited import DelimitedFormat, number_lines, typed_records
+from quayside.sizes import measured
+from quayside.sources.delimited import DelimitedFormat, LandedFiles
 from quayside.sources.json_text import one_row_per_document, with_documents
 from quayside.sources.stage import Stage
 from quayside.workspace import materialize
@@ -28,6 +29,9 @@ LOADED = "LOADED"
 PARTLY_LOADED = "PARTLY_LOADED"
 SKIPPED = "SKIPPED"
 
+# Sorts accepted records by file, then by line.
+FILE_ORDER = ("file_path", "position")
+
 
 class OnError(Enum):
     """What a bad record costs: the whole load, its file, or only itself."""
@@ -60,6 +64,10 @@ class FileFeed:
         """The loaded table's columns. Rows that get no id are traced by their ``file_path`` instead."""
         return self.table.schema if self.issues_ids else f"file_path string, {self.table.schema}"
 
+    def land(self, stage: Stage) -> LandedFiles:
+        """Read and check all of the feed's files, without loading any."""
+        return LandedFiles(stage.lines(self.pattern), self.file_format, self.table)
+
 
 class Load(NamedTuple):
     """A load's id and the rows that it accepted."""
@@ -77,7 +85,7 @@ def store_load(tx: Transaction, feed: FileFeed, load: Load) -> Load:
     """Append accepted records, and return them as stored. Ids are issued in file and line order."""
     table = feed.table
     if feed.issues_ids:
-        stored = append_numbered(tx, table, load.rows.drop("modified_at"), order=["file_path", "line_no"])
+        stored = append_numbered(tx, table, load.rows, FILE_ORDER)
     else:
         stored = tx.append(table.name, load.rows.select("file_path", *table.columns))
     return Load(load.load_id, stored.result())
@@ -92,32 +100,27 @@ def accept_files(tx: Transaction, stage: Stage, feed: FileFeed) -> Load:
 
 
 def accept_lines(tx: Transaction, lines: DataFrame, feed: FileFeed) -> Load:
-    """Log the outcome for the lines of some whole files, and return their good records.
+    """Log the outcome for the lines of some whole files, and return the records to be loaded.
 
-    Each record has its ``file_path``, ``modified_at`` and ``line_no``.
+    Each has its ``file_path``, ``modified_at`` and ``position``.
     """
     load_id = uuid.uuid4().hex
-    numbered = number_lines(lines)
-    records = typed_records(numbered, feed.file_format, feed.table)
-    errors = records.where("error IS NOT NULL").select(
-        F.lit(load_id).alias("load_id"), "file_path", "line_no", "error.*", F.col("line").alias("rejected_record")
-    )
+    landed = LandedFiles(lines, feed.file_format, feed.table)
+    good, bad = landed.good_records(), landed.bad_records()
     if feed.on_error is OnError.ABORT:
-        if first := errors.orderBy("file_path", "line_no").first():
+        if first := bad.orderBy("file_path", "line_no").first():
             raise LoadAborted(f"{first.error_code} in line {first.line_no} of {first.file_path}")
-        errors = errors.limit(0)
-    errors = tx.append(_errors_table(feed.table.name), errors).result()
-    tx.append(_history_table(feed.table.name), _outcomes(load_id, _file_counts(numbered, errors, feed), feed.on_error))
-
-    good = records.where("error IS NULL").drop("error", "line")
+        bad = bad.limit(0)
+    tx.append(_errors_table(feed.table.name), bad.select(F.lit(load_id).alias("load_id"), "*"))
+    tx.append(_history_table(feed.table.name), _outcomes(load_id, landed.file_counts(), feed.on_error))
     if feed.on_error is OnError.SKIP_FILE:
-        good = lookup(good, errors.select("file_path").distinct(), "file_path", "left_anti", keys_like=numbered)
+        good = lookup(good, measured(landed.broken_files()), "file_path", "left_anti")
     return Load(load_id, good)
 
 
 def delivery_order() -> Column:
     """Sorts accepted records so that the one delivered last is greatest."""
-    return F.struct("modified_at", "file_path", "line_no")
+    return F.struct("modified_at", *FILE_ORDER)
 
 
 def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | None = None) -> Load:
@@ -135,6 +138,17 @@ def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | No
     return Load(load_id, tx.append(table, documents).result())
 
 
+def dry_run(stage: Stage, feed: FileFeed) -> DataFrame:
+    """What a load would refuse, by reason: in how many records and files, and the first such record."""
+    bad = feed.land(stage).bad_records()
+    reasons = bad.groupBy("error_code", "column_name").agg(
+        F.count("*").alias("bad_records"),
+        F.count_distinct("file_path").alias("files_affected"),
+        F.min(F.struct("file_path", "line_no", "rejected_record")).alias("first"),
+    )
+    return reasons.select(F.lit(feed.table.name).alias("table_name"), "*", "first.*").drop("first")
+
+
 def load_errors(tables: Snapshot, table: str, load_id: str) -> DataFrame:
     """The bad records of a past load of delimited files: where each stood, why it failed, and its text."""
     return tables.read(_errors_table(table)).where(F.col("load_id") == load_id)
@@ -152,6 +166,12 @@ def taken_files(tables: Snapshot, table: str) -> DataFrame | None:
     return tables.read(_history_table(table)).where(F.col("load_status") != SKIPPED).select("file_path")
 
 
+def forget_loads(tx: Transaction, table: str) -> None:
+    """Let a table that has been built anew take all files again."""
+    if tx.has(_history_table(table)):
+        tx.truncate(_history_table(table))
+
+
 def _errors_table(table: str) -> str:
     return f"{table}_load_errors"
 
@@ -160,15 +180,6 @@ def _history_table(table: str) -> str:
     return f"{table}_load_history"
 
 
-def _file_counts(numbered_lines: DataFrame, errors: DataFrame, feed: FileFeed) -> DataFrame:
-    """Records and errors per file. Counting over all lines keeps files that hold only a header."""
-    lines = numbered_lines.select("file_path", feed.file_format.is_record().alias("is_record"))
-    tallies = lines.unionByName(errors.select("file_path", "error_code"), allowMissingColumns=True)
-    return tallies.groupBy("file_path").agg(
-        F.count_if("is_record").alias("rows_parsed"), F.count("error_code").alias("errors_seen")
-    )
-
-
 def _outcomes(load_id: str, counts: DataFrame, on_error: OnError) -> DataFrame:
     parsed, errors = F.col("rows_parsed"), F.col("errors_seen")
     status = F.when(errors == 0, LOADED).otherwise(PARTLY_LOADED if on_error is OnError.SKIP_RECORD else SKIPPED)

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
+from quayside.sizes import fits_one_task
 
 SLICES_PER_TASK = 8
 ROWS_PER_SLICE = 1_000_000
@@ -95,7 +96,7 @@ class SlicedOrder:
 
         positions = like.select(self._position.alias("position"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        sample = _sorted_sample(positions)
+        sample = [] if by and fits_one_task(like.select(*by, *order)) else _sorted_sample(positions)
         large = {group for group, drawn in Counter(group for group, _ in sample).items() if drawn > 1}
         self._cuts = list(dict.fromkeys(cut for group, cut in sample if group in large))
         self._is_cut = is_one_of(group_hash, large)
@@ -127,6 +128,8 @@ class SlicedOrder:
     def _add(self, rows: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
         in_slice = Window.partitionBy(*self._by, "_slice").orderBy(*self._order)
         own = {name: measure.in_slice(in_slice) for name, measure in measures.items()}
+        if not self._cuts:
+            return rows.withColumns(own)
         whole = {name: measure.combined(F.col(name), F.col(f"_carried.{name}")) for name, measure in measures.items()}
         same_slice = (self._group == F.col("_group")) & (F.col("_slice") == F.col("_carried_to"))
         return (

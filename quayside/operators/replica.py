@@ -23,10 +23,17 @@ class Replica:
 
     def __init__(self, table: Table) -> None:
         self.table = table
-        self._rows = KeyedTable(table.name, (table.key,), lambda rows: latest_per_key(rows, [table.key], change_rank()))
+        self.name = f"current_{table.name}"
+        self._rows = KeyedTable(self.name, (table.key,), lambda rows: latest_per_key(rows, [table.key], change_rank()))
+
+    def exists(self, tables: Snapshot) -> bool:
+        """Whether the replica has been started or has taken changes."""
+        return self._rows.exists(tables)
 
     def start(self, tx: Transaction, snapshot_location: str) -> None:
-        """Start from a Parquet snapshot. Its rows have no version, and so yield to any change."""
+        """Start from a Parquet snapshot, unless started. Its rows have no version, and so yield to any change."""
+        if tx.has(self._rows.base):
+            return
         deciding_change = ", ".join(f"{name} {data_type}" for name, data_type in _DECIDING_CHANGE.items())
         tx.link(self._rows.base, snapshot_location, f"{self.table.schema}, {deciding_change}")
 

@@ -40,7 +40,9 @@ class TrackedTable:
         return change_feed_of(self.table, f"{self.table.name}_feed")
 
     def start(self, tx: Transaction, snapshot_location: str, changes_location: str | None = None) -> None:
-        """Start from Parquet data and, if there are any, the changes made to it so far. Neither is altered."""
+        """Start from Parquet data and any changes made to it so far, unless started. Neither is altered."""
+        if tx.has(self._snapshot):
+            return
         tx.link(self._snapshot, snapshot_location, self.table.schema)
         if changes_location:
             tx.link(self.feed.name, changes_location, self.feed.schema)
@@ -110,7 +112,8 @@ class TrackedTable:
         version, time = self.last_commit(tx)
         now = moment(max(utc_now(), time + timedelta(microseconds=1)))
         stamps = {"commit_version": F.lit(version + 1).cast("bigint"), "changed_at": now, "published_at": now}
-        append_numbered(tx, self.feed, as_changes(pairs).withColumns(stamps), [self.table.key, "change_action"])
+        changes = materialize(as_changes(pairs)).withColumns(stamps)
+        append_numbered(tx, self.feed, changes, [self.table.key, "change_action"])
 
     def _row(self) -> Column:
         return F.struct(*self.table.columns)
@@ -131,8 +134,9 @@ class ChangeStream:
         return f"change stream {self.name}"
 
     def open(self, tx: Transaction) -> None:
-        """Start at the table's present state, with nothing pending."""
-        tx.marks[self._position] = self.source.last_commit(tx)[0]
+        """Start at the table's present state, with nothing pending. An open stream keeps its position."""
+        if self._position not in tx.marks:
+            self._move_to_end(tx)
 
     def pending(self, tables: Snapshot) -> DataFrame:
         """The net changes since the position. Looking at them doesn't consume them."""
@@ -142,5 +146,8 @@ class ChangeStream:
     def consume(self, tx: Transaction) -> DataFrame:
         """The pending changes. The position moves past them if, and only if, ``tx`` is published."""
         changes = self.pending(tx)
-        self.open(tx)
+        self._move_to_end(tx)
         return changes
+
+    def _move_to_end(self, tx: Transaction) -> None:
+        tx.marks[self._position] = self.source.last_commit(tx)[0]

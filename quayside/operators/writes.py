@@ -39,8 +39,9 @@ def append_numbered(tx: Transaction, table: Table, rows: DataFrame, order: Seque
     """Append complete rows under ids that continue the table's without gaps.
 
     Ids follow ``order``, which must identify a row, so they don't depend on how the work is divided.
+    Those columns are read several times: materialize ``rows`` first if they are costly or may vary.
     """
-    numbered = number_rows(materialize(rows), table.key, order, after=last_id(tx, table))
+    numbered = number_rows(rows, table.key, order, after=last_id(tx, table))
     return tx.append(table.name, numbered.select(*table.columns))
 
 
@@ -49,7 +50,8 @@ def insert_rows(tx: Transaction, table: Table, rows: DataFrame, order: Sequence[
 
     If any row breaks a declared rule, the transaction fails.
     """
-    return append_numbered(tx, table, conform(table.with_defaults(rows), table, numbered=False), order)
+    complete = conform(table.with_defaults(rows), table, numbered=False)
+    return append_numbered(tx, table, materialize(complete), order)
 
 
 def insert_values(tx: Transaction, table: Table, *rows: Mapping[str, Any]) -> range:

@@ -1,6 +1,7 @@
 """Ready-made jobs over the retail data set.
 
-Every job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame. Jobs that
-store tables do so in a fresh database under the cluster's shared folder and never change their
-input. Each ``*_sql`` module states, in DuckDB SQL, what the jobs beside it must return.
+Every job is a function of ``(spark, data_dir)`` that returns its result as a DataFrame and never
+changes its input. A job that stores tables takes the location of a ``database`` to keep them in and
+carries on from what it finds there; without one it works in a scratch folder. Each ``*_sql`` module
+states, in DuckDB SQL, what the jobs beside it must return.
 """

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,26 +11,38 @@ from pyspark.sql import functions as F
 from quayside.database import Database
 from quayside.functions.text import tidy_email
 from quayside.functions.times import moment
+from quayside.ingest.retail import NEW_CUSTOMERS
 from quayside.operators.history import is_insert
+from quayside.operators.loading import FILE_ORDER, accept_files
 from quayside.operators.replica import Replica
 from quayside.operators.tracked import ChangeStream, TrackedTable
 from quayside.operators.writes import update_rows
-from quayside.plans.inputs import customer_history, order_history
+from quayside.plans.inputs import customer_history, order_history, restore_stage
 from quayside.reports.orders import status_transitions
 from quayside.schemas import CUSTOMER_CHANGES, CUSTOMERS, ORDER_CHANGES, ORDERS
 from quayside.sources.tables import database_with, read_table, table_location
 
 
-def _tracked_orders(spark: SparkSession, data_dir: str) -> tuple[Database, TrackedTable]:
-    db, orders = Database(spark), TrackedTable(ORDERS)
+def _tracked_orders(spark: SparkSession, data_dir: str, database: str | None) -> tuple[Database, TrackedTable]:
+    db, orders = Database(spark, database), TrackedTable(ORDERS)
     with db.transaction() as tx:
         orders.start(tx, table_location(data_dir, ORDERS.name), table_location(data_dir, ORDER_CHANGES.name))
     return db, orders
 
 
-def orders_update_look_back(spark: SparkSession, data_dir: str, stale_before: date = date(2024, 12, 1)) -> DataFrame:
+def _open_customer_stream(db: Database, data_dir: str, name: str) -> ChangeStream:
+    stream = ChangeStream(name, TrackedTable(CUSTOMERS))
+    with db.transaction() as tx:
+        stream.source.start(tx, table_location(data_dir, CUSTOMERS.name))
+        stream.open(tx)
+    return stream
+
+
+def orders_update_look_back(
+    spark: SparkSession, data_dir: str, database: str | None = None, stale_before: date = date(2024, 12, 1)
+) -> DataFrame:
     """Cancel stale orders, then read the table both as it is and as it was just before the update."""
-    db = database_with(spark, data_dir, ORDERS)
+    db = database_with(spark, database, data_dir, ORDERS)
     is_stale = (F.col("status") == "PLACED") & (F.col("order_date") < stale_before)
     with db.transaction() as tx:
         update_rows(tx, ORDERS, is_stale, {"status": F.lit("CANCELLED")})
@@ -45,9 +58,11 @@ def orders_as_of(
     return order_history(spark, data_dir).until(now + timedelta(seconds=offset_seconds)).state()
 
 
-def orders_clone_diverge(spark: SparkSession, data_dir: str, cloned_at: datetime = datetime(2025, 2, 15)) -> DataFrame:
+def orders_clone_diverge(
+    spark: SparkSession, data_dir: str, database: str | None = None, cloned_at: datetime = datetime(2025, 2, 15)
+) -> DataFrame:
     """Clone the orders without copying them, refund cancelled orders in the clone only, and compare the two."""
-    db, source = _tracked_orders(spark, data_dir)
+    db, source = _tracked_orders(spark, data_dir, database)
     with db.transaction() as tx:
         clone = source.clone(tx, "orders_clone", at=cloned_at)
         clone.update(tx, F.col("status") == "CANCELLED", {"status": F.lit("REFUNDED")})
@@ -61,28 +76,41 @@ def orders_clone_diverge(spark: SparkSession, data_dir: str, cloned_at: datetime
 
 
 def orders_undo_window(
-    spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 3, 10, 9), seconds: int = 1
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    start: datetime = datetime(2025, 3, 10, 9),
+    seconds: int = 1,
 ) -> DataFrame:
     """Undo a mistaken bulk update from the orders' earlier state, sparing those changed again since."""
-    db, orders = _tracked_orders(spark, data_dir)
+    db, orders = _tracked_orders(spark, data_dir, database)
     with db.transaction() as tx:
         repaired = orders.undo(tx, start, start + timedelta(seconds=seconds))
     return repaired
 
 
-def customers_update_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_update_feed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Open a change stream on customers, tidy their emails, and return the update as pending changes."""
-    db, customers = Database(spark), TrackedTable(CUSTOMERS)
-    stream = ChangeStream("email_updates", customers)
+    db, email = Database(spark, database), F.col("email")
+    stream = _open_customer_stream(db, data_dir, "email_updates")
     with db.transaction() as tx:
-        customers.start(tx, table_location(data_dir, CUSTOMERS.name))
-        stream.open(tx)
-    email = F.col("email")
-    with db.transaction() as tx:
-        customers.update(tx, email != tidy_email(email), {"email": tidy_email(email)})
+        stream.source.update(tx, email != tidy_email(email), {"email": tidy_email(email)})
     return stream.pending(db.snapshot())
 
 
+def customers_insert_feed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Insert the delivered customers under a change stream, consume the stream into a log, and return the log."""
+    db = Database(spark, database)
+    stream = _open_customer_stream(db, data_dir, "customer_log")
+    deliveries = replace(NEW_CUSTOMERS, table=CUSTOMERS.renamed(stream.source.feed.name))
+    with db.transaction() as tx:
+        records = accept_files(tx, restore_stage(spark, data_dir, "new_customers"), deliveries).rows
+        stream.source.insert(tx, records, order=FILE_ORDER)
+    with db.transaction() as tx:
+        tx.append(stream.name, stream.consume(tx))
+    return db.read(stream.name)
+
+
 def customer_net_changes(
     spark: SparkSession, data_dir: str, old: datetime = datetime(2025, 2, 1), new: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:
@@ -91,18 +119,18 @@ def customer_net_changes(
     return customer_history(spark, data_dir).net_changes(changed_at <= moment(old), changed_at <= moment(new))
 
 
-def customers_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_merge_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Merge the change feed into a stored copy of customers, to get the current table."""
-    db, replica = Database(spark), Replica(CUSTOMERS)
+    db, replica = Database(spark, database), Replica(CUSTOMERS)
     with db.transaction() as tx:
         replica.start(tx, table_location(data_dir, CUSTOMERS.name))
         replica.merge(tx, read_table(spark, data_dir, CUSTOMER_CHANGES))
     return replica.read(db.snapshot())
 
 
-def customers_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_version_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Build a history table with a validity period for every version of every customer."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         tx.replace("customers_history", customer_history(spark, data_dir).versions())
     return db.read("customers_history")

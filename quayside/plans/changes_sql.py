@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quayside.plans.shared_sql import LATEST_CHANGE_FIRST, customer_state, order_state
+from quayside.plans.tables_sql import CUSTOMERS_INSERT
 
 _VALUES = "first_name, last_name, email, signup_date"
 _AT_CLONING = order_state("changed_at <= '2025-02-15'")
@@ -45,9 +46,9 @@ SELECT order_id, if(earlier.order_id IS NULL, 'REMOVED', 'RESTORED'), customer_i
 FROM affected LEFT JOIN {order_state("changed_at < '2025-03-10 09:00:00'")} earlier USING (order_id) WHERE NOT conflict
 """
 
-CUSTOMERS_UPDATE_FEED = _difference(
-    "customers", "(SELECT * REPLACE (lower(trim(email, ' ')) AS email) FROM customers)"
-)
+CUSTOMERS_UPDATE_FEED = _difference("customers", "(SELECT * REPLACE (lower(trim(email, ' ')) AS email) FROM customers)")
+
+CUSTOMERS_INSERT_FEED = f"SELECT *, 'INSERT' AS change_action, false AS is_update FROM ({CUSTOMERS_INSERT})"
 
 CUSTOMER_NET_CHANGES = _difference(
     customer_state("changed_at <= '2025-02-01'"), customer_state("changed_at <= '2025-03-01'")

@@ -10,21 +10,21 @@ from quayside.operators.profiling import path_profile
 from quayside.plans.inputs import directory_fetch
 from quayside.reports.customers import directory_matches
 from quayside.schemas import CUSTOMERS
-from quayside.sources.rest import reply_documents
+from quayside.sources.rest import fetch_health, reply_documents
 from quayside.sources.tables import read_table
 
 
-def api_users_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_users_ingest(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Ingest the directory into a raw document table, and project name, email, city and company from it."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         ingest_users(tx, directory_fetch(data_dir))
     return ingested_users(db.snapshot())
 
 
-def api_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def api_users_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Keep one current row per directory user across repeated and late fetches."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         merge_users(tx, directory_fetch(data_dir)(spark))
     return CURRENT_USERS.read(db.snapshot()).drop("response_id", "element_no")
@@ -36,6 +36,11 @@ def api_users_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
     return directory_matches(users, read_table(spark, data_dir, CUSTOMERS))
 
 
+def api_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count how the fetches of each directory page ended, and flag the pages that must be fetched again."""
+    return fetch_health(directory_fetch(data_dir)(spark))
+
+
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the paths and types in the directory's documents, and when each appeared."""
     return path_profile(reply_documents(directory_fetch(data_dir)(spark)), "document", "fetched_at")

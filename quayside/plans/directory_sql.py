@@ -37,6 +37,16 @@ WHERE contains(email_key, '@')
 GROUP BY email_key, api_records
 """
 
+API_FETCH_HEALTH = """
+SELECT url, count(*) FILTER (sound) AS usable, count(*) FILTER (http_status IS NULL) AS timeouts,
+       count(*) FILTER (http_status <> 200) AS http_errors,
+       count(*) FILTER (http_status = 200 AND NOT sound) AS broken_bodies,
+       max(fetched_at) FILTER (sound) AS last_usable_at,
+       NOT first(sound ORDER BY fetched_at DESC, response_id DESC) AS needs_refetch
+FROM (SELECT *, coalesce(http_status = 200 AND json_valid(response_body), false) AS sound FROM api_responses)
+GROUP BY url
+"""
+
 JSON_PATH_PROFILE = f"""
 WITH RECURSIVE visited(response_id, element_no, fetched_at, json_path, node) AS (
     SELECT response_id, element_no, fetched_at, '$', doc FROM {_USERS}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,26 +14,28 @@ from quayside.functions.documents import json_type
 from quayside.functions.times import moment, start_of_second
 from quayside.ingest import contacts
 from quayside.ingest.contacts import CONTACT_FILES, EXTERNAL_CONTACT_FILES, JSON_CONTACT_PATTERN
-from quayside.operators.audit import log_validation
 from quayside.operators.frames import stack
-from quayside.operators.loading import accept_files, load_errors, load_files, load_json_files, load_report
-from quayside.operators.validation import STATUS, Validated, Validator, rejects_table
+from quayside.operators.loading import FileFeed, Load, OnError, load_errors, load_files, load_json_files, load_report
+from quayside.operators.validation import STATUS
 from quayside.plans.inputs import EXTERNAL_STORES, archived_files, restore_stage
 from quayside.reports.contacts import identity_clusters, reconcile
 from quayside.schemas import CONTACTS, STAGED_FILES, VALIDATION_RULES
-from quayside.sources.delimited import COMMA_FORMAT, number_lines, typed_records
+from quayside.sources.delimited import COMMA_FORMAT, LandedFiles
 from quayside.sources.json_text import one_row_per_document, with_documents
-from quayside.sources.stage import Stage
+from quayside.sources.stage import ScratchStage, Stage
 from quayside.sources.tables import read_table
 
+# Any path whose last name starts with neither an underscore nor a dot.
+_NO_MARKER = r"(?s).*/[^/_.][^/]*"
+
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the files of every stage, with size and time, without reading their contents."""
     archive = read_table(spark, data_dir, STAGED_FILES)
-    all_stages = Stage(spark).put(archive.withColumn("file_path", F.concat_ws("/", "stage_name", "file_path")))
+    all_stages = ScratchStage(spark).put(archive.withColumn("file_path", F.concat_ws("/", "stage_name", "file_path")))
     stage_and_path = F.split("file_path", "/", 2)
     is_compressed = F.col("file_path").endswith(".gz")
-    return all_stages.files().select(
+    return all_stages.files(_NO_MARKER).select(
         stage_and_path[1].alias("file_path"),
         stage_and_path[0].alias("stage_name"),
         F.substring_index("file_path", "/", -1).alias("file_name"),
@@ -44,45 +47,57 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_null_tokens_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the new-customer files as plain text, under a format that knows several spellings of null."""
-    lines = number_lines(restore_stage(spark, data_dir, "new_customers").lines())
+    records = LandedFiles(restore_stage(spark, data_dir, "new_customers").lines(), COMMA_FORMAT).records()
     names = ("first_name", "last_name", "email", "signup_text")
-    return COMMA_FORMAT.records(lines).select(
+    return records.select(
         "file_path",
         F.size("fields").alias("field_count"),
-        *[COMMA_FORMAT.field(position).alias(name) for position, name in enumerate(names)],
+        *[COMMA_FORMAT.field(index).alias(name) for index, name in enumerate(names)],
     )
 
 
-def _load_contacts(spark: SparkSession, data_dir: str) -> tuple[Database, str]:
-    db = Database(spark)
+def _load(db: Database, stage: Stage, feed: FileFeed = CONTACT_FILES) -> Load:
     with db.transaction() as tx:
-        load = load_files(tx, restore_stage(spark, data_dir, "contacts_csv"), CONTACT_FILES)
-    return db, load.load_id
+        return load_files(tx, stage, feed)
 
 
-def contacts_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_csv_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Bulk-load the contact files into a typed table, skipping every file that holds a bad record."""
-    db, _ = _load_contacts(spark, data_dir)
+    db = Database(spark, database)
+    _load(db, restore_stage(spark, data_dir, "contacts_csv"))
     return db.read(CONTACTS.name)
 
 
-def contacts_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_load_errors(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the contact files, then look the load up by its id and save which records failed and why."""
-    db, load_id = _load_contacts(spark, data_dir)
+    db = Database(spark, database)
+    load = _load(db, restore_stage(spark, data_dir, "contacts_csv"))
     with db.transaction() as tx:
-        tx.replace("saved_load_errors", load_errors(tx, CONTACTS.name, load_id).drop("line_no"))
+        tx.replace("saved_load_errors", load_errors(tx, CONTACTS.name, load.load_id).drop("line_no"))
     return db.read("saved_load_errors")
 
 
-def contacts_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_load_report(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load the contact files and report the outcome file by file."""
-    db, load_id = _load_contacts(spark, data_dir)
-    return load_report(db.snapshot(), CONTACTS.name, load_id).drop("load_id")
+    db = Database(spark, database)
+    load = _load(db, restore_stage(spark, data_dir, "contacts_csv"))
+    return load_report(db.snapshot(), CONTACTS.name, load.load_id).drop("load_id")
+
+
+def contacts_salvage_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Load the contact files, then add and return the good records of the files that were skipped.
+
+    This is for deliveries that the sender won't repair. Later loads leave the salvaged files alone.
+    """
+    db, stage = Database(spark, database), restore_stage(spark, data_dir, "contacts_csv")
+    _load(db, stage)
+    return _load(db, stage, replace(CONTACT_FILES, on_error=OnError.SKIP_RECORD)).rows
 
 
 def contacts_incremental_load(
     spark: SparkSession,
     data_dir: str,
+    database: str | None = None,
     run_times: tuple[datetime, ...] = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime.max, datetime.max),
 ) -> DataFrame:
     """Load a growing stage once per run time, and count what each run took and skipped.
@@ -90,12 +105,11 @@ def contacts_incremental_load(
     A run sees the files uploaded before its time. Each good file is loaded exactly once.
     """
     files, uploaded = archived_files(spark, data_dir, "contacts_csv"), F.col("modified_at")
-    db, stage, runs = Database(spark), Stage(spark), []
+    db, stage, runs = Database(spark, database), ScratchStage(spark), []
     for run_no, (since, until) in enumerate(zip((datetime.min, *run_times), run_times), start=1):
         if since < until:
             stage.put(files.where((uploaded >= moment(since)) & (uploaded < moment(until))))
-        with db.transaction() as tx:
-            load = load_files(tx, stage, CONTACT_FILES)
+        load = _load(db, stage)
         tables = db.snapshot()
         totals = load_report(tables, CONTACTS.name, load.load_id).selectExpr(
             f"{run_no} AS run_no",
@@ -107,54 +121,47 @@ def contacts_incremental_load(
     return stack(runs)
 
 
-def contacts_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_load_validate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Take contact files from stage to clean table in one transaction: load, validate, quarantine, audit."""
-    db = Database(spark)
-    validator = Validator(CONTACTS.name, CONTACTS.columns, read_table(spark, data_dir, VALIDATION_RULES))
-    with db.transaction() as tx:
-        records = accept_files(tx, restore_stage(spark, data_dir, "contacts_csv"), CONTACT_FILES).rows
-        validated = validator.validate(records.select("file_path", *CONTACTS.columns))
-        tx.append(CONTACTS.name, validated.clean)
-        tx.replace(rejects_table(CONTACTS.name), validated.rejected)
-        stored = Validated(tx.read(CONTACTS.name).unionByName(tx.read(rejects_table(CONTACTS.name))))
-        log_validation(tx, CONTACTS.name, stored)
-    return stored.rows.select("file_path", "id", "email", "postalcode", STATUS)
+    stage, rules = restore_stage(spark, data_dir, "contacts_csv"), read_table(spark, data_dir, VALIDATION_RULES)
+    with Database(spark, database).transaction() as tx:
+        validated = contacts.load_and_validate(tx, stage, rules)
+    return validated.rows.select("file_path", "id", "email", "postalcode", STATUS)
 
 
-def contacts_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_latest_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Merge repeated contact deliveries into one current row per contact id."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         contacts.merge_contacts(tx, restore_stage(spark, data_dir, "contacts_csv", exact_times=True))
     return contacts.CURRENT_CONTACTS.read(db.snapshot()).select(*CONTACTS.columns, "file_path", "times_seen")
 
 
-def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def contact_identity_clusters(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Group the loaded contacts that a shared email or cellphone links, directly or through others."""
-    return identity_clusters(contacts_csv_load(spark, data_dir))
+    return identity_clusters(contacts_csv_load(spark, data_dir, database))
 
 
-def contacts_json_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_json_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Land the JSON contact files as one document per outer-array element, skipping broken files."""
-    db, stage = Database(spark), restore_stage(spark, data_dir, "contacts_json")
+    db, stage = Database(spark, database), restore_stage(spark, data_dir, "contacts_json")
     with db.transaction() as tx:
         load_json_files(tx, stage, contacts.CONTACT_DOCUMENTS, JSON_CONTACT_PATTERN)
     as_text = db.read(contacts.CONTACT_DOCUMENTS).withColumn("json_data", F.to_json("json_data"))
     return as_text.select("file_path", "element_no", json_type(F.col("json_data")).alias("json_type"), "json_data")
 
 
-def contacts_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
+def contacts_json_flatten(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Turn the JSON contacts into a typed table with one row per phone entry."""
-    files = restore_stage(spark, data_dir, "contacts_json").texts(JSON_CONTACT_PATTERN)
-    db = Database(spark)
+    db, files = Database(spark, database), restore_stage(spark, data_dir, "contacts_json").texts(JSON_CONTACT_PATTERN)
     with db.transaction() as tx:
         tx.replace("contact_phones", contacts.phone_entries(one_row_per_document(with_documents(files, "text"))))
     return db.read("contact_phones")
 
 
-def external_contacts_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def external_contacts_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Land the contacts of three object stores as text. A broken record aborts only its own store's load."""
-    db = Database(spark)
+    db = Database(spark, database)
 
     def load(store: str) -> DataFrame:
         with db.transaction() as tx:
@@ -167,12 +174,10 @@ def external_contacts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def external_stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the contacts delivered through two object stores, and show where the copies disagree."""
-    feed = EXTERNAL_CONTACT_FILES
 
     def sound_records(store: str) -> DataFrame:
-        lines = number_lines(restore_stage(spark, data_dir, store).lines(feed.pattern))
-        records = typed_records(lines, feed.file_format, feed.table)
-        return records.where("error IS NULL AND id IS NOT NULL").select(*feed.table.columns)
+        records = EXTERNAL_CONTACT_FILES.land(restore_stage(spark, data_dir, store)).good_records()
+        return contacts.identified(records).select(*EXTERNAL_CONTACT_FILES.table.columns)
 
     blob, bucket = side_by_side(spark, sound_records, ["ext_blob", "ext_bucket"])
     return reconcile("id", blob=blob, bucket=bucket)

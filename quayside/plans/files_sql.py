@@ -14,11 +14,12 @@ records AS (
                    WHEN len(f) < 10 THEN 'TOO_FEW_FIELDS'
                    WHEN f[1] IS NOT NULL AND {as_bigint("f[1]")} IS NULL THEN 'BAD_VALUE' END AS error_code
     FROM {records("contacts_csv", "|", _PATTERN)}),
-contacts AS (
+good_records AS (
     SELECT file_path, modified_at, line_no,
            {as_bigint("f[1]")} AS id, f[2] AS last_name, f[3] AS first_name, {_DETAIL_FIELDS}
-    FROM records
-    WHERE file_path NOT IN (SELECT file_path FROM records WHERE error_code IS NOT NULL))"""
+    FROM records WHERE error_code IS NULL),
+broken_files AS (SELECT file_path FROM records WHERE error_code IS NOT NULL),
+contacts AS (FROM good_records ANTI JOIN broken_files USING (file_path))"""
 
 _JSON_CONTACTS = documents(
     "staged_files", "file_text", "stage_name = 'contacts_json' AND ends_with(file_path, '/contacts.json')"
@@ -45,6 +46,11 @@ FROM {records("new_customers", ",")}
 
 LOADED_CONTACTS = f"WITH {_CONTACTS} SELECT * EXCLUDE (modified_at, line_no) FROM contacts"
 
+SALVAGED_CONTACTS = f"""
+WITH {_CONTACTS}
+SELECT * EXCLUDE (modified_at, line_no) FROM good_records SEMI JOIN broken_files USING (file_path)
+"""
+
 BAD_CONTACT_RECORDS = f"""
 WITH {_CONTACTS}
 SELECT file_path, error_code, CASE WHEN error_code = 'BAD_VALUE' THEN 'id' END AS column_name, line AS rejected_record

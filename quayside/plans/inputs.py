@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.ingest import retail
 from quayside.operators.history import History
 from quayside.reports.sales import Retail
 from quayside.schemas import CUSTOMER_CHANGES, CUSTOMERS, ORDER_CHANGES, ORDERS, RETAIL_TABLES, STAGED_FILES
 from quayside.sources.rest import Fetch, recorded_fetch
-from quayside.sources.stage import Stage
+from quayside.sources.stage import ScratchStage, Stage
 from quayside.sources.tables import read_table, table_location
 
 EXTERNAL_STORES = ("ext_blob", "ext_bucket", "ext_handover")
 
+# What each stage of comma-delimited files delivers.
+RETAIL_DELIVERIES = {
+    "new_customers": retail.NEW_CUSTOMERS,
+    "new_orders": retail.NEW_ORDERS,
+    "new_order_items": retail.NEW_ORDER_ITEMS,
+    "price_lists": retail.NEW_PRICES,
+}
+
 
 def read_retail(spark: SparkSession, data_dir: str) -> Retail:
     """The four retail tables."""
@@ -46,4 +55,4 @@ def restore_stage(spark: SparkSession, data_dir: str, stage_name: str, exact_tim
     Jobs in which the latest delivery wins ask for ``exact_times``, which not every file system keeps.
     """
     files = archived_files(spark, data_dir, stage_name)
-    return Stage(spark, upload_times=files if exact_times else None).put(files)
+    return ScratchStage(spark, upload_times=files if exact_times else None).put(files)

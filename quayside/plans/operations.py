@@ -48,6 +48,11 @@ def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.table_lineage(read_table(spark, data_dir, QUERY_HISTORY))
 
 
+def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how lately each table is read and filled, to find those that are filled for nothing."""
+    return statements.table_usage(read_table(spark, data_dir, QUERY_HISTORY))
+
+
 def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each warehouse's daily statements, failures, run time and scanned data beside its credits."""
     return warehouses.daily_load(read_table(spark, data_dir, QUERY_HISTORY), read_table(spark, data_dir, CREDIT_USAGE))
@@ -58,6 +63,13 @@ def warehouse_uptime_spells(spark: SparkSession, data_dir: str, idle_seconds: in
     return warehouses.uptime_spells(read_table(spark, data_dir, QUERY_HISTORY), timedelta(seconds=idle_seconds))
 
 
+def auto_suspend_options(
+    spark: SparkSession, data_dir: str, idle_seconds: tuple[int, ...] = (30, 60, 300, 600)
+) -> DataFrame:
+    """Compare idle limits for suspending each warehouse: how often it would resume and how long it would idle."""
+    return warehouses.suspend_options(read_table(spark, data_dir, QUERY_HISTORY), idle_seconds)
+
+
 def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each warehouse's daily peak of simultaneous statements, for sizing it."""
     return warehouses.peak_concurrency(read_table(spark, data_dir, QUERY_HISTORY))
@@ -70,7 +82,8 @@ def quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def queries_past_quota(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much work ran on each warehouse after its monthly quota was used up."""
-    return credits.work_past_quota(read_table(spark, data_dir, CREDIT_USAGE), read_table(spark, data_dir, QUERY_HISTORY))
+    usage, history = read_table(spark, data_dir, CREDIT_USAGE), read_table(spark, data_dir, QUERY_HISTORY)
+    return credits.work_past_quota(usage, history)
 
 
 def query_credit_shares(spark: SparkSession, data_dir: str) -> DataFrame:

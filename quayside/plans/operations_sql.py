@@ -18,7 +18,26 @@ _RUNS = """(
 
 
 def _plain_words(text: str) -> str:
-    return rf"trim(regexp_replace(translate({text}, '{ascii_uppercase}', '{ascii_lowercase}'), '[ \t\r\n]+', ' ', 'g'), ' ')"
+    lowered = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return rf"trim(regexp_replace({lowered}, '[ \t\r\n]+', ' ', 'g'), ' ')"
+
+
+def _spells(idle_seconds: int) -> str:
+    """The spells under an idle limit, with their ``length`` and ``busy`` time in microseconds."""
+    return f"""(
+        WITH runs AS (
+            SELECT *, max(end_time) OVER (PARTITION BY warehouse_name ORDER BY start_time, query_id
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_end
+            FROM {_RUNS} WHERE total_elapsed_time >= 0),
+        numbered AS (
+            SELECT *, count(*) FILTER (start_time > earlier_end + INTERVAL {idle_seconds} SECOND)
+                          OVER (PARTITION BY warehouse_name ORDER BY start_time) AS spell
+            FROM runs)
+        SELECT warehouse_name, min(start_time) AS resumed_at,
+               max(end_time) + INTERVAL {idle_seconds} SECOND AS suspended_at, count(*) AS num_queries,
+               date_diff('microsecond', resumed_at, suspended_at) AS length,
+               sum(greatest(date_diff('microsecond', greatest(start_time, earlier_end), end_time), 0))::BIGINT AS busy
+        FROM numbered GROUP BY warehouse_name, spell)"""
 
 
 QUERY_HISTORY_FROM_LOGS = f"""
@@ -83,16 +102,14 @@ SELECT query_id, warehouse_name, slope, exp(intercept + slope * ln(bytes_scanned
 FROM usable JOIN fits USING (warehouse_name)
 """
 
-TABLE_FEEDS = f"""
-SELECT DISTINCT unnest([w[i + 1] FOR i IN range(1, len(w)) IF w[i] IN ('from', 'join', 'clone')]) AS source,
-       CASE WHEN w[1:2] IN (['insert', 'into'], ['create', 'table']) THEN w[3]
-            WHEN w[1:4] = ['create', 'or', 'replace', 'table'] THEN w[5] END AS target
-FROM (SELECT string_split({_plain_words("query_text")}, ' ') AS w FROM {_SUCCESSFUL})
-WHERE target IS NOT NULL
-"""
+_NAMED_TABLES = f"""(
+    SELECT query_id, start_time, [w[i + 1] FOR i IN range(1, len(w)) IF w[i] IN ('from', 'join', 'clone')] AS sources,
+           CASE WHEN w[1:2] IN (['insert', 'into'], ['create', 'table']) THEN w[3]
+                WHEN w[1:4] = ['create', 'or', 'replace', 'table'] THEN w[5] END AS target
+    FROM (SELECT *, string_split({_plain_words("query_text")}, ' ') AS w FROM {_SUCCESSFUL}))"""
 
 TABLE_LINEAGE_CLOSURE = f"""
-WITH RECURSIVE feeds AS ({TABLE_FEEDS}),
+WITH RECURSIVE feeds AS (SELECT DISTINCT unnest(sources) AS source, target FROM {_NAMED_TABLES} WHERE target NOT NULL),
 waves(source_table, hops, newly_reached, seen) AS (
     SELECT DISTINCT source, 0, [source], [source] FROM feeds
     UNION ALL
@@ -102,6 +119,17 @@ waves(source_table, hops, newly_reached, seen) AS (
 SELECT source_table, unnest(newly_reached) AS target_table, hops FROM waves WHERE hops > 0
 """
 
+TABLE_USAGE = f"""
+WITH uses AS (
+    SELECT DISTINCT query_id, start_time, is_write, regexp_split_to_array(word, $$[(),;']$$)[1] AS table_name
+    FROM (SELECT *, target AS word, true AS is_write FROM {_NAMED_TABLES}
+          UNION ALL SELECT *, unnest(sources), false FROM {_NAMED_TABLES}))
+SELECT table_name, count(*) FILTER (NOT is_write) AS reads, count(*) FILTER (is_write) AS writes,
+       max(start_time) FILTER (NOT is_write) AS last_read_at, max(start_time) FILTER (is_write) AS last_written_at,
+       first(is_write ORDER BY start_time DESC, is_write DESC) AS unread_since_write
+FROM uses WHERE table_name <> '' GROUP BY table_name
+"""
+
 WAREHOUSE_DAILY_LOAD = f"""
 SELECT warehouse_name, usage_date, count(query_id) AS num_queries,
        count(*) FILTER (execution_status = 'FAILED') AS failed_queries,
@@ -112,22 +140,16 @@ WHERE warehouse_name IS NOT NULL GROUP BY warehouse_name, usage_date
 """
 
 WAREHOUSE_UPTIME_SPELLS = f"""
-WITH runs AS (
-    SELECT *, max(end_time) OVER (PARTITION BY warehouse_name ORDER BY start_time, query_id
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier_end
-    FROM {_RUNS} WHERE total_elapsed_time >= 0),
-numbered AS (
-    SELECT *, count(*) FILTER (start_time > earlier_end + INTERVAL 60 SECOND)
-                  OVER (PARTITION BY warehouse_name ORDER BY start_time) AS spell
-    FROM runs)
-SELECT warehouse_name, min(start_time) AS resumed_at, max(end_time) + INTERVAL 60 SECOND AS suspended_at,
-       count(*) AS num_queries,
-       (sum(greatest(date_diff('microsecond', greatest(start_time, earlier_end), end_time), 0)) // 1000)::BIGINT
-           AS busy_ms,
-       date_diff('microsecond', resumed_at, suspended_at) // 1000 - busy_ms AS idle_ms
-FROM numbered GROUP BY warehouse_name, spell
+SELECT * EXCLUDE (length, busy), busy // 1000 AS busy_ms, length // 1000 - busy_ms AS idle_ms FROM {_spells(60)}
 """
 
+AUTO_SUSPEND_OPTIONS = " UNION ALL ".join(
+    f"""SELECT warehouse_name, {idle_seconds} AS idle_seconds, count(*) AS resumes,
+               (sum(length - busy) // 1000)::BIGINT AS idle_ms
+        FROM {_spells(idle_seconds)} GROUP BY warehouse_name"""
+    for idle_seconds in (30, 60, 300, 600)
+)
+
 WAREHOUSE_PEAK_CONCURRENCY = f"""
 WITH runs AS (FROM {_RUNS} WHERE total_elapsed_time > 0)
 SELECT a.warehouse_name, a.usage_date, count(*) AS peak_queries, a.start_time AS peak_at

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside.database import Database
 from quayside.functions.text import named
-from quayside.operators.audit import audit_emails, latest_runs, log_validation, validate_and_audit
+from quayside.operators.audit import (
+    audit_emails,
+    backfill_email_audits,
+    latest_runs,
+    log_validation,
+    validate_and_audit,
+)
 from quayside.operators.frames import stack
 from quayside.operators.mapping import ColumnMapping
 from quayside.operators.validation import (
@@ -26,6 +32,14 @@ from quayside.plans.inputs import customer_history, read_retail
 from quayside.reports.customers import revenue_by_status
 from quayside.schemas import AUDIT_LOG, CUSTOMERS, MAPPING_RULES, ORDERS, PRODUCTS, RETAIL_TABLES, VALIDATION_RULES
 from quayside.sources.tables import database_with, read_table
+from quayside.workspace import materialize
+
+_UPPER_CASE_EMAIL = {
+    "source_table": "customers",
+    "source_column": "email",
+    "target_column": "EMAIL_UPPER",
+    "transformation": "UPPER",
+}
 
 
 def _customer_mapping(spark: SparkSession, data_dir: str) -> ColumnMapping:
@@ -41,12 +55,12 @@ def _validated_customers(spark: SparkSession, data_dir: str) -> Validated:
     return _customer_validator(spark, data_dir).validate(read_table(spark, data_dir, CUSTOMERS))
 
 
-def customers_config_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_config_mapping(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Transform customers by the stored mapping rules and save the mapped table.
 
     The rules decide its columns, so it is returned in long form: one row per customer and column.
     """
-    db, mapping = Database(spark), _customer_mapping(spark, data_dir)
+    db, mapping = Database(spark, database), _customer_mapping(spark, data_dir)
     with db.transaction() as tx:
         mapping.save(tx)
     names = F.lit(mapping.columns)
@@ -55,9 +69,9 @@ def customers_config_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return db.read(mapping.mapped_table).select(mapping.source_key(), cells)
 
 
-def mapping_rule_added(spark: SparkSession, data_dir: str) -> DataFrame:
+def mapping_rule_added(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Insert one mapping rule and map customers again: a new column appears, with no change of code."""
-    db = database_with(spark, data_dir, CUSTOMERS, MAPPING_RULES)
+    db = database_with(spark, database, data_dir, CUSTOMERS, MAPPING_RULES)
 
     def map_customers() -> ColumnMapping:
         with db.transaction() as tx:
@@ -66,9 +80,8 @@ def mapping_rule_added(spark: SparkSession, data_dir: str) -> DataFrame:
         return mapping
 
     map_customers()
-    rule = {"source_table": "customers", "source_column": "email", "target_column": "EMAIL_UPPER", "transformation": "UPPER"}
     with db.transaction() as tx:
-        (config_id,) = insert_values(tx, MAPPING_RULES, rule)
+        (config_id,) = insert_values(tx, MAPPING_RULES, _UPPER_CASE_EMAIL)
     wider = map_customers()
     return db.read(wider.mapped_table).select(
         wider.source_key(),
@@ -78,10 +91,10 @@ def mapping_rule_added(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def retail_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_mapping_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Map customers, products and orders, and count how many values each rule changes."""
     rules, effects = read_table(spark, data_dir, MAPPING_RULES), []
-    with Database(spark).transaction() as tx:
+    with Database(spark, database).transaction() as tx:
         for table in (CUSTOMERS, PRODUCTS, ORDERS):
             mapping = ColumnMapping(table.name, read_table(spark, data_dir, table), rules)
             mapping.save(tx)
@@ -89,60 +102,62 @@ def retail_mapping_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(effects)
 
 
-def customers_validate_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_validate_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Tag each customer with the first rule that it fails, and save the rejects apart from the clean rows."""
-    db, rules = Database(spark), read_table(spark, data_dir, VALIDATION_RULES)
+    db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
     with db.transaction() as tx:
         validated = quarantine(tx, CUSTOMERS.name, read_table(spark, data_dir, CUSTOMERS), rules)
     return validated.clean.unionByName(db.read(rejects_table(CUSTOMERS.name)))
 
 
-def customers_map_then_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_map_then_validate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Chain the two rule tables: map customers, then validate the mapped columns, quarantine and audit."""
     mapping = _customer_mapping(spark, data_dir)
     validator = Validator(CUSTOMERS.name, mapping.columns, read_table(spark, data_dir, VALIDATION_RULES))
-    with Database(spark).transaction() as tx:
+    with Database(spark, database).transaction() as tx:
         mapping.save(tx)
         validated = validator.quarantine(tx, tx.read(mapping.mapped_table))
         log_validation(tx, CUSTOMERS.name, validated)
     return validated.rows.select(mapping.source_key(), STATUS)
 
 
-def customers_validation_audit(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def customers_validation_audit(
+    spark: SparkSession, data_dir: str, database: str | None = None, runs: int = 2
+) -> DataFrame:
     """Validate customers several times and return the audit log, which gains one row per run."""
-    db = database_with(spark, data_dir, CUSTOMERS, VALIDATION_RULES)
+    db = database_with(spark, database, data_dir, CUSTOMERS, VALIDATION_RULES)
     for _ in range(runs):
         with db.transaction() as tx:
             validate_and_audit(tx, CUSTOMERS.name, tx.read(CUSTOMERS.name), tx.read(VALIDATION_RULES.name))
     return db.read(AUDIT_LOG.name)
 
 
-def retail_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_rule_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Validate every retail table by its own rules and return the audit log, one row per table."""
-    db, rules = Database(spark), read_table(spark, data_dir, VALIDATION_RULES)
+    db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
     with db.transaction() as tx:
         for table in RETAIL_TABLES:
             validate_and_audit(tx, table.name, read_table(spark, data_dir, table), rules)
     return db.read(AUDIT_LOG.name)
 
 
-def customers_email_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_email_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Count customers and bad emails, and return the audit row together with the routine's message."""
-    db = Database(spark)
+    db = Database(spark, database)
     message = audit_emails(db, read_table(spark, data_dir, CUSTOMERS))
-    return db.read(AUDIT_LOG.name).drop("run_id", "run_timestamp").withColumn("message", F.lit(message))
+    return latest_runs(db.snapshot(), 1).drop("run_id", "run_timestamp").withColumn("message", F.lit(message))
 
 
 def latest_audit_runs(
     spark: SparkSession,
     data_dir: str,
+    database: str | None = None,
     run_times: tuple[datetime, ...] = tuple(datetime(2025, month, 1) for month in (1, 2, 3, 4)),
     shown: int = 3,
 ) -> DataFrame:
     """Audit customer emails as the table stood at each run time, then show the latest runs."""
-    db, history = Database(spark), customer_history(spark, data_dir).only("email")
-    for time in run_times:
-        audit_emails(db, history.until(time).state(), at=time)
+    db = Database(spark, database)
+    backfill_email_audits(db, customer_history(spark, data_dir), run_times)
     return latest_runs(db.snapshot(), shown)
 
 
@@ -151,14 +166,15 @@ def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _customer_validator(spark, data_dir).hit_counts(read_table(spark, data_dir, CUSTOMERS))
 
 
-def rejects_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def rejects_recheck(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Validate customers before and after their changes: which rejects were fixed, remain, left or are new."""
-    db, validator, history = Database(spark), _customer_validator(spark, data_dir), customer_history(spark, data_dir)
+    db, history = Database(spark, database), customer_history(spark, data_dir)
+    validator = _customer_validator(spark, data_dir)
     with db.transaction() as tx:
         before = validator.quarantine(tx, history.snapshot)
-        tx.replace(CUSTOMERS.name, history.state())
+        current = materialize(history.state())
     with db.transaction() as tx:
-        after = validator.quarantine(tx, tx.read(CUSTOMERS.name))
+        after = validator.quarantine(tx, current)
     return compare_validations(before, after, CUSTOMERS.key)
 
 

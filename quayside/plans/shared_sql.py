@@ -51,7 +51,8 @@ def as_amount(text: str) -> str:
 
 def as_date(text: str) -> str:
     """Strict conversion of a field to a date."""
-    return rf"CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001' THEN TRY_CAST({text} AS DATE) END"
+    return rf"""CASE WHEN regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} >= '0001'
+                     THEN TRY_CAST({text} AS DATE) END"""
 
 
 def documents(table: str, text: str, where: str) -> str:

@@ -14,20 +14,21 @@ from quayside.functions.money import AMOUNT, total_of
 from quayside.ingest import retail
 from quayside.operators.constraints import column_violations, key_violations
 from quayside.operators.frames import preview, stack
-from quayside.operators.loading import FileFeed, load_files
+from quayside.operators.loading import dry_run, forget_loads, load_files
 from quayside.operators.profiling import column_profile
 from quayside.operators.writes import refused_table, store_checked, update_rows
-from quayside.plans.inputs import restore_stage
+from quayside.plans.inputs import RETAIL_DELIVERIES, restore_stage
 from quayside.schemas import ORDER_ITEMS, PRODUCTS, RETAIL_TABLES
 from quayside.sources.tables import copy_table, database_with, read_table
 
 
-def retail_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
+def retail_schema_build(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Store the four retail tables under their declared rules, and count what each stored or refused."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         for table in RETAIL_TABLES:
             store_checked(tx, table, read_table(spark, data_dir, table))
+            forget_loads(tx, table.name)
     return stack(_stored_and_refused(db.snapshot(), table) for table in RETAIL_TABLES)
 
 
@@ -44,48 +45,62 @@ def _stored_and_refused(tables: Snapshot, table: Table) -> DataFrame:
     )
 
 
-def _insert_delivered(spark: SparkSession, data_dir: str, stage_name: str, feed: FileFeed) -> DataFrame:
-    with Database(spark).transaction() as tx:
+def deliveries_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the deliveries for the retail tables without loading them, and sum up what would be refused and why."""
+
+    def check(stage_name: str) -> DataFrame:
+        return dry_run(restore_stage(spark, data_dir, stage_name), RETAIL_DELIVERIES[stage_name])
+
+    return stack(side_by_side(spark, check, RETAIL_DELIVERIES))
+
+
+def _insert_delivered(spark: SparkSession, data_dir: str, database: str | None, stage_name: str) -> DataFrame:
+    feed = RETAIL_DELIVERIES[stage_name]
+    with Database(spark, database).transaction() as tx:
         copy_table(tx, data_dir, feed.table)
         load = load_files(tx, restore_stage(spark, data_dir, stage_name), feed)
     return load.rows
 
 
-def customers_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append newly delivered customers under ids that continue the table's, and return the new rows."""
-    return _insert_delivered(spark, data_dir, "new_customers", retail.NEW_CUSTOMERS)
+    return _insert_delivered(spark, data_dir, database, "new_customers")
 
 
-def orders_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append newly delivered orders. An omitted status gets its default; an explicit null stays null."""
-    return _insert_delivered(spark, data_dir, "new_orders", retail.NEW_ORDERS)
+    return _insert_delivered(spark, data_dir, database, "new_orders")
 
 
-def order_items_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_items_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Append newly delivered order lines under their declared rules, computing each line total."""
-    return _insert_delivered(spark, data_dir, "new_order_items", retail.NEW_ORDER_ITEMS)
+    return _insert_delivered(spark, data_dir, database, "new_order_items")
 
 
 def order_items_reprice(
-    spark: SparkSession, data_dir: str, min_quantity: int = 12, price_factor: Decimal = Decimal("0.9")
+    spark: SparkSession,
+    data_dir: str,
+    database: str | None = None,
+    min_quantity: int = 12,
+    price_factor: Decimal = Decimal("0.9"),
 ) -> DataFrame:
     """Give bulk order lines a discount, keeping the computed line total in step."""
-    db, is_bulk = database_with(spark, data_dir, ORDER_ITEMS), F.col("quantity") >= min_quantity
+    db, is_bulk = database_with(spark, database, data_dir, ORDER_ITEMS), F.col("quantity") >= min_quantity
     with db.transaction() as tx:
         update_rows(tx, ORDER_ITEMS, is_bulk, {"unit_price": F.round(F.col("unit_price") * price_factor, 2)})
     return db.read(ORDER_ITEMS.name).withColumn("was_updated", is_bulk)
 
 
-def products_price_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_price_merge(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Merge the delivered price lists into the products, updating known ones and inserting new ones."""
-    with database_with(spark, data_dir, PRODUCTS).transaction() as tx:
+    with database_with(spark, database, data_dir, PRODUCTS).transaction() as tx:
         merged = retail.merge_price_lists(tx, restore_stage(spark, data_dir, "price_lists", exact_times=True))
     return merged
 
 
-def order_totals_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_totals_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Save the total of each order, then bring the table up to date from newly delivered lines."""
-    db = Database(spark)
+    db = Database(spark, database)
     with db.transaction() as tx:
         retail.save_order_totals(tx, read_table(spark, data_dir, ORDER_ITEMS))
         stage = restore_stage(spark, data_dir, "new_order_items")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from quayside.plans.shared_sql import LINE_TOTAL, LINES, RETAIL_COLUMNS, as_amount, as_bigint, as_date, records
 
 _MAX_LENGTHS = (
@@ -28,6 +30,50 @@ def _next_id(table: str, key: str) -> str:
     return f"(SELECT coalesce(max({key}), 0) FROM {table}) + row_number() OVER (ORDER BY file_path, line_no) AS {key}"
 
 
+def _refusals(table: str, stage: str, fewest: int, most: int, reasons: str) -> str:
+    return f"""
+        SELECT '{table}' AS table_name, file_path, line_no, line,
+               CASE WHEN len(f) > {most} THEN ['TOO_MANY_FIELDS'] WHEN len(f) < {fewest} THEN ['TOO_FEW_FIELDS']
+                    {reasons} END AS reason
+        FROM {records(stage, ",")}"""
+
+
+def _unconverted(field: str, conversion: Callable[[str], str], column: str) -> str:
+    return f"WHEN {field} IS NOT NULL AND {conversion(field)} IS NULL THEN ['BAD_VALUE', '{column}']"
+
+
+_CUSTOMER_REASONS = f"""
+    {_unconverted("f[4]", as_date, "signup_date")}
+    WHEN length(f[1]) > 50 THEN ['TOO_LONG', 'first_name']
+    WHEN length(f[2]) > 50 THEN ['TOO_LONG', 'last_name']
+    WHEN length(f[3]) > 100 THEN ['TOO_LONG', 'email']"""
+
+_ORDER_REASONS = f"""
+    {_unconverted("f[1]", as_bigint, "customer_id")}
+    {_unconverted("f[2]", as_date, "order_date")}
+    WHEN f[1] IS NULL THEN ['NULL_VALUE', 'customer_id']
+    WHEN f[2] IS NULL THEN ['NULL_VALUE', 'order_date']
+    WHEN length(f[3]) > 20 THEN ['TOO_LONG', 'status']"""
+
+_LINE_REASONS = f"""
+    {_unconverted("f[1]", as_bigint, "order_id")}
+    {_unconverted("f[2]", as_bigint, "product_id")}
+    {_unconverted("f[3]", as_bigint, "quantity")}
+    {_unconverted("f[4]", as_amount, "unit_price")}
+    WHEN f[1] IS NULL THEN ['NULL_VALUE', 'order_id']
+    WHEN f[2] IS NULL THEN ['NULL_VALUE', 'product_id']
+    WHEN f[3] IS NULL THEN ['NULL_VALUE', 'quantity']
+    WHEN f[4] IS NULL THEN ['NULL_VALUE', 'unit_price']
+    WHEN abs({as_bigint("f[3]")} * ({as_amount("f[4]")})::DECIMAL(19,2)) >= 100000000
+        THEN ['OUT_OF_RANGE', 'line_total']"""
+
+_PRICE_REASONS = f"""
+    {_unconverted("f[1]", as_bigint, "product_id")}
+    {_unconverted("f[4]", as_amount, "unit_price")}
+    WHEN f[1] IS NULL THEN ['NULL_VALUE', 'product_id']
+    WHEN length(f[2]) > 100 THEN ['TOO_LONG', 'product_name']
+    WHEN length(f[3]) > 50 THEN ['TOO_LONG', 'category']"""
+
 _NEW_LINES = f"""(
     SELECT file_path, line_no,
            {as_bigint("f[1]")} AS order_id, {as_bigint("f[2]")} AS product_id,
@@ -63,6 +109,19 @@ RETAIL_SCHEMA_BUILD = f"WITH violations AS ({COLUMN_CONTRACT_VIOLATIONS}) " + "
     for table, columns in RETAIL_COLUMNS.items()
 )
 
+REFUSALS_BY_REASON = f"""
+SELECT table_name, reason[1] AS error_code, reason[2] AS column_name,
+       count(*) OVER same_reason AS bad_records, count(DISTINCT file_path) OVER same_reason AS files_affected,
+       file_path, line_no, line AS rejected_record
+FROM ({_refusals("customers", "new_customers", 4, 4, _CUSTOMER_REASONS)}
+      UNION ALL {_refusals("retail_orders", "new_orders", 2, 3, _ORDER_REASONS)}
+      UNION ALL {_refusals("order_items", "new_order_items", 4, 4, _LINE_REASONS)}
+      UNION ALL {_refusals("price_lists", "price_lists", 4, 4, _PRICE_REASONS)})
+WHERE reason IS NOT NULL
+WINDOW same_reason AS (PARTITION BY table_name, reason)
+QUALIFY row_number() OVER (PARTITION BY table_name, reason ORDER BY file_path, line_no) = 1
+"""
+
 CUSTOMERS_INSERT = f"""
 SELECT {_next_id("customers", "customer_id")},
        f[1] AS first_name, f[2] AS last_name, f[3] AS email, {as_date("f[4]")} AS signup_date

@@ -24,8 +24,9 @@ def identity_clusters(contacts: DataFrame) -> DataFrame:
         .distinct()
     )
     filled = traits.where("value IS NOT NULL")
-    shared = filled.groupBy("kind", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("ids")).where("ids > 1")
-    roots = connected_components(lookup(filled, shared, ["kind", "value"]).selectExpr("id AS a", "lowest AS b"))
+    holders = filled.groupBy("kind", "value").agg(F.min("id").alias("lowest"), F.count("*").alias("ids"))
+    links = lookup(filled, holders.where("ids > 1"), ["kind", "value"])
+    roots = connected_components(links.selectExpr("id AS a", "lowest AS b"))
 
     clusters = roots.groupBy("root").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
     linked = lookup(roots, clusters, "root").withColumnRenamed("node", "id")

@@ -67,8 +67,8 @@ def quota_alerts(usage: DataFrame, quota: Quota = MONTHLY_QUOTA) -> DataFrame:
         running.withColumn("alert", F.explode(F.array(*quota.alerts_reached(F.col("used")))))
         .where("alert IS NOT NULL")
         .groupBy(*WAREHOUSE_MONTH, "alert")
-        .agg(F.min(F.struct(*order, F.col("used").cast(TOTAL).alias("used"))).alias("first"))
-        .selectExpr(*WAREHOUSE_MONTH, "alert", "first.usage_id", "first.used_at AS reached_at", "first.used AS credits_used")
+        .agg(F.min(F.struct(*order, F.col("used").cast(TOTAL).alias("credits_used"))).alias("first"))
+        .selectExpr(*WAREHOUSE_MONTH, "alert", "first.usage_id", "first.used_at AS reached_at", "first.credits_used")
     )
 
 
@@ -126,5 +126,5 @@ def usage_forecast(usage: DataFrame, days_ahead: int, quota: Quota = MONTHLY_QUO
         F.lit(0.0),
         lambda so_far, ahead: so_far + F.greatest(level + trend * ((days - 1) / 2 + ahead), F.lit(0.0)),
     )
-    fitted = sums.select("warehouse_name", "credits_used", trend.alias("daily_trend"), forecast.alias("forecast_credits"))
+    fitted = sums.withColumns({"daily_trend": trend, "forecast_credits": forecast}).drop("moment")
     return fitted.withColumn("quota_share", F.col("forecast_credits") / float(quota.credits))

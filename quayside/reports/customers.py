@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.documents import string_at
@@ -87,11 +87,11 @@ def cohort_retention(retail: Retail) -> DataFrame:
 
 def segments(retail: Retail, count: int) -> DataFrame:
     """Group the buying customers by the logarithms of how recently, how often and how much they buy."""
-    latest_order = retail.orders.agg(F.max("order_date")).scalar()
+    recency = F.datediff(retail.orders.agg(F.max("order_date")).scalar(), "last_order_date")
     buyers = materialize(
         purchases(retail)
         .join(retail.customers.select("customer_id"), "customer_id")
-        .select("customer_id", F.datediff(latest_order, "last_order_date").alias("recency_days"), "num_orders", "revenue")
+        .select("customer_id", recency.alias("recency_days"), "num_orders", "revenue")
     )
     features = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in buyers.columns[1:]]
     return assign_clusters(buyers, features, count, "segment")

@@ -6,9 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import computed_once
-from quayside.functions.statements import may_write_table, plain_words, statement_shape, table_written, tables_read
+from quayside.functions.statements import (
+    may_write_table,
+    plain_words,
+    statement_shape,
+    table_name,
+    table_written,
+    tables_read,
+)
 from quayside.operators.graphs import shortest_paths
 from quayside.operators.joins import lookup
+from quayside.sizes import measured
 
 SUCCEEDED = "execution_status = 'SUCCESS'"
 
@@ -82,7 +90,7 @@ def slow_outliers(history: DataFrame, min_statements: int = 10, max_slowdown: fl
     )
     expected = F.exp(F.col("intercept") + F.col("slope") * log_bytes)
     slowdown = F.try_divide("total_elapsed_time", expected)
-    return lookup(usable, fits.where("fitted"), "warehouse_name").select(
+    return lookup(usable, measured(fits.where("fitted")), "warehouse_name").select(
         "query_id",
         "warehouse_name",
         "slope",
@@ -99,3 +107,28 @@ def table_lineage(history: DataFrame) -> DataFrame:
     statements = candidates.select(computed_once(plain_words(text)).alias("words"))
     feeds = statements.select(table_written(words).alias("target"), F.explode(tables_read(words)).alias("source"))
     return shortest_paths(feeds).toDF("source_table", "target_table", "hops")
+
+
+def table_usage(history: DataFrame) -> DataFrame:
+    """For each table that successful statements name: how many read it and filled it, and when last.
+
+    ``unread_since_write`` marks a table that no statement has read since it was last filled.
+    """
+    words = F.col("words")
+    statements = history.where(SUCCEEDED).withColumn("words", computed_once(plain_words(F.col("query_text"))))
+    sources = F.array_distinct(F.transform(tables_read(words), table_name))
+    written_then_read = F.concat(F.array(table_name(table_written(words))), sources)
+    uses = statements.select("start_time", F.posexplode(written_then_read).alias("place", "table_name"))
+    is_write, time = F.col("place") == 0, F.col("start_time")
+    usage = (
+        uses.where("table_name IS NOT NULL")
+        .groupBy("table_name")
+        .agg(
+            F.count_if(~is_write).alias("reads"),
+            F.count_if(is_write).alias("writes"),
+            F.max(F.when(~is_write, time)).alias("last_read_at"),
+            F.max(F.when(is_write, time)).alias("last_written_at"),
+        )
+    )
+    unread = F.expr("writes > 0 AND (reads = 0 OR last_read_at <= last_written_at)")
+    return usage.withColumn("unread_since_write", unread)

@@ -5,6 +5,7 @@ One shared warehouse may run a large part of all statements, so its timeline is
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.money import or_zero
 from quayside.functions.times import epoch_micros, from_epoch_micros
-from quayside.operators.ordered import SlicedOrder, running_max, running_sum
+from quayside.operators.ordered import Measure, SlicedOrder, running_max, running_sum
 from quayside.reports.credits import WAREHOUSE_DAY, daily_credits, with_usage_date
 from quayside.reports.statements import elapsed_seconds, mb_scanned
 
@@ -29,22 +30,16 @@ def daily_load(history: DataFrame, usage: DataFrame) -> DataFrame:
             mb_scanned(F.sum("bytes_scanned")),
         )
     )
-    return work.join(daily_credits(usage), list(WAREHOUSE_DAY), "full").withColumn("credits", or_zero("credits")).fillna(0)
+    both = work.join(daily_credits(usage), list(WAREHOUSE_DAY), "full")
+    return both.withColumn("credits", or_zero("credits")).fillna(0)
 
 
 def uptime_spells(history: DataFrame, suspend_after: timedelta) -> DataFrame:
     """The spells during which each warehouse ran, if it suspends after being idle for ``suspend_after``."""
     grace = suspend_after // timedelta(microseconds=1)
-    runs = _runs(history.where("total_elapsed_time >= 0"))
-    starts = runs.groupBy("warehouse_name", "start").agg(F.max("end").alias("end"), F.count("*").alias("queries"))
-
     start, end, busy_until = F.col("start"), F.col("end"), F.col("busy_until")
     resumes = busy_until.isNull() | (start > busy_until + grace)
-    in_spells = SlicedOrder(runs, ["warehouse_name"], ["start"]).scan(
-        starts,
-        {"busy_until": running_max(end, include_current=False)},
-        {"resumed": running_max(F.when(resumes, start))},
-    )
+    in_spells = _timeline(history, {"resumed": running_max(F.when(resumes, start))})
     newly_busy = F.greatest(end - F.greatest(start, busy_until), F.lit(0))
     spells = in_spells.groupBy("warehouse_name", "resumed").agg(
         (F.max(end) + grace).alias("suspended"), F.sum("queries").alias("num_queries"), F.sum(newly_busy).alias("busy")
@@ -59,6 +54,22 @@ def uptime_spells(history: DataFrame, suspend_after: timedelta) -> DataFrame:
     )
 
 
+def suspend_options(history: DataFrame, idle_seconds: Sequence[int]) -> DataFrame:
+    """For each warehouse and idle limit: how often it would resume, and for how long it would run idle.
+
+    A short limit saves idle time and costs resumes. Both follow from the gaps between statements, so the
+    timeline is walked once however many limits are compared.
+    """
+    gaps = _timeline(history).selectExpr("warehouse_name", "start - busy_until AS gap").where("gap IS NULL OR gap > 0")
+    tried = gaps.withColumn("idle_seconds", F.explode(F.lit(sorted(set(idle_seconds)))))
+    # The first start has no gap before it, and stands in for the endless one after the last statement.
+    gap, limit = F.col("gap"), F.col("idle_seconds").cast("bigint") * 1_000_000
+    options = tried.groupBy("warehouse_name", "idle_seconds").agg(
+        F.count_if(gap.isNull() | (gap > limit)).alias("resumes"), F.sum(F.least(gap, limit)).alias("idle")
+    )
+    return options.selectExpr("warehouse_name", "idle_seconds", "resumes", "idle div 1000 AS idle_ms")
+
+
 def peak_concurrency(history: DataFrame) -> DataFrame:
     """For each warehouse and day, the most statements that ran at once, and when that first happened."""
     steps = _runs(history.where("total_elapsed_time > 0")).selectExpr(
@@ -81,6 +92,14 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     )
 
 
+def _timeline(history: DataFrame, *further: Mapping[str, Measure]) -> DataFrame:
+    """One row per warehouse and ``start``, with ``busy_until``: the latest end of all earlier statements."""
+    runs = _runs(history.where("total_elapsed_time >= 0"))
+    starts = runs.groupBy("warehouse_name", "start").agg(F.max("end").alias("end"), F.count("*").alias("queries"))
+    busy_until = running_max(F.col("end"), include_current=False)
+    return SlicedOrder(runs, ["warehouse_name"], ["start"]).scan(starts, {"busy_until": busy_until}, *further)
+
+
 def _runs(history: DataFrame) -> DataFrame:
     """Each statement's ``start`` and ``end`` in epoch microseconds."""
     start = epoch_micros(F.col("start_time"))

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -12,12 +11,15 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # This is also the smallest split, so the default of 4 MB leaves a small table to a single core.
+    "spark.sql.files.openCostInBytes": "512k",
+    # A load runs the same plans for every batch, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-_listing_lock = threading.Lock()
+_BYTE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def build_session(
@@ -33,19 +35,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def batched_listing(spark: SparkSession) -> Iterator[None]:
-    """List folders with one task per core while the block runs.
-
-    Spark's default is one task per folder, which on a stage of many small deliveries takes longer
-    than reading the files. A value that the user has set is left alone.
-    """
-    with _listing_lock:
-        if spark.conf.get(_LISTING_TASKS, None) is not None:
-            yield
-            return
-        spark.conf.set(_LISTING_TASKS, max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
-        try:
-            yield
-        finally:
-            spark.conf.unset(_LISTING_TASKS)
+def task_slots(spark: SparkSession) -> int:
+    """Enough tasks to keep the cluster busy, even if it hasn't grown to its full size yet."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A size setting such as ``10MB``, in bytes."""
+    number, unit = re.match(r"\s*(-?\d+)([kmgtp]?)", spark.conf.get(name).lower()).groups()
+    return int(number) * 1024 ** _BYTE_UNITS.index(unit)
+
+
+def set_if_unset(spark: SparkSession, name: str, value: object) -> None:
+    """Choose a setting for which Spark has no per-query option, unless the user has chosen."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)

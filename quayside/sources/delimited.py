@@ -1,4 +1,8 @@
-"""Delimited text files: named formats, line numbers, and binding fields to a declared table."""
+"""Delimited text files: named formats, and turning their lines into a declared table's records.
+
+Spark's CSV reader trims, unquotes and pads as it sees fit, and hides a wrong field count once columns
+are pruned. A load has to say exactly which line was wrong and why, so lines are read as text.
+"""
 
 from __future__ import annotations
 
@@ -9,7 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.declarations import BAD_VALUE, Check, Table, first_error
-from quayside.functions.evaluation import computed_once
 from quayside.functions.text import convert
 from quayside.operators.joins import lookup
 from quayside.workspace import materialize
@@ -26,60 +29,130 @@ class DelimitedFormat:
     header_lines: int = 1
     null_spellings: tuple[str, ...] = ("",)
 
-    def is_record(self) -> Column:
-        """Whether a numbered line is a record."""
-        return (F.col("line_no") > self.header_lines) & F.col("line").rlike(r"(?U)\S")
-
-    def records(self, numbered_lines: DataFrame) -> DataFrame:
-        """The lines that are records, each with its ``fields``."""
-        fields = computed_once(F.split("line", re.escape(self.delimiter)))
-        return numbered_lines.where(self.is_record()).withColumn("fields", fields)
+    def with_fields(self, lines: DataFrame) -> DataFrame:
+        """Add each line's ``fields``."""
+        return lines.withColumn("fields", F.split("line", re.escape(self.delimiter)))
 
-    def field(self, position: int) -> Column:
-        """A record's field, counted from 0; null if it is missing or spelled as a null."""
-        text = F.get("fields", position)
+    def field(self, index: int) -> Column:
+        """One of the ``fields``, counted from 0; null if it is missing or spelled as a null."""
+        text = F.get("fields", index)
         return F.when(~text.isin(*self.null_spellings), text)
 
+    def with_values(self, lines: DataFrame, table: Table) -> DataFrame:
+        """Bind each line's fields, in order, to the columns that a writer supplies to ``table``.
+
+        A value that doesn't convert is null. Trailing columns that have a default may be omitted.
+        """
+        values = []
+        for index, field in enumerate(table.supplied_fields):
+            value = convert(self.field(index), field.type)
+            if index >= _fewest_fields(table):
+                value = F.when(F.size("fields") > index, value).otherwise(field.default_value())
+            values.append(value.alias(field.name))
+        return table.with_computed(self.with_fields(lines).select("*", *values))
+
+    def checks(self, table: Table) -> list[Check]:
+        """What can be wrong with a bound line: its field count, a value that didn't convert, or a declared rule."""
+        fields, found = table.supplied_fields, F.size("fields")
+        return [
+            Check(TOO_MANY_FIELDS, None, found > len(fields)),
+            Check(TOO_FEW_FIELDS, None, found < _fewest_fields(table)),
+            *(
+                Check(BAD_VALUE, field.name, self.field(index).isNotNull() & F.isnull(field.name))
+                for index, field in enumerate(fields)
+                if field.type != "string"
+            ),
+            *table.checks(numbered=False),
+        ]
+
 
 PIPE_FORMAT = DelimitedFormat("|")
 COMMA_FORMAT = DelimitedFormat(",", null_spellings=("", "NULL", "null"))
-FORMATS = {"pipe": PIPE_FORMAT, "comma": COMMA_FORMAT}
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give each of a stage's lines its ``line_no`` in its file, from 1.
-
-    The lines are landed first, so the files are opened once and every later pass sees the same
-    data. Only one count per file split is shuffled; a file may be of any length.
-    """
-    landed = materialize(lines)
-    splits = landed.groupBy("file_path", "split_start").agg(F.max("row").alias("last"), F.count("*").alias("n"))
-    lines_so_far = F.sum("n").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = materialize(splits.select("file_path", "split_start", (lines_so_far - F.col("last")).alias("shift")))
-    numbered = lookup(landed, shifts, ["file_path", "split_start"])
-    return numbered.selectExpr("file_path", "modified_at", "row + shift AS line_no", "line")
+def _fewest_fields(table: Table) -> int:
+    return max((count for count, field in enumerate(table.supplied_fields, 1) if field.default is None), default=1)
 
 
-def typed_records(numbered_lines: DataFrame, file_format: DelimitedFormat, table: Table) -> DataFrame:
-    """Bind each record's fields, by position, to the columns that a writer supplies to ``table``.
+class LandedFiles:
+    """The lines of some whole files, checked against ``table`` and copied to the shared folder.
 
-    Trailing columns that have a default may be omitted. ``error`` is null for a good record and
-    otherwise holds the first thing wrong with it: its field count, a value that doesn't convert,
-    or a declared rule.
+    So the files are opened once, and every later pass sees the same data. A long file is read by many
+    tasks; only their counts are shuffled to find its header and to judge it as a whole. Without a
+    ``table``, no record is bad.
     """
-    fields = table.supplied_fields
-    fewest = max((at + 1 for at, field in enumerate(fields) if field.default is None), default=1)
-    found = F.size("fields")
-    checks = [Check(TOO_MANY_FIELDS, None, found > len(fields)), Check(TOO_FEW_FIELDS, None, found < fewest)]
-    values = []
-    for position, field in enumerate(fields):
-        text = file_format.field(position)
-        value = convert(text, field.type)
-        if field.type != "string":
-            checks.append(Check(BAD_VALUE, field.name, text.isNotNull() & F.isnull(field.name)))
-        if position >= fewest:
-            value = F.when(found > position, value).otherwise(field.default_value())
-        values.append(value.alias(field.name))
-    records = table.with_computed(file_format.records(numbered_lines).select("*", *values))
-    error = first_error([*checks, *table.checks(numbered=False)])
-    return records.withColumn("error", computed_once(error)).drop("fields")
+
+    def __init__(self, lines: DataFrame, file_format: DelimitedFormat, table: Table | None = None) -> None:
+        self._format = file_format
+        self._table = table
+        self._lines = materialize(self._checked(lines))
+        self._parts = materialize(self._tallied(self._lines))
+
+    def file_counts(self) -> DataFrame:
+        """One row per file: its records as ``rows_parsed``, and the bad ones as ``errors_seen``."""
+        return self._parts.where("first_line_no = 1").select("file_path", "rows_parsed", "errors_seen")
+
+    def broken_files(self) -> DataFrame:
+        """The ``file_path`` of each file that holds a bad record."""
+        return self.file_counts().where("errors_seen > 0").select("file_path")
+
+    def records(self) -> DataFrame:
+        """Every record, good or bad, with its ``fields``."""
+        return self._format.with_fields(self._record_lines())
+
+    def good_records(self) -> DataFrame:
+        """The good records as typed values, with ``file_path``, ``modified_at`` and a sortable ``position``."""
+        typed = self._format.with_values(self._record_lines().where("error_code IS NULL"), self._table)
+        names = [field.name for field in self._table.fields if not field.auto_number]
+        return typed.select("file_path", "modified_at", F.struct("split_start", "row").alias("position"), *names)
+
+    def bad_records(self) -> DataFrame:
+        """Where each bad record stood, the first thing wrong with it, and its text."""
+        bad = self.numbered_lines("error_code IS NOT NULL").where(F.col("line_no") > self._format.header_lines)
+        return bad.selectExpr("file_path", "line_no", "error_code", "column_name", "line AS rejected_record")
+
+    def numbered_lines(self, where: str = "true") -> DataFrame:
+        """The lines that satisfy an SQL condition, with their ``line_no`` in their file, from 1."""
+        part = ["file_path", "split_start", "part"]
+        shifts = self._parts.selectExpr(*part, "first_line_no - first_row AS shift")
+        return lookup(self._lines.where(where), shifts, part).selectExpr("*", "row + shift AS line_no")
+
+    def _record_lines(self) -> DataFrame:
+        """``row`` is unique across the files, so one number per header line is all that has to be joined."""
+        headers = self._parts.where(F.col("first_line_no") <= self._format.header_lines).selectExpr("first_row AS row")
+        return self._lines.where("is_filled").join(headers, "row", "left_anti")
+
+    def _checked(self, lines: DataFrame) -> DataFrame:
+        # A split's lines are dealt into one part per header line, which makes each header line the first of its part.
+        part = F.col("row") % max(self._format.header_lines, 1)
+        marked = lines.withColumns({"part": part, "is_filled": F.col("line").rlike(r"(?U)\S")})
+        bound = self._format.with_values(marked, self._table) if self._table else marked
+        error = F.when(F.col("is_filled"), first_error(self._format.checks(self._table) if self._table else []))
+        return bound.withColumn("error", error).select(*marked.columns, "error.*")
+
+    def _tallied(self, lines: DataFrame) -> DataFrame:
+        """One row per part: its first row and that row's line number, and the counts of its whole file."""
+        is_filled, is_bad = F.expr("int(is_filled)"), F.expr("int(error_code IS NOT NULL)")
+        parts = lines.groupBy("file_path", "split_start", "part").agg(
+            F.count("*").alias("lines"),
+            F.min("row").alias("first_row"),
+            F.max("row").alias("last_row"),
+            F.sum(is_filled).alias("filled"),
+            F.sum(is_bad).alias("bad"),
+            F.min_by(is_filled, "row").alias("first_filled"),
+            F.min_by(is_bad, "row").alias("first_bad"),
+        )
+        in_file = Window.partitionBy("file_path")
+        up_to_split = in_file.orderBy("split_start")
+        last_row_of_split = F.max("last_row").over(up_to_split.rangeBetween(0, 0))
+        line_no = F.sum("lines").over(up_to_split) - last_row_of_split + F.col("first_row")
+        is_header = f"first_line_no <= {self._format.header_lines}"
+        return parts.withColumn("first_line_no", line_no).select(
+            "file_path",
+            "split_start",
+            "part",
+            "first_row",
+            "first_line_no",
+            F.sum(F.expr(f"filled - IF({is_header}, first_filled, 0)")).over(in_file).alias("rows_parsed"),
+            F.sum(F.expr(f"bad - IF({is_header}, first_bad, 0)")).over(in_file).alias("errors_seen"),
+        )

@@ -19,17 +19,27 @@ from quayside.functions.text import matches_whole
 from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.locations import Folder
 from quayside.operators.joins import lookup
-from quayside.session import batched_listing
-from quayside.workspace import new_location
+from quayside.session import set_if_unset, task_slots
+from quayside.sizes import measured, packed
+from quayside.workspace import scratch_folder
 
 MAX_NAMED_FILES = 100_000
 
 # A file stream by default ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
+# What a name may not hold if Spark is to list the file and read it as it is, with the escape for each:
+# the escape character, a colon, a hiding first character, and the dot of a suffix with a meaning of its own.
+_NAME_ESCAPES = (
+    ("%", "%25"),
+    (":", "%3A"),
+    (r"(?<![^/])_", "%5F"),
+    (r"(?i)(?<![^/])\.|\.(?=(?:bz2|deflate|gzip|lz4|snappy|zstd?|_copying_)(?![^/]))", "%2E"),
+)
+
 
 class Stage:
-    """The files under a URL; by default a fresh folder in the cluster's shared folder.
+    """The files under a URL.
 
     Any scheme with a Hadoop connector works (``file``, ``hdfs``, ``s3a``, ``abfss``, ``gs``). Every
     result carries ``file_path``, relative to the stage, and ``modified_at``. A ``pattern`` is a
@@ -40,12 +50,12 @@ class Stage:
     Use it when delivery order matters and the files were copied to a store that stamps its own.
     """
 
-    def __init__(
-        self, spark: SparkSession, url: str | None = None, upload_times: DataFrame | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, url: str, upload_times: DataFrame | None = None) -> None:
         self.spark = spark
-        self.url = (Folder(spark, url) if url else Folder(spark, new_location(spark, "stage")).create()).url
+        self.url = Folder(spark, url).url
         self._upload_times = upload_times
+        # By default each folder is listed by a task of its own, which takes longer than reading a small delivery.
+        set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
 
     def put(self, files: DataFrame) -> Stage:
         """Write rows of ``file_path``, ``modified_at`` and ``file_text`` as files, from the executors."""
@@ -57,8 +67,8 @@ class Stage:
 
     def files(self, pattern: str | None = None) -> DataFrame:
         """One row per file, with its stored ``size``. No file is opened."""
-        listing = self._open(self.spark.read.format("binaryFile"), pattern)
-        return self._with_upload_times(listing.select("file_path", "modified_at", F.col("length").alias("size")))
+        listing = self._listing(pattern).selectExpr("file_path", "modified_at", "length AS size")
+        return self._with_upload_times(listing)
 
     def lines(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
         """One row per ``line`` of the files that ``skip`` doesn't name.
@@ -66,7 +76,7 @@ class Stage:
         Large files are read by many tasks. ``split_start``, then ``row``, orders the lines of a file.
         """
         reader = self.spark.read.format("text").option("lineSep", "\n")
-        return self._scan(reader, pattern, skip, *_line_columns(), reading_order().alias("row"))
+        return self._scan(reader, pattern, skip, *_line_columns(), _reading_order().alias("row"))
 
     def texts(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
         """One row with the whole ``text`` of each file that ``skip`` doesn't name."""
@@ -76,47 +86,78 @@ class Stage:
     def arriving_lines(self, pattern: str | None = None, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the lines of new files. A file is never divided between batches.
 
-        Add :func:`reading_order` as ``row`` to a batch to give it the shape of :meth:`lines`.
+        :func:`batch_lines` gives a batch the shape of :meth:`lines`.
         """
         reader = self.spark.readStream.format("text").options(
             lineSep="\n", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
         )
         return self._open(reader, pattern).select("file_path", "modified_at", *_line_columns())
 
+    def _file_path(self) -> Column:
+        return F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(self.url) + 2))
+
     def _open(self, reader: DataFrameReader | DataStreamReader, pattern: str | None) -> DataFrame:
-        with batched_listing(self.spark):
-            rows = reader.option("recursiveFileLookup", True).load(self.url)
-        rows = rows.select(
+        stored = reader.option("recursiveFileLookup", True).load(self.url)
+        rows = stored.select(
             "*",
-            F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(self.url) + 2)).alias("file_path"),
+            self._file_path().alias("file_path"),
             from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
         return rows.where(matches_whole(F.col("file_path"), pattern)) if pattern else rows
 
+    def _listing(self, pattern: str | None) -> DataFrame:
+        return self._open(self.spark.read.format("binaryFile"), pattern).coalesce(task_slots(self.spark))
+
     def _scan(
         self, reader: DataFrameReader, pattern: str | None, skip: DataFrame | None, *content: Column
     ) -> DataFrame:
         rows = self._open(reader, pattern)
         if skip is not None:
-            wanted = self.files(pattern).join(skip, "file_path", "left_anti")
+            wanted = self._listing(pattern).join(skip, "file_path", "left_anti")
             digests = [f"'{row[0]}'" for row in wanted.select(F.md5("file_path")).take(MAX_NAMED_FILES + 1)]
             if len(digests) <= MAX_NAMED_FILES:
                 # A filter on the path reaches the file listing, where a join would open every file.
                 rows, skip = rows.where(f"md5(file_path) IN ({', '.join(digests) or 'NULL'})"), None
-        rows = rows.select("file_path", "modified_at", *content)
-        return self._with_upload_times(rows if skip is None else rows.join(skip, "file_path", "left_anti"))
+        rows = packed(rows.select("file_path", "modified_at", *content))
+        if skip is not None:
+            rows = lookup(rows, skip, "file_path", "left_anti")
+        return self._with_upload_times(rows)
 
     def _with_upload_times(self, rows: DataFrame) -> DataFrame:
         if self._upload_times is None:
             return rows
-        times = self._upload_times.select("file_path", F.col("modified_at").alias("_uploaded_at"))
+        times = measured(self._upload_times.selectExpr("file_path", "modified_at AS _uploaded_at"))
         timed = lookup(rows, times, "file_path", "left")
         return timed.withColumn("modified_at", F.coalesce("_uploaded_at", "modified_at")).drop("_uploaded_at")
 
 
-def reading_order() -> Column:
-    """A number that rises by one with each row that a task reads. Apply it before any shuffle."""
+class ScratchStage(Stage):
+    """An empty stage in a scratch folder, for laying out files that were archived as rows.
+
+    Any name that is put comes back as it was, even one that Spark would hide or refuse.
+    """
+
+    def __init__(self, spark: SparkSession, upload_times: DataFrame | None = None) -> None:
+        super().__init__(spark, scratch_folder(spark, "stage"), upload_times)
+
+    def put(self, files: DataFrame) -> Stage:
+        stored_path = F.col("file_path")
+        for awkward, escape in _NAME_ESCAPES:
+            stored_path = F.regexp_replace(stored_path, awkward, escape)
+        return super().put(files.withColumn("file_path", stored_path))
+
+    def _file_path(self) -> Column:
+        return _unescaped(super()._file_path())
+
+
+def batch_lines(batch: DataFrame) -> DataFrame:
+    """A batch of :meth:`Stage.arriving_lines` in the shape of :meth:`Stage.lines`."""
+    return packed(batch.withColumn("row", _reading_order()))
+
+
+def _reading_order() -> Column:
+    """A unique number that rises by one with each row that a task reads. Apply it before any shuffle."""
     return F.monotonically_increasing_id()
 
 

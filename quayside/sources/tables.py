@@ -21,19 +21,18 @@ def read_table(spark: SparkSession, data_dir: str, table: Table | str) -> DataFr
 
 
 def copy_table(tx: Transaction, data_dir: str, table: Table) -> None:
-    """Give the database its own copy of an input table. Writes to the copy never reach the input.
+    """Give the database its own copy of an input table, unless it has one.
 
-    The copy shares the input's files, unless computed columns have to be added to them.
+    The copy shares the input's files, and writes to it never reach the input.
     """
-    if table == table.without_computed():
-        tx.link(table.name, table_location(data_dir, table.name), table.schema)
-    else:
-        tx.replace(table.name, table.with_computed(read_table(tx.spark, data_dir, table)))
+    if not tx.has(table.name):
+        columns = [f"{field.value_sql} AS {field.name}" for field in table.fields]
+        tx.link(table.name, table_location(data_dir, table.name), table.schema, columns)
 
 
-def database_with(spark: SparkSession, data_dir: str, *tables: Table) -> Database:
-    """A fresh database that holds copies of the given input tables."""
-    db = Database(spark)
+def database_with(spark: SparkSession, location: str | None, data_dir: str, *tables: Table) -> Database:
+    """The database at ``location``, holding copies of the given input tables."""
+    db = Database(spark, location)
     with db.transaction() as tx:
         for table in tables:
             copy_table(tx, data_dir, table)

@@ -18,7 +18,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.replica import Replica
 from quayside.operators.upsert import KeyedTable, take_once
 from quayside.operators.validation import Validator
-from quayside.schemas import CUSTOMERS
+from quayside.schemas import CUSTOMERS, VALIDATION_RULES
 from quayside.streaming.tasks import Feed, Task, totals_task
 
 CHANGE_LOG = "customers_change_log"
@@ -69,10 +69,10 @@ def _with_feed_file(rows: DataFrame) -> DataFrame:
     return rows.select("*", F.col("_metadata.file_name").alias("feed_file"))
 
 
-def validation_task(db: Database, feed: Feed, rules: DataFrame) -> Task:
+def validation_task(db: Database, feed: Feed) -> Task:
     """Route each new or updated customer row to a clean or a quarantine table, and audit each batch.
 
-    The rules are read anew for every batch.
+    The database's rule table is read anew for every batch, so a rule can change while the task runs.
     """
     with db.transaction() as tx:
         for table in (CLEAN_CUSTOMERS, QUARANTINED_CUSTOMERS):
@@ -81,7 +81,7 @@ def validation_task(db: Database, feed: Feed, rules: DataFrame) -> Task:
     def route(tx: Transaction, batch: DataFrame) -> None:
         fresh = take_once(tx, "customer_changes_received", batch, "change_id")
         if not fresh.isEmpty():
-            validated = Validator(CUSTOMERS.name, CUSTOMERS.columns, rules).validate(fresh)
+            validated = Validator(CUSTOMERS.name, CUSTOMERS.columns, tx.read(VALIDATION_RULES.name)).validate(fresh)
             tx.append(CLEAN_CUSTOMERS, validated.clean)
             tx.append(QUARANTINED_CUSTOMERS, validated.rejected)
             log_validation(tx, CUSTOMERS.name, validated)
@@ -91,7 +91,7 @@ def validation_task(db: Database, feed: Feed, rules: DataFrame) -> Task:
 
 
 def replica_task(db: Database, feed: Feed, replica: Replica) -> Task:
-    """Merge each batch of changes into a replica that has been started."""
+    """Merge each batch of changes into a replica."""
     return Task(db, f"{replica.table.name}_replica", feed.stream(), replica.merge)
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -29,28 +28,28 @@ def shared_folder(spark: SparkSession) -> str:
     return "file://" + os.path.join(tempfile.gettempdir(), "quayside")
 
 
-def new_location(spark: SparkSession, label: str) -> str:
-    """A location in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A new folder in the shared one. It lasts until the application or a :func:`temporary_results` block ends."""
+    folder = TemporaryFolder(spark, shared_folder(spark), label)
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder.url
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once and return a reader of the copy.
+    """Write ``rows`` to a scratch folder and return a reader of the copy.
 
     This cuts the lineage, survives the loss of executors, and tells later joins the true size.
-    The copy lasts until the application or the enclosing :func:`temporary_results` block ends.
     """
     spark = rows.sparkSession
-    folder = TemporaryFolder(spark, shared_folder(spark))
-    if (scope := _scoped_folders.get()) is not None:
-        scope.append(folder)
-    rows.write.mode("append").parquet(folder.url)
-    return spark.read.schema(rows.schema).parquet(folder.url)
+    url = scratch_folder(spark, "result")
+    rows.write.mode("append").parquet(url)
+    return spark.read.schema(rows.schema).parquet(url)
 
 
 @contextmanager
 def temporary_results() -> Iterator[None]:
-    """Remove what the block materializes when it ends, so that a long-lived stream leaves no trail."""
+    """Remove the block's scratch folders when it ends, so that a long-lived stream leaves no trail."""
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:

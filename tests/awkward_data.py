@@ -32,7 +32,7 @@ BOUNDARIES = [
     datetime(2025, 4, 1),
 ]
 TIMES = [boundary + ticks * TICK for boundary in BOUNDARIES for ticks in (-1, 0, 1)]
-DATES = [date(2023, 1, 31), date(2024, 2, 29), date(2024, 9, 30), date(2024, 10, 1), date(2024, 11, 30), date(2024, 12, 1)]
+DATES = [date(2023, 1, 31), *(date(2024, *day) for day in [(2, 29), (9, 30), (10, 1), (11, 30), (12, 1)])]
 NAMES = [None, "", " ", " Ona ", "\tGroß", "Туве", "😀" * 50, "x" * 51]
 EMAILS = [None, "", "@", "＠", "plain", "a@x.example", " A@X.example ", "\ta@x.example", "É@x.example", "@" * 101]
 STATUSES = [None, "", "PLACED", "PLACED", "placed", "CANCELLED", "CANCELLED", " CANCELLED", "s" * 21]
@@ -51,9 +51,19 @@ STATEMENTS = [
     "create table a as select * from c join a from",
     "create table from d",
     "insert into",
+    "insert into e(x) select x from (select x from b) join c;",
     "explain insert into z select * from a",
 ]
 
+CONTACT_FILE_NAMES = [
+    "contacts1.csv",
+    "my contacts5_csv.gz",
+    "contacts3.csv.gz",
+    "contacts6.csv",
+    "Contacts1.csv",
+    "_DONE",
+    "_late/.contacts2.csv 10:30.bz2",
+]
 NUMBER_FIELDS = ["1", "2", "+2", "003", "-4", "5", "6", "9223372036854775807"]
 BAD_NUMBER_FIELDS = ["", "NULL", " 1", "1.0", "9223372036854775808"]
 TEXT_FIELDS = ["", "NULL", "null", "Null", " ", '"', "a\rb", "ß", "x" * 21, "😀" * 50, "x" * 101]
@@ -75,6 +85,13 @@ class _Draws(random.Random):
     def customer(self, key: int) -> tuple:
         return key, self.choice(NAMES), self.choice(NAMES), self.choice(EMAILS), self.choice([None, *DATES])
 
+    def product(self, key: int) -> tuple:
+        return key, self.choice(NAMES), self.choice(NAMES[:3]), self.choice([None, *PRICES])
+
+    def reply(self, key: int) -> tuple:
+        status, body = self.choice([None, 500, *[200] * 6]), self.choice([None, *[self.json_text()] * 9])
+        return key, f"page {key % 7}", self.choice(TIMES[:3]), status, body
+
     def order(self, key: int) -> tuple:
         return key, self.key(40), self.choice(DATES), self.choice(STATUSES)
 
@@ -117,14 +134,15 @@ class _Draws(random.Random):
 
     def log(self) -> str:
         def event() -> dict:
-            execution, time = self.randrange(3), self.randrange(10**12, 10**12 + 9000)
+            execution = self.randrange(3)
+            timed = {"executionId": execution, "time": self.randrange(10**12, 10**12 + 9000)}
             metrics = self.choice([{}, {"Task Metrics": {"Input Metrics": {"Bytes Read": self.randrange(99)}}}])
             owner = self.choice([{}, *[{"spark.sql.execution.id": str(execution)}] * 3])
             return self.choice(
                 [
                     {"Event": "AApplicationStart", "App Name": self.choice(WAREHOUSES)},
-                    {"Event": "ASQLExecutionStart", "executionId": execution, "description": self.choice(NAMES), "time": time},
-                    {"Event": "ASQLExecutionEnd", "executionId": execution, "errorMessage": self.choice(NAMES), "time": time},
+                    {"Event": "ASQLExecutionStart", "description": self.choice(NAMES), **timed},
+                    {"Event": "ASQLExecutionEnd", "errorMessage": self.choice(NAMES), **timed},
                     {"Event": "AJobStart", "Stage IDs": self.choices(range(3), k=2), "Properties": owner},
                     {"Event": "ATaskEnd", "Stage ID": self.randrange(3), **metrics},
                     {"Event": "TaskEndless", "Stage ID": 0, **metrics},
@@ -135,11 +153,12 @@ class _Draws(random.Random):
 
     def staged_files(self) -> list[tuple]:
         emails = [email or "" for email in EMAILS]
-        contact = [[*NUMBER_FIELDS, ""], TEXT_FIELDS, *[["x"]] * 2, emails, ["x"], ["", "", "", "1", " 1"], *[["", "007"]] * 3]
+        cellphones = ["", "", "", "1", " 1"]
+        contact = [[*NUMBER_FIELDS, ""], TEXT_FIELDS, *[["x"]] * 2, emails, ["x"], cellphones, *[["", "007"]] * 3]
+        price = [NUMBER_FIELDS, TEXT_FIELDS, TEXT_FIELDS, PRICE_FIELDS]
         mirrored = [["", "1", "01", "a", *map(str, range(40))], ["", "", "", "x"], *[["x"]] * 8]
-        contact_names = ["contacts1.csv", "my contacts5_csv.gz", "contacts3.csv.gz", "contacts6.csv", "Contacts1.csv", "_DONE"]
         stages = {
-            "contacts_csv": (contact_names, lambda: self.delimited("|", contact, 0.1)),
+            "contacts_csv": (CONTACT_FILE_NAMES, lambda: self.delimited("|", contact, 0.1)),
             "contacts_json": (["contacts.json", "contacts.json", "old_contacts.json"], self.json_text),
             "engine_logs": (["app"], self.log),
             "ext_blob": (["a b.csv", "a.csv", "a.CSV"], lambda: self.delimited("|", mirrored, 0)),
@@ -147,7 +166,7 @@ class _Draws(random.Random):
             "new_customers": (["c"], lambda: self.delimited(",", [TEXT_FIELDS, TEXT_FIELDS, emails, DATE_FIELDS], 0.2)),
             "new_orders": (["o"], lambda: self.delimited(",", [NUMBER_FIELDS, DATE_FIELDS, TEXT_FIELDS], 0.4)),
             "new_order_items": (["i"], lambda: self.delimited(",", [*[NUMBER_FIELDS] * 3, PRICE_FIELDS], 0.2)),
-            "price_lists": (["p"], lambda: self.delimited(",", [NUMBER_FIELDS, TEXT_FIELDS, TEXT_FIELDS, PRICE_FIELDS], 0.2)),
+            "price_lists": (["p"], lambda: self.delimited(",", price, 0.2)),
         }
         return [
             (f"{stage}/{self.choice('aZé～😀+%')}{number}/{self.choice(names)}", stage, self.choice(TIMES), text())
@@ -157,10 +176,12 @@ class _Draws(random.Random):
 
     def tables(self) -> dict[str, list[tuple]]:
         customers = [self.customer(key) for key in self.ids(40)]
+        checked_columns = [None, "EMAIL", "email", "email", "extra", "id", "file_path", "line_total", "category"]
+        order_prices = [None, 1.005, -2.675, 0.1, 1e10, float("nan"), float("inf")]
         amounts = [None, *map(Decimal, ("0", "0.01", "1.25", "3.74", "5", "-2.5"))]
         return {
             "customers": customers,
-            "products": [(key, self.choice(NAMES), self.choice(NAMES[:3]), self.choice([None, *PRICES])) for key in self.ids(25)],
+            "products": [self.product(key) for key in self.ids(25)],
             "retail_orders": [self.order(key) for key in self.ids(80)],
             "order_items": self.with_copies(
                 [
@@ -183,7 +204,7 @@ class _Draws(random.Random):
                 (
                     key,
                     self.choice([None, "Customers", "customers", "contacts", "products", "order_items"]),
-                    self.choice([None, "EMAIL", "email", "email", "extra", "id", "file_path", "line_total", "category"]),
+                    self.choice(checked_columns),
                     self.choice([None, "not_null", *["NOT_NULL", "FORMAT_EMAIL"] * 4]),
                     self.choice([None, "PASS", "", "pass", "A", "B", "C"]),
                     self.choice([None, False, *[True] * 8]),
@@ -193,10 +214,7 @@ class _Draws(random.Random):
             "customer_changes": self.changes(customers + [self.customer(self.key(40)) for _ in range(150)]),
             "order_changes": self.changes([self.order(self.key(80)) for _ in range(300)]),
             "staged_files": self.staged_files(),
-            "api_responses": [
-                (key, "url", self.choice(TIMES[:3]), self.choice([None, 500, *[200] * 6]), self.choice([None, *[self.json_text()] * 9]))
-                for key in self.ids(60)
-            ],
+            "api_responses": [self.reply(key) for key in self.ids(60)],
             "query_history": [
                 (
                     key,
@@ -213,10 +231,7 @@ class _Draws(random.Random):
                 [(key, self.choice(WAREHOUSES), self.choice(TIMES), self.choice(amounts)) for key in self.ids(120)]
             ),
             "customer": [(key, self.choice([None, 0, 1, 2, 3, 9])) for key in self.ids(20)],
-            "orders": [
-                (key, self.choice([None, self.key(20)]), self.choice([None, 1.005, -2.675, 0.1, 1e10, float("nan"), float("inf")]))
-                for key in self.ids(90)
-            ],
+            "orders": [(key, self.choice([None, self.key(20)]), self.choice(order_prices)) for key in self.ids(90)],
             "nation": [(0, "A"), (1, "B"), (2, "B"), (3, "C")],
         }
 

@@ -47,6 +47,7 @@ STATED_JOBS = [
     Stated(files.contacts_csv_load, files_sql.LOADED_CONTACTS),
     Stated(files.contacts_load_errors, files_sql.BAD_CONTACT_RECORDS, open_column="load_id"),
     Stated(files.contacts_load_report, files_sql.CONTACTS_LOAD_REPORT),
+    Stated(files.contacts_salvage_load, files_sql.SALVAGED_CONTACTS),
     Stated(files.contacts_incremental_load, files_sql.CONTACTS_INCREMENTAL_LOAD),
     Stated(files.contacts_load_validate, files_sql.CONTACTS_LOAD_VALIDATE),
     Stated(files.contacts_latest_upsert, files_sql.CONTACTS_LATEST_UPSERT),
@@ -58,8 +59,10 @@ STATED_JOBS = [
     Stated(directory.api_users_ingest, directory_sql.API_USERS_INGEST),
     Stated(directory.api_users_upsert, directory_sql.API_USERS_UPSERT),
     Stated(directory.api_users_customer_match, directory_sql.API_USERS_CUSTOMER_MATCH),
+    Stated(directory.api_fetch_health, directory_sql.API_FETCH_HEALTH),
     Stated(directory.json_path_profile, directory_sql.JSON_PATH_PROFILE),
     Stated(tables.retail_schema_build, tables_sql.RETAIL_SCHEMA_BUILD),
+    Stated(tables.deliveries_dry_run, tables_sql.REFUSALS_BY_REASON),
     Stated(tables.customers_insert, tables_sql.CUSTOMERS_INSERT),
     Stated(tables.orders_insert, tables_sql.ORDERS_INSERT),
     Stated(tables.order_items_insert, tables_sql.ORDER_ITEMS_INSERT),
@@ -85,6 +88,7 @@ STATED_JOBS = [
     Stated(changes.orders_clone_diverge, changes_sql.ORDERS_CLONE_DIVERGE),
     Stated(changes.orders_undo_window, changes_sql.ORDERS_UNDO_WINDOW),
     Stated(changes.customers_update_feed, changes_sql.CUSTOMERS_UPDATE_FEED),
+    Stated(changes.customers_insert_feed, changes_sql.CUSTOMERS_INSERT_FEED),
     Stated(changes.customer_net_changes, changes_sql.CUSTOMER_NET_CHANGES),
     Stated(changes.customers_merge_changes, changes_sql.CUSTOMERS_MERGE_CHANGES),
     Stated(changes.customers_version_history, changes_sql.CUSTOMERS_VERSION_HISTORY),
@@ -105,8 +109,10 @@ STATED_JOBS = [
     Stated(operations.query_shape_costs, operations_sql.QUERY_SHAPE_COSTS),
     Stated(operations.slow_query_outliers, operations_sql.SLOW_QUERY_OUTLIERS),
     Stated(operations.table_lineage_closure, operations_sql.TABLE_LINEAGE_CLOSURE),
+    Stated(operations.table_usage, operations_sql.TABLE_USAGE),
     Stated(operations.warehouse_daily_load, operations_sql.WAREHOUSE_DAILY_LOAD),
     Stated(operations.warehouse_uptime_spells, operations_sql.WAREHOUSE_UPTIME_SPELLS),
+    Stated(operations.auto_suspend_options, operations_sql.AUTO_SUSPEND_OPTIONS),
     Stated(operations.warehouse_peak_concurrency, operations_sql.WAREHOUSE_PEAK_CONCURRENCY),
     Stated(operations.quota_alerts, operations_sql.QUOTA_ALERTS),
     Stated(operations.queries_past_quota, operations_sql.QUERIES_PAST_QUOTA),

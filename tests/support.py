@@ -111,4 +111,5 @@ def largest_partition_share(rows: DataFrame, of: int) -> float:
 LIKE_A_LARGE_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
 }

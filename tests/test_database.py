@@ -9,6 +9,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from quayside import database as database_module
 from quayside.database import ConflictingWrite, Database, UnknownTable
 from quayside.workspace import materialize, shared_folder, temporary_results
 from tests.support import rows_of
@@ -72,6 +73,29 @@ def test_writes_to_a_linked_table_leave_its_origin_alone(spark, db, tmp_path):
     assert (ids(db.read("numbers")), ids(spark.read.parquet(origin))) == ([0, 1, 2], [0, 1])
 
 
+def test_a_linked_table_can_derive_a_column_that_its_origin_lacks(spark, db, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "origin"))
+    with db.transaction() as tx:
+        tx.link("numbers", str(tmp_path / "origin"), "id bigint, twice bigint", ["id", "id * 2 AS twice"])
+        tx.clone("large", "numbers", where="twice > 2")
+    assert (rows_of(db.read("numbers")), rows_of(db.read("large"))) == ([(0, 0), (1, 2), (2, 4)], [(2, 4)])
+
+
+@pytest.mark.parametrize(("size_limit", "folders"), [(10**6, 3), (0, 7)], ids=["small", "large"])
+def test_many_small_appends_end_up_in_few_folders(spark, db, monkeypatch, size_limit, folders):
+    monkeypatch.setattr(database_module, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(database_module, "MAX_MERGED_BYTES", size_limit)
+    states = []
+    for number in range(7):
+        with db.transaction() as tx:
+            added = tx.append("numbers", spark.range(number, number + 1, numPartitions=1))
+        assert ids(added.result()) == [number]
+        states.append(db.snapshot())
+    assert [ids(state.read("numbers")) for state in states] == [list(range(count)) for count in range(1, 8)]
+    assert len({Path(url).parent for url in db.read("numbers").inputFiles()}) == folders
+    assert db.snapshot().write_count("numbers") == 7
+
+
 def test_overlapping_transactions_conflict_only_over_the_same_table(spark, db):
     with db.transaction() as outer:
         outer.append("first", spark.range(1))

@@ -16,7 +16,7 @@ from quayside.ingest.directory import CURRENT_USERS, ingest_users, ingested_user
 from quayside.operators.profiling import path_profile
 from quayside.sources.event_logs import query_history
 from quayside.sources.json_text import one_row_per_document, with_documents
-from quayside.sources.rest import REPLY_SCHEMA, http_get, live_fetch, reply_documents
+from quayside.sources.rest import REPLY_SCHEMA, fetch_health, http_get, live_fetch, reply_documents
 from quayside.sources.stage import Stage
 from tests.support import frame, in_order, rows_of, settings, write_files
 
@@ -44,7 +44,8 @@ def test_ingest_projects_any_value_as_text_and_replaces_the_raw_table(spark, db)
         {"Name": "B", "email": None, "address": "street", "company": [{"name": "G"}]},
         "text",
     ]
-    for served in (replies(spark, {"name": "replaced"}), replies(spark, users).union(replies(spark, users, status=500))):
+    with_a_failure = replies(spark, users).union(replies(spark, users, status=500))
+    for served in (replies(spark, {"name": "replaced"}), with_a_failure):
         with db.transaction() as tx:
             ingest_users(tx, lambda _, served=served: served)
     assert rows_of(ingested_users(db.snapshot())) == [
@@ -106,6 +107,21 @@ def test_http_get_turns_refusals_and_timeouts_into_replies(monkeypatch):
         http_get("file:///some/file")
 
 
+def test_a_page_needs_refetching_only_if_its_latest_reply_was_unusable(spark):
+    fetches = [
+        (1, "recovered", EARLY, None, None),
+        (2, "recovered", EARLY, 200, "[]"),
+        (4, "stale", EARLY, 200, "{}"),
+        (3, "stale", LATE, 200, "<html>"),
+        (5, "missing", LATE, 503, "[]"),
+    ]
+    assert rows_of(fetch_health(frame(spark, REPLY_SCHEMA, fetches))) == [
+        ("missing", 0, 0, 1, 0, None, True),
+        ("recovered", 1, 1, 0, 0, EARLY, False),
+        ("stale", 1, 0, 0, 1, EARLY, True),
+    ]
+
+
 def test_contacts_flatten_to_one_row_per_phone(spark):
     contacts = [
         {"id": 1, "name": {"last": "L"}, "phones": [{"kind": "cell", "number": 5}, "loose", None]},

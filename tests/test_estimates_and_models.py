@@ -65,7 +65,8 @@ def test_frequent_products_keep_their_bounds(spark, data_dir):
 
 
 def test_frequent_products_keep_their_bounds_when_the_sketch_overflows(spark):
-    product = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2 WHEN id % 600 IN (5, 7) THEN -3 ELSE id END"
+    product = """CASE WHEN id % 3 = 0 THEN -1 WHEN id % 600 IN (1, 2, 4) THEN -2
+                      WHEN id % 600 IN (5, 7) THEN -3 ELSE id END"""
     items = spark.range(600_000, numPartitions=12).selectExpr(f"{product} AS product_id")
     found = rows_of(frequent_products(items, 0.005))
     assert [row[0] for row in found] == [-2, -1]
@@ -96,7 +97,8 @@ def test_preview_shows_rows_of_each_table(spark, data_dir):
         records = [json.loads(text) for table_name, _, text in shown if table_name == name]
         assert all(list(record) == table.column_names for record in records)
         leading = table.column_names[:3]
-        assert Counter(tuple(record[c] for c in leading) for record in records) <= Counter(rows_of(table.select(leading)))
+        previewed = Counter(tuple(record[column] for column in leading) for record in records)
+        assert previewed <= Counter(rows_of(table.select(leading)))
 
 
 def test_review_sample_draws_distinct_rejects_repeatably(spark, data_dir):
@@ -186,6 +188,7 @@ def test_cancel_risk_ranks_held_out_orders_like_a_plain_logistic_regression(spar
 def test_cancel_risk_is_the_training_share_when_an_outcome_is_missing(spark, older_statuses, risk):
     cutoff = date(2024, 10, 1)
     orders = [(number, 1, cutoff - timedelta(1), status) for number, status in enumerate(older_statuses)]
-    contents = ([(1, None, None, None, None)], [], [*orders, (9, 1, cutoff, "CANCELLED")], [(1, 9, 1, 1, Decimal(1))] * 2)
+    lines = [(1, 9, 1, 1, Decimal(1))] * 2
+    contents = ([(1, None, None, None, None)], [], [*orders, (9, 1, cutoff, "CANCELLED")], lines)
     retail = Retail(*(frame(spark, t.without_computed().schema, rows) for t, rows in zip(RETAIL_TABLES, contents)))
     assert rows_of(cancel_risk(retail, cutoff)) == [(9, 2, True, 0, True, risk)]

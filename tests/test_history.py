@@ -34,11 +34,12 @@ class Change(NamedTuple):
 
 
 keys, colours = st.integers(1, 4), st.sampled_from([None, "red", "blue"])
+actions = st.sampled_from(["INSERT", "DELETE"])
 snapshots = st.dictionaries(keys, colours, min_size=1)
 # Versions and times are unrelated here, and the first rows are delivered twice.
 feeds = (
     st.lists(
-        st.tuples(keys, colours, st.sampled_from(["INSERT", "DELETE"]), st.booleans(), st.integers(-1, 3), st.sampled_from(DAYS)),
+        st.tuples(keys, colours, actions, st.booleans(), st.integers(-1, 3), st.sampled_from(DAYS)),
         min_size=6,
         max_size=25,
     )

@@ -17,6 +17,8 @@ from quayside.operators.loading import (
     FileFeed,
     LoadAborted,
     OnError,
+    dry_run,
+    forget_loads,
     load_errors,
     load_files,
     load_json_files,
@@ -24,7 +26,7 @@ from quayside.operators.loading import (
 )
 from quayside.sources.delimited import PIPE_FORMAT
 from quayside.sources.stage import Stage
-from tests.support import frame, rows_of, settings, write_files
+from tests.support import LIKE_A_LARGE_CLUSTER, frame, rows_of, settings, write_files
 
 PLACES = FileFeed(Table("places", (Field("id", "bigint"), Field("code"))), PIPE_FORMAT, r".*\.csv.*", OnError.SKIP_FILE)
 
@@ -73,10 +75,11 @@ def test_a_bad_record_costs_its_whole_file_and_is_reported(db, stage):
     ]
 
 
-def test_a_bad_file_is_skipped_whole_even_when_many_tasks_read_it(spark, db, tmp_path):
+@pytest.mark.parametrize("session", [{}, LIKE_A_LARGE_CLUSTER], ids=["broadcast", "shuffled"])
+def test_a_bad_file_is_skipped_whole_even_when_many_tasks_read_it(spark, db, tmp_path, session):
     records = "".join(f"{number}|x\n" for number in range(2000))
     stage = Stage(spark, write_files(tmp_path / "stage", {"good.csv": f"h\n{records}", "bad.csv": f"h\n{records}oops"}))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 2048}):
+    with settings(spark, {**session, "spark.sql.files.maxPartitionBytes": 2048}):
         done = load(db, stage)
     assert rows_of(db.read("places").groupBy("file_path").count()) == [("good.csv", 2000)]
     assert errors(db, "places", done) == [("bad.csv", 2002, "TOO_FEW_FIELDS", None, "oops")]
@@ -93,6 +96,23 @@ def test_later_loads_take_only_new_and_repaired_files(db, stage, tmp_path):
     assert len(errors(db, "places", first)) == 4
 
 
+def test_a_table_that_forgets_its_loads_takes_all_files_again(db, stage):
+    load(db, stage)
+    with db.transaction() as tx:
+        tx.truncate("places")
+        forget_loads(tx, "places")
+    load(db, stage)
+    assert rows_of(db.read("places")) == OF_SOUND_FILES
+
+
+def test_a_dry_run_sums_up_the_bad_records_by_reason(stage):
+    assert rows_of(dry_run(stage, PLACES)) == [
+        ("places", "BAD_VALUE", "id", 2, 1, "3.csv", 5, " 7|b"),
+        ("places", "TOO_FEW_FIELDS", None, 1, 1, "3.csv", 4, "6"),
+        ("places", "TOO_MANY_FIELDS", None, 1, 1, "3.csv", 3, "5|a|"),
+    ]
+
+
 def test_a_load_that_stops_midway_can_be_run_again(db, stage):
     with pytest.raises(InterruptedError), db.transaction() as tx:
         load_files(tx, stage, PLACES)
@@ -155,10 +175,14 @@ def test_records_that_break_a_declared_rule_are_refused_with_the_reason(spark, d
 @pytest.mark.parametrize(
     ("data_type", "converted", "refused"),
     [
-        ("bigint", {"+007": 7, "-9223372036854775808": -(2**63)}, ["9223372036854775808", " 1", "1\r", "1.0", "١", "-"]),
+        ("bigint", {"+007": 7, str(-(2**63)): -(2**63)}, [str(2**63), " 1", "1\r", "1.0", "١", "-"]),
         (
             "decimal(10,2)",
-            {"-0.005": Decimal("-0.01"), "99999999.994": Decimal("99999999.99"), "0" * 50 + "1." + "4" * 50: Decimal("1.44")},
+            {
+                "-0.005": Decimal("-0.01"),
+                "99999999.994": Decimal("99999999.99"),
+                "0" * 50 + "1." + "4" * 50: Decimal("1.44"),
+            },
             ["99999999.995", ".5", "5.", "1e2", "9" * 50],
         ),
         ("date", {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2024-1-5", "2024-01-05 00:00", "0000-01-01"]),

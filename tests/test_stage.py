@@ -8,9 +8,11 @@ from datetime import datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from quayside.declarations import Field, Table
+from quayside.session import task_slots
 from quayside.sources import stage as stage_module
-from quayside.sources.delimited import COMMA_FORMAT, DelimitedFormat, number_lines
-from quayside.sources.stage import Stage
+from quayside.sources.delimited import COMMA_FORMAT, DelimitedFormat, LandedFiles
+from quayside.sources.stage import ScratchStage, Stage
 from tests.support import frame, rows_of, settings, write_files
 
 ARCHIVE = "file_path string, modified_at timestamp_ntz, file_text string"
@@ -19,7 +21,7 @@ IN_THE_SPRING_GAP = datetime(2025, 3, 9, 2, 30, 1, 250_000)
 
 
 def numbered(lines):
-    return rows_of(number_lines(lines).select("file_path", "line_no", "line"))
+    return rows_of(LandedFiles(lines, COMMA_FORMAT).numbered_lines().select("file_path", "line_no", "line"))
 
 
 def test_files_come_back_with_their_names_times_and_text(spark, tmp_path):
@@ -33,6 +35,20 @@ def test_files_come_back_with_their_names_times_and_text(spark, tmp_path):
     assert gzip.decompress((tmp_path / "my stage" / names[2]).read_bytes()) == "ß\r\n".encode()
 
 
+def test_a_scratch_stage_also_returns_names_that_spark_would_hide_or_refuse(spark):
+    names = ["_a", "_b/.c", "../d", "10:30.csv", "%5Fe+f", "g.bz2", "h.ZST", "i._COPYING_", "_j.gz", "k_l.m"]
+    stage = ScratchStage(spark).put(frame(spark, ARCHIVE, [(name, IN_THE_SPRING_GAP, name) for name in names]))
+    assert rows_of(stage.texts().drop("modified_at")) == sorted(zip(names, names))
+    assert rows_of(stage.files("_.").select("file_path")) == [("_a",)]
+
+
+def test_many_tiny_files_are_read_by_few_tasks(spark, tmp_path):
+    stage = Stage(spark, write_files(tmp_path, {str(number): "x" for number in range(4 * task_slots(spark))}))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+        assert stage.lines().rdd.getNumPartitions() == task_slots(spark)
+        assert stage.lines().select("row").distinct().count() == 4 * task_slots(spark)
+
+
 def test_a_file_cannot_be_put_outside_its_stage(spark, tmp_path):
     with pytest.raises(PySparkException, match="outside the stage"):
         Stage(spark, str(tmp_path / "stage")).put(frame(spark, ARCHIVE, [("../x", datetime(2025, 1, 1), "x")]))
@@ -83,14 +99,29 @@ def test_files_are_still_skipped_when_too_many_are_new_to_name(spark, tmp_path,
     assert numbered(stage.lines(skip=skip)) == [("a", 1, "1"), ("a", 2, "2"), ("c", 1, "4")]
 
 
-def test_only_the_exact_null_spellings_become_null(spark):
-    lines = frame(spark, "line_no int, line string", [(1, "head"), (2, "NULL,null,Null, NULL, ,"), (3, " \t")])
-    fields = COMMA_FORMAT.records(lines).select(*[COMMA_FORMAT.field(at).alias(f"f{at}") for at in range(7)])
+def test_only_the_exact_null_spellings_become_null(spark, tmp_path):
+    stage = Stage(spark, write_files(tmp_path, {"f": "head\nNULL,null,Null, NULL, ,\n \t"}))
+    records = LandedFiles(stage.lines(), COMMA_FORMAT).records()
+    fields = records.select(*[COMMA_FORMAT.field(at).alias(f"f{at}") for at in range(7)])
     assert rows_of(fields) == [(None, None, "Null", " NULL", " ", None, None)]
 
 
-@pytest.mark.parametrize(("header_lines", "kept"), [(0, [1, 3]), (2, [3])])
-def test_a_format_sets_the_delimiter_and_the_header_lines(spark, header_lines, kept):
-    lines = frame(spark, "line_no int, line string", [(1, "a.b"), (2, ""), (3, "a.b")])
-    records = DelimitedFormat(".", header_lines).records(lines).select("line_no", "fields")
-    assert rows_of(records) == [(number, ["a", "b"]) for number in kept]
+@pytest.mark.parametrize("split_bytes", [5, 1000])
+@pytest.mark.parametrize("header_lines", [0, 2, 5])
+def test_a_format_sets_the_delimiter_and_the_header_lines(spark, tmp_path, header_lines, split_bytes):
+    lines = ["1.a", "", "x.bad", "4.b", "x.bad", "1.a", "", "x.bad"]
+    stage = Stage(spark, write_files(tmp_path, {"long": "\n".join(lines), "short": "x.bad"}))
+    table = Table("pairs", (Field("number", "int"), Field("letter")))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        landed = LandedFiles(stage.lines(), DelimitedFormat(".", header_lines), table)
+    records, of_short = [line for line in lines[header_lines:] if line], int(header_lines == 0)
+    assert rows_of(landed.records().where("file_path = 'long'").select("fields")) == sorted(
+        (line.split("."),) for line in records
+    )
+    assert rows_of(landed.file_counts()) == [
+        ("long", len(records), records.count("x.bad")),
+        ("short", of_short, of_short),
+    ]
+    assert rows_of(landed.bad_records().where("file_path = 'long'").select("line_no")) == [
+        (number,) for number in (3, 5, 8) if number > header_lines
+    ]

@@ -24,8 +24,10 @@ def line(order_id, product_id, quantity, price):
 
 @pytest.fixture
 def shop(db):
+    # The people are made up for the tests.
+    people = [{"first_name": "Ona", "last_name": "Vel"}, {"first_name": "Tup", "last_name": None}]
     with db.transaction() as tx:
-        insert_values(tx, CUSTOMERS, {"first_name": "Ona", "last_name": "Vel"}, {"first_name": "Tup", "last_name": None})
+        insert_values(tx, CUSTOMERS, *people)
         insert_values(tx, PRODUCTS, {"product_name": "Kettle", "unit_price": Decimal(30)})
         insert_values(tx, ORDERS, *({"customer_id": customer, "order_date": DAY} for customer in (1, 2, 99)))
         insert_values(tx, ORDERS, {"customer_id": 1, "order_date": DAY, "status": None})
