@@ -127,14 +127,13 @@ def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | No
     """Append one ``json_data`` variant per outer-array element of each new file; skip broken files."""
     load_id = uuid.uuid4().hex
     texts = stage.texts(pattern, skip=taken_files(tx, table)).select("file_path", "text")
-    files = materialize(with_documents(texts, "text"))
-    counts = files.selectExpr(
-        "file_path",
-        "CAST(coalesce(array_size(documents), 0) AS bigint) AS rows_parsed",
-        "CAST(documents IS NULL AS bigint) AS errors_seen",
+    files = with_documents(texts, "text").withColumn("is_broken", F.isnull("documents"))
+    landed = materialize(one_row_per_document(files, keep_empty=True))
+    counts = landed.groupBy("file_path").agg(
+        F.count("element_no").alias("rows_parsed"), F.count_if("is_broken").alias("errors_seen")
     )
     tx.append(_history_table(table), _outcomes(load_id, counts, OnError.SKIP_FILE))
-    documents = one_row_per_document(files).withColumnRenamed("document", "json_data")
+    documents = landed.where("element_no IS NOT NULL").selectExpr("file_path", "element_no", "document AS json_data")
     return Load(load_id, tx.append(table, documents).result())
 
 

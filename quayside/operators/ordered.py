@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quayside.functions.evaluation import is_one_of
-from quayside.session import shuffle_partitions
-from quayside.sizes import fits_one_task
+from quayside.sizes import useful_tasks
 
 SLICES_PER_TASK = 8
 ROWS_PER_SLICE = 1_000_000
@@ -96,7 +95,9 @@ class SlicedOrder:
 
         positions = like.select(self._position.alias("position"))
         self._cuts_type = ArrayType(positions.schema["position"].dataType)
-        sample = [] if by and fits_one_task(like.select(*by, *order)) else _sorted_sample(positions)
+        tasks = useful_tasks(like)
+        # The groups of a table that would end up in one task anyway are left whole.
+        sample = [] if by and tasks == 1 else _sorted_sample(positions, tasks)
         large = {group for group, drawn in Counter(group for group, _ in sample).items() if drawn > 1}
         self._cuts = list(dict.fromkeys(cut for group, cut in sample if group in large))
         self._is_cut = is_one_of(group_hash, large)
@@ -147,15 +148,17 @@ class SlicedOrder:
             .groupBy(self._group.alias("_group"), F.col("_slice").alias("_carried_to"))
             .agg(*[measure.slice_summary(order).alias(name) for name, measure in measures.items()])
         )
-        slices = Window.partitionBy("_group").orderBy("_carried_to")
+        # A group has at most MAX_CUTS + 1 summaries. The second key is always false; it only spares an
+        # order without groups Spark's warning that all data moves to one task.
+        slices = Window.partitionBy("_group", F.col("_carried_to") < 0).orderBy("_carried_to")
         carried = [measure.carried(name, slices).alias(name) for name, measure in measures.items()]
         return summaries.select("_group", "_carried_to", F.struct(*carried).alias("_carried"))
 
 
-def _sorted_sample(positions: DataFrame) -> list[Row]:
+def _sorted_sample(positions: DataFrame, tasks: int) -> list[Row]:
     """About one position per wanted slice, and never more than ``MAX_CUTS``: its group's hash and its JSON."""
     total = positions.count()
-    wanted = max(SLICES_PER_TASK * shuffle_partitions(positions.sparkSession), total // ROWS_PER_SLICE)
+    wanted = max(SLICES_PER_TASK * tasks, total // ROWS_PER_SLICE)
     sample = positions.sample(min(wanted, MAX_CUTS // 2, total) / max(total, 1), seed=0)
     first = sample.orderBy("position").limit(MAX_CUTS)
     return first.select("position._hash", F.to_json("position", _EXACT_TIMES)).collect()

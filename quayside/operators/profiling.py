@@ -10,11 +10,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.functions.text import named
 
-# Sketches with 2^14 registers have a standard error below 1%.
-SKETCH_BITS = 14
-
 _JSON_TYPES = {
     dict: "OBJECT",
     list: "ARRAY",
@@ -34,8 +32,6 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
 
     def profile(name: str, data_type: str) -> Column:
         value = named(name)
-        # Hashing first lets the sketch take any type, and the empty string, which it would ignore.
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS)
         empty = padded = longest = F.lit(None)
         if data_type == "string":
             empty = F.count_if(value == "")
@@ -48,7 +44,7 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
             empty.cast("bigint").alias("empty_count"),
             padded.cast("bigint").alias("padded_count"),
             longest.cast("int").alias("max_length"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            distinct_estimate(distinct_sketch(value)).alias("approx_distinct"),
         )
 
     profiles = rows.agg(F.array(*[profile(*column) for column in rows.dtypes]).alias("profiles"))

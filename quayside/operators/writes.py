@@ -86,8 +86,10 @@ def _retyped(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def _fail_on(rows: DataFrame, table: Table, error: Column) -> DataFrame:
+    """Make storing a row with an ``error`` fail. Unlike a filter, a guarded column computes no value twice."""
     message = F.format_string(f"%s in {table.name}.%s", error["error_code"], error["column_name"])
-    return rows.where(F.assert_true(error.isNull(), message).isNull())
+    guarded = table.supplied_fields[0].name
+    return rows.withColumn(guarded, F.when(error.isNull(), F.col(guarded)).otherwise(F.raise_error(message)))
 
 
 def updated(rows: DataFrame, table: Table, where: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.documents import string_at
+from quayside.functions.evaluation import computed_once
 from quayside.functions.money import or_zero, total_of
 from quayside.functions.text import email_key
 from quayside.functions.times import month_of
@@ -99,8 +100,8 @@ def segments(retail: Retail, count: int) -> DataFrame:
 
 def directory_matches(users: DataFrame, customers: DataFrame) -> DataFrame:
     """For each email in the directory's ``document`` column: its records and the customers that have it."""
-    listed = users.groupBy(email_key(string_at(F.col("document"), "email")).alias("email_key"))
-    known = customers.groupBy(email_key(F.col("email")).alias("email_key"))
+    emails = users.select(computed_once(string_at(F.col("document"), "email")).alias("email"))
+    listed, known = (rows.groupBy(email_key(F.col("email")).alias("email_key")) for rows in (emails, customers))
     return (
         listed.agg(F.count("*").alias("api_records"))
         .where("email_key IS NOT NULL")

@@ -11,6 +11,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A join whose smaller side turns out to fit in memory, task by task, needn't sort the larger one.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # This is also the smallest split, so the default of 4 MB leaves a small table to a single core.
     "spark.sql.files.openCostInBytes": "512k",
     # A load runs the same plans for every batch, and more of them than the default cache holds.

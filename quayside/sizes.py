@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quayside.session import byte_setting, task_slots
+from quayside.session import byte_setting, shuffle_partitions, task_slots
 from quayside.workspace import materialize
 
 _MAX_TASKS = 2**31 - 1
@@ -20,10 +20,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= byte_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
 
 
-def fits_one_task(rows: DataFrame) -> bool:
-    """Whether ``rows`` is so small that Spark would merge any shuffle of it into one task anyway."""
+def useful_tasks(rows: DataFrame) -> int:
+    """Over how many tasks a shuffle of ``rows`` is worth spreading. Spark would merge any more."""
     smallest_task = byte_setting(rows.sparkSession, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return estimated_bytes(rows) <= smallest_task
+    return min(estimated_bytes(rows) // smallest_task + 1, shuffle_partitions(rows.sparkSession))
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -181,8 +181,8 @@ def _upload(stage_url: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
         for file_path, micros, content in zip(*(column.to_pylist() for column in batch.columns)):
             if ".." in file_path.split("/"):
                 raise ValueError(f"{file_path!r} would lie outside the stage")
-            packed = content and file_path.endswith(".gz")
-            _write_file(filesystem, f"{root}/{file_path}", gzip.compress(content, 6) if packed else content, micros)
+            zipped = content and file_path.endswith(".gz")
+            _write_file(filesystem, f"{root}/{file_path}", gzip.compress(content, 1) if zipped else content, micros)
         yield pa.record_batch({"files": [batch.num_rows]})
 
 

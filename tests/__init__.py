@@ -1,0 +1,5 @@
+"""The test suite. Failed assertions in its helpers are explained like those in the tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support", "tests.job_statements")

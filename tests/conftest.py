@@ -12,8 +12,7 @@ from pyspark.sql import SparkSession
 from quayside.database import Database
 from quayside.session import build_session
 from quayside.workspace import SHARED_FOLDER_SETTING
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import LIKE_A_LARGE_CLUSTER, settings
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
 
@@ -45,6 +44,13 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(params=[{}, LIKE_A_LARGE_CLUSTER], ids=["small", "large"])
+def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
+    """Runs a test once with the plans for small data and once with those for large data."""
+    with settings(spark, request.param):
+        yield
+
+
 @pytest.fixture
 def db(spark: SparkSession, tmp_path: Path) -> Database:
     return Database(spark, str(tmp_path / "database"))

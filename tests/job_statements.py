@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -25,7 +26,10 @@ from quayside.plans import (
     tables,
     tables_sql,
 )
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, executed_plan, run_sql
+
+# Python called row by row, a join without keys, or a window without one.
+_UNSCALABLE_STEP = re.compile(r"BatchEvalPython|CartesianProduct|NestedLoopJoin|Window .*\n.*Sort.*\n.*SinglePartition")
 
 
 class Stated(NamedTuple):
@@ -34,7 +38,11 @@ class Stated(NamedTuple):
     open_column: str | None = None
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
-        actual = self.job(spark, data_dir).toArrow()
+        result = self.job(spark, data_dir)
+        unscalable = _UNSCALABLE_STEP.search(executed_plan(result))
+        actual = result.toArrow()
+        # An empty table has no rows at which an order could be cut into slices.
+        assert not unscalable or actual.num_rows == 0
         if self.open_column:
             assert actual[self.open_column].null_count == 0
             actual = actual.drop_columns(self.open_column)

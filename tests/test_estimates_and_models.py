@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from quayside.operators.clustering import assign_clusters
 from quayside.operators.profiling import column_profile
 from quayside.plans import operations, rules, rules_sql, sales, sales_sql, tables, tables_sql
+from quayside.plans.inputs import read_retail
 from quayside.reports.orders import RISK_FEATURES, cancel_risk
-from quayside.reports.sales import Retail, frequent_products
+from quayside.reports.sales import Retail, category_buyers, frequent_products
 from quayside.schemas import RETAIL_TABLES
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
@@ -34,6 +36,13 @@ def test_buyer_estimates_are_within_five_percent(spark, data_dir):
         assert_estimates(estimate[3:], truth[3:])
 
 
+def test_buyer_estimates_ignore_repeated_lines_and_row_order(spark, data_root):
+    retail = read_retail(spark, str(data_root / "sf0.1"))
+    repeated = retail.items.union(retail.items.where("order_item_id % 3 = 0")).repartition(3)
+    estimates = [category_buyers(tables).drop("num_lines") for tables in (retail, replace(retail, items=repeated))]
+    assert rows_of(estimates[0]) == rows_of(estimates[1])
+
+
 def test_column_profile_is_exact_but_for_distinct_values(spark, data_dir):
     profile = rows_of(tables.retail_column_profile(spark, data_dir))
     exact = rows_of(run_sql(data_dir, tables_sql.EXACT_COLUMN_PROFILE))

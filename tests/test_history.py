@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
+import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import moment
 from quayside.operators.history import History
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, settings
 
 DAYS = [datetime(2025, 1, 1) + timedelta(days=number) for number in range(5)]
 FEED = (
@@ -49,6 +50,12 @@ feeds = (
 few_examples = hypothesis_settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
 
+@pytest.fixture(scope="module", autouse=True)
+def sliced_like_long_histories(spark):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+        yield
+
+
 def history_of(spark, snapshot, feed):
     return History(frame(spark, "id bigint, colour string", snapshot.items()), frame(spark, FEED, feed), "id")
 

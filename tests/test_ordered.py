@@ -24,6 +24,7 @@ def readings(spark):
     return frame(spark, SCHEMA, [(pick.choice(names), pick.choice(times), n, pick.choice(amounts)) for n in range(400)])
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("sampled", ["true", "id < 5", "false"], ids=["many cuts", "few cuts", "no cuts"])
 def test_every_measure_equals_its_plain_window(readings, sampled):
     amount, rows = F.col("amount"), readings.where("id % 4 != 0")
@@ -49,6 +50,7 @@ def test_every_measure_equals_its_plain_window(readings, sampled):
     assert rows_of(sliced) == rows_of(plain)
 
 
+@pytest.mark.usefixtures("any_size")
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_numbers_have_no_gaps_and_ignore_partitioning(spark, partitions):
     rows = spark.range(500).selectExpr("id * 7 % 500 AS rank").repartition(partitions)
