@@ -21,3 +21,8 @@ def computed_once(value: Column | str) -> Column:
     doesn't push one below a generator.
     """
     return F.explode(F.array(value))
+
+
+def byte_substring(text: Column, start: int, length: Column | None = None) -> Column:
+    """A part of ``text``, counted in UTF-8 bytes from 1. Counting characters would walk the whole text."""
+    return F.substr(text.cast("binary"), F.lit(start), length).cast("string")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from quayside.functions.evaluation import byte_substring
 from quayside.functions.text import matches_whole
 from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.locations import Folder
@@ -94,7 +95,8 @@ class Stage:
         return self._open(reader, pattern).select("file_path", "modified_at", *_line_columns())
 
     def _file_path(self) -> Column:
-        return F.substr(_unescaped(F.col("_metadata.file_path")), F.lit(len(self.url) + 2))
+        uri = _unescaped(F.col("_metadata.file_path"))
+        return byte_substring(uri, len(f"{self.url}/".encode()) + 1)
 
     def _open(self, reader: DataFrameReader | DataStreamReader, pattern: str | None) -> DataFrame:
         stored = reader.option("recursiveFileLookup", True).load(self.url)
@@ -168,7 +170,8 @@ def _unescaped(uri: Column) -> Column:
 
 def _line_columns() -> list[Column]:
     """Lines end in LF or CRLF. A carriage return anywhere else is data."""
-    line = F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), byte_substring(value, 1, F.octet_length(value) - 1)).otherwise(value)
     return [F.col("split_start"), line.alias("line")]
 
 

@@ -29,10 +29,10 @@ def test_files_come_back_with_their_names_times_and_text(spark, tmp_path):
     markers = [("_DONE", "x"), ("d/.hidden", "x"), ("empty.csv", ""), ("empty.csv.gz", "")]
     files = [(name, IN_THE_SPRING_GAP, text) for name, text in [*((name, "ß\r\n") for name in names), *markers]]
     with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        stage = Stage(spark, f"file://{tmp_path}/my stage/").put(frame(spark, ARCHIVE, files))
+        stage = Stage(spark, f"file://{tmp_path}/my stäge/").put(frame(spark, ARCHIVE, files))
         assert rows_of(stage.texts()) == [(name, IN_THE_SPRING_GAP, "ß\r\n") for name in names]
         assert rows_of(stage.files(r".*\.csv")) == [(name, IN_THE_SPRING_GAP, 4) for name in names[:2]]
-    assert gzip.decompress((tmp_path / "my stage" / names[2]).read_bytes()) == "ß\r\n".encode()
+    assert gzip.decompress((tmp_path / "my stäge" / names[2]).read_bytes()) == "ß\r\n".encode()
 
 
 def test_a_scratch_stage_also_returns_names_that_spark_would_hide_or_refuse(spark):
@@ -73,6 +73,13 @@ def test_lines_end_in_lf_or_crlf_and_nothing_else(spark, tmp_path):
     ]
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_a_read(spark, tmp_path):
+    # Made up for the test: a file in another encoding.
+    (tmp_path / "f").write_bytes("café\r\nß".encode("latin-1"))
+    lines = Stage(spark, str(tmp_path)).lines()
+    assert rows_of(lines.selectExpr("binary(line)")) == [(b"caf\xe9",), (b"\xdf",)]
+
+
 def test_a_long_file_is_read_by_many_tasks_and_still_numbered_in_order(spark, tmp_path):
     lines = [f"{number}{'x' * (3000 if number == 50 else number % 40)}" for number in range(1, 1000)]
     stage = Stage(spark, write_files(tmp_path, {"long": "\r\n".join(lines), "packed.gz": "\n".join(lines)}))
