@@ -13,8 +13,20 @@ from quayside.sizes import fits_broadcast
 
 HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 1_000
+SALTS_PER_TASK = 4
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
+ORIGIN = "_origin"
+
+
+def with_origin(rows: DataFrame) -> DataFrame:
+    """Note which task read each row. That tells even identical rows apart, and is the same when a task is retried.
+
+    Use it ahead of several lookups. Otherwise each salts by the tasks that the one before left a hot key in,
+    and those get fewer every time.
+    """
+    return rows.withColumn(ORIGIN, F.spark_partition_id())
+
 
 def lookup(
     facts: DataFrame,
@@ -43,9 +55,9 @@ def lookup(
         return facts.join(dimension, keys, how)
 
     is_hot = is_one_of(key_hash, hot)
-    salts = shuffle_partitions(facts.sparkSession)
-    # The input partition spreads even identical rows, and is the same again when a task is retried.
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    salts = SALTS_PER_TASK * shuffle_partitions(facts.sparkSession)
+    origin = F.col(ORIGIN) if ORIGIN in facts.columns else F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.when(is_hot, origin % salts).otherwise(0))
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

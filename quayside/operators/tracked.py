@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import Table
 from quayside.functions.times import moment, moment_sql, utc_now
-from quayside.operators.frames import stack
 from quayside.operators.history import History, as_changes
 from quayside.operators.ordered import number_rows
-from quayside.operators.writes import append_numbered, conform, updated
+from quayside.operators.writes import append_numbered, conform, greatest_id, updated
 from quayside.schemas import change_feed_of
 from quayside.workspace import materialize
 
@@ -65,10 +64,10 @@ class TrackedTable:
 
     def insert(self, tx: Transaction, rows: DataFrame, order: Sequence[str]) -> None:
         """Insert rows under new ids that follow ``order``. The id of a deleted row is never reused."""
-        history, key = self.history(tx), self.table.key
-        last_id = stack([history.snapshot.select(key), history.changes.select(key)]).agg(F.max(key)).first()[0]
+        history = self.history(tx)
+        last_id = greatest_id(self.table, history.snapshot, history.changes)
         complete = materialize(conform(self.table.with_defaults(rows), self.table, numbered=False))
-        numbered = number_rows(complete, key, order, after=last_id or 0)
+        numbered = number_rows(complete, self.table.key, order, after=last_id or 0)
         self._commit(tx, numbered.select(self._no_row().alias("before"), self._row().alias("after")))
 
     def update(self, tx: Transaction, where: Column, assignments: Mapping[str, Column]) -> None:

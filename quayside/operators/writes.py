@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import BAD_VALUE, Check, Table, first_error
+from quayside.operators.frames import stack
 from quayside.operators.ordered import number_rows
 from quayside.sources.literals import literal_rows
 from quayside.workspace import materialize
@@ -29,10 +30,24 @@ def store_checked(tx: Transaction, table: Table, rows: DataFrame) -> None:
 
 
 def last_id(tables: Snapshot, table: Table) -> int:
-    """The greatest id in the table; 0 if it has none."""
-    if not tables.has(table.name):
-        return 0
-    return tables.read(table.name).agg(F.max(table.key)).first()[0] or 0
+    """The greatest id that the table holds, has refused or has reserved; 0 if there is none."""
+    stored = [tables.read(name) for name in (table.name, refused_table(table)) if tables.has(name)]
+    known = [greatest_id(table, *stored), tables.marks.get(_reservation(table))]
+    return max((number for number in known if number is not None), default=0)
+
+
+def reserve_ids(tx: Transaction, table: Table, *sources: DataFrame) -> None:
+    """Never issue an id that occurs in ``sources``. Other tables may still refer to a row that is gone."""
+    tx.marks[_reservation(table)] = greatest_id(table, *sources)
+
+
+def greatest_id(table: Table, *sources: DataFrame) -> int | None:
+    """The greatest value of the table's key in any of ``sources``."""
+    return stack(rows.select(table.key) for rows in sources).agg(F.max(table.key)).first()[0] if sources else None
+
+
+def _reservation(table: Table) -> str:
+    return f"ids reserved in {table.name}"
 
 
 def append_numbered(tx: Transaction, table: Table, rows: DataFrame, order: Sequence[str]) -> Future[DataFrame]:

@@ -7,18 +7,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A load runs the same plans for every batch, and more of them than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for each column expression makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the caller or the cluster's configuration makes them.
+PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose smaller side turns out to fit in memory, task by task, needn't sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # This is also the smallest split, so the default of 4 MB leaves a small table to a single core.
     "spark.sql.files.openCostInBytes": "512k",
-    # A load runs the same plans for every batch, and more of them than the default cache holds.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for each column expression makes plans several times slower to build.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _BYTE_UNITS = ("", "k", "m", "g", "t", "p")
@@ -28,8 +33,11 @@ def build_session(
     app_name: str = "quayside", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. The jobs also run on any session that the caller already has."""
-    builder = SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for name, value in PREFERRED_SETTINGS.items():
+        set_if_unset(spark, name, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

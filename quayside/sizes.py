@@ -37,6 +37,14 @@ def measured(rows: DataFrame) -> DataFrame:
 
 def packed(rows: DataFrame) -> DataFrame:
     """``rows`` in no more tasks than its size calls for, so that many tiny files aren't written out as many again."""
-    spark = rows.sparkSession
-    full_tasks = estimated_bytes(rows) // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
-    return rows.coalesce(min(max(full_tasks, task_slots(spark)), _MAX_TASKS))
+    return rows.coalesce(min(max(_full_splits(rows), task_slots(rows.sparkSession)), _MAX_TASKS))
+
+
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` in more tasks, for work that costs far more than reading them. Large data has enough and stays put."""
+    tasks = useful_tasks(rows)
+    return rows.repartition(tasks, key) if tasks > _full_splits(rows) + 1 else rows
+
+
+def _full_splits(rows: DataFrame) -> int:
+    return estimated_bytes(rows) // byte_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")

@@ -21,7 +21,7 @@ from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.locations import Folder
 from quayside.operators.joins import lookup
 from quayside.session import set_if_unset, task_slots
-from quayside.sizes import measured, packed
+from quayside.sizes import measured, packed, spread
 from quayside.workspace import scratch_folder
 
 MAX_NAMED_FILES = 100_000
@@ -62,7 +62,7 @@ class Stage:
         """Write rows of ``file_path``, ``modified_at`` and ``file_text`` as files, from the executors."""
         micros = epoch_micros(F.col("modified_at"))
         uploads = files.select("file_path", micros, F.col("file_text").cast("binary"))
-        written = uploads.mapInArrow(partial(_upload, self.url), "files bigint")
+        written = spread(uploads, "file_path").mapInArrow(partial(_upload, self.url), "files bigint")
         written.write.format("noop").mode("append").save()
         return self
 

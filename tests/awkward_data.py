@@ -233,6 +233,7 @@ class _Draws(random.Random):
             "customer": [(key, self.choice([None, 0, 1, 2, 3, 9])) for key in self.ids(20)],
             "orders": [(key, self.choice([None, self.key(20)]), self.choice(order_prices)) for key in self.ids(90)],
             "nation": [(0, "A"), (1, "B"), (2, "B"), (3, "C")],
+            "lineitem": [(1, None, 'a "quoted"\nnote'), (2, 5, None), (2, 5, None)],
         }
 
 
@@ -251,6 +252,7 @@ SCHEMAS = {table.name: table.without_computed().schema for table in _DECLARED} |
     "customer": "c_custkey bigint, c_nationkey int",
     "orders": "o_orderkey bigint, o_custkey bigint, o_totalprice double",
     "nation": "n_nationkey int, n_name string",
+    "lineitem": "l_orderkey bigint, l_partkey bigint, l_comment string",
 }
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from quayside.database import Database
 from quayside.session import build_session
 from quayside.workspace import SHARED_FOLDER_SETTING
+from tests.awkward_data import awkward_tables, write_data_folder
 from tests.support import LIKE_A_LARGE_CLUSTER, settings
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
@@ -44,6 +45,17 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder in which nearly every row is an edge case."""
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=[{}, LIKE_A_LARGE_CLUSTER], ids=["small", "large"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test once with the plans for small data and once with those for large data."""

@@ -23,6 +23,28 @@ from quayside.schemas import RETAIL_TABLES
 from tests.support import assert_same_table, frame, rows_of, run_sql
 
 
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request, data_dir, awkward_dir):
+    return awkward_dir if request.param == "awkward" else data_dir
+
+
+@pytest.mark.parametrize(
+    ("job", "rows"),
+    [
+        (sales.category_buyers_approx, 0),
+        (sales.frequent_products_approx, 0),
+        (sales.customer_segments, 0),
+        (sales.order_cancel_risk, 0),
+        (operations.query_time_percentiles, 0),
+        (rules.rejects_review_sample, 0),
+        (tables.table_preview, 0),
+        (tables.retail_column_profile, 18),
+    ],
+)
+def test_empty_tables_are_no_error(spark, empty_dir, job, rows):
+    assert len(rows_of(job(spark, empty_dir))) == rows
+
+
 def assert_estimates(estimates, exact):
     for estimate, truth in zip(estimates, exact, strict=True):
         assert abs(estimate - truth) <= max(2, 0.05 * truth)
@@ -97,17 +119,22 @@ def test_percentiles_keep_their_rank_error(spark, data_dir):
             assert (times <= estimate).mean() >= quantile - 0.005
 
 
+def spelled(values):
+    """Values as JSON text without quotes, since JSON can hold NaN and Infinity only as strings."""
+    return tuple(json.dumps(value).strip('"') for value in values)
+
+
 def test_preview_shows_rows_of_each_table(spark, data_dir):
     shown = rows_of(tables.table_preview(spark, data_dir))
     names = ("customer", "lineitem", "orders")
-    assert [row[:2] for row in shown] == [(name, number) for name in names for number in range(1, 6)]
-    for name in names:
-        table = run_sql(data_dir, f"FROM {name}")
+    whole = {name: run_sql(data_dir, f"FROM {name}") for name in names}
+    assert [row[:2] for row in shown] == [(name, at + 1) for name in names for at in range(min(5, len(whole[name])))]
+    for name, table in whole.items():
         records = [json.loads(text) for table_name, _, text in shown if table_name == name]
         assert all(list(record) == table.column_names for record in records)
         leading = table.column_names[:3]
-        previewed = Counter(tuple(record[column] for column in leading) for record in records)
-        assert previewed <= Counter(rows_of(table.select(leading)))
+        previewed = Counter(spelled(record[column] for column in leading) for record in records)
+        assert previewed <= Counter(map(spelled, rows_of(table.select(leading))))
 
 
 def test_review_sample_draws_distinct_rejects_repeatably(spark, data_dir):
@@ -138,9 +165,9 @@ def best_plain_kmeans(points, k, runs=10):
     return min(results)
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_segments_are_as_tight_as_the_best_of_ten_kmeans_runs(spark, data_root, scale):
-    data_dir = str(data_root / scale)
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "awkward"])
+def test_segments_are_as_tight_as_the_best_of_ten_kmeans_runs(spark, data_root, awkward_dir, scale):
+    data_dir = awkward_dir if scale == "awkward" else str(data_root / scale)
     found = sales.customer_segments(spark, data_dir).toArrow()
     assert_same_table(found.drop_columns("segment"), run_sql(data_dir, sales_sql.SEGMENT_FEATURES))
     values = found.select(["recency_days", "num_orders", "revenue"]).to_pandas().to_numpy(float)
@@ -185,7 +212,7 @@ def test_cancel_risk_ranks_held_out_orders_like_a_plain_logistic_regression(spar
     x, y, weights = design(older), older["was_cancelled"].to_numpy(float), np.zeros(4)
     for _ in range(25):
         p = 1 / (1 + np.exp(-x @ weights))
-        weights += np.linalg.solve(x.T * (p * (1 - p)) @ x, x.T @ (y - p))
+        weights += np.linalg.pinv(x.T * (p * (1 - p)) @ x) @ x.T @ (y - p)
 
     scored = found.to_pandas()
     outcomes = scored["was_cancelled"].to_numpy()

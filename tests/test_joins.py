@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, with_origin
 from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, rows_of, settings
 
 FACTS = 240_000
@@ -36,6 +36,14 @@ def test_hot_keys_and_copies_are_spread_over_the_tasks(spark, facts, dimension):
         assert largest_partition_share(lookup(facts, dimension, "key", "left"), of=FACTS) < 0.3
 
 
+def test_a_hot_key_stays_spread_through_a_chain_of_lookups(spark, facts, dimension):
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        chained = with_origin(facts)
+        for _ in range(4):
+            chained = lookup(chained, dimension.select("key"), "key", "left", keys_like=facts)
+        assert largest_partition_share(chained, of=FACTS) < 0.3
+
+
 def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, facts, dimension):
     assert "BroadcastHashJoin" in executed_plan(lookup(facts, dimension, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):

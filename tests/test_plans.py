@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import re
+from dataclasses import replace
 
 import pytest
 
 from quayside.plans import changes, directory, operations, rules, sales
-from quayside.session import byte_setting
+from quayside.plans.inputs import read_retail
+from quayside.reports.sales import order_details
+from quayside.session import build_session, byte_setting
 from quayside.sizes import fits_broadcast, measured
-from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, settings
+from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, settings
 
 
 @pytest.fixture(autouse=True)
@@ -74,6 +77,16 @@ def test_no_table_is_broadcast_beyond_the_size_limit(spark, data_dir, job):
         assert "Broadcast" not in executed_plan(job(spark, data_dir))
 
 
+def test_the_copies_of_one_line_are_sorted_by_many_tasks(spark, data_dir):
+    retail = read_retail(spark, data_dir)
+    order_id = retail.with_customer_name(retail.orders).first().order_id
+    line = f"1L, {order_id}L, {retail.products.first().product_id}L, 1L, CAST(1 AS decimal(10,2))"
+    copies = spark.sql(f"SELECT {line} FROM range(0, 200000, 1, 32)").toDF(*retail.items.columns)
+    with settings(spark, LIKE_A_LARGE_CLUSTER):
+        details = order_details(replace(retail, items=copies))
+        assert largest_partition_share(details, of=200_000) < 0.4
+
+
 def test_a_small_result_of_a_large_input_is_recognised_as_small(spark):
     rows = spark.range(200_000)
     totals = rows.selectExpr("id % 3 AS key").groupBy("key").count()
@@ -85,3 +98,8 @@ def test_a_small_result_of_a_large_input_is_recognised_as_small(spark):
 def test_size_settings_are_read_in_any_unit(spark, text, size):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size
+
+
+def test_a_setting_of_the_cluster_wins_over_a_preferred_one(spark):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "9m"}):
+        assert build_session().conf.get("spark.sql.files.openCostInBytes") == "9m"

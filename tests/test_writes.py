@@ -10,7 +10,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayside.operators.constraints import column_violations, key_violations
-from quayside.operators.writes import insert_rows, insert_values, merge_rows, refused_table, store_checked, update_rows
+from quayside.operators.writes import (
+    insert_rows,
+    insert_values,
+    merge_rows,
+    refused_table,
+    reserve_ids,
+    store_checked,
+    update_rows,
+)
 from quayside.reports.sales import Retail, order_details, order_totals
 from quayside.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL_TABLES
 from tests.support import frame, rows_of
@@ -44,6 +52,15 @@ def test_ids_continue_and_a_default_fills_only_an_omitted_column(shop):
     ]
 
 
+def test_the_ids_of_refused_and_reserved_rows_are_not_issued(spark, db):
+    with db.transaction() as tx:
+        store_checked(tx, PRODUCTS, frame(spark, PRODUCTS.schema, [(1, "ok", None, None), (5, "x" * 101, None, None)]))
+        after_refusal = insert_values(tx, PRODUCTS, {"product_name": "Sieve"})
+        reserve_ids(tx, PRODUCTS, spark.range(21).toDF("product_id"))
+        after_reservation = insert_values(tx, PRODUCTS, {"product_name": "Clamp"})
+    assert [*after_refusal, *after_reservation] == [6, 21]
+
+
 def test_reports_take_the_price_paid_and_leave_out_what_dangles(shop):
     retail = Retail(*(shop.read(table.name) for table in RETAIL_TABLES))
     assert [tuple(row) for row in order_details(retail).collect()] == [
