@@ -19,13 +19,14 @@ _SAMPLED_ROWS_OF_HOT_KEY = 25
 ORIGIN = "_origin"
 
 
-def with_origin(rows: DataFrame) -> DataFrame:
-    """Note which task read each row. That tells even identical rows apart, and is the same when a task is retried.
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Number the rows of a table scan, for later lookups to salt by instead of by the task that holds a row.
 
-    Use it ahead of several lookups. Otherwise each salts by the tasks that the one before left a hot key in,
-    and those get fewer every time.
+    Tasks are too coarse for copies, which compress so well that one task may read them all, and for a chain
+    of lookups, each of which leaves a hot key in fewer. Never apply this after a shuffle: only a scan gives
+    its rows in the same order when a task is retried.
     """
-    return rows.withColumn(ORIGIN, F.spark_partition_id())
+    return scan.withColumn(ORIGIN, F.monotonically_increasing_id())
 
 
 def lookup(

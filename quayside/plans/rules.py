@@ -34,6 +34,7 @@ from quayside.schemas import AUDIT_LOG, CUSTOMERS, MAPPING_RULES, ORDERS, PRODUC
 from quayside.sources.tables import database_with, read_table
 from quayside.workspace import materialize
 
+# The rule that mapping_rule_added inserts. Its id and active flag come from the table's declaration.
 _UPPER_CASE_EMAIL = {
     "source_table": "customers",
     "source_column": "email",

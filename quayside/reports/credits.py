@@ -35,6 +35,7 @@ class Quota:
         return F.coalesce(*self.alerts_reached(used), F.lit("OK"))
 
 
+# The quota of every warehouse, unless a caller names another.
 MONTHLY_QUOTA = Quota(Decimal(5))
 
 

@@ -35,16 +35,17 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows)
 
 
+def full_splits(rows: DataFrame) -> int:
+    """How many input splits of the largest size ``rows`` would fill."""
+    return estimated_bytes(rows) // byte_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+
+
 def packed(rows: DataFrame) -> DataFrame:
-    """``rows`` in no more tasks than its size calls for, so that many tiny files aren't written out as many again."""
-    return rows.coalesce(min(max(_full_splits(rows), task_slots(rows.sparkSession)), _MAX_TASKS))
+    """The rows of tiny files in no more tasks than their size calls for, so they aren't written as many again."""
+    return rows.coalesce(min(max(full_splits(rows), task_slots(rows.sparkSession)), _MAX_TASKS))
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` in more tasks, for work that costs far more than reading them. Large data has enough and stays put."""
     tasks = useful_tasks(rows)
-    return rows.repartition(tasks, key) if tasks > _full_splits(rows) + 1 else rows
-
-
-def _full_splits(rows: DataFrame) -> int:
-    return estimated_bytes(rows) // byte_setting(rows.sparkSession, "spark.sql.files.maxPartitionBytes")
+    return rows.repartition(tasks, key) if tasks > full_splits(rows) + 1 else rows

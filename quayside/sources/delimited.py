@@ -38,40 +38,41 @@ class DelimitedFormat:
         text = F.get("fields", index)
         return F.when(~text.isin(*self.null_spellings), text)
 
-    def with_values(self, lines: DataFrame, table: Table) -> DataFrame:
-        """Bind each line's fields, in order, to the columns that a writer supplies to ``table``.
-
-        A value that doesn't convert is null. Trailing columns that have a default may be omitted.
-        """
-        values = []
-        for index, field in enumerate(table.supplied_fields):
-            value = convert(self.field(index), field.type)
-            if index >= _fewest_fields(table):
-                value = F.when(F.size("fields") > index, value).otherwise(field.default_value())
-            values.append(value.alias(field.name))
-        return table.with_computed(self.with_fields(lines).select("*", *values))
-
-    def checks(self, table: Table) -> list[Check]:
-        """What can be wrong with a bound line: its field count, a value that didn't convert, or a declared rule."""
-        fields, found = table.supplied_fields, F.size("fields")
-        return [
-            Check(TOO_MANY_FIELDS, None, found > len(fields)),
-            Check(TOO_FEW_FIELDS, None, found < _fewest_fields(table)),
-            *(
-                Check(BAD_VALUE, field.name, self.field(index).isNotNull() & F.isnull(field.name))
-                for index, field in enumerate(fields)
-                if field.type != "string"
-            ),
-            *table.checks(numbered=False),
-        ]
-
 
+# The two named formats in which deliveries come.
 PIPE_FORMAT = DelimitedFormat("|")
 COMMA_FORMAT = DelimitedFormat(",", null_spellings=("", "NULL", "null"))
 
 
-def _fewest_fields(table: Table) -> int:
-    return max((count for count, field in enumerate(table.supplied_fields, 1) if field.default is None), default=1)
+class _Binding:
+    """Matches a line's fields, in order, to the columns that a writer supplies to a table.
+
+    Trailing columns that have a default may be omitted. ``checks`` lists what can be wrong with a line:
+    its field count, then a value that doesn't convert, then a declared rule.
+    """
+
+    def __init__(self, file_format: DelimitedFormat, table: Table) -> None:
+        self._format = file_format
+        self._table = table
+        self._values: list[Column] = []
+        self.columns = [field.name for field in table.fields if not field.auto_number]
+
+        fields, found = table.supplied_fields, F.size("fields")
+        fewest = max((count for count, field in enumerate(fields, start=1) if field.default is None), default=1)
+        self.checks = [Check(TOO_MANY_FIELDS, None, found > len(fields)), Check(TOO_FEW_FIELDS, None, found < fewest)]
+        for index, field in enumerate(fields):
+            text = file_format.field(index)
+            value = convert(text, field.type)
+            if field.type != "string":
+                self.checks.append(Check(BAD_VALUE, field.name, text.isNotNull() & F.isnull(field.name)))
+            if index >= fewest:
+                value = F.when(found > index, value).otherwise(field.default_value())
+            self._values.append(value.alias(field.name))
+        self.checks += table.checks(numbered=False)
+
+    def typed(self, lines: DataFrame) -> DataFrame:
+        """Add the table's ``columns`` to each line. A value that doesn't convert is null."""
+        return self._table.with_computed(self._format.with_fields(lines).select("*", *self._values))
 
 
 class LandedFiles:
@@ -79,12 +80,12 @@ class LandedFiles:
 
     So the files are opened once, and every later pass sees the same data. A long file is read by many
     tasks; only their counts are shuffled to find its header and to judge it as a whole. Without a
-    ``table``, no record is bad.
+    ``table``, records stay untyped and none is bad.
     """
 
     def __init__(self, lines: DataFrame, file_format: DelimitedFormat, table: Table | None = None) -> None:
         self._format = file_format
-        self._table = table
+        self._binding = _Binding(file_format, table) if table else None
         self._lines = materialize(self._checked(lines))
         self._parts = materialize(self._tallied(self._lines))
 
@@ -102,9 +103,9 @@ class LandedFiles:
 
     def good_records(self) -> DataFrame:
         """The good records as typed values, with ``file_path``, ``modified_at`` and a sortable ``position``."""
-        typed = self._format.with_values(self._record_lines().where("error_code IS NULL"), self._table)
-        names = [field.name for field in self._table.fields if not field.auto_number]
-        return typed.select("file_path", "modified_at", F.struct("split_start", "row").alias("position"), *names)
+        typed = self._binding.typed(self._record_lines().where("error_code IS NULL"))
+        position = F.struct("split_start", "row").alias("position")
+        return typed.select("file_path", "modified_at", position, *self._binding.columns)
 
     def bad_records(self) -> DataFrame:
         """Where each bad record stood, the first thing wrong with it, and its text."""
@@ -126,9 +127,9 @@ class LandedFiles:
         # A split's lines are dealt into one part per header line, which makes each header line the first of its part.
         part = F.col("row") % max(self._format.header_lines, 1)
         marked = lines.withColumns({"part": part, "is_filled": F.col("line").rlike(r"(?U)\S")})
-        bound = self._format.with_values(marked, self._table) if self._table else marked
-        error = F.when(F.col("is_filled"), first_error(self._format.checks(self._table) if self._table else []))
-        return bound.withColumn("error", error).select(*marked.columns, "error.*")
+        typed, checks = (self._binding.typed(marked), self._binding.checks) if self._binding else (marked, [])
+        error = F.when(F.col("is_filled"), first_error(checks))
+        return typed.withColumn("error", error).select(*marked.columns, "error.*")
 
     def _tallied(self, lines: DataFrame) -> DataFrame:
         """One row per part: its first row and that row's line number, and the counts of its whole file."""

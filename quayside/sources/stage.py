@@ -20,8 +20,8 @@ from quayside.functions.text import matches_whole
 from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.locations import Folder
 from quayside.operators.joins import lookup
-from quayside.session import set_if_unset, task_slots
-from quayside.sizes import measured, packed, spread
+from quayside.session import byte_setting, set_if_unset, task_slots
+from quayside.sizes import full_splits, measured, packed, spread
 from quayside.workspace import scratch_folder
 
 MAX_NAMED_FILES = 100_000
@@ -68,8 +68,7 @@ class Stage:
 
     def files(self, pattern: str | None = None) -> DataFrame:
         """One row per file, with its stored ``size``. No file is opened."""
-        listing = self._listing(pattern).selectExpr("file_path", "modified_at", "length AS size")
-        return self._with_upload_times(listing)
+        return self._with_upload_times(self._listing(pattern).select("file_path", "modified_at", "size"))
 
     def lines(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
         """One row per ``line`` of the files that ``skip`` doesn't name.
@@ -77,12 +76,12 @@ class Stage:
         Large files are read by many tasks. ``split_start``, then ``row``, orders the lines of a file.
         """
         reader = self.spark.read.format("text").option("lineSep", "\n")
-        return self._scan(reader, pattern, skip, *_line_columns(), _reading_order().alias("row"))
+        return self._scan(reader, pattern, skip, *_line_columns())
 
     def texts(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
         """One row with the whole ``text`` of each file that ``skip`` doesn't name."""
         reader = self.spark.read.format("text").option("wholetext", True)
-        return self._scan(reader, pattern, skip, F.col("value").alias("text"))
+        return self._scan(reader, pattern, skip, F.col("value").alias("text")).drop("row")
 
     def arriving_lines(self, pattern: str | None = None, files_per_batch: int = 10_000) -> DataFrame:
         """A stream of the lines of new files. A file is never divided between batches.
@@ -104,6 +103,7 @@ class Stage:
             "*",
             self._file_path().alias("file_path"),
             from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
+            F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
         return rows.where(matches_whole(F.col("file_path"), pattern)) if pattern else rows
@@ -115,17 +115,28 @@ class Stage:
         self, reader: DataFrameReader, pattern: str | None, skip: DataFrame | None, *content: Column
     ) -> DataFrame:
         rows = self._open(reader, pattern)
-        if skip is not None:
-            wanted = self._listing(pattern).join(skip, "file_path", "left_anti")
-            digests = [f"'{row[0]}'" for row in wanted.select(F.md5("file_path")).take(MAX_NAMED_FILES + 1)]
-            if len(digests) <= MAX_NAMED_FILES:
-                # A filter on the path reaches the file listing, where a join would open every file.
-                rows, skip = rows.where(f"md5(file_path) IN ({', '.join(digests) or 'NULL'})"), None
-        rows = packed(rows.select("file_path", "modified_at", *content))
-        if skip is not None:
+        is_wanted = None if skip is None else self._names_other_files(pattern, skip)
+        if is_wanted is not None:
+            rows = rows.where(is_wanted)
+        # Scanned apart, large files are split over all cores while tiny ones share a few tasks.
+        is_tiny = F.col("size") < byte_setting(self.spark, "spark.sql.files.openCostInBytes")
+        large, tiny = (rows.where(kind).select("file_path", "modified_at", *content) for kind in (~is_tiny, is_tiny))
+        rows = large.unionByName(packed(tiny)).withColumn("row", _reading_order())
+        if skip is not None and is_wanted is None:
             rows = lookup(rows, skip, "file_path", "left_anti")
         return self._with_upload_times(rows)
 
+    def _names_other_files(self, pattern: str | None, skip: DataFrame) -> Column | None:
+        """A condition that lists the files not in ``skip``; None if they are too many.
+
+        Such a condition reaches the file listing, where a join would open every file.
+        """
+        others = self._listing(pattern).join(skip, "file_path", "left_anti")
+        digests = [f"'{row[0]}'" for row in others.select(F.md5("file_path")).take(MAX_NAMED_FILES + 1)]
+        if len(digests) > MAX_NAMED_FILES:
+            return None
+        return F.expr(f"md5(file_path) IN ({', '.join(digests) or 'NULL'})")
+
     def _with_upload_times(self, rows: DataFrame) -> DataFrame:
         if self._upload_times is None:
             return rows
@@ -155,7 +166,7 @@ class ScratchStage(Stage):
 
 def batch_lines(batch: DataFrame) -> DataFrame:
     """A batch of :meth:`Stage.arriving_lines` in the shape of :meth:`Stage.lines`."""
-    return packed(batch.withColumn("row", _reading_order()))
+    return (batch if full_splits(batch) else packed(batch)).withColumn("row", _reading_order())
 
 
 def _reading_order() -> Column:

@@ -81,7 +81,7 @@ def test_the_copies_of_one_line_are_sorted_by_many_tasks(spark, data_dir):
     retail = read_retail(spark, data_dir)
     order_id = retail.with_customer_name(retail.orders).first().order_id
     line = f"1L, {order_id}L, {retail.products.first().product_id}L, 1L, CAST(1 AS decimal(10,2))"
-    copies = spark.sql(f"SELECT {line} FROM range(0, 200000, 1, 32)").toDF(*retail.items.columns)
+    copies = spark.sql(f"SELECT {line} FROM range(0, 200000, 1, 1)").toDF(*retail.items.columns)
     with settings(spark, LIKE_A_LARGE_CLUSTER):
         details = order_details(replace(retail, items=copies))
         assert largest_partition_share(details, of=200_000) < 0.4

@@ -13,7 +13,7 @@ from quayside.session import task_slots
 from quayside.sources import stage as stage_module
 from quayside.sources.delimited import COMMA_FORMAT, DelimitedFormat, LandedFiles
 from quayside.sources.stage import ScratchStage, Stage
-from tests.support import frame, rows_of, settings, write_files
+from tests.support import frame, largest_partition_share, rows_of, settings, write_files
 
 ARCHIVE = "file_path string, modified_at timestamp_ntz, file_text string"
 # This time doesn't exist in the zone that the tests switch to.
@@ -49,6 +49,12 @@ def test_many_tiny_files_are_read_by_few_tasks(spark, tmp_path):
         assert stage.lines().select("row").distinct().count() == 4 * task_slots(spark)
 
 
+def test_a_large_file_among_many_tiny_ones_is_spread_over_the_tasks(spark, tmp_path):
+    stage = Stage(spark, write_files(tmp_path, {"large": "x\n" * 400_000, **{str(n): "x" for n in range(400)}}))
+    with settings(spark, {"spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": 8}):
+        assert largest_partition_share(stage.lines(), of=400_400) < 0.2
+
+
 def test_a_file_cannot_be_put_outside_its_stage(spark, tmp_path):
     with pytest.raises(PySparkException, match="outside the stage"):
         Stage(spark, str(tmp_path / "stage")).put(frame(spark, ARCHIVE, [("../x", datetime(2025, 1, 1), "x")]))
