@@ -26,6 +26,7 @@ from quayside.schemas import (
     VALIDATION_RULES,
 )
 from quayside.session import build_session
+from quayside.sources import event_logs
 from quayside.sources.literals import literal_rows
 from quayside.sources.rest import live_fetch, recorded_fetch
 from quayside.sources.stage import Stage
@@ -164,13 +165,29 @@ def summarize_emails(options: Namespace) -> None:
 
 def stream(options: Namespace) -> None:
     """Run a streaming task on what is delivered to a location, until stopped."""
-    task = TASKS[options.task](_database(options), options.location)
+    db = _database(options)
+    if options.orders_snapshot:
+        with db.transaction() as tx:
+            Replica(ORDERS).start(tx, options.orders_snapshot)
+    task = TASKS[options.task](db, options.location)
     if options.once:
         task.catch_up()
     else:
         task.start(options.every).awaitTermination()
 
 
+def show_pending(options: Namespace) -> None:
+    """Show the customer changes that await the change log task, without consuming them."""
+    db = _database(options)
+    _emit(changes.unlogged_changes(db.snapshot(), Feed(db.spark, CUSTOMER_CHANGES, options.location)), options)
+
+
+def read_event_logs(options: Namespace) -> None:
+    """Turn a folder of Spark event logs into a query history that the usage reports can read."""
+    history = event_logs.query_history(Stage(build_session(), options.stage), options.pattern, options.rolling)
+    _emit(event_logs.with_query_id(history), options)
+
+
 def query(options: Namespace) -> None:
     """Run Spark SQL over the database's tables, as they are or as they were."""
     tables = _database(options).snapshot(options.at)
@@ -241,6 +258,10 @@ def _parser() -> ArgumentParser:
     task.add_argument("location", help="folder into which the rows or files are delivered")
     task.add_argument("--every", default="1 minute", help="polling interval")
     task.add_argument("--once", action="store_true", help="stop when what has been delivered so far is consumed")
+    task.add_argument("--orders-snapshot", help="Parquet data from which the orders task starts")
+    command("pending", show_pending, database, result).add_argument("location", help="folder of the change feed")
+    logs = command("event-logs", read_event_logs, stage, pattern, result)
+    logs.add_argument("--rolling", action="store_true", help="each application has a folder of log files")
     sql = command("sql", query, database, result)
     sql.add_argument("statement")
     sql.add_argument("--at", type=datetime.fromisoformat, help="UTC time of the state to read")

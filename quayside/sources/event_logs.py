@@ -27,12 +27,18 @@ EVENT_TYPE = """struct<
 _KIND = r"(ApplicationStart|SQLExecutionStart|SQLExecutionEnd|JobStart|TaskEnd)\z"
 
 
-def query_history(logs: Stage, pattern: str | None = None) -> DataFrame:
-    """One row per statement that started in any log. Each file is one application's log.
+def query_history(logs: Stage, pattern: str | None = None, rolling: bool = False) -> DataFrame:
+    """One row per statement that started in any log.
 
-    Lines that don't parse, such as the last one of a log in progress, are ignored.
+    An application's log is one file or, with ``rolling``, all files of one folder. Lines that don't
+    parse, such as the last one of a log in progress, are ignored.
     """
-    facts = materialize(_facts(logs.lines(pattern)))
+    lines = logs.lines(pattern).withColumn("position", F.struct("split_start", "row"))
+    if rolling:
+        part_no = F.regexp_extract("file_path", r"events_([0-9]+)_[^/]*\z", 1).try_cast("bigint").alias("part_no")
+        folder = F.regexp_replace("file_path", r"/?[^/]*\z", "")
+        lines = lines.withColumns({"position": F.struct(part_no, "position"), "file_path": folder})
+    facts = materialize(_facts(lines))
 
     def of_kind(kind: str, *columns: str) -> DataFrame:
         return facts.where(F.col("kind") == kind).selectExpr("file_path", *columns)
@@ -65,11 +71,16 @@ def query_history(logs: Stage, pattern: str | None = None) -> DataFrame:
     )
 
 
+def with_query_id(history: DataFrame) -> DataFrame:
+    """Add the ``query_id`` that the usage reports need. It stays the same when the logs are read again."""
+    return history.select(F.xxhash64("file_path", "execution_id").alias("query_id"), "*")
+
+
 def _facts(lines: DataFrame) -> DataFrame:
     """Boil the logs down in one pass: repeated events to the first, and a stage's tasks to their sum."""
     parsed = with_parsed(lines, "event", F.col("line"), EVENT_TYPE, f'{{"Event":"{END_MARKER}"}}')
     kind = F.regexp_extract("event.Event", _KIND, 1)
-    events = parsed.select("file_path", "split_start", "row", kind.alias("kind"), "event.*")
+    events = parsed.select("file_path", "position", kind.alias("kind"), "event.*")
     execution_id = """CASE WHEN kind = 'JobStart' THEN try_cast(Properties.`spark.sql.execution.id` AS bigint)
                            WHEN kind LIKE 'SQLExecution%' THEN executionId END"""
     # Other lines drop out by exploding into nothing. A filter would be pushed down and parse them twice.
@@ -81,7 +92,7 @@ def _facts(lines: DataFrame) -> DataFrame:
         events.selectExpr("*", f"{execution_id} AS execution_id", f"explode({stage_ids}) AS stage_id")
         .groupBy("file_path", "kind", "execution_id", "stage_id")
         .agg(
-            F.min_by(details, F.struct("split_start", "row")).alias("first"),
+            F.min_by(details, "position").alias("first"),
             F.sum("Task Metrics.Input Metrics.Bytes Read").alias("bytes_read"),
         )
     )

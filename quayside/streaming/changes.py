@@ -61,12 +61,14 @@ def change_log_task(db: Database, feed: Feed, run_no: int = 1) -> Task:
 
 def unlogged_changes(tables: Snapshot, feed: Feed) -> DataFrame:
     """The changes that await the change log task. Looking at them doesn't consume them."""
+    if not tables.has(CHANGE_LOG):
+        return feed.delivered()
     logged_files = tables.read(CHANGE_LOG).select("feed_file").distinct()
     return lookup(_with_feed_file(feed.delivered()), logged_files, "feed_file", "left_anti").drop("feed_file")
 
 
 def _with_feed_file(rows: DataFrame) -> DataFrame:
-    return rows.select("*", F.col("_metadata.file_name").alias("feed_file"))
+    return rows.select("*", F.col("_metadata.file_path").alias("feed_file"))
 
 
 def validation_task(db: Database, feed: Feed) -> Task:

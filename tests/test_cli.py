@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -10,7 +11,7 @@ import pytest
 from quayside.cli import main
 from quayside.plans import streams_sql
 from quayside.plans.catalog import JOBS, job_arguments
-from quayside.schemas import CREDIT_USAGE, CUSTOMER_CHANGES
+from quayside.schemas import CREDIT_USAGE, CUSTOMER_CHANGES, ORDER_CHANGES
 from quayside.sources.tables import read_table, table_location
 from tests.support import rows_of, run_sql, write_files
 
@@ -56,10 +57,13 @@ def test_a_load_can_be_looked_up_by_its_id(db, tmp_path, capsys):
     assert "2,someday" in capsys.readouterr().out
 
 
-def test_changes_are_logged_from_the_command_line(spark, db, data_dir, tmp_path):
+def test_changes_are_pending_until_they_are_logged(spark, db, data_dir, tmp_path):
     recorded = read_table(spark, data_dir, CUSTOMER_CHANGES)
     recorded.write.parquet(str(tmp_path / "feed"))
+    main(["pending", db.url, str(tmp_path / "feed"), "--output", str(tmp_path / "before")])
     main(["stream", db.url, "change-log", str(tmp_path / "feed"), "--once"])
+    main(["pending", db.url, str(tmp_path / "feed"), "--output", str(tmp_path / "after")])
+    assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("before", "after")] == [recorded.count(), 0]
     assert db.read("customers_change_log").count() == recorded.count()
 
 
@@ -71,6 +75,27 @@ def test_a_table_that_takes_upserts_can_be_queried_under_its_own_name(spark, db,
     assert rows_of(spark.read.parquet(str(tmp_path / "usage"))) == rows_of(expected)
 
 
+def test_the_orders_task_starts_from_a_snapshot(spark, db, data_dir, tmp_path):
+    read_table(spark, data_dir, ORDER_CHANGES).write.parquet(str(tmp_path / "feed"))
+    snapshot = table_location(data_dir, "retail_orders")
+    main(["stream", db.url, "orders", str(tmp_path / "feed"), "--once", "--orders-snapshot", snapshot])
+    main(["sql", db.url, "SELECT * FROM current_retail_orders", "--output", str(tmp_path / "orders")])
+    stored = spark.read.parquet(str(tmp_path / "orders"))
+    assert rows_of(stored) == rows_of(run_sql(data_dir, streams_sql.CURRENT_ORDERS))
+
+
+def test_rolling_event_logs_feed_the_usage_reports(spark, tmp_path):
+    # Made up for the test: a statement that starts in one part of a log and ends, twice, in later ones.
+    parts = {1: ("Start", 1000), 9: ("End", 3500), 10: ("End", 9000)}
+    files = {
+        f"app/events_{number}_app": json.dumps({"Event": f"SQLExecution{kind}", "executionId": 0, "time": time})
+        for number, (kind, time) in parts.items()
+    }
+    history = table_location(str(tmp_path), "query_history")
+    main(["event-logs", write_files(tmp_path / "logs", files), "--rolling", "--output", history])
+    assert rows_of(JOBS["slowest_queries"](spark, str(tmp_path)).select("elapsed_seconds")) == [(2.5,)]
+
+
 def test_a_stage_of_json_files_can_be_listed_and_loaded(db, tmp_path, capsys):
     stage = write_files(tmp_path / "stage", {"a.json": '[{"n": 1}, {"n": 2}]', "b.txt": "{}"})
     main(["list-stage", stage])
