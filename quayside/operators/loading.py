@@ -2,7 +2,8 @@
 
 A load adds to two side tables of its target: ``<table>_load_history``, one row per file tried, and
 ``<table>_load_errors``, one row per bad record. They are published in the same transaction as the
-rows, so a load that stops midway can simply be run again.
+rows, so a load that stops midway can simply be run again. A file is known by its stage and path: once
+taken, it isn't read again even if its contents change.
 """
 
 from __future__ import annotations
@@ -96,11 +97,11 @@ def accept_files(tx: Transaction, stage: Stage, feed: FileFeed) -> Load:
 
     Files that an earlier load skipped are tried again; those that it took aren't opened.
     """
-    return accept_lines(tx, stage.lines(feed.pattern, skip=taken_files(tx, feed.table.name)), feed)
+    return accept_lines(tx, stage, feed, stage.lines(feed.pattern, skip=taken_files(tx, stage, feed.table.name)))
 
 
-def accept_lines(tx: Transaction, lines: DataFrame, feed: FileFeed) -> Load:
-    """Log the outcome for the lines of some whole files, and return the records to be loaded.
+def accept_lines(tx: Transaction, stage: Stage, feed: FileFeed, lines: DataFrame) -> Load:
+    """Log the outcome for the lines of some of a stage's files, and return the records to be loaded.
 
     Each has its ``file_path``, ``modified_at`` and ``position``.
     """
@@ -112,7 +113,7 @@ def accept_lines(tx: Transaction, lines: DataFrame, feed: FileFeed) -> Load:
             raise LoadAborted(f"{first.error_code} in line {first.line_no} of {first.file_path}")
         bad = bad.limit(0)
     tx.append(_errors_table(feed.table.name), bad.select(F.lit(load_id).alias("load_id"), "*"))
-    tx.append(_history_table(feed.table.name), _outcomes(load_id, landed.file_counts(), feed.on_error))
+    tx.append(_history_table(feed.table.name), _outcomes(load_id, stage, landed.file_counts(), feed.on_error))
     if feed.on_error is OnError.SKIP_FILE:
         good = lookup(good, measured(landed.broken_files()), "file_path", "left_anti")
     return Load(load_id, good)
@@ -126,13 +127,13 @@ def delivery_order() -> Column:
 def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | None = None) -> Load:
     """Append one ``json_data`` variant per outer-array element of each new file; skip broken files."""
     load_id = uuid.uuid4().hex
-    texts = stage.texts(pattern, skip=taken_files(tx, table)).select("file_path", "text")
+    texts = stage.texts(pattern, skip=taken_files(tx, stage, table)).select("file_path", "text")
     files = with_documents(texts, "text").withColumn("is_broken", F.isnull("documents"))
     landed = materialize(one_row_per_document(files, keep_empty=True))
     counts = landed.groupBy("file_path").agg(
         F.count("element_no").alias("rows_parsed"), F.count_if("is_broken").alias("errors_seen")
     )
-    tx.append(_history_table(table), _outcomes(load_id, counts, OnError.SKIP_FILE))
+    tx.append(_history_table(table), _outcomes(load_id, stage, counts, OnError.SKIP_FILE))
     documents = landed.where("element_no IS NOT NULL").selectExpr("file_path", "element_no", "document AS json_data")
     return Load(load_id, tx.append(table, documents).result())
 
@@ -155,14 +156,15 @@ def load_errors(tables: Snapshot, table: str, load_id: str) -> DataFrame:
 
 def load_report(tables: Snapshot, table: str, load_id: str) -> DataFrame:
     """The outcome of a past load, file by file."""
-    return tables.read(_history_table(table)).where(F.col("load_id") == load_id)
+    return tables.read(_history_table(table)).where(F.col("load_id") == load_id).drop("stage")
 
 
-def taken_files(tables: Snapshot, table: str) -> DataFrame | None:
-    """The ``file_path`` of every file that the table has taken; None before its first load."""
+def taken_files(tables: Snapshot, stage: Stage, table: str) -> DataFrame | None:
+    """The ``file_path`` of every file that the table has taken from the stage; None before its first load."""
     if not tables.has(_history_table(table)):
         return None
-    return tables.read(_history_table(table)).where(F.col("load_status") != SKIPPED).select("file_path")
+    is_taken = (F.col("stage") == stage.name) & (F.col("load_status") != SKIPPED)
+    return tables.read(_history_table(table)).where(is_taken).select("file_path")
 
 
 def forget_loads(tx: Transaction, table: str) -> None:
@@ -179,11 +181,12 @@ def _history_table(table: str) -> str:
     return f"{table}_load_history"
 
 
-def _outcomes(load_id: str, counts: DataFrame, on_error: OnError) -> DataFrame:
+def _outcomes(load_id: str, stage: Stage, counts: DataFrame, on_error: OnError) -> DataFrame:
     parsed, errors = F.col("rows_parsed"), F.col("errors_seen")
     status = F.when(errors == 0, LOADED).otherwise(PARTLY_LOADED if on_error is OnError.SKIP_RECORD else SKIPPED)
     return counts.select(
         F.lit(load_id).alias("load_id"),
+        F.lit(stage.name).alias("stage"),
         "file_path",
         status.alias("load_status"),
         parsed,

@@ -15,6 +15,7 @@ from quayside.operators.audit import (
     latest_runs,
     log_validation,
     validate_and_audit,
+    validate_and_audit_all,
 )
 from quayside.operators.frames import stack
 from quayside.operators.mapping import ColumnMapping
@@ -137,8 +138,7 @@ def retail_rule_audit(spark: SparkSession, data_dir: str, database: str | None =
     """Validate every retail table by its own rules and return the audit log, one row per table."""
     db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
     with db.transaction() as tx:
-        for table in RETAIL_TABLES:
-            validate_and_audit(tx, table.name, read_table(spark, data_dir, table), rules)
+        validate_and_audit_all(tx, {table.name: read_table(spark, data_dir, table) for table in RETAIL_TABLES}, rules)
     return db.read(AUDIT_LOG.name)
 
 

@@ -58,6 +58,11 @@ class Stage:
         # By default each folder is listed by a task of its own, which takes longer than reading a small delivery.
         set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
 
+    @property
+    def name(self) -> str:
+        """What tells this stage from others with the same file paths in a table's load history."""
+        return self.url
+
     def put(self, files: DataFrame) -> Stage:
         """Write rows of ``file_path``, ``modified_at`` and ``file_text`` as files, from the executors."""
         micros = epoch_micros(F.col("modified_at"))
@@ -154,6 +159,11 @@ class ScratchStage(Stage):
     def __init__(self, spark: SparkSession, upload_times: DataFrame | None = None) -> None:
         super().__init__(spark, scratch_folder(spark, "stage"), upload_times)
 
+    @property
+    def name(self) -> str:
+        """An archived file is the same delivery, wherever it is laid out."""
+        return "archive"
+
     def put(self, files: DataFrame) -> Stage:
         stored_path = F.col("file_path")
         for awkward, escape in _NAME_ESCAPES:

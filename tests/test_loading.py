@@ -96,6 +96,12 @@ def test_later_loads_take_only_new_and_repaired_files(db, stage, tmp_path):
     assert len(errors(db, "places", first)) == 4
 
 
+def test_another_stage_may_deliver_files_of_the_same_names(spark, db, stage, tmp_path):
+    load(db, stage)
+    other = Stage(spark, write_files(tmp_path / "other", {"1.csv": "id|code\n8|other"}))
+    assert rows_of(load(db, other).rows) == [("1.csv", 8, "other")]
+
+
 def test_a_table_that_forgets_its_loads_takes_all_files_again(db, stage):
     load(db, stage)
     with db.transaction() as tx:
