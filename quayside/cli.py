@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -14,7 +15,7 @@ from quayside.ingest import contacts, directory, retail
 from quayside.operators import audit, loading, validation
 from quayside.operators.mapping import ColumnMapping
 from quayside.operators.replica import Replica
-from quayside.plans.catalog import JOBS, job_arguments, job_defaults
+from quayside.plans.catalog import JOBS, job_arguments, job_defaults, parameter_text
 from quayside.plans.elt import full_elt_run
 from quayside.schemas import (
     CREDIT_USAGE,
@@ -66,10 +67,14 @@ KEYED_TABLES = (
 
 
 def list_jobs(options: Namespace) -> None:
-    """List the ready-made jobs and their parameters."""
-    for name, job in JOBS.items():
-        parameters = ", ".join(job_defaults(job))
-        print(f"{name}: {job.__doc__.splitlines()[0]}" + (f" [{parameters}]" if parameters else ""))
+    """List the ready-made jobs, or describe one and its parameters."""
+    if options.job:
+        print(inspect.getdoc(JOBS[options.job]))
+        for name, default in job_defaults(JOBS[options.job]).items():
+            print(f"  {name}={parameter_text(default)}")
+    else:
+        for name, job in JOBS.items():
+            print(f"{name}: {job.__doc__.splitlines()[0]}")
 
 
 def run_job(options: Namespace) -> None:
@@ -130,6 +135,8 @@ def ingest_users(options: Namespace) -> None:
         fetch = live_fetch(literal_rows(db.spark, [{"url": url} for url in options.urls], "url string"))
     with db.transaction() as tx:
         directory.ingest_users(tx, fetch)
+        if tx.read(directory.RAW_USERS).isEmpty():
+            raise SystemExit("No reply held a user, so the raw table was left as it was")
     _emit(directory.ingested_users(db.snapshot()), options)
 
 
@@ -227,7 +234,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("jobs", list_jobs)
+    command("jobs", list_jobs).add_argument("job", nargs="?", choices=JOBS, metavar="job")
     run = command("run", run_job, result)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")

@@ -41,9 +41,18 @@ def job_arguments(job: Job, assignments: Iterable[str]) -> dict[str, Any]:
     return arguments
 
 
+def parameter_text(value: Any) -> str:
+    """A parameter's value as :func:`job_arguments` reads it."""
+    if isinstance(value, tuple):
+        return ",".join(map(parameter_text, value))
+    if isinstance(value, date):
+        return value.isoformat()
+    return "" if value is None else str(value)
+
+
 def _parsed(text: str, like: Any) -> Any:
     if isinstance(like, tuple):
         return tuple(_parsed(item, like[0]) for item in text.split(","))
     if isinstance(like, date):
         return type(like).fromisoformat(text)
-    return text if like is None else type(like)(text)
+    return (text or None) if like is None else type(like)(text)

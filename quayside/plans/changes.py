@@ -41,7 +41,11 @@ def _open_customer_stream(db: Database, data_dir: str, name: str) -> ChangeStrea
 def orders_update_look_back(
     spark: SparkSession, data_dir: str, database: str | None = None, stale_before: date = date(2024, 12, 1)
 ) -> DataFrame:
-    """Cancel stale orders, then read the table both as it is and as it was just before the update."""
+    """Cancel the orders that are still PLACED and dated before ``stale_before``, and show the effect.
+
+    One row per order, matched or not. ``status_before`` is read from the table as it was a moment before the
+    update was published.
+    """
     db = database_with(spark, database, data_dir, ORDERS)
     is_stale = (F.col("status") == "PLACED") & (F.col("order_date") < stale_before)
     with db.transaction() as tx:
@@ -54,14 +58,22 @@ def orders_update_look_back(
 def orders_as_of(
     spark: SparkSession, data_dir: str, now: datetime = datetime(2025, 2, 15, 0, 1), offset_seconds: int = -60
 ) -> DataFrame:
-    """Rebuild the orders table as it stood some seconds before ``now``."""
+    """Return the orders as they stood ``offset_seconds`` from ``now``.
+
+    A change counts if it had been made by then, however late it was published. Each order follows its latest
+    such change, or else the snapshot.
+    """
     return order_history(spark, data_dir).until(now + timedelta(seconds=offset_seconds)).state()
 
 
 def orders_clone_diverge(
     spark: SparkSession, data_dir: str, database: str | None = None, cloned_at: datetime = datetime(2025, 2, 15)
 ) -> DataFrame:
-    """Clone the orders without copying them, refund cancelled orders in the clone only, and compare the two."""
+    """Try an update on a clone of the orders, and compare the clone with its source.
+
+    The clone shares the source's files as of ``cloned_at`` and stores only its own change, which refunds the
+    cancelled orders. Neither table sees what happens to the other afterwards. One row per order in either.
+    """
     db, source = _tracked_orders(spark, data_dir, database)
     with db.transaction() as tx:
         clone = source.clone(tx, "orders_clone", at=cloned_at)
@@ -82,7 +94,12 @@ def orders_undo_window(
     start: datetime = datetime(2025, 3, 10, 9),
     seconds: int = 1,
 ) -> DataFrame:
-    """Undo a mistaken bulk update from the orders' earlier state, sparing those changed again since."""
+    """Take back the order changes made in a short span of time, such as a mistaken bulk update.
+
+    One row per affected order, with its values afterwards. It is RESTORED, or REMOVED if it didn't exist
+    before; one that has changed again since is a CONFLICT and is left alone. The repair is a new commit, so the
+    past stays readable.
+    """
     db, orders = _tracked_orders(spark, data_dir, database)
     with db.transaction() as tx:
         repaired = orders.undo(tx, start, start + timedelta(seconds=seconds))
@@ -90,7 +107,11 @@ def orders_undo_window(
 
 
 def customers_update_feed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Open a change stream on customers, tidy their emails, and return the update as pending changes."""
+    """Lower-case and trim the customers' emails, and return what a change stream then has pending.
+
+    Each email that differs gives a DELETE of the old row and an INSERT of the new one. Reading them leaves them
+    pending.
+    """
     db, email = Database(spark, database), F.col("email")
     stream = _open_customer_stream(db, data_dir, "email_updates")
     with db.transaction() as tx:
@@ -99,7 +120,11 @@ def customers_update_feed(spark: SparkSession, data_dir: str, database: str | No
 
 
 def customers_insert_feed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Insert the delivered customers under a change stream, consume the stream into a log, and return the log."""
+    """Insert the delivered customers under a change stream, consume the stream into a log, and return the log.
+
+    The stream's position moves in the same transaction as the log grows, so no change is logged twice or
+    missed.
+    """
     db = Database(spark, database)
     stream = _open_customer_stream(db, data_dir, "customer_log")
     deliveries = replace(NEW_CUSTOMERS, table=CUSTOMERS.renamed(stream.source.feed.name))
@@ -114,13 +139,21 @@ def customers_insert_feed(spark: SparkSession, data_dir: str, database: str | No
 def customer_net_changes(
     spark: SparkSession, data_dir: str, old: datetime = datetime(2025, 2, 1), new: datetime = datetime(2025, 3, 1)
 ) -> DataFrame:
-    """List the net row changes between the states of the customers table at two times."""
+    """Return the fewest changes that turn the customers at ``old`` into those at ``new``.
+
+    That is all a downstream copy needs. A changed customer gives a DELETE and an INSERT with ``is_update`` set,
+    and changes that cancel out give nothing.
+    """
     changed_at = F.col("changed_at")
     return customer_history(spark, data_dir).net_changes(changed_at <= moment(old), changed_at <= moment(new))
 
 
 def customers_merge_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Merge the change feed into a stored copy of customers, to get the current table."""
+    """Apply the whole change feed to a stored copy of the customers, and return the current rows.
+
+    A customer's latest change decides, whatever the order of delivery, so merging again is harmless.
+    ``last_version`` is null for those that never changed.
+    """
     db, replica = Database(spark, database), Replica(CUSTOMERS)
     with db.transaction() as tx:
         replica.start(tx, table_location(data_dir, CUSTOMERS.name))
@@ -129,7 +162,11 @@ def customers_merge_changes(spark: SparkSession, data_dir: str, database: str |
 
 
 def customers_version_history(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Build a history table with a validity period for every version of every customer."""
+    """Save every version of every customer with the time during which it held.
+
+    The snapshot's row is version 1 and has no ``valid_from``. Each later commit ends a version and, unless it
+    deletes the customer, starts the next.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         tx.replace("customers_history", customer_history(spark, data_dir).versions())
@@ -137,7 +174,10 @@ def customers_version_history(spark: SparkSession, data_dir: str, database: str
 
 
 def orders_customer_at_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to each newly placed order the customer's details as they were at that moment."""
+    """Show each new order with the name and email that its customer had when it was placed.
+
+    Later corrections never alter a row. If the customer didn't exist at that time, ``customer_found`` is false.
+    """
     placements = (
         read_table(spark, data_dir, ORDER_CHANGES)
         .where(is_insert() & ~F.col("is_update"))
@@ -150,18 +190,30 @@ def orders_customer_at_placement(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how orders move between statuses, and at what age."""
+    """Show the paths that orders take through their statuses.
+
+    One row per pair of statuses before and after an update, with the updates, their distinct orders and the
+    orders' mean age in days. An update that lost one of its two rows doesn't count.
+    """
     return status_transitions(read_table(spark, data_dir, ORDER_CHANGES))
 
 
 def order_status_daily_counts(
     spark: SparkSession, data_dir: str, first_day: date = date(2025, 1, 1), last_day: date = date(2025, 3, 31)
 ) -> DataFrame:
-    """Show the number of orders in each status at the end of every day of a period."""
+    """Track the backlog: how many orders had each status when each day ended.
+
+    A change counts from the day on which it was made, however late it was published. A day without changes
+    repeats the one before, and null is a status of its own.
+    """
     counts = order_history(spark, data_dir).daily_counts("status", first_day, last_day)
     return counts.withColumnRenamed("num_rows", "num_orders")
 
 
 def change_feed_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit the customer feed for repeats, late rows, half updates and changes that don't fit the table."""
+    """Find out how far the customer feed can be trusted.
+
+    One row per change and problem: it came twice or late, lacks the other half of its update, or doesn't fit
+    the customer as the earlier changes left it. A sound feed gives no rows.
+    """
     return customer_history(spark, data_dir).problems()

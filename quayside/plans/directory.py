@@ -15,7 +15,12 @@ from quayside.sources.tables import read_table
 
 
 def api_users_ingest(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Ingest the directory into a raw document table, and project name, email, city and company from it."""
+    """Replace the raw table with the directory's documents, and read four fields back from it.
+
+    Documents are kept whole, so that other fields can be read later without fetching again. Only replies with
+    status 200 and valid JSON count. One row per document: a missing value is null, and one that is no string
+    comes as JSON text.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         ingest_users(tx, directory_fetch(data_dir))
@@ -23,7 +28,12 @@ def api_users_ingest(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def api_users_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Keep one current row per directory user across repeated and late fetches."""
+    """Maintain the directory as a table with one row per user id.
+
+    The most recently fetched document supplies all values, in whatever order replies are merged, and a reply
+    counts once. Each row also says when and how often the user was seen. Documents without an integer id are
+    left out.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         merge_users(tx, directory_fetch(data_dir)(spark))
@@ -31,16 +41,27 @@ def api_users_upsert(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def api_users_customer_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find which directory users are already customers, by email."""
+    """Look the directory's emails up among the customers, to tell prospects from people who already buy.
+
+    Emails match ignoring case and outer spaces, and need an ``@``. One row per directory email counts its
+    documents and its customers, and names the lowest such customer id.
+    """
     users = reply_documents(directory_fetch(data_dir)(spark))
     return directory_matches(users, read_table(spark, data_dir, CUSTOMERS))
 
 
 def api_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how the fetches of each directory page ended, and flag the pages that must be fetched again."""
+    """Count how the fetches of each directory page ended, and flag the pages that must be fetched again.
+
+    An ingest passes over timeouts, errors and broken bodies, so without this a stale page would go unnoticed.
+    """
     return fetch_health(directory_fetch(data_dir)(spark))
 
 
 def json_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover the paths and types in the directory's documents, and when each appeared."""
+    """Describe the shape of the directory's documents, so that a changed or new field is noticed.
+
+    One row per path and JSON type, at any depth, with the number of values and of documents, and the first and
+    last fetch that held it. ``$`` is the document, and ``[]`` stands for any element of an array.
+    """
     return path_profile(reply_documents(directory_fetch(data_dir)(spark)), "document", "fetched_at")

@@ -30,7 +30,11 @@ _NO_MARKER = r"(?s).*/[^/_.][^/]*"
 
 
 def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the files of every stage, with size and time, without reading their contents."""
+    """Take stock of what lies in the stages, without opening a file.
+
+    One row per file, with its time in whole seconds and, unless it is compressed, its size. Empty files and
+    names that start with ``_`` or ``.`` only mark a delivery, and are left out.
+    """
     archive = read_table(spark, data_dir, STAGED_FILES)
     all_stages = ScratchStage(spark).put(archive.withColumn("file_path", F.concat_ws("/", "stage_name", "file_path")))
     stage_and_path = F.split("file_path", "/", 2)
@@ -46,7 +50,11 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_null_tokens_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan the new-customer files as plain text, under a format that knows several spellings of null."""
+    """Show the new-customer files as the comma format sees them, before any conversion.
+
+    One row per record, with its number of fields and the first four as text. Only an empty field, ``NULL`` and
+    ``null`` read as null. Use it to find out why a load refuses a sender's records.
+    """
     records = LandedFiles(restore_stage(spark, data_dir, "new_customers").lines(), COMMA_FORMAT).records()
     names = ("first_name", "last_name", "email", "signup_text")
     return records.select(
@@ -62,14 +70,22 @@ def _load(db: Database, stage: Stage, feed: FileFeed = CONTACT_FILES) -> Load:
 
 
 def contacts_csv_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Bulk-load the contact files into a typed table, skipping every file that holds a bad record."""
+    """Load new contact files and return the contacts table.
+
+    A stray delimiter casts doubt on the rest of its file, so one record without ten fields or with a bad id
+    keeps the whole file out. Every row names its file. Repeated records stay, but no file is loaded twice.
+    """
     db = Database(spark, database)
     _load(db, restore_stage(spark, data_dir, "contacts_csv"))
     return db.read(CONTACTS.name)
 
 
 def contacts_load_errors(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Load the contact files, then look the load up by its id and save which records failed and why."""
+    """Load new contact files and save that load's bad records, for the sender to repair.
+
+    One row per bad record, with its file, its text and the first thing wrong with it. The good records of a
+    skipped file aren't listed.
+    """
     db = Database(spark, database)
     load = _load(db, restore_stage(spark, data_dir, "contacts_csv"))
     with db.transaction() as tx:
@@ -78,14 +94,18 @@ def contacts_load_errors(spark: SparkSession, data_dir: str, database: str | Non
 
 
 def contacts_load_report(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Load the contact files and report the outcome file by file."""
+    """Load new contact files and account for each of them.
+
+    One row per file tried, LOADED or SKIPPED, with its numbers of records, loaded rows and errors. A file that
+    holds only a header counts as loaded.
+    """
     db = Database(spark, database)
     load = _load(db, restore_stage(spark, data_dir, "contacts_csv"))
     return load_report(db.snapshot(), CONTACTS.name, load.load_id).drop("load_id")
 
 
 def contacts_salvage_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Load the contact files, then add and return the good records of the files that were skipped.
+    """Load new contact files, then add and return the good records of those that were skipped.
 
     This is for deliveries that the sender won't repair. Later loads leave the salvaged files alone.
     """
@@ -100,9 +120,11 @@ def contacts_incremental_load(
     database: str | None = None,
     run_times: tuple[datetime, ...] = (datetime(2025, 2, 1), datetime(2025, 3, 1), datetime.max, datetime.max),
 ) -> DataFrame:
-    """Load a growing stage once per run time, and count what each run took and skipped.
+    """Replay a schedule of contact loads against a stage that fills up in between.
 
-    A run sees the files uploaded before its time. Each good file is loaded exactly once.
+    A run sees the files uploaded before its time. It takes those not taken yet, and tries broken ones again in
+    case they were repaired. One row per run gives its files, its rows and the table's size afterwards; files
+    without records aren't counted.
     """
     files, uploaded = archived_files(spark, data_dir, "contacts_csv"), F.col("modified_at")
     db, stage, runs = Database(spark, database), ScratchStage(spark), []
@@ -122,7 +144,11 @@ def contacts_incremental_load(
 
 
 def contacts_load_validate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Take contact files from stage to clean table in one transaction: load, validate, quarantine, audit."""
+    """Load new contact files and sort their records into clean and rejected ones by the stored rules.
+
+    The load, both tables and the audit row are published together, so unchecked contacts never show. Returns
+    this run's records with their ``validation_status``.
+    """
     stage, rules = restore_stage(spark, data_dir, "contacts_csv"), read_table(spark, data_dir, VALIDATION_RULES)
     with Database(spark, database).transaction() as tx:
         validated = contacts.load_and_validate(tx, stage, rules)
@@ -130,7 +156,12 @@ def contacts_load_validate(spark: SparkSession, data_dir: str, database: str | N
 
 
 def contacts_latest_upsert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Merge repeated contact deliveries into one current row per contact id."""
+    """Keep the newest delivered record of each contact id.
+
+    Newest means by upload time, then file path, then line, so the order of merging doesn't matter. That record
+    replaces all values, also with nulls. ``times_seen`` counts the id's records; those without an id are left
+    out.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         contacts.merge_contacts(tx, restore_stage(spark, data_dir, "contacts_csv", exact_times=True))
@@ -138,12 +169,20 @@ def contacts_latest_upsert(spark: SparkSession, data_dir: str, database: str | N
 
 
 def contact_identity_clusters(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Group the loaded contacts that a shared email or cellphone links, directly or through others."""
+    """Find the contact ids that probably belong to one person.
+
+    Ids are linked by a common cellphone or email, and links chain. Emails ignore case and outer spaces and need
+    an ``@``. One row per id gives the lowest id and the size of its group.
+    """
     return identity_clusters(contacts_csv_load(spark, data_dir, database))
 
 
 def contacts_json_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Land the JSON contact files as one document per outer-array element, skipping broken files."""
+    """Store the contents of new JSON contact files as documents, whatever their shape.
+
+    An outer array gives one row per element, and any other value one row. A file that isn't one whole JSON
+    value gives none. Returns each document as text, with its file, position and JSON type.
+    """
     db, stage = Database(spark, database), restore_stage(spark, data_dir, "contacts_json")
     with db.transaction() as tx:
         load_json_files(tx, stage, contacts.CONTACT_DOCUMENTS, JSON_CONTACT_PATTERN)
@@ -152,7 +191,11 @@ def contacts_json_load(spark: SparkSession, data_dir: str, database: str | None
 
 
 def contacts_json_flatten(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Turn the JSON contacts into a typed table with one row per phone entry."""
+    """Build a table of phone entries from the JSON contact files, for tools that can't read documents.
+
+    A contact without phones keeps one row. A value of the wrong JSON type becomes null rather than being
+    converted, and documents that aren't objects are left out.
+    """
     db, files = Database(spark, database), restore_stage(spark, data_dir, "contacts_json").texts(JSON_CONTACT_PATTERN)
     with db.transaction() as tx:
         tx.replace("contact_phones", contacts.phone_entries(one_row_per_document(with_documents(files, "text"))))
@@ -160,7 +203,11 @@ def contacts_json_flatten(spark: SparkSession, data_dir: str, database: str | No
 
 
 def external_contacts_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Land the contacts of three object stores as text. A broken record aborts only its own store's load."""
+    """Load each partner's object store into a table of its own, and return them together.
+
+    All fields stay text, so ids keep letters and leading zeros. One record without ten fields aborts its
+    store's load, which is logged and writes nothing; the other stores still load.
+    """
     db = Database(spark, database)
 
     def load(store: str) -> DataFrame:
@@ -173,7 +220,12 @@ def external_contacts_load(spark: SparkSession, data_dir: str, database: str | N
 
 
 def external_stage_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the contacts delivered through two object stores, and show where the copies disagree."""
+    """Check whether the two object stores that should mirror each other do.
+
+    One row per contact id, with its number of records in each and a verdict: SAME, DIFFERENT, ONLY_BLOB or
+    ONLY_BUCKET. Repeats and file names don't affect the verdict. Broken records and those without an id are
+    left out.
+    """
 
     def sound_records(store: str) -> DataFrame:
         records = EXTERNAL_CONTACT_FILES.land(restore_stage(spark, data_dir, store)).good_records()

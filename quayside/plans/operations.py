@@ -14,83 +14,144 @@ from quayside.sources.tables import read_table
 
 
 def query_history_from_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn Spark event logs into a query history with one row per statement."""
+    """Rebuild a query history from the archived Spark event logs.
+
+    One row per log file and statement that started, with its outcome, run time and the bytes that its stages
+    read. A statement that never ended is RUNNING, and the application's name stands in for the warehouse.
+    """
     return event_logs.query_history(restore_stage(spark, data_dir, "engine_logs"))
 
 
 def recent_queries(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Show the latest statements with their status, run time and data scanned."""
+    """Show what ran last, of any status, newest first.
+
+    Run times are in seconds and scanned data in MiB. Statements that started together are ordered by falling
+    id.
+    """
     return statements.most_recent(read_table(spark, data_dir, QUERY_HISTORY), count)
 
 
 def slowest_queries(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
-    """Find the slowest successful statements."""
+    """Show the successful statements that took longest, as the first candidates for tuning.
+
+    Each run counts on its own, and those without a run time come last.
+    """
     return statements.slowest(read_table(spark, data_dir, QUERY_HISTORY), count)
 
 
 def query_shape_costs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group statements that differ only in their literals, to find the recurring ones worth tuning."""
+    """Total the cost of successful statements by their shape, since a cheap one that runs often adds up.
+
+    A shape is the text in lower case, with even spacing and a ``?`` for each literal or list of literals. Each
+    row names one statement as an example.
+    """
     return statements.shape_costs(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def query_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate median and tail run times of successful statements for each warehouse."""
+    """Give each warehouse's typical and worst run times, over its successful statements.
+
+    The count and the maximum are exact. The 50th, 95th and 99th percentiles are estimates, but always times
+    that occurred.
+    """
     return statements.time_percentiles(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def slow_query_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag statements far slower than their warehouse's run time for that much data predicts."""
+    """Flag successful statements that took over ten times as long as their amount of data explains.
+
+    Each warehouse gets its own power law of run time on bytes scanned, if it has ten usable statements that
+    differ in size. One row per such statement gives the expected time and the slowdown.
+    """
     return statements.slow_outliers(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def table_lineage_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace which tables feed which others, directly or through any number of steps."""
+    """Work out which tables a bad load would reach, from the statements that filled one from another.
+
+    One row per source table and other table downstream of it, with the fewest steps between them. Chains may be
+    of any length, and may loop.
+    """
     return statements.table_lineage(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often and how lately each table is read and filled, to find those that are filled for nothing."""
+    """Show how often and how lately each table is read and filled, to find those that are filled for nothing.
+
+    Tables are recognised in the text of successful statements, and a statement counts once per table and role.
+    """
     return statements.table_usage(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def warehouse_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each warehouse's daily statements, failures, run time and scanned data beside its credits."""
+    """Set what each warehouse did each day against what it cost.
+
+    Statements are booked on the day they start, and a repeated meter reading counts once. A day with only
+    statements or only readings has zeros for the rest.
+    """
     return warehouses.daily_load(read_table(spark, data_dir, QUERY_HISTORY), read_table(spark, data_dir, CREDIT_USAGE))
 
 
 def warehouse_uptime_spells(spark: SparkSession, data_dir: str, idle_seconds: int = 60) -> DataFrame:
-    """Derive when each warehouse ran, and how long it idled, given that it suspends when idle."""
+    """Reconstruct when each warehouse was up, if it suspends after ``idle_seconds`` without work.
+
+    One row per spell divides its length into busy and idle time. Overlapping statements count once as busy, and
+    the wait before suspending counts as idle.
+    """
     return warehouses.uptime_spells(read_table(spark, data_dir, QUERY_HISTORY), timedelta(seconds=idle_seconds))
 
 
 def auto_suspend_options(
     spark: SparkSession, data_dir: str, idle_seconds: tuple[int, ...] = (30, 60, 300, 600)
 ) -> DataFrame:
-    """Compare idle limits for suspending each warehouse: how often it would resume and how long it would idle."""
+    """Compare idle limits for suspending each warehouse.
+
+    One row per warehouse and limit says how often it would have resumed, and how long it would have run idle.
+    """
     return warehouses.suspend_options(read_table(spark, data_dir, QUERY_HISTORY), idle_seconds)
 
 
 def warehouse_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each warehouse's daily peak of simultaneous statements, for sizing it."""
+    """Show the most statements that each warehouse ran at once on each day, and when it first did.
+
+    That is the load for which it has to be sized. Statements still running from earlier days count; one that
+    ends at that very instant doesn't.
+    """
     return warehouses.peak_concurrency(read_table(spark, data_dir, QUERY_HISTORY))
 
 
 def quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find when each warehouse's monthly credit use first reaches 75% and 100% of its quota."""
+    """Name the meter reading that took each warehouse to 75% (NOTIFY) and 100% (SUSPEND) of its monthly quota.
+
+    Readings add up in time order, and repeats count once. Each alert is raised at most once a month, even if a
+    correction lowers the total again.
+    """
     return credits.quota_alerts(read_table(spark, data_dir, CREDIT_USAGE))
 
 
 def queries_past_quota(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much work ran on each warehouse after its monthly quota was used up."""
+    """Show what enforcing the quota would have stopped.
+
+    One row per warehouse and month that used it up, with the number and run time of the statements that started
+    later in that month.
+    """
     usage, history = read_table(spark, data_dir, CREDIT_USAGE), read_table(spark, data_dir, QUERY_HISTORY)
     return credits.work_past_quota(usage, history)
 
 
 def query_credit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge each warehouse's daily credits to its statements in proportion to their run time."""
+    """Give every statement a cost, for charging it back.
+
+    A warehouse's credits of a day are divided among the statements that started then, by run time. Credits of a
+    day without a timed statement are charged to nobody.
+    """
     return credits.credit_shares(read_table(spark, data_dir, QUERY_HISTORY), read_table(spark, data_dir, CREDIT_USAGE))
 
 
 def credit_usage_forecast(spark: SparkSession, data_dir: str, days_ahead: int = 30) -> DataFrame:
-    """Fit a straight line to each warehouse's daily credits and forecast its use over the coming days."""
+    """Warn of warehouses that are heading for their quota.
+
+    A straight line through each one's daily credits, with silent days as zero, is extended by ``days_ahead``
+    and never goes below zero. ``quota_share`` is that forecast as a multiple of the monthly quota.
+    """
     return credits.usage_forecast(read_table(spark, data_dir, CREDIT_USAGE), days_ahead)

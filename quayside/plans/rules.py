@@ -58,9 +58,10 @@ def _validated_customers(spark: SparkSession, data_dir: str) -> Validated:
 
 
 def customers_config_mapping(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Transform customers by the stored mapping rules and save the mapped table.
+    """Apply the stored mapping rules to the customers and save ``customers_mapped``.
 
-    The rules decide its columns, so it is returned in long form: one row per customer and column.
+    Active rules run in id order, and each sees the results of earlier ones. As they decide which columns the
+    table has, it is returned in long form: one row per customer and column, with the value as text.
     """
     db, mapping = Database(spark, database), _customer_mapping(spark, data_dir)
     with db.transaction() as tx:
@@ -72,7 +73,11 @@ def customers_config_mapping(spark: SparkSession, data_dir: str, database: str |
 
 
 def mapping_rule_added(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Insert one mapping rule and map customers again: a new column appears, with no change of code."""
+    """Map the customers, store a rule for an upper-case email, and map them again.
+
+    This is how a mapping is extended: by a row, not by code. Returns each customer's mapped email beside the
+    new column and the id that the rule was given.
+    """
     db = database_with(spark, database, data_dir, CUSTOMERS, MAPPING_RULES)
 
     def map_customers() -> ColumnMapping:
@@ -94,7 +99,11 @@ def mapping_rule_added(spark: SparkSession, data_dir: str, database: str | None
 
 
 def retail_mapping_changes(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Map customers, products and orders, and count how many values each rule changes."""
+    """Map customers, products and orders, and report what each rule did.
+
+    One row per applied rule counts the values that it read, found null and changed. A rule that changes nothing
+    is either a plain copy or no longer needed.
+    """
     rules, effects = read_table(spark, data_dir, MAPPING_RULES), []
     with Database(spark, database).transaction() as tx:
         for table in (CUSTOMERS, PRODUCTS, ORDERS):
@@ -105,7 +114,11 @@ def retail_mapping_changes(spark: SparkSession, data_dir: str, database: str | N
 
 
 def customers_validate_quarantine(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Tag each customer with the first rule that it fails, and save the rejects apart from the clean rows."""
+    """Check the customers against the stored rules, and replace ``customers_rejects``.
+
+    Returns every customer with a ``validation_status``: the fail code of the failing rule with the lowest id,
+    or PASS. Rules that are inactive or can't be applied are skipped.
+    """
     db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
     with db.transaction() as tx:
         validated = quarantine(tx, CUSTOMERS.name, read_table(spark, data_dir, CUSTOMERS), rules)
@@ -113,7 +126,11 @@ def customers_validate_quarantine(spark: SparkSession, data_dir: str, database:
 
 
 def customers_map_then_validate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Chain the two rule tables: map customers, then validate the mapped columns, quarantine and audit."""
+    """Clean the customers by the mapping rules first, and validate the result.
+
+    So a value that a mapping repairs isn't rejected, and rules may check columns that a mapping adds. Saves the
+    mapped table, the rejects and an audit row, and returns each customer's status.
+    """
     mapping = _customer_mapping(spark, data_dir)
     validator = Validator(CUSTOMERS.name, mapping.columns, read_table(spark, data_dir, VALIDATION_RULES))
     with Database(spark, database).transaction() as tx:
@@ -126,7 +143,11 @@ def customers_map_then_validate(spark: SparkSession, data_dir: str, database: st
 def customers_validation_audit(
     spark: SparkSession, data_dir: str, database: str | None = None, runs: int = 2
 ) -> DataFrame:
-    """Validate customers several times and return the audit log, which gains one row per run."""
+    """Validate the customers ``runs`` times, and return the audit log.
+
+    Each run replaces the rejects and adds a numbered, time-stamped row with its counts. One that fails adds
+    none. A scheduled run would pass ``runs=1`` and a database.
+    """
     db = database_with(spark, database, data_dir, CUSTOMERS, VALIDATION_RULES)
     for _ in range(runs):
         with db.transaction() as tx:
@@ -135,7 +156,10 @@ def customers_validation_audit(
 
 
 def retail_rule_audit(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Validate every retail table by its own rules and return the audit log, one row per table."""
+    """Validate each of the four retail tables by its own rules, and return the audit log.
+
+    Every table gets a rejects table and an audit row. One without a usable rule passes whole.
+    """
     db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
     with db.transaction() as tx:
         validate_and_audit_all(tx, {table.name: read_table(spark, data_dir, table) for table in RETAIL_TABLES}, rules)
@@ -143,7 +167,11 @@ def retail_rule_audit(spark: SparkSession, data_dir: str, database: str | None =
 
 
 def customers_email_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Count customers and bad emails, and return the audit row together with the routine's message."""
+    """Make a quick check of the customers' emails that needs no rule table.
+
+    An email is bad if it is missing or holds no ``@``. Returns the audit row that the check appended, together
+    with its one-line message.
+    """
     db = Database(spark, database)
     message = audit_emails(db, read_table(spark, data_dir, CUSTOMERS))
     return latest_runs(db.snapshot(), 1).drop("run_id", "run_timestamp").withColumn("message", F.lit(message))
@@ -156,19 +184,31 @@ def latest_audit_runs(
     run_times: tuple[datetime, ...] = tuple(datetime(2025, month, 1) for month in (1, 2, 3, 4)),
     shown: int = 3,
 ) -> DataFrame:
-    """Audit customer emails as the table stood at each run time, then show the latest runs."""
+    """Backfill the email check for past times, to show whether quality is improving.
+
+    Each run counts the customers as they stood at its time, and is logged under that time. Returns the last
+    ``shown`` audit rows, newest first.
+    """
     db = Database(spark, database)
     backfill_email_audits(db, customer_history(spark, data_dir), run_times)
     return latest_runs(db.snapshot(), shown)
 
 
 def rule_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many customers each rule fails, and so which rules are dead or hidden by earlier ones."""
+    """Weigh up the customer rules, to find those that never fire or that earlier ones hide.
+
+    One row per rule, usable or not, counts the customers that it fails at all, before any other rule, and
+    alone.
+    """
     return _customer_validator(spark, data_dir).hit_counts(read_table(spark, data_dir, CUSTOMERS))
 
 
 def rejects_recheck(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Validate customers before and after their changes: which rejects were fixed, remain, left or are new."""
+    """Validate the customers before and after their changes, and keep the current rejects.
+
+    One row per customer rejected either time, with both statuses and an outcome: FIXED, DELETED, STILL_REJECTED
+    or NEWLY_REJECTED.
+    """
     db, history = Database(spark, database), customer_history(spark, data_dir)
     validator = _customer_validator(spark, data_dir)
     with db.transaction() as tx:
@@ -180,11 +220,19 @@ def rejects_recheck(spark: SparkSession, data_dir: str, database: str | None = N
 
 
 def revenue_by_validation_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much business depends on customers that fail validation."""
+    """Put a price on each kind of bad customer data, to decide which to repair first.
+
+    One row per validation status, with its customers, their orders and their revenue. Orders of unknown
+    customers are left out.
+    """
     return revenue_by_status(read_retail(spark, data_dir), _validated_customers(spark, data_dir))
 
 
 def rejects_review_sample(spark: SparkSession, data_dir: str, size: int = 10, seed: int = 0) -> DataFrame:
-    """Draw a small random sample of rejected customers per fail code, for a person to review."""
+    """Pick up to ``size`` rejected customers of each fail code for a person to look at.
+
+    All have the same chance, and the same seed and data give the same pick. ``rejected_total`` says how many
+    the pick stands for.
+    """
     drawn = review_sample(_validated_customers(spark, data_dir).rejected, CUSTOMERS.key, size, seed)
     return drawn.select(STATUS, "sample_no", "rejected_total", "customer_id", "email")

@@ -13,55 +13,97 @@ from quayside.sources.tables import read_table
 
 
 def order_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every order line with its order, customer and product."""
+    """Spell out every order line with its date, status, customer name and product name, sorted by order.
+
+    Prices are those paid, not list prices, and a line total that overflows is null. Lines whose order, customer
+    or product is unknown are left out.
+    """
     return sales.order_details(read_retail(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the revenue of each order."""
+    """Add up the lines of each order, of any status, sorted by order.
+
+    Orders without lines or without a known customer are left out. A line total that overflows adds nothing.
+    """
     return sales.order_totals(read_retail(spark, data_dir))
 
 
 def revenue_by_nation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank nations by the revenue of their customers' orders."""
+    """Count and total the TPC-H orders by their customer's nation, highest revenue first.
+
+    Prices are rounded to cents and added exactly. An order without a usable price still counts as an order.
+    """
     return sales.revenue_by_nation(*(read_table(spark, data_dir, name) for name in ("customer", "orders", "nation")))
 
 
 def category_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report revenue and orders by category and month, with category subtotals and a grand total."""
+    """Give lines, distinct orders and revenue per category and month, per category, and overall.
+
+    ``rollup_level`` (MONTH, CATEGORY or ALL) tells a subtotal from the products that have no category. Lines
+    whose order or product is unknown are left out.
+    """
     return sales.category_rollup(read_retail(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str, per_category: int = 5) -> DataFrame:
-    """Rank the best-earning products of each category, and show how often they sold below list price."""
+    """Name the products that earn each category the most, and how much they rely on discounts.
+
+    Ties go to the lower product id. ``lines_below_list`` counts the lines sold under the list price. Lines of
+    unknown orders and those whose total overflows are left out.
+    """
     return sales.top_products(read_retail(spark, data_dir), per_category)
 
 
 def category_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct buyers per product category, for each month and cumulatively."""
+    """Gauge each category's reach: its distinct buyers in each month, and in all months up to it.
+
+    Both are estimates with a standard error below 1%, which spares shuffling every buyer once per month. Line
+    counts are exact.
+    """
     return sales.category_buyers(read_retail(spark, data_dir))
 
 
 def frequent_products_approx(spark: SparkSession, data_dir: str, min_share: float = 0.005) -> DataFrame:
-    """Find the products that dominate the order lines, with estimated counts."""
+    """Name the products that appear on at least ``min_share`` of all order lines.
+
+    These are the best sellers, and also the keys that skew a join. Counts are estimates, so a product slightly
+    below the share may appear too.
+    """
     return sales.frequent_products(read_table(spark, data_dir, ORDER_ITEMS), min_share)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each customer's orders and lifetime revenue, and rank all customers by it."""
+    """Rank all customers by what they have spent, with their number of orders and first and last order date.
+
+    Orders of every status count. Customers without orders have a revenue of zero, and equal revenues share a
+    rank.
+    """
     return customers.lifetime_value(read_retail(spark, data_dir))
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track which share of each month's new customers places an order in each later month."""
+    """Show whether customers keep ordering, by the month in which they signed up.
+
+    One row per cohort and number of months since then with any order. ``retention`` is the share of the whole
+    cohort that ordered in that month. Orders from before the signup month don't count.
+    """
     return customers.cohort_retention(read_retail(spark, data_dir))
 
 
 def customer_segments(spark: SparkSession, data_dir: str, count: int = 4) -> DataFrame:
-    """Learn customer segments from how recently, how often and how much each customer buys."""
+    """Divide the buying customers into ``count`` groups of similar habits, for addressing them differently.
+
+    K-means runs on the scaled logarithms of days since the last order, number of orders and revenue. The
+    segment numbers imply no ranking.
+    """
     return customers.segments(read_retail(spark, data_dir), count)
 
 
 def order_cancel_risk(spark: SparkSession, data_dir: str, train_before: date = date(2024, 10, 1)) -> DataFrame:
-    """Learn from older orders how likely each newer order is to be cancelled."""
+    """Score the orders from ``train_before`` on with their chance of being cancelled.
+
+    A logistic regression learns from the older orders only, using the number of lines, whether the customer's
+    email is bad, and the days since signup. ``was_cancelled`` is returned for judging the scores.
+    """
     return orders.cancel_risk(read_retail(spark, data_dir), train_before)

@@ -23,7 +23,12 @@ from quayside.sources.tables import copy_table, database_with, read_table
 
 
 def retail_schema_build(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Store the four retail tables under their declared rules, and count what each stored or refused."""
+    """Create or replace the four retail tables from the snapshot, holding every row to its declaration.
+
+    A row with a missing, overlong or overflowing value is kept apart with the reason, never truncated. Keys
+    aren't enforced. One row per table counts what was read, stored and refused, and totals the stored order
+    lines.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         for table in RETAIL_TABLES:
@@ -46,7 +51,10 @@ def _stored_and_refused(tables: Snapshot, table: Table) -> DataFrame:
 
 
 def deliveries_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the deliveries for the retail tables without loading them, and sum up what would be refused and why."""
+    """Check the deliveries for the retail tables without loading them.
+
+    One row per table and reason for refusal, with the records and files affected and the first such record.
+    """
 
     def check(stage_name: str) -> DataFrame:
         return dry_run(restore_stage(spark, data_dir, stage_name), RETAIL_DELIVERIES[stage_name])
@@ -63,17 +71,29 @@ def _insert_delivered(spark: SparkSession, data_dir: str, database: str | None,
 
 
 def customers_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Append newly delivered customers under ids that continue the table's, and return the new rows."""
+    """Add the customers in new files to the table, and return them.
+
+    Ids continue the table's without gaps, in file and line order. A record with a wrong field count, an
+    overlong value or a bad date is kept apart with the reason and uses up no id.
+    """
     return _insert_delivered(spark, data_dir, database, "new_customers")
 
 
 def orders_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Append newly delivered orders. An omitted status gets its default; an explicit null stays null."""
+    """Add the orders in new files to the table, numbered like new customers, and return them.
+
+    A record that ends before the status gets the default, PLACED, while one whose status is null keeps that.
+    Customer and date are required, but the customer needn't exist.
+    """
     return _insert_delivered(spark, data_dir, database, "new_orders")
 
 
 def order_items_insert(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Append newly delivered order lines under their declared rules, computing each line total."""
+    """Add the order lines in new files to the table, numbered like new customers, and return them.
+
+    All four fields are required. The price is rounded to cents before the line total is computed, and a record
+    whose total doesn't fit its type is refused.
+    """
     return _insert_delivered(spark, data_dir, database, "new_order_items")
 
 
@@ -84,7 +104,11 @@ def order_items_reprice(
     min_quantity: int = 12,
     price_factor: Decimal = Decimal("0.9"),
 ) -> DataFrame:
-    """Give bulk order lines a discount, keeping the computed line total in step."""
+    """Discount every order line of at least ``min_quantity``, and return the whole table.
+
+    New prices are rounded to cents, and line totals follow from the table's declaration. ``was_updated`` marks
+    the lines that matched. Like any update, running it again on the same database applies it again.
+    """
     db, is_bulk = database_with(spark, database, data_dir, ORDER_ITEMS), F.col("quantity") >= min_quantity
     with db.transaction() as tx:
         update_rows(tx, ORDER_ITEMS, is_bulk, {"unit_price": F.round(F.col("unit_price") * price_factor, 2)})
@@ -92,14 +116,22 @@ def order_items_reprice(
 
 
 def products_price_merge(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Merge the delivered price lists into the products, updating known ones and inserting new ones."""
+    """Bring the products up to date from the delivered price lists, and return them all.
+
+    The record delivered last replaces a product's whole row, or adds the product. ``merge_action`` says whether
+    this run INSERTED or UPDATED the row or left it UNCHANGED.
+    """
     with database_with(spark, database, data_dir, PRODUCTS).transaction() as tx:
         merged = retail.merge_price_lists(tx, restore_stage(spark, data_dir, "price_lists", exact_times=True))
     return merged
 
 
 def order_totals_refresh(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
-    """Save the total of each order, then bring the table up to date from newly delivered lines."""
+    """Keep a table of totals per order, adding only what new order-line files bring.
+
+    The first run totals the existing lines. The result equals a rebuild from all lines, but only the affected
+    orders are written. ``lines_added`` counts the lines that came from files.
+    """
     db = Database(spark, database)
     with db.transaction() as tx:
         retail.save_order_totals(tx, read_table(spark, data_dir, ORDER_ITEMS))
@@ -110,24 +142,39 @@ def order_totals_refresh(spark: SparkSession, data_dir: str, database: str | Non
 
 
 def column_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every retail value that breaks its column's declared length, precision or not-null rule."""
+    """List the values that the retail tables' declarations would refuse, without storing anything.
+
+    One row per table, row id and column: NULL_VALUE, OUT_OF_RANGE, or TOO_LONG with the length found. Copies of
+    a row are listed once.
+    """
     return stack(column_violations(table, read_table(spark, data_dir, table)) for table in RETAIL_TABLES)
 
 
 def retail_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report repeated primary keys and orphan foreign keys in the retail tables."""
+    """Check the retail tables' keys, which are declared but never enforced.
+
+    One row per offending value of a key column, with the number of rows that have it: DUPLICATE_KEY, NULL_KEY,
+    or ORPHAN if the table that it refers to lacks it.
+    """
     return key_violations({table: read_table(spark, data_dir, table) for table in RETAIL_TABLES})
 
 
 def retail_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every retail column for nulls, lengths, padding and approximate cardinality."""
+    """Describe each retail column, to see which mapping and validation rules it needs.
+
+    Counts of nulls, empty and space-padded text and the greatest length are exact. The number of distinct
+    values is an estimate with a standard error below 1%.
+    """
     return stack(column_profile(table.name, read_table(spark, data_dir, table)) for table in RETAIL_TABLES)
 
 
 def table_preview(
     spark: SparkSession, data_dir: str, tables: tuple[str, ...] = ("customer", "orders", "lineitem"), rows: int = 5
 ) -> DataFrame:
-    """Show a few rows of each of several large tables, as JSON."""
+    """Glance at large tables without scanning them.
+
+    Gives any ``rows`` rows of each, as JSON, so that tables of different shapes fit one result.
+    """
 
     def first_rows(name: str) -> DataFrame:
         return preview(read_table(spark, data_dir, name), rows).select(F.lit(name).alias("table_name"), "*")

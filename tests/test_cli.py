@@ -10,7 +10,7 @@ import pytest
 
 from quayside.cli import main
 from quayside.plans import streams_sql
-from quayside.plans.catalog import JOBS, job_arguments
+from quayside.plans.catalog import JOBS, job_arguments, job_defaults
 from quayside.schemas import CREDIT_USAGE, CUSTOMER_CHANGES, ORDER_CHANGES
 from quayside.sources.tables import read_table, table_location
 from tests.support import rows_of, run_sql, write_files
@@ -27,6 +27,20 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert "order_totals" in JOBS
 
 
+def test_a_job_is_described_with_defaults_that_can_be_passed_back(capsys):
+    for name, job in JOBS.items():
+        main(["jobs", name])
+        assignments = [line.strip() for line in capsys.readouterr().out.splitlines() if line.startswith("  ")]
+        assert job_arguments(job, assignments) == job_defaults(job)
+
+
+def test_an_outage_of_the_directory_does_not_empty_the_raw_table(db, data_dir, empty_dir):
+    main(["ingest-users", db.url, "--replies", table_location(data_dir, "api_responses")])
+    with pytest.raises(SystemExit, match="left as it was"):
+        main(["ingest-users", db.url, "--replies", table_location(empty_dir, "api_responses")])
+    assert not db.read("api_users_raw").isEmpty()
+
+
 def test_a_job_saves_its_whole_result(spark, data_dir, tmp_path):
     main(["run", "order_totals", data_dir, "--output", str(tmp_path / "totals")])
     assert rows_of(spark.read.parquet(str(tmp_path / "totals"))) == rows_of(JOBS["order_totals"](spark, data_dir))
