@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import moment
 from quayside.operators.frames import latest_per_key, stack
-from quayside.operators.joins import lookup
+from quayside.operators.joins import left_join_few, lookup
 from quayside.operators.ordered import SlicedOrder, next_row, previous_row, running_max, running_sum
+from quayside.sizes import measured
 
 INSERT = "INSERT"
 DELETE = "DELETE"
@@ -87,7 +88,10 @@ class History:
             *[self._decision(condition).alias(name) for name, condition in counted.items()],
         )
         originals = self.snapshot.select(self.key, self._row().alias("original"))
-        both = decided.where("touched").join(originals, self.key, "full" if touched is None else "left")
+        if touched is None:
+            both = decided.join(originals, self.key, "full")
+        else:
+            both = left_join_few(decided.where("touched"), originals, self.key)
         rows = [f"IF({name} IS NULL, original, {name}.row) AS {name}" for name in counted]
         return both.selectExpr(self.key, "last_changed_at", *rows)
 
@@ -196,7 +200,7 @@ class History:
             .agg((F.bool_or("is_update") & (F.min("change_action") == F.max("change_action"))).alias("lone"))
             .where("lone")
         )
-        halves = lookup(self.changes.where("is_update"), one_sided.select(*commit), commit, "left_semi")
+        halves = lookup(self.changes.where("is_update"), measured(one_sided.select(*commit)), commit, "left_semi")
         of_commits = halves.select("change_id", F.lit("HALF_UPDATE").alias("problem"), self.key).distinct()
         return of_replay.where("problem IS NOT NULL").unionByName(of_commits)
 

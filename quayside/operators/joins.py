@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
-from quayside.sizes import fits_broadcast
+from quayside.sizes import fits_broadcast, measured
 
 HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 1_000
@@ -64,6 +64,19 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def left_join_few(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left-join rows that are probably few to a table, both with one row per key.
+
+    Spark can't broadcast the left side of a left join, and would shuffle the whole table. If the keys
+    pass the size check, the table is cut down to them first.
+    """
+    if not fits_broadcast(table):
+        few = measured(few)
+        if fits_broadcast(keys := few.select(key)):
+            table = table.join(F.broadcast(keys), key, "left_semi")
+    return few.join(table, key, "left")
+
+
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """The hashes of the most frequent keys. Any other key holds under 1/MAX_HOT_KEYS of the rows, or few."""
     sample = rows.selectExpr(f"{key_hash} AS hash").sample(_SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS, seed=0)

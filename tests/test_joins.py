@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.operators.joins import lookup, with_origin
+from quayside.operators.joins import left_join_few, lookup, with_origin
 from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, rows_of, settings
 
 FACTS = 240_000
@@ -48,3 +48,13 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, facts, dimen
     assert "BroadcastHashJoin" in executed_plan(lookup(facts, dimension, "key"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert "Broadcast" not in executed_plan(lookup(facts, dimension, "key"))
+
+
+@pytest.mark.parametrize(("wanted", "is_cut_down"), [(10, True), (100_000, False)])
+def test_a_large_table_is_cut_down_to_few_keys_before_a_left_join(spark, wanted, is_cut_down):
+    table = spark.range(0, 200_000, 2).selectExpr("id", "id * 2 AS label")
+    few = spark.range(200_000).where(f"id < {wanted}")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+        joined = left_join_few(few, table, "id")
+        assert ("LeftSemi" in executed_plan(joined)) == is_cut_down
+        assert rows_of(joined) == rows_of(few.join(table, "id", "left"))
