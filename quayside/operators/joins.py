@@ -39,16 +39,26 @@ def lookup(
     """Join ``facts`` to a ``dimension`` that has few rows for each key.
 
     ``how`` is inner, left, left_semi or left_anti. A dimension that passes the size check is
-    broadcast. Otherwise both sides are shuffled, and each hot key is salted: its facts are spread
-    over all tasks and its dimension rows are copied to each of them.
+    broadcast. Otherwise this is a :func:`salted_join`.
+    """
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), [on] if isinstance(on, str) else list(on), how)
+    return salted_join(facts, dimension, on, how, keys_like)
+
+
+def salted_join(
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A shuffled join in which each hot key's facts are spread over all tasks, and its dimension rows copied to them.
 
     Hot keys are found in a sample of ``facts``. If that is costly to compute, pass a plain scan
     with the same key columns as ``keys_like``. The sample affects only balance, never the result.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
-
     types = dict(facts.dtypes)
     key_hash = "xxhash64({})".format(", ".join(f"CAST({key} AS {types[key]})" for key in keys))
     hot = _hot_hashes(facts if keys_like is None else keys_like, key_hash)

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +48,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary_results() -> Iterator[None]:
-    """Remove the block's scratch folders when it ends, so that a long-lived stream leaves no trail."""
+def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the block's scratch folders when it ends, so that a long job or stream leaves no trail.
+
+    The block gets a form of :func:`materialize` for the results that must outlast it.
+    """
+    outside = copy_context()
     folders: list[TemporaryFolder] = []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: outside.run(materialize, rows)
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
