@@ -128,3 +128,8 @@ def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, a hash of the ``width`` words from there on. The caller skips windows that span texts."""
     padded = np.concatenate([hashes, np.zeros(width, np.int64)])
     return np.correlate(padded, random_odd_numbers(width, "window"))
+
+
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """Probabilities from log odds of any size."""
+    return np.exp(-np.logaddexp(0, -log_odds))

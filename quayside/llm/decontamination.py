@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from quayside.llm.steps import DOCUMENT, document_key, with_findings
-from quayside.llm.text import ascii_lower, let, window_starts, words_of
+from quayside.llm.text import SPANS, ascii_lower, covered_spans, window_starts, without_spans, words_of
 from quayside.workspace import materialize
 
 WINDOW_WORDS = 10
@@ -17,7 +17,6 @@ MAX_BROADCAST_WINDOWS = 10_000_000
 # Every ASCII character but letters and digits separates words.
 _SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _WORD = f"[^{_SEPARATORS}]+"
-_SPANS = "array<struct<first: int, last: int>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -37,7 +36,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
         _hits(docs, benchmark, window_words),
         lambda hit: {
             "n_hit": F.coalesce(hit["n_hit"], F.lit(0)).cast("bigint"),
-            "hit_spans": F.coalesce(hit["spans"], F.array().cast(_SPANS)),
+            "hit_spans": F.coalesce(hit["spans"], F.array().cast(SPANS)),
             "item_ids": F.coalesce(hit["item_ids"], no_items),
             "contaminated": hit.isNotNull(),
         },
@@ -54,11 +53,12 @@ def remove_contaminated_spans(docs: DataFrame, benchmark: DataFrame, window_word
 
     All other characters stay, and a null text stays null.
     """
-    hits = _hits(docs, benchmark, window_words)
-    text = F.col("text")
-    return with_findings(
-        docs, hits, lambda hit: {"text": F.when(hit.isNull(), text).otherwise(_without(text, hit["spans"]))}
-    )
+
+    def cut(hit: Column) -> dict[str, Column]:
+        text = F.col("text")
+        return {"text": F.when(hit.isNull(), text).otherwise(without_spans(text, hit["spans"], _SEPARATORS))}
+
+    return with_findings(docs, _hits(docs, benchmark, window_words), cut)
 
 
 def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -94,26 +94,10 @@ def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataFrame
 
     covered = F.sequence("start", F.col("start") + F.col("width") - 1)
     found = verified.groupBy(*DOCUMENT).agg(_union(covered).alias("hit"), _union(F.col("item_ids")).alias("item_ids"))
-    return found.select(*DOCUMENT, F.size("hit").alias("n_hit"), _runs(F.col("hit")).alias("spans"), "item_ids")
+    spans = covered_spans(F.col("hit"), 1)
+    return found.select(*DOCUMENT, F.size("hit").alias("n_hit"), spans.alias("spans"), "item_ids")
 
 
 def _union(arrays: Column) -> Column:
     """An aggregate: the distinct items of all arrays, in order."""
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
-
-
-def _runs(positions: Column) -> Column:
-    """The first and last of each run of consecutive numbers in a sorted array."""
-    firsts = F.filter(positions, lambda position, index: ~F.get(positions, index - 1).eqNullSafe(position - 1))
-    lasts = F.filter(positions, lambda position, index: ~F.get(positions, index + 1).eqNullSafe(position + 1))
-    return F.arrays_zip(firsts, lasts).cast(_SPANS)
-
-
-def _without(text: Column, spans: Column) -> Column:
-    def kept(pieces: Column) -> Column:
-        firsts = F.array_prepend(F.transform(spans, lambda span: span["last"] + 1), 1)
-        ends = F.array_append(spans["first"], F.size(pieces) + 1)
-        return F.array_join(F.flatten(F.zip_with(firsts, ends, lambda at, end: F.slice(pieces, at, end - at))), "")
-
-    before_first_word = F.regexp_extract(text, f"^[{_SEPARATORS}]*", 0)
-    return F.concat(before_first_word, let(words_of(text, f"{_WORD}[{_SEPARATORS}]*"), kept))

@@ -5,10 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe
@@ -16,8 +17,13 @@ from quayside.llm.batches import block_function
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.host_rules import MEASURES, apply_host_rules, measure_documents
 from quayside.llm.line_templates import drop_template_lines
-from quayside.llm.text import or_empty
+from quayside.llm.minmax_hash import MinMaxHash
+from quayside.llm.near_duplicates import find_near_duplicates
+from quayside.llm.quality import fit_quality_model, score_quality
+from quayside.llm.repeated_spans import remove_repeated_spans
+from quayside.llm.text import or_empty, words_of
 from quayside.llm.token_counts import count_tokens
+from quayside.llm.toxicity import fit_toxicity_model, score_toxicity
 from quayside.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from quayside.sources.tables import read_table
 from quayside.workspace import materialize
@@ -35,6 +41,34 @@ URL_RULES = (
 BLOCKED_HOST_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
 
+@dataclass(frozen=True)
+class LabelTask:
+    """A column of ``labels`` to learn, the fold that is held out to measure the model, and the score that predicts 1."""
+
+    label: str
+    folds: int
+    held_out_fold: int
+    threshold: float
+
+    def held_out(self) -> Column:
+        """Whether a row's ``doc_id`` is in the held-out fold. A null id is in none."""
+        return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.held_out_fold)
+
+    def training_labels(self, spark: SparkSession, sf_dir: str) -> DataFrame:
+        """``doc_id`` and ``label`` of all other folds."""
+        labels = read_table(spark, sf_dir, "labels").where(~self.held_out())
+        return labels.select("doc_id", F.col(self.label).alias("label"))
+
+    def predictions(self, scored: DataFrame, score: str) -> DataFrame:
+        """``doc_id``, ``held_out``, ``score`` and ``predicted``."""
+        predicted = (F.col(score) >= self.threshold).cast("int").alias("predicted")
+        return scored.select("doc_id", self.held_out().alias("held_out"), F.col(score).alias("score"), predicted)
+
+
+QUALITY = LabelTask("quality", folds=5, held_out_fold=0, threshold=0.3)
+TOXICITY = LabelTask("toxic", folds=3, held_out_fold=1, threshold=0.7)
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     """The path of a vocabulary file. The folder defaults to the environment variable ``TOKENIZER_DIR``."""
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
@@ -50,6 +84,13 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
+def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, and a digest of the words it keeps."""
+    trimmed = remove_repeated_spans(_texts(spark, sf_dir)).withColumn("kept", words_of("text"))
+    n_words = (F.size("kept") + F.col("n_removed")).alias("n_words")
+    return trimmed.select("doc_id", n_words, "n_removed", F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items' ids."""
     found = find_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
@@ -58,6 +99,20 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document's quality with a model fitted to four fifths of the labels."""
+    docs = _texts(spark, sf_dir)
+    model = fit_quality_model(docs, QUALITY.training_labels(spark, sf_dir))
+    return QUALITY.predictions(score_quality(docs, model), "quality_score")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document's toxicity, seeing through disguised words, with a model fitted to two thirds of the labels."""
+    docs = _texts(spark, sf_dir)
+    model = fit_toxicity_model(docs, TOXICITY.training_labels(spark, sf_dir))
+    return TOXICITY.predictions(score_toxicity(docs, model), "toxicity_score")
+
+
 def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its ``source`` pass the rules."""
     measured = measure_documents(read_table(spark, sf_dir, "documents")).select("doc_id", "source", *MEASURES)
@@ -87,6 +142,12 @@ def url_verdicts(spark: SparkSession, sf_dir: str, rules: Sequence[UrlRule] = UR
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str, shingle_words: int = 4) -> DataFrame:
+    """Group documents whose shingle sets are at least 80% alike, and keep the smallest id of each group."""
+    grouped = find_near_duplicates(_texts(spark, sf_dir), MinMaxHash(shingle_words))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
 

@@ -46,24 +46,36 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     A null text stays null and has no lines. Repeated rows count as one document; rows that share an id
     but not a text count apart. Null ids rank last, and the hash of the text breaks ties.
     """
+
+    def results(finding: Column) -> dict[str, Column]:
+        return {
+            "text": _remaining_text(finding),
+            "n_lines": F.when(F.col("text") != "", F.size(lines_of("text"))).otherwise(0).cast("bigint"),
+            "n_dropped_lines": F.coalesce(F.array_size(finding["line_nos"]), F.lit(0)).cast("bigint"),
+        }
+
+    return with_findings(docs, _lines_to_drop(docs, tree, keep_first), results)
+
+
+def strip_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
+    """Like :func:`drop_template_lines`, but adding no column, and without the documents that lose all their words."""
+    return with_findings(
+        docs,
+        _lines_to_drop(docs, tree, keep_first),
+        lambda finding: {"text": _remaining_text(finding)},
+        where=lambda finding: finding.isNull() | _remaining_text(finding).rlike(WORD),
+    )
+
+
+def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
+    """The ``line_nos`` to drop, for each document that has any. Only hashes of lines are shuffled."""
     with working_steps(docs.sparkSession) as keep:
         lines = _lines_in_busy_leaves(materialize(_parsed_lines(docs, tree)), tree)
         templated = materialize(_templates(lines, tree))
         dropped = join_large(templated, materialize(_recurring(templated, tree)), "template")
         if keep_first:
             dropped = dropped.where(_precedence() != F.col("first_document"))
-        findings = keep(dropped.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
-
-    def cleaned(finding: Column) -> dict[str, Column]:
-        text, line_nos = F.col("text"), finding["line_nos"]
-        remaining = let(lines_of(text), lambda lines: _without(lines, line_nos))
-        return {
-            "text": F.when(finding.isNull(), text).otherwise(remaining),
-            "n_lines": F.when(text != "", F.size(lines_of(text))).otherwise(0).cast("bigint"),
-            "n_dropped_lines": F.coalesce(F.array_size(line_nos), F.lit(0)).cast("bigint"),
-        }
-
-    return with_findings(docs, findings, cleaned)
+        return keep(dropped.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -132,6 +144,9 @@ def _precedence() -> Column:
     return F.struct(F.isnull("doc_id").alias("unnamed"), *DOCUMENT)
 
 
-def _without(lines: Column, line_nos: Column) -> Column:
-    remaining = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
-    return F.array_join(F.transform(remaining, lambda number: F.get(lines, number)), "\n")
+def _remaining_text(finding: Column) -> Column:
+    def remaining(lines: Column) -> Column:
+        line_nos = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), finding["line_nos"])
+        return F.array_join(F.transform(line_nos, lambda number: F.get(lines, number)), "\n")
+
+    return F.when(finding.isNull(), F.col("text")).otherwise(let(lines_of("text"), remaining))

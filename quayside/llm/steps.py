@@ -66,16 +66,19 @@ def with_findings(
     findings: DataFrame,
     results: Results = lambda finding: {},
     where: Callable[[Column], Column] = lambda finding: F.lit(True),
+    once: bool = False,
 ) -> DataFrame:
     """Add the columns that ``results`` makes of each document's finding, and keep the rows that pass ``where``.
 
     ``findings`` has one row at most for each :data:`DOCUMENT`; the two functions get it as a struct, or null.
-    Texts are never sorted, and are shuffled only if a later step reads them.
+    With ``once``, any one of the rows with the same id and text stands for all. Texts are shuffled one time,
+    and only if a later step reads them.
     """
     key, found = _spare_name(docs, "_document"), _spare_name(docs, "_found")
     packed = findings.select(F.struct(*DOCUMENT).alias(key), F.struct("*").alias(found))
     joined = docs.withColumn(key, F.struct(*document_key())).join(packed.hint("shuffle_hash"), key, "left")
-    return joined.where(where(F.col(found))).withColumns(dict(results(F.col(found)))).drop(key, found)
+    passed = joined.where(where(F.col(found)))
+    return (passed.dropDuplicates([key]) if once else passed).withColumns(dict(results(F.col(found)))).drop(key, found)
 
 
 def _spare_name(rows: DataFrame, name: str) -> str:

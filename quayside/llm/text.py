@@ -8,8 +8,11 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: A run of anything but ASCII white space.
-WORD = r"[^\x20\x09-\x0D]+"
+#: ASCII white space, as the inside of a character class.
+WHITE_SPACE = r"\x20\x09-\x0D"
+WORD = f"[^{WHITE_SPACE}]+"
+#: Ranges of words, counted from 1, in order and apart from each other.
+SPANS = "array<struct<first: int, last: int>>"
 
 
 def or_empty(text: Column | str) -> Column:
@@ -40,3 +43,25 @@ def window_starts(items: Column, width: Column | int) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, computing ``value`` once. Inside a lambda, Spark would compute it again for each element."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def covered_spans(starts: Column, width: int) -> Column:
+    """The :data:`SPANS` that windows of ``width`` words cover, given their sorted and distinct ``starts``."""
+
+    def far_from(neighbour: int) -> Callable[[Column, Column], Column]:
+        return lambda start, index: F.coalesce(F.abs(F.get(starts, index + neighbour) - start) > width, F.lit(True))
+
+    lasts = F.transform(F.filter(starts, far_from(1)), lambda start: start + width - 1)
+    return F.arrays_zip(F.filter(starts, far_from(-1)), lasts).cast(SPANS)
+
+
+def without_spans(text: Column, spans: Column, separators: str = WHITE_SPACE) -> Column:
+    """``text`` without the words in ``spans`` and the separators after each of them."""
+
+    def kept(pieces: Column) -> Column:
+        firsts = F.array_prepend(F.transform(spans, lambda span: span["last"] + 1), 1)
+        ends = F.array_append(spans["first"], F.size(pieces) + 1)
+        return F.array_join(F.flatten(F.zip_with(firsts, ends, lambda at, end: F.slice(pieces, at, end - at))), "")
+
+    before_first_word = F.regexp_extract(text, f"^[{separators}]*", 0)
+    return F.concat(before_first_word, let(words_of(text, f"[^{separators}]+[{separators}]*"), kept))
