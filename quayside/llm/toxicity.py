@@ -34,7 +34,7 @@ MARKER_LIFTS = (8.0, 200.0)
 PRIOR_ODDS, LEAST_ODDS = 0.003, 0.05
 
 _STEM_MARK = "-"
-_N_FEATURES = 4 * len(MARKER_LIFTS) + 2
+_N_FEATURES = 4 * len(MARKER_LIFTS) + 1
 _RIDGE = 0.1
 
 Counts = TypeVar("Counts", np.ndarray, Column)
@@ -100,7 +100,7 @@ class Markers:
         self._toxic_share = toxic_share
 
     def features(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """A row for each text: a constant, its length, and the density and variety of each kind of marker.
+        """A row for each text: a constant, and the density and variety of each kind of marker.
 
         A term counts by the probability that it is a marker. Texts that were counted in training pass ``own_labels``.
         """
@@ -109,7 +109,7 @@ class Markers:
         text_of = np.repeat(np.arange(len(texts)), n_words)
         stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.distinct, 0, STEM_LETTERS), _STEM_MARK, "")
 
-        columns = [np.ones(len(texts)), np.log1p(n_words)]
+        columns = [np.ones(len(texts))]
         for spellings in (words.distinct, stems):
             found = self._terms.get_indexer(spellings.to_numpy(zero_copy_only=False))[words.indices]
             pairs, uses = np.unique((found * len(texts) + text_of)[found >= 0], return_counts=True)
