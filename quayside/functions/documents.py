@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from quayside.functions.json_escapes import stands_for_number, unescaped, unescaped_string
+
 # The character that JSON text of each type starts with. Anything else starts a number.
 _TYPE_BY_FIRST_CHARACTER = {
     "{": "OBJECT",
@@ -16,6 +18,11 @@ _TYPE_BY_FIRST_CHARACTER = {
 }
 
 
+def json_text_of(document: Column) -> Column:
+    """The document as compact JSON text."""
+    return unescaped(F.to_json(document))
+
+
 def json_type(json_text: Column) -> Column:
     """OBJECT, ARRAY, STRING, NUMBER, BOOLEAN or NULL, for compact JSON text."""
     types = F.create_map(*[F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair])
@@ -32,17 +39,21 @@ def text_at(document: Column, path: str) -> Column:
 
     A missing path, a path through a non-object and a JSON null all give null.
     """
-    return F.try_variant_get(document, f"$.{path}", "string")
+    text = F.try_variant_get(document, f"$.{path}", "string")
+    return F.when(_stored_text(document, path).startswith('"'), unescaped_string(text)).otherwise(unescaped(text))
 
 
 def string_at(document: Column, path: str) -> Column:
     """The value at a dotted path if it is a JSON string, else null."""
-    return _only_if_of_type(document, path, "STRING")
+    text = F.try_variant_get(document, f"$.{path}", "string")
+    return F.when(_stored_text(document, path).startswith('"') & ~stands_for_number(text), unescaped_string(text))
 
 
 def integer_at(document: Column, path: str) -> Column:
     """The value at a dotted path if it is a JSON integer that fits ``bigint``, else null."""
-    return _only_if_of_type(document, path, "BIGINT")
+    number = F.try_variant_get(document, f"$.{path}", "bigint")
+    is_integer = F.schema_of_variant(F.try_variant_get(document, f"$.{path}", "variant")) == "BIGINT"
+    return F.when(number.isNotNull() & is_integer, number)
 
 
 def elements_at(document: Column, path: str) -> Column:
@@ -50,6 +61,5 @@ def elements_at(document: Column, path: str) -> Column:
     return F.try_variant_get(document, f"$.{path}", "array<variant>")
 
 
-def _only_if_of_type(document: Column, path: str, sql_type: str) -> Column:
-    value = F.try_variant_get(document, f"$.{path}", "variant")
-    return F.when(F.schema_of_variant(value) == sql_type, F.try_variant_get(document, f"$.{path}", sql_type))
+def _stored_text(document: Column, path: str) -> Column:
+    return F.to_json(F.try_variant_get(document, f"$.{path}", "variant"))

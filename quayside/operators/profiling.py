@@ -2,30 +2,15 @@
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.documents import json_text_of, json_type
+from quayside.functions.evaluation import let
+from quayside.functions.json_escapes import unescaped_members
 from quayside.functions.sketches import distinct_estimate, distinct_sketch
 from quayside.functions.text import named
 
-_JSON_TYPES = {
-    dict: "OBJECT",
-    list: "ARRAY",
-    str: "STRING",
-    int: "NUMBER",
-    float: "NUMBER",
-    bool: "BOOLEAN",
-    type(None): "NULL",
-}
-_SIGHTING = pa.schema(
-    {"json_path": pa.string(), "json_type": pa.string(), "values": pa.int64(), "seen": pa.timestamp("us")}
-)
-
 
 def column_profile(table: str, rows: DataFrame) -> DataFrame:
     """One row per column, from a single scan: nulls, empty and padded text, length and distinct values."""
@@ -54,39 +39,62 @@ def column_profile(table: str, rows: DataFrame) -> DataFrame:
 def path_profile(rows: DataFrame, document: str, seen_at: str) -> DataFrame:
     """Every path and type in the documents, how often it occurs, and when it was first and last seen.
 
-    SQL can open only one level of nesting per pass, so a small Python walk visits any depth in one.
-    It sums up each batch, and only the distinct paths of a batch are shuffled.
+    Each document is walked level by level inside one expression, so any depth takes one pass, and only
+    each task's distinct paths are shuffled.
     """
-    partial = rows.select(F.to_json(document), seen_at).mapInArrow(
-        lambda batches: (summary for batch in batches for summary in _summarize(batch)),
-        "json_path string, json_type string, values_sum bigint, values_count bigint, "
-        "seen_min timestamp_ntz, seen_max timestamp_ntz",
-    )
-    return partial.groupBy("json_path", "json_type").agg(
-        F.sum("values_sum").alias("occurrences"),
-        F.sum("values_count").alias("records"),
-        F.min("seen_min").alias("first_seen"),
-        F.max("seen_max").alias("last_seen"),
+
+    def flagged(values: Column) -> Column:
+        return F.transform(values, lambda value, at: value.withField("is_repeat", value == F.get(values, at - 1)))
+
+    sightings = rows.select(seen_at, F.inline(let(F.sort_array(_paths_and_types(F.col(document))), flagged)))
+    return sightings.groupBy("json_path", "json_type").agg(
+        F.count("*").alias("occurrences"),
+        (F.count("*") - F.count_if("is_repeat")).alias("records"),
+        F.min(seen_at).alias("first_seen"),
+        F.max(seen_at).alias("last_seen"),
     )
 
 
-def _summarize(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
-    sightings = [
-        (path, json_type, values, seen)
-        for text, seen in zip(batch[0].to_pylist(), batch[1].cast(pa.int64()).to_pylist())
-        for (path, json_type), values in Counter(_walk(json.loads(text))).items()
-    ]
-    table = pa.table(list(map(list, zip(*sightings))), schema=_SIGHTING)
-    measures = [("values", "sum"), ("values", "count"), ("seen", "min"), ("seen", "max")]
-    return table.group_by(["json_path", "json_type"], use_threads=False).aggregate(measures).to_batches()
-
-
-def _walk(document: object) -> Iterator[tuple[str, str]]:
-    unvisited = [("$", document)]
-    while unvisited:
-        path, value = unvisited.pop()
-        yield path, _JSON_TYPES[type(value)]
-        if isinstance(value, dict):
-            unvisited.extend((f"{path}.{key}", member) for key, member in value.items())
-        elif isinstance(value, list):
-            unvisited.extend((f"{path}[]", element) for element in value)
+def _paths_and_types(document: Column) -> Column:
+    """The ``json_path`` and ``json_type`` of every value in a document."""
+
+    def descend(walk: Column, _: Column) -> Column:
+        def advanced(level: Column) -> Column:
+            visited = F.concat(walk["visited"], level["described"])
+            return F.struct(visited.alias("visited"), F.flatten(level["children"]).alias("waiting"))
+
+        waiting = walk["waiting"]
+        return F.when(F.size(waiting) == 0, walk).otherwise(let(F.transform(waiting, _opened), advanced))
+
+    nothing = F.array().cast("array<struct<json_path: string, json_type: string>>")
+    start = F.struct(nothing.alias("visited"), F.array(_node(F.lit("$"), document)).alias("waiting"))
+    most_levels = F.regexp_count(F.to_json(document), F.lit(r"[\[{]"))
+    return F.aggregate(F.sequence(F.lit(0), most_levels), start, descend)["visited"]
+
+
+def _node(path: Column, value: Column) -> Column:
+    return F.struct(path.alias("path"), value.alias("value"))
+
+
+def _opened(node: Column) -> Column:
+    """A node as ``described`` in the profile, and its ``children``."""
+    path, value = node["path"], node["value"]
+
+    def opened(kind: Column, children: Column) -> Column:
+        described = F.struct(path.alias("json_path"), kind.alias("json_type"))
+        return F.struct(described.alias("described"), children.alias("children"))
+
+    def by_kind(contents: Column) -> Column:
+        members, elements = contents["members"], contents["elements"]
+        of_object = F.transform(
+            unescaped_members(members), lambda member: _node(F.concat_ws(".", path, member["key"]), member["value"])
+        )
+        of_array = F.transform(elements, lambda element: _node(F.concat(path, F.lit("[]")), element))
+        return (
+            F.when(members.isNotNull(), opened(F.lit("OBJECT"), of_object))
+            .when(elements.isNotNull(), opened(F.lit("ARRAY"), of_array))
+            .otherwise(opened(json_type(json_text_of(value)), F.array()))
+        )
+
+    members, elements = value.try_cast("map<string, variant>"), value.try_cast("array<variant>")
+    return let(F.struct(members.alias("members"), elements.alias("elements")), by_kind)

@@ -23,6 +23,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A join whose smaller side turns out to fit in memory, task by task, needn't sort the larger one.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Valid JSON may repeat a key, and the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # This is also the smallest split, so the default of 4 MB leaves a small table to a single core.
     "spark.sql.files.openCostInBytes": "512k",
 }

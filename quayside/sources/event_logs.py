@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import from_epoch_micros
 from quayside.operators.joins import lookup
-from quayside.sources.json_text import END_MARKER, with_parsed
+from quayside.sources.json_text import with_parsed
 from quayside.sources.stage import Stage
 from quayside.workspace import materialize
 
@@ -78,7 +78,7 @@ def with_query_id(history: DataFrame) -> DataFrame:
 
 def _facts(lines: DataFrame) -> DataFrame:
     """Boil the logs down in one pass: repeated events to the first, and a stage's tasks to their sum."""
-    parsed = with_parsed(lines, "event", F.col("line"), EVENT_TYPE, f'{{"Event":"{END_MARKER}"}}')
+    parsed = with_parsed(lines, "event", F.col("line"), EVENT_TYPE, '{"Event":"%s"}')
     kind = F.regexp_extract("event.Event", _KIND, 1)
     events = parsed.select("file_path", "position", kind.alias("kind"), "event.*")
     execution_id = """CASE WHEN kind = 'JobStart' THEN try_cast(Properties.`spark.sql.execution.id` AS bigint)

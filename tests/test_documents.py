@@ -9,16 +9,20 @@ from datetime import datetime
 from urllib.error import HTTPError, URLError
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from quayside.functions.documents import json_text_of, string_at
 from quayside.ingest.contacts import phone_entries
 from quayside.ingest.directory import CURRENT_USERS, ingest_users, ingested_users, merge_users
+from quayside.operators.loading import load_json_files
 from quayside.operators.profiling import path_profile
+from quayside.session import changed_settings
 from quayside.sources.event_logs import query_history
-from quayside.sources.json_text import one_row_per_document, with_documents
+from quayside.sources.json_text import MAX_DEPTH, with_documents
 from quayside.sources.rest import REPLY_SCHEMA, fetch_health, http_get, live_fetch, reply_documents
 from quayside.sources.stage import Stage
-from tests.support import frame, in_order, rows_of, settings, write_files
+from tests.support import frame, in_order, rows_of, write_files
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -32,11 +36,59 @@ def test_only_one_whole_json_value_is_valid(spark):
     valid = {' \n[1, [2], "x"] ': 3, "[]": 0, "{}": 1, "null": 1, '"a"': 1, '{"a": 1, "a": 2}': 1}
     invalid = ["", " ", "[1] x", "[1][2]", "1, 2", "{} {}", "[1,]", "[1, {", "{'a': 1}", "[NaN]", "01", "<html>", "1]"]
     invalid += ['[1], "other": 2', '[1], "value": [2]', '1], "other": [2', "[1]}", '[{"a": tru}, 2]', None]
+    invalid += ['[7],["end of the wrapped JSON value"]] junk', "{1e400: 1}", "[01e400]", '["1e400]', "[1e400 1]"]
     texts = frame(spark, "text string", [(text,) for text in [*valid, *invalid]]).withColumn("source", F.col("text"))
-    sizes = with_documents(texts, "text").select("source", F.array_size("documents"))
+    sizes = with_documents(texts, "text", "source").select("source", F.array_size("documents"))
     assert dict(rows_of(sizes)) == valid | dict.fromkeys(invalid)
 
 
+LONG_KEY = "k" * 60_000
+# Compact JSON that goes beyond a default limit of the parser, or that looks like a stand-in, with its type.
+EXTREME_VALUES = {
+    "1" * 43: "NUMBER",
+    "-" + "7" * 1100 + ".5": "NUMBER",
+    "1e400": "NUMBER",
+    '"\ufdd0#1e400"': "STRING",
+    '"a\\"\ufdd0#1"': "STRING",
+    "[" * 1100 + "]" * 1100: "ARRAY",
+    f'{{"{LONG_KEY}":[1E-999]}}': "OBJECT",
+}
+
+
+def replies_of_text(spark, body: str):
+    return frame(spark, REPLY_SCHEMA, [(1, "the url", EARLY, 200, body)])
+
+
+def test_a_file_keeps_all_its_elements_exactly_whatever_their_size(spark, db, tmp_path):
+    elements = ["1", *EXTREME_VALUES, f'"{"x" * 21_000_000}"']
+    stage = Stage(spark, write_files(tmp_path / "stage", {"f": f"[{', '.join(elements)}]"}))
+    with db.transaction() as tx:
+        load_json_files(tx, stage, "documents")
+    loaded = rows_of(db.read("documents").select("element_no", json_text_of(F.col("json_data"))))
+    assert [text == element for (_, text), element in zip(loaded, elements, strict=True)] == [True] * len(elements)
+
+
+def test_extreme_values_are_projected_and_profiled_as_they_were_sent(spark, db):
+    fetched = replies_of_text(spark, "[" + ",".join(f'{{"name": {value}}}' for value in EXTREME_VALUES) + "]")
+    with db.transaction() as tx:
+        ingest_users(tx, lambda _: fetched)
+    strings = {json.loads(value) for value, kind in EXTREME_VALUES.items() if kind == "STRING"}
+    others = {value for value, kind in EXTREME_VALUES.items() if kind != "STRING"}
+    assert {row.name for row in ingested_users(db.snapshot()).collect()} == strings | others
+    documents = reply_documents(fetched)
+    assert {row[0] for row in documents.select(string_at(F.col("document"), "name")).collect()} == {None, *strings}
+    profile = {row[:2]: row[2] for row in rows_of(path_profile(documents, "document", "fetched_at"))}
+    assert [profile["$.name", kind] for kind in ("NUMBER", "STRING", "ARRAY", "OBJECT")] == [3, 2, 1, 1]
+    assert profile[f"$.name.{LONG_KEY}[]", "NUMBER"] == profile["$.name" + "[]" * 1099, "ARRAY"] == 1
+
+
+def test_valid_json_that_no_variant_can_hold_fails_by_name_and_broken_json_does_not(spark):
+    opening = "[" * (MAX_DEPTH + 10)
+    assert reply_documents(replies_of_text(spark, opening)).count() == 0
+    with pytest.raises(PySparkException, match="the url holds a JSON document too large or too deep"):
+        reply_documents(replies_of_text(spark, opening + "]" * len(opening))).count()
+
+
 def test_ingest_projects_any_value_as_text_and_replaces_the_raw_table(spark, db):
     users = [
         {"name": " A\t", "email": "a@x.example", "address": {"city": "Ü"}, "company": {"name": "F"}},
@@ -132,8 +184,7 @@ def test_contacts_flatten_to_one_row_per_phone(spark):
         '{"id": 9}',
         None,
     ]
-    documents = one_row_per_document(with_documents(frame(spark, "text string", [(json.dumps(contacts),)]), "text"))
-    assert rows_of(phone_entries(documents)) == in_order(
+    assert rows_of(phone_entries(reply_documents(replies(spark, contacts)))) == in_order(
         [
             (1, "L", None, None, 1, "cell", None),
             (1, "L", None, None, 2, None, None),
@@ -184,7 +235,7 @@ def test_event_logs_become_one_row_per_statement(spark, tmp_path):
     ]
     unnamed = [named[2], "", event("SQLExecutionEnd", executionId=0, time=1500)[:-2]]
     stage = Stage(spark, write_files(tmp_path, {"named": "\n".join(named), "unnamed": "\n".join(unnamed)}))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 128}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 128}):
         assert rows_of(query_history(stage)) == [
             ("named", 0, "zero", "SUCCESS", 500, 21, "first", datetime(1970, 1, 1, 0, 0, 1)),
             ("named", 1, "one", "FAILED", 1, 20, "first", datetime(1970, 1, 1, 0, 0, 2)),
