@@ -3,17 +3,27 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on a Hadoop-compatible file system, for the few control files that Spark doesn't write."""
+    """A folder on a Hadoop-compatible file system, for listings and the few control files that Spark doesn't write.
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    ``options`` are Hadoop settings that hold for this location only.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, options: Mapping[str, str] | None = None) -> None:
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        configuration = spark._jsc.hadoopConfiguration()
+        if options:
+            configuration = getattr(self._jvm, "org.apache.hadoop.conf.Configuration")(configuration)
+            for name, value in options.items():
+                configuration.set(name, value)
         root = self._path(location)
-        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = root.getFileSystem(configuration)
         self.url: str = self._fs.makeQualified(root).toString().rstrip("/")
 
     def _child(self, name: str):
@@ -23,6 +33,28 @@ class Folder:
         """Whether a file or folder of this name is inside."""
         return self._fs.exists(self._child(name))
 
+    def uri(self, name: str = "") -> str:
+        """The location of the folder, or of something inside, with special characters escaped."""
+        return self._child(name).toUri().toString()
+
+    def entries(self, name: str) -> list[str]:
+        """The relative paths of the files and folders directly inside a sub-folder."""
+        return self._relative_paths(self._fs.listStatus(self._child(name)))
+
+    def files_under(self, name: str) -> list[str]:
+        """The relative paths of all files under an entry, including those whose names Spark's readers pass over."""
+        helper = getattr(self._jvm, "org.apache.spark.deploy.SparkHadoopUtil").get()
+        top = self._fs.getFileStatus(self._child(name))
+        status = getattr(self._jvm, "org.apache.hadoop.fs.FileStatus")._java_lang_class
+        as_statuses = getattr(self._jvm, "scala.reflect.ClassTag").apply(status)
+        return self._relative_paths(helper.listLeafStatuses(self._fs, top).toArray(as_statuses))
+
+    def _relative_paths(self, statuses) -> list[str]:
+        """The paths are joined in the JVM, since each call to it costs more than listing a file."""
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0\0")
+        return [path[len(self.url) + 1 :] for path in joined.split("\0\0") if path]
+
     def read_text(self, name: str) -> str:
         """The contents of a small UTF-8 file."""
         stream = self._fs.open(self._child(name))

@@ -9,6 +9,7 @@ taken, it isn't read again even if its contents change.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import Table
+from quayside.operators.frames import stack
 from quayside.operators.joins import lookup
 from quayside.operators.writes import append_numbered
 from quayside.sizes import measured
@@ -67,7 +69,7 @@ class FileFeed:
 
     def land(self, stage: Stage) -> LandedFiles:
         """Read and check all of the feed's files, without loading any."""
-        return LandedFiles(stage.lines(self.pattern), self.file_format, self.table)
+        return LandedFiles(stage.line_batches(self.pattern), self.file_format, self.table)
 
 
 class Load(NamedTuple):
@@ -77,9 +79,12 @@ class Load(NamedTuple):
     rows: DataFrame
 
 
-def load_files(tx: Transaction, stage: Stage, feed: FileFeed) -> Load:
-    """Append the records of the files that the table hasn't taken yet."""
-    return store_load(tx, feed, accept_files(tx, stage, feed))
+def load_files(tx: Transaction, stage: Stage, feed: FileFeed, sub_path: str = "") -> Load:
+    """Append the records of the files that the table hasn't taken yet.
+
+    ``sub_path`` narrows the load to the paths that start with it: a file, a folder or the start of a name.
+    """
+    return store_load(tx, feed, accept_files(tx, stage, feed, sub_path))
 
 
 def store_load(tx: Transaction, feed: FileFeed, load: Load) -> Load:
@@ -92,21 +97,22 @@ def store_load(tx: Transaction, feed: FileFeed, load: Load) -> Load:
     return Load(load.load_id, stored.result())
 
 
-def accept_files(tx: Transaction, stage: Stage, feed: FileFeed) -> Load:
+def accept_files(tx: Transaction, stage: Stage, feed: FileFeed, sub_path: str = "") -> Load:
     """The good records of the files not yet taken, for the caller to store within ``tx``.
 
     Files that an earlier load skipped are tried again; those that it took aren't opened.
     """
-    return accept_lines(tx, stage, feed, stage.lines(feed.pattern, skip=taken_files(tx, stage, feed.table.name)))
+    taken = taken_files(tx, stage, feed.table.name)
+    return accept_lines(tx, stage, feed, stage.line_batches(feed.pattern, taken, sub_path))
 
 
-def accept_lines(tx: Transaction, stage: Stage, feed: FileFeed, lines: DataFrame) -> Load:
+def accept_lines(tx: Transaction, stage: Stage, feed: FileFeed, batches: Iterable[DataFrame]) -> Load:
     """Log the outcome for the lines of some of a stage's files, and return the records to be loaded.
 
     Each has its ``file_path``, ``modified_at`` and ``position``.
     """
     load_id = uuid.uuid4().hex
-    landed = LandedFiles(lines, feed.file_format, feed.table)
+    landed = LandedFiles(batches, feed.file_format, feed.table)
     good, bad = landed.good_records(), landed.bad_records()
     if feed.on_error is OnError.ABORT:
         if first := bad.orderBy("file_path", "line_no").first():
@@ -124,12 +130,15 @@ def delivery_order() -> Column:
     return F.struct("modified_at", *FILE_ORDER)
 
 
-def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | None = None) -> Load:
+def load_json_files(tx: Transaction, stage: Stage, table: str, pattern: str | None = None, sub_path: str = "") -> Load:
     """Append one ``json_data`` variant per outer-array element of each new file; skip broken files."""
+
+    def land(texts: DataFrame) -> DataFrame:
+        files = with_documents(texts.select("file_path", "text"), "text", origin="file_path")
+        return materialize(one_row_per_document(files.withColumn("is_broken", F.isnull("documents")), keep_empty=True))
+
     load_id = uuid.uuid4().hex
-    texts = stage.texts(pattern, skip=taken_files(tx, stage, table)).select("file_path", "text")
-    files = with_documents(texts, "text").withColumn("is_broken", F.isnull("documents"))
-    landed = materialize(one_row_per_document(files, keep_empty=True))
+    landed = stack(map(land, stage.text_batches(pattern, taken_files(tx, stage, table), sub_path)))
     counts = landed.groupBy("file_path").agg(
         F.count("element_no").alias("rows_parsed"), F.count_if("is_broken").alias("errors_seen")
     )

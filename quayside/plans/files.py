@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from quayside.concurrency import side_by_side
 from quayside.database import Database
-from quayside.functions.documents import json_type
+from quayside.functions.documents import json_text_of, json_type
+from quayside.functions.text import matches_whole
 from quayside.functions.times import moment, start_of_second
 from quayside.ingest import contacts
 from quayside.ingest.contacts import CONTACT_FILES, EXTERNAL_CONTACT_FILES, JSON_CONTACT_PATTERN
+from quayside.locations import Folder
 from quayside.operators.frames import stack
 from quayside.operators.loading import FileFeed, Load, OnError, load_errors, load_files, load_json_files, load_report
 from quayside.operators.validation import STATUS
@@ -24,6 +26,7 @@ from quayside.sources.delimited import COMMA_FORMAT, LandedFiles
 from quayside.sources.json_text import one_row_per_document, with_documents
 from quayside.sources.stage import ScratchStage, Stage
 from quayside.sources.tables import read_table
+from quayside.workspace import shared_folder
 
 # Any path whose last name starts with neither an underscore nor a dot.
 _NO_MARKER = r"(?s).*/[^/_.][^/]*"
@@ -33,10 +36,13 @@ def stage_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take stock of what lies in the stages, without opening a file.
 
     One row per file, with its time in whole seconds and, unless it is compressed, its size. Empty files and
-    names that start with ``_`` or ``.`` only mark a delivery, and are left out.
+    names that start with ``_`` or ``.`` only mark a delivery, and are left out. A store that stamps its own
+    times on the files doesn't change the result.
     """
-    archive = read_table(spark, data_dir, STAGED_FILES)
-    all_stages = ScratchStage(spark).put(archive.withColumn("file_path", F.concat_ws("/", "stage_name", "file_path")))
+    in_one_folder = F.concat_ws("/", "stage_name", "file_path")
+    archive = read_table(spark, data_dir, STAGED_FILES).withColumn("file_path", in_one_folder)
+    keeps_times = Folder(spark, shared_folder(spark)).url.startswith("file:")
+    all_stages = ScratchStage(spark, upload_times=None if keeps_times else archive).put(archive)
     stage_and_path = F.split("file_path", "/", 2)
     is_compressed = F.col("file_path").endswith(".gz")
     return all_stages.files(_NO_MARKER).select(
@@ -55,7 +61,7 @@ def csv_null_tokens_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per record, with its number of fields and the first four as text. Only an empty field, ``NULL`` and
     ``null`` read as null. Use it to find out why a load refuses a sender's records.
     """
-    records = LandedFiles(restore_stage(spark, data_dir, "new_customers").lines(), COMMA_FORMAT).records()
+    records = LandedFiles(restore_stage(spark, data_dir, "new_customers").line_batches(), COMMA_FORMAT).records()
     names = ("first_name", "last_name", "email", "signup_text")
     return records.select(
         "file_path",
@@ -64,9 +70,9 @@ def csv_null_tokens_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load(db: Database, stage: Stage, feed: FileFeed = CONTACT_FILES) -> Load:
+def _load(db: Database, stage: Stage, feed: FileFeed = CONTACT_FILES, sub_path: str = "") -> Load:
     with db.transaction() as tx:
-        return load_files(tx, stage, feed)
+        return load_files(tx, stage, feed, sub_path)
 
 
 def contacts_csv_load(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
@@ -143,6 +149,26 @@ def contacts_incremental_load(
     return stack(runs)
 
 
+def contacts_subpath_load(
+    spark: SparkSession, data_dir: str, database: str | None = None, sub_path: str = "contacts_csv/2025-03"
+) -> DataFrame:
+    """Load the most urgent contact files first: the last one by name, then ``sub_path``, then all the others.
+
+    A fourth load names ``sub_path`` again and adds nothing, since a file is taken once however it is named. The
+    stage is read through a ``viewfs`` mount, and a load lists only the folders that it names. One row per loaded
+    record, with the ``load_no`` that took it.
+    """
+    db, stage = Database(spark, database), restore_stage(spark, data_dir, "contacts_csv").mounted()
+    path = F.col("file_path")
+    candidates = archived_files(spark, data_dir, "contacts_csv").where(matches_whole(path, CONTACT_FILES.pattern))
+    last_file = candidates.agg(F.max(path)).first()[0]
+    return stack(
+        _load(db, stage, sub_path=named).rows.select(F.lit(load_no).alias("load_no"), "*")
+        for load_no, named in enumerate((last_file, sub_path, "", sub_path), start=1)
+        if named is not None
+    )
+
+
 def contacts_load_validate(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Load new contact files and sort their records into clean and rejected ones by the stored rules.
 
@@ -186,7 +212,7 @@ def contacts_json_load(spark: SparkSession, data_dir: str, database: str | None
     db, stage = Database(spark, database), restore_stage(spark, data_dir, "contacts_json")
     with db.transaction() as tx:
         load_json_files(tx, stage, contacts.CONTACT_DOCUMENTS, JSON_CONTACT_PATTERN)
-    as_text = db.read(contacts.CONTACT_DOCUMENTS).withColumn("json_data", F.to_json("json_data"))
+    as_text = db.read(contacts.CONTACT_DOCUMENTS).withColumn("json_data", json_text_of(F.col("json_data")))
     return as_text.select("file_path", "element_no", json_type(F.col("json_data")).alias("json_type"), "json_data")
 
 
@@ -197,8 +223,9 @@ def contacts_json_flatten(spark: SparkSession, data_dir: str, database: str | No
     converted, and documents that aren't objects are left out.
     """
     db, files = Database(spark, database), restore_stage(spark, data_dir, "contacts_json").texts(JSON_CONTACT_PATTERN)
+    documents = one_row_per_document(with_documents(files, "text", origin="file_path"))
     with db.transaction() as tx:
-        tx.replace("contact_phones", contacts.phone_entries(one_row_per_document(with_documents(files, "text"))))
+        tx.replace("contact_phones", contacts.phone_entries(documents))
     return db.read("contact_phones")
 
 

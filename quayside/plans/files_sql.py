@@ -152,3 +152,10 @@ SELECT id, coalesce(a.records, 0) AS blob_records, coalesce(b.records, 0) AS buc
             WHEN a.lines = b.lines THEN 'SAME' ELSE 'DIFFERENT' END AS verdict
 FROM (FROM copies WHERE side = 'blob') a FULL JOIN (FROM copies WHERE side = 'bucket') b USING (id)
 """
+
+CONTACTS_BY_LOAD = f"""
+SELECT CASE WHEN file_path = (SELECT max(file_path) FROM staged_files
+                              WHERE stage_name = 'contacts_csv' AND file_path ~ '.*contacts[1-5].csv.*') THEN 1
+            WHEN starts_with(file_path, 'contacts_csv/2025-03') THEN 2 ELSE 3 END AS load_no, *
+FROM ({LOADED_CONTACTS})
+"""

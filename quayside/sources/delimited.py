@@ -7,13 +7,16 @@ are pruned. A load has to say exactly which line was wrong and why, so lines are
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.declarations import BAD_VALUE, Check, Table, first_error
 from quayside.functions.text import convert
+from quayside.operators.frames import stack
 from quayside.operators.joins import lookup
 from quayside.workspace import materialize
 
@@ -75,37 +78,45 @@ class _Binding:
         return self._table.with_computed(self._format.with_fields(lines).select("*", *self._values))
 
 
+class _Batch(NamedTuple):
+    """The stored lines of a batch of files, and one row for each part of each file."""
+
+    lines: DataFrame
+    parts: DataFrame
+
+
 class LandedFiles:
-    """The lines of some whole files, checked against ``table`` and copied to the shared folder.
+    """Batches of whole files, parsed and checked against ``table`` once and stored in the shared folder.
 
-    So the files are opened once, and every later pass sees the same data. A long file is read by many
-    tasks; only their counts are shuffled to find its header and to judge it as a whole. Without a
-    ``table``, records stay untyped and none is bad.
+    So every later pass sees the same typed values; only a bad line keeps its text. A long file is read by
+    many tasks, and only their counts are shuffled to find its header and to judge it as a whole. Without a
+    ``table``, all lines stay text and none is bad.
     """
 
-    def __init__(self, lines: DataFrame, file_format: DelimitedFormat, table: Table | None = None) -> None:
+    def __init__(self, batches: Iterable[DataFrame], file_format: DelimitedFormat, table: Table | None = None) -> None:
         self._format = file_format
         self._binding = _Binding(file_format, table) if table else None
-        self._lines = materialize(self._checked(lines))
-        self._parts = materialize(self._tallied(self._lines))
+        stored = (materialize(self._checked(lines)) for lines in batches)
+        self._batches = [_Batch(lines, materialize(self._tallied(lines))) for lines in stored]
 
     def file_counts(self) -> DataFrame:
         """One row per file: its records as ``rows_parsed``, and the bad ones as ``errors_seen``."""
-        return self._parts.where("first_line_no = 1").select("file_path", "rows_parsed", "errors_seen")
+        first_parts = stack(batch.parts for batch in self._batches).where("first_line_no = 1")
+        return first_parts.select("file_path", "rows_parsed", "errors_seen")
 
     def broken_files(self) -> DataFrame:
         """The ``file_path`` of each file that holds a bad record."""
         return self.file_counts().where("errors_seen > 0").select("file_path")
 
     def records(self) -> DataFrame:
-        """Every record, good or bad, with its ``fields``."""
+        """Every record of files that were landed without a table, with its ``fields``."""
         return self._format.with_fields(self._record_lines())
 
     def good_records(self) -> DataFrame:
         """The good records as typed values, with ``file_path``, ``modified_at`` and a sortable ``position``."""
-        typed = self._binding.typed(self._record_lines().where("error_code IS NULL"))
         position = F.struct("split_start", "row").alias("position")
-        return typed.select("file_path", "modified_at", position, *self._binding.columns)
+        good = self._record_lines().where("error_code IS NULL")
+        return good.select("file_path", "modified_at", position, *self._binding.columns)
 
     def bad_records(self) -> DataFrame:
         """Where each bad record stood, the first thing wrong with it, and its text."""
@@ -115,21 +126,30 @@ class LandedFiles:
     def numbered_lines(self, where: str = "true") -> DataFrame:
         """The lines that satisfy an SQL condition, with their ``line_no`` in their file, from 1."""
         part = ["file_path", "split_start", "part"]
-        shifts = self._parts.selectExpr(*part, "first_line_no - first_row AS shift")
-        return lookup(self._lines.where(where), shifts, part).selectExpr("*", "row + shift AS line_no")
+        shifted = (
+            lookup(lines.where(where), parts.selectExpr(*part, "first_line_no - first_row AS shift"), part)
+            for lines, parts in self._batches
+        )
+        return stack(shifted).selectExpr("*", "row + shift AS line_no")
 
     def _record_lines(self) -> DataFrame:
-        """``row`` is unique across the files, so one number per header line is all that has to be joined."""
-        headers = self._parts.where(F.col("first_line_no") <= self._format.header_lines).selectExpr("first_row AS row")
-        return self._lines.where("is_filled").join(headers, "row", "left_anti")
+        """A batch has a bounded number of files, so one number per header line is broadcast and no line moves."""
+        is_header = F.col("first_line_no") <= self._format.header_lines
+        return stack(
+            lines.join(F.broadcast(parts.where(is_header).selectExpr("first_row AS row")), "row", "left_anti")
+            for lines, parts in self._batches
+        ).where("is_filled")
 
     def _checked(self, lines: DataFrame) -> DataFrame:
         # A split's lines are dealt into one part per header line, which makes each header line the first of its part.
         part = F.col("row") % max(self._format.header_lines, 1)
         marked = lines.withColumns({"part": part, "is_filled": F.col("line").rlike(r"(?U)\S")})
-        typed, checks = (self._binding.typed(marked), self._binding.checks) if self._binding else (marked, [])
-        error = F.when(F.col("is_filled"), first_error(checks))
-        return typed.withColumn("error", error).select(*marked.columns, "error.*")
+        if not self._binding:
+            return marked.withColumn("error", first_error([])).select(*marked.columns, "error.*")
+        error = F.when(F.col("is_filled"), first_error(self._binding.checks))
+        checked = self._binding.typed(marked).withColumn("error", error)
+        slimmed = checked.withColumn("line", F.when(F.isnotnull("error"), F.col("line")))
+        return slimmed.select(*marked.columns, "error.*", *self._binding.columns)
 
     def _tallied(self, lines: DataFrame) -> DataFrame:
         """One row per part: its first row and that row's line number, and the counts of its whole file."""

@@ -3,28 +3,35 @@
 from __future__ import annotations
 
 import gzip
+import logging
 import os
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from copy import copy
 from functools import partial
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from quayside.functions.evaluation import byte_substring
 from quayside.functions.text import matches_whole
 from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.locations import Folder
+from quayside.operators.frames import stack
 from quayside.operators.joins import lookup
-from quayside.session import byte_setting, set_if_unset, task_slots
+from quayside.session import byte_setting, changed_settings, task_slots
 from quayside.sizes import full_splits, measured, packed, spread
 from quayside.workspace import scratch_folder
 
-MAX_NAMED_FILES = 100_000
+logger = logging.getLogger(__name__)
+
+#: The most files in one scan. It bounds what a load keeps and broadcasts for each file.
+FILES_PER_BATCH = 100_000
 
 # A file stream by default ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
@@ -35,34 +42,60 @@ _NAME_ESCAPES = (
     ("%", "%25"),
     (":", "%3A"),
     (r"(?<![^/])_", "%5F"),
-    (r"(?i)(?<![^/])\.|\.(?=(?:bz2|deflate|gzip|lz4|snappy|zstd?|_copying_)(?![^/]))", "%2E"),
+    (r"(?<![^/])\.|\.(?=(?:G[zZ]|gZ|(?i:bz2|deflate|gzip|lz4|snappy|zstd?|_copying_))(?![^/]))", "%2E"),
 )
 
+_HIDDEN_PATH = re.compile(r"(?<![^/])[_.]")
+_HIDDEN_FILE = re.compile(r"(?<![^/])[_.][^/]*\Z")
+_BEING_WRITTEN = re.compile(r"(?<![^/])(?:_temporary/|\.upload-)|\._COPYING_\Z")
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 
 class Stage:
     """The files under a URL.
 
-    Any scheme with a Hadoop connector works (``file``, ``hdfs``, ``s3a``, ``abfss``, ``gs``). Every
-    result carries ``file_path``, relative to the stage, and ``modified_at``. A ``pattern`` is a
-    regular expression for the whole ``file_path``; files that don't match are never opened. Empty
-    files and names that start with ``_`` or ``.`` are markers, not data. ``.gz`` files are unpacked.
+    Any scheme with a Hadoop connector works (``file``, ``hdfs``, ``viewfs``, ``s3a``, ``abfss``, ``gs``), and
+    ``options`` are Hadoop settings for this stage alone. Every result carries ``file_path``, relative to the
+    stage, and ``modified_at``. ``.gz`` files are unpacked, and empty files hold nothing.
+
+    A ``pattern`` is a regular expression for the whole ``file_path``; files that don't match are never opened.
+    Names that start with ``_`` or ``.`` are read if a pattern selects them. Without one they count as markers
+    and are logged as left out. Files that a Hadoop tool is still writing are never read.
 
     ``upload_times`` (``file_path``, ``modified_at``) overrides the times that the location reports.
     Use it when delivery order matters and the files were copied to a store that stamps its own.
     """
 
-    def __init__(self, spark: SparkSession, url: str, upload_times: DataFrame | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        upload_times: DataFrame | None = None,
+        options: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
-        self.url = Folder(spark, url).url
+        self._options = dict(options or {})
+        self._folder = Folder(spark, url, options)
         self._upload_times = upload_times
-        # By default each folder is listed by a task of its own, which takes longer than reading a small delivery.
-        set_if_unset(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", task_slots(spark))
+
+    @property
+    def url(self) -> str:
+        """The stage's full location."""
+        return self._folder.url
 
     @property
     def name(self) -> str:
         """What tells this stage from others with the same file paths in a table's load history."""
         return self.url
 
+    def mounted(self) -> Stage:
+        """The same files behind a ``viewfs`` mount of their own, for reading only."""
+        url, links = _mount({"stage": self._folder.uri()})
+        view = copy(self)
+        view._options = self._options | links
+        view._folder = Folder(self.spark, f"{url}/stage", view._options)
+        return view
+
     def put(self, files: DataFrame) -> Stage:
         """Write rows of ``file_path``, ``modified_at`` and ``file_text`` as files, from the executors."""
         micros = epoch_micros(F.col("modified_at"))
@@ -72,75 +105,117 @@ class Stage:
         return self
 
     def files(self, pattern: str | None = None) -> DataFrame:
-        """One row per file, with its stored ``size``. No file is opened."""
-        return self._with_upload_times(self._listing(pattern).select("file_path", "modified_at", "size"))
+        """One row per file that is neither empty nor named as a marker, with its stored ``size``. None is opened."""
+        listed = self._described(self._read([self.url], "binaryFile", {}), self.url).coalesce(task_slots(self.spark))
+        return self._with_upload_times(_matching(listed, pattern).select("file_path", "modified_at", "size"))
 
-    def lines(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
-        """One row per ``line`` of the files that ``skip`` doesn't name.
+    def pending(
+        self, pattern: str | None = None, skip: DataFrame | None = None, sub_path: str = ""
+    ) -> Iterator[list[str]]:
+        """The stored paths of the files that ``skip`` doesn't name, in one or more batches of bounded size.
+
+        Only the files whose path starts with ``sub_path`` count, and only their folders are listed, once.
+        """
+        paths = self._stored_paths(sub_path, with_hidden=pattern is not None)
+        for start in range(0, max(len(paths), 1), FILES_PER_BATCH):
+            page = paths[start : start + FILES_PER_BATCH]
+            names = list(map(self._delivered_path, page))
+            columns = {"stored": pa.array(page, pa.string()), "file_path": pa.array(names, pa.string())}
+            wanted = _matching(self.spark.createDataFrame(pa.table(columns)), pattern)
+            if skip is not None and page:
+                nearby = skip.where(F.col("file_path").between(min(names), max(names)))
+                wanted = wanted.join(nearby, "file_path", "left_anti")
+            batch = [row["stored"] for row in wanted.collect()]
+            if batch or not start:
+                yield batch
+
+    def line_batches(
+        self, pattern: str | None = None, skip: DataFrame | None = None, sub_path: str = ""
+    ) -> Iterator[DataFrame]:
+        """For each batch of :meth:`pending` files, one row per ``line``.
 
         Large files are read by many tasks. ``split_start``, then ``row``, orders the lines of a file.
         """
-        reader = self.spark.read.format("text").option("lineSep", "\n")
-        return self._scan(reader, pattern, skip, *_line_columns())
+        for paths in self.pending(pattern, skip, sub_path):
+            yield self._scan(paths, {"lineSep": "\n"}, *_line_columns())
+
+    def text_batches(
+        self, pattern: str | None = None, skip: DataFrame | None = None, sub_path: str = ""
+    ) -> Iterator[DataFrame]:
+        """For each batch of :meth:`pending` files, one row with the whole ``text`` of each."""
+        for paths in self.pending(pattern, skip, sub_path):
+            yield self._scan(paths, {"wholetext": "true"}, F.col("value").alias("text")).drop("row")
 
-    def texts(self, pattern: str | None = None, skip: DataFrame | None = None) -> DataFrame:
-        """One row with the whole ``text`` of each file that ``skip`` doesn't name."""
-        reader = self.spark.read.format("text").option("wholetext", True)
-        return self._scan(reader, pattern, skip, F.col("value").alias("text")).drop("row")
+    def lines(self, pattern: str | None = None) -> DataFrame:
+        """All :meth:`line_batches` together."""
+        return stack(self.line_batches(pattern))
+
+    def texts(self, pattern: str | None = None) -> DataFrame:
+        """All :meth:`text_batches` together."""
+        return stack(self.text_batches(pattern))
 
     def arriving_lines(self, pattern: str | None = None, files_per_batch: int = 10_000) -> DataFrame:
-        """A stream of the lines of new files. A file is never divided between batches.
+        """A stream of the lines of new files, but for hidden names. A file is never divided between batches.
 
         :func:`batch_lines` gives a batch the shape of :meth:`lines`.
         """
-        reader = self.spark.readStream.format("text").options(
-            lineSep="\n", maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-        )
-        return self._open(reader, pattern).select("file_path", "modified_at", *_line_columns())
-
-    def _file_path(self) -> Column:
-        uri = _unescaped(F.col("_metadata.file_path"))
-        return byte_substring(uri, len(f"{self.url}/".encode()) + 1)
-
-    def _open(self, reader: DataFrameReader | DataStreamReader, pattern: str | None) -> DataFrame:
-        stored = reader.option("recursiveFileLookup", True).load(self.url)
-        rows = stored.select(
+        reader = self.spark.readStream.format("text").options(recursiveFileLookup=True, lineSep="\n", **self._options)
+        limited = reader.options(maxFilesPerTrigger=min(files_per_batch, FILES_PER_BATCH), maxFileAge=ANY_FILE_AGE)
+        rows = _matching(self._described(limited.load(self.url), self.url), pattern)
+        return rows.select("file_path", "modified_at", *_line_columns())
+
+    def _delivered_path(self, stored_path: str) -> str:
+        return stored_path
+
+    def _file_path(self, stored_path: Column) -> Column:
+        return stored_path
+
+    def _stored_paths(self, sub_path: str, with_hidden: bool) -> list[str]:
+        entries = [""]
+        for folder in sub_path.split("/")[:-1]:
+            inside = (path for entry in entries for path in self._folder.entries(entry))
+            entries = [path for path in inside if self._delivered_path(posixpath.basename(path)) == folder]
+        if posixpath.basename(sub_path):
+            inside = (path for entry in entries for path in self._folder.entries(entry))
+            entries = [path for path in inside if self._delivered_path(path).startswith(sub_path)]
+        found = (path for entry in entries for path in self._folder.files_under(entry))
+        paths = sorted(path for path in found if not _BEING_WRITTEN.search(path))
+        if not with_hidden and (markers := list(filter(_HIDDEN_PATH.search, paths))):
+            logger.warning("%d marker files of %s are left out, such as %s", len(markers), self.url, markers[0])
+        return [path for path in paths if with_hidden or not _HIDDEN_PATH.search(path)]
+
+    def _read(self, urls: Sequence[str], file_format: str, options: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **self._options, **options)
+        # By default each path is looked up by a task of its own, which takes longer than reading a small delivery.
+        few_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": task_slots(self.spark)}
+        with changed_settings(self.spark, few_tasks):
+            return reader.load([_GLOB_CHARACTER.sub(r"\\\g<0>", url) for url in urls])
+
+    def _described(self, stored: DataFrame, root: str, alias_mark: str = "") -> DataFrame:
+        path = byte_substring(_unescaped(F.col("_metadata.file_path")), len(f"{root}/".encode()) + 1)
+        if alias_mark:
+            path = F.regexp_replace(path, rf"(?<![^/]){alias_mark}(?=[^/]*\z)", "")
+        return stored.select(
             "*",
-            self._file_path().alias("file_path"),
+            self._file_path(path).alias("file_path"),
             from_epoch_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
             F.col("_metadata.file_size").alias("size"),
             F.col("_metadata.file_block_start").alias("split_start"),
         )
-        return rows.where(matches_whole(F.col("file_path"), pattern)) if pattern else rows
-
-    def _listing(self, pattern: str | None) -> DataFrame:
-        return self._open(self.spark.read.format("binaryFile"), pattern).coalesce(task_slots(self.spark))
-
-    def _scan(
-        self, reader: DataFrameReader, pattern: str | None, skip: DataFrame | None, *content: Column
-    ) -> DataFrame:
-        rows = self._open(reader, pattern)
-        is_wanted = None if skip is None else self._names_other_files(pattern, skip)
-        if is_wanted is not None:
-            rows = rows.where(is_wanted)
+
+    def _scan(self, paths: list[str], options: Mapping[str, str], *content: Column) -> DataFrame:
+        visible = [f"{self.url}/{path}" for path in paths if not _HIDDEN_FILE.search(path)]
+        rows = self._described(self._read(visible, "text", options), self.url)
+        if hidden := list(filter(_HIDDEN_FILE.search, paths)):
+            # Spark passes over these even when they are named, so each is mounted under a name that it accepts.
+            aliases = {_HIDDEN_FILE.sub(r"~\g<0>", path): self._folder.uri(path) for path in hidden}
+            root, links = _mount(aliases)
+            mounted = self._read([f"{root}/{alias}" for alias in aliases], "text", {**options, **links})
+            rows = rows.union(self._described(mounted, root, alias_mark="~"))
         # Scanned apart, large files are split over all cores while tiny ones share a few tasks.
         is_tiny = F.col("size") < byte_setting(self.spark, "spark.sql.files.openCostInBytes")
         large, tiny = (rows.where(kind).select("file_path", "modified_at", *content) for kind in (~is_tiny, is_tiny))
-        rows = large.unionByName(packed(tiny)).withColumn("row", _reading_order())
-        if skip is not None and is_wanted is None:
-            rows = lookup(rows, skip, "file_path", "left_anti")
-        return self._with_upload_times(rows)
-
-    def _names_other_files(self, pattern: str | None, skip: DataFrame) -> Column | None:
-        """A condition that lists the files not in ``skip``; None if they are too many.
-
-        Such a condition reaches the file listing, where a join would open every file.
-        """
-        others = self._listing(pattern).join(skip, "file_path", "left_anti")
-        digests = [f"'{row[0]}'" for row in others.select(F.md5("file_path")).take(MAX_NAMED_FILES + 1)]
-        if len(digests) > MAX_NAMED_FILES:
-            return None
-        return F.expr(f"md5(file_path) IN ({', '.join(digests) or 'NULL'})")
+        return self._with_upload_times(large.unionByName(packed(tiny)).withColumn("row", _reading_order()))
 
     def _with_upload_times(self, rows: DataFrame) -> DataFrame:
         if self._upload_times is None:
@@ -153,7 +228,7 @@ class Stage:
 class ScratchStage(Stage):
     """An empty stage in a scratch folder, for laying out files that were archived as rows.
 
-    Any name that is put comes back as it was, even one that Spark would hide or refuse.
+    Any name that is put comes back as it was, even one that a file system would refuse or a stream would hide.
     """
 
     def __init__(self, spark: SparkSession, upload_times: DataFrame | None = None) -> None:
@@ -170,8 +245,26 @@ class ScratchStage(Stage):
             stored_path = F.regexp_replace(stored_path, awkward, escape)
         return super().put(files.withColumn("file_path", stored_path))
 
-    def _file_path(self) -> Column:
-        return _unescaped(super()._file_path())
+    def _delivered_path(self, stored_path: str) -> str:
+        return unquote(stored_path)
+
+    def _file_path(self, stored_path: Column) -> Column:
+        return _unescaped(stored_path)
+
+
+def hidden_among(pattern: str) -> str:
+    """A pattern for those matches of ``pattern`` that a stream never sees, as a name in their path is hidden."""
+    return f"(?=(?s:.*){_HIDDEN_PATH.pattern})(?:{pattern})"
+
+
+def _matching(rows: DataFrame, pattern: str | None) -> DataFrame:
+    return rows.where(matches_whole(F.col("file_path"), pattern)) if pattern else rows
+
+
+def _mount(targets: Mapping[str, str]) -> tuple[str, dict[str, str]]:
+    """A new ``viewfs`` root, and the Hadoop options that make each path under it stand for a URI."""
+    table = f"mount{uuid.uuid4().hex}"
+    return f"viewfs://{table}", {f"fs.viewfs.mounttable.{table}.link./{path}": uri for path, uri in targets.items()}
 
 
 def batch_lines(batch: DataFrame) -> DataFrame:

@@ -24,9 +24,10 @@ from quayside.operators.loading import (
     load_json_files,
     load_report,
 )
+from quayside.session import changed_settings
 from quayside.sources.delimited import PIPE_FORMAT
 from quayside.sources.stage import Stage
-from tests.support import LIKE_A_LARGE_CLUSTER, frame, rows_of, settings, write_files
+from tests.support import LIKE_A_LARGE_CLUSTER, frame, rows_of, write_files
 
 PLACES = FileFeed(Table("places", (Field("id", "bigint"), Field("code"))), PIPE_FORMAT, r".*\.csv.*", OnError.SKIP_FILE)
 
@@ -79,7 +80,7 @@ def test_a_bad_record_costs_its_whole_file_and_is_reported(db, stage):
 def test_a_bad_file_is_skipped_whole_even_when_many_tasks_read_it(spark, db, tmp_path, session):
     records = "".join(f"{number}|x\n" for number in range(2000))
     stage = Stage(spark, write_files(tmp_path / "stage", {"good.csv": f"h\n{records}", "bad.csv": f"h\n{records}oops"}))
-    with settings(spark, {**session, "spark.sql.files.maxPartitionBytes": 2048}):
+    with changed_settings(spark, {**session, "spark.sql.files.maxPartitionBytes": 2048}):
         done = load(db, stage)
     assert rows_of(db.read("places").groupBy("file_path").count()) == [("good.csv", 2000)]
     assert errors(db, "places", done) == [("bad.csv", 2002, "TOO_FEW_FIELDS", None, "oops")]

@@ -3,32 +3,35 @@
 from __future__ import annotations
 
 import gzip
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.errors import PySparkException
 
 from quayside.declarations import Field, Table
-from quayside.session import task_slots
+from quayside.locations import Folder
+from quayside.session import changed_settings, task_slots
 from quayside.sources import stage as stage_module
 from quayside.sources.delimited import COMMA_FORMAT, DelimitedFormat, LandedFiles
 from quayside.sources.stage import ScratchStage, Stage
-from tests.support import frame, largest_partition_share, rows_of, settings, write_files
+from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, frame, largest_partition_share, rows_of, write_files
 
+PAIRS = Table("pairs", (Field("number", "int"), Field("letter")))
 ARCHIVE = "file_path string, modified_at timestamp_ntz, file_text string"
 # This time doesn't exist in the zone that the tests switch to.
 IN_THE_SPRING_GAP = datetime(2025, 3, 9, 2, 30, 1, 250_000)
 
 
-def numbered(lines):
-    return rows_of(LandedFiles(lines, COMMA_FORMAT).numbered_lines().select("file_path", "line_no", "line"))
+def numbered(batches):
+    return rows_of(LandedFiles(batches, COMMA_FORMAT).numbered_lines().select("file_path", "line_no", "line"))
 
 
 def test_files_come_back_with_their_names_times_and_text(spark, tmp_path):
     names = ["a b/c+d %41.csv", "day=1/[x]{y}*.csv", "deep/er/ünï.csv.gz"]
     markers = [("_DONE", "x"), ("d/.hidden", "x"), ("empty.csv", ""), ("empty.csv.gz", "")]
     files = [(name, IN_THE_SPRING_GAP, text) for name, text in [*((name, "ß\r\n") for name in names), *markers]]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         stage = Stage(spark, f"file://{tmp_path}/my stäge/").put(frame(spark, ARCHIVE, files))
         assert rows_of(stage.texts()) == [(name, IN_THE_SPRING_GAP, "ß\r\n") for name in names]
         assert rows_of(stage.files(r".*\.csv")) == [(name, IN_THE_SPRING_GAP, 4) for name in names[:2]]
@@ -36,7 +39,7 @@ def test_files_come_back_with_their_names_times_and_text(spark, tmp_path):
 
 
 def test_a_scratch_stage_also_returns_names_that_spark_would_hide_or_refuse(spark):
-    names = ["_a", "_b/.c", "../d", "10:30.csv", "%5Fe+f", "g.bz2", "h.ZST", "i._COPYING_", "_j.gz", "k_l.m"]
+    names = ["_a", "_b/.c", "../d", "10:30.csv", "%5Fe+f", "g.bz2", "h.ZST", "i._COPYING_", "_j.gz", "k_l.m", "n.GZ"]
     stage = ScratchStage(spark).put(frame(spark, ARCHIVE, [(name, IN_THE_SPRING_GAP, name) for name in names]))
     assert rows_of(stage.texts().drop("modified_at")) == sorted(zip(names, names))
     assert rows_of(stage.files("_.").select("file_path")) == [("_a",)]
@@ -44,14 +47,14 @@ def test_a_scratch_stage_also_returns_names_that_spark_would_hide_or_refuse(spar
 
 def test_many_tiny_files_are_read_by_few_tasks(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {str(number): "x" for number in range(4 * task_slots(spark))}))
-    with settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "128m"}):
         assert stage.lines().rdd.getNumPartitions() == task_slots(spark)
         assert stage.lines().select("row").distinct().count() == 4 * task_slots(spark)
 
 
 def test_a_large_file_among_many_tiny_ones_is_spread_over_the_tasks(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {"large": "x\n" * 400_000, **{str(n): "x" for n in range(400)}}))
-    with settings(spark, {"spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": 8}):
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "64k", "spark.sql.files.minPartitionNum": 8}):
         assert largest_partition_share(stage.lines(), of=400_400) < 0.2
 
 
@@ -70,7 +73,7 @@ def test_upload_times_override_those_of_the_location(spark, tmp_path):
 
 def test_lines_end_in_lf_or_crlf_and_nothing_else(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {"f": '\na\r\n"b\rc \x00\r\r\n\nlast'}))
-    assert [row[1:] for row in numbered(stage.lines())] == [
+    assert [row[1:] for row in numbered(stage.line_batches())] == [
         (1, ""),
         (2, "a"),
         (3, '"b\rc \x00\r'),
@@ -89,9 +92,9 @@ def test_bytes_that_are_not_utf8_do_not_stop_a_read(spark, tmp_path):
 def test_a_long_file_is_read_by_many_tasks_and_still_numbered_in_order(spark, tmp_path):
     lines = [f"{number}{'x' * (3000 if number == 50 else number % 40)}" for number in range(1, 1000)]
     stage = Stage(spark, write_files(tmp_path, {"long": "\r\n".join(lines), "packed.gz": "\n".join(lines)}))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 1024}):
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": 1024}):
         assert stage.lines("long").select("split_start").distinct().count() > 20
-        assert numbered(stage.lines()) == [
+        assert numbered(stage.line_batches()) == [
             (name, number, line) for name in ("long", "packed.gz") for number, line in enumerate(lines, start=1)
         ]
 
@@ -100,21 +103,51 @@ def test_files_outside_the_pattern_or_skipped_are_never_opened(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {"new.csv": "a", "NEW.CSV": "b"}))
     # Made up for the test: not a gzip file, so that opening it would fail the job.
     (tmp_path / "old.csv.gz").write_text("not compressed")
-    assert numbered(stage.lines(r".*\.csv")) == [("new.csv", 1, "a")]
+    assert numbered(stage.line_batches(r".*\.csv")) == [("new.csv", 1, "a")]
     skip = frame(spark, "file_path string", [("old.csv.gz",), ("new.csv",)])
-    assert numbered(stage.lines(skip=skip)) == [("NEW.CSV", 1, "b")]
+    assert numbered(stage.line_batches(skip=skip)) == [("NEW.CSV", 1, "b")]
 
 
-def test_files_are_still_skipped_when_too_many_are_new_to_name(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stage_module, "MAX_NAMED_FILES", 1)
-    stage = Stage(spark, write_files(tmp_path, {"a": "1\n2", "b": "3", "c": "4"}))
-    skip = frame(spark, "file_path string", [("b",)])
-    assert numbered(stage.lines(skip=skip)) == [("a", 1, "1"), ("a", 2, "2"), ("c", 1, "4")]
+def test_a_skipped_file_is_never_opened_however_many_batches_the_others_fill(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stage_module, "FILES_PER_BATCH", 1)
+    stage = Stage(spark, write_files(tmp_path, {"a": "1\n2", "c": "4"}))
+    # Made up for the test: not a gzip file, so that opening it would fail the job.
+    (tmp_path / "b.gz").write_text("not compressed")
+    skip = frame(spark, "file_path string", [("b.gz",)])
+    assert list(stage.pending(skip=skip)) == [["a"], ["c"]]
+    assert numbered(stage.line_batches(skip=skip)) == [("a", 1, "1"), ("a", 2, "2"), ("c", 1, "4")]
+
+
+@pytest.mark.parametrize("through", [lambda stage: stage, Stage.mounted], ids=["file", "viewfs"])
+def test_hidden_names_are_read_if_a_pattern_selects_them_and_logged_if_not(spark, tmp_path, caplog, through):
+    names = ["_late/a.csv", "b c/_D+%41.csv.gz", ".e.csv", "~f.csv"]
+    unfinished = ["_temporary/0/g.csv", "h.csv._COPYING_"]
+    stage = through(Stage(spark, write_files(tmp_path, {name: name for name in [*names, *unfinished, "_DONE"]})))
+    assert rows_of(stage.texts(r".*\.csv.*").drop("modified_at")) == sorted(zip(names, names))
+    assert rows_of(stage.texts().select("text")) == [("~f.csv",)]
+    assert "4 marker files" in caplog.text
+
+
+def test_a_sub_path_lists_no_other_delivery_folder(spark, tmp_path, monkeypatch):
+    names = ["in/02-28/a", "in/03-01/a", "in/03-01/b", "in/03-02/deep/a", "other/a"]
+    stage, walked, walk = Stage(spark, write_files(tmp_path, dict.fromkeys(names, "x"))), [], Folder.files_under
+    monkeypatch.setattr(Folder, "files_under", lambda folder, name: walked.append(name) or walk(folder, name))
+    found = [list(stage.pending(sub_path=named)) for named in ("in/03", "in/03-01/b", "other/", "missing/a")]
+    assert found == [[names[1:4]], [names[2:3]], [names[4:]], [[]]]
+    assert sorted(walked) == ["in/03-01", "in/03-01/b", "in/03-02", "other"]
+
+
+def test_records_reach_their_table_without_a_shuffle_or_a_second_parse(spark, tmp_path):
+    stage = Stage(spark, write_files(tmp_path, {"f": "head\n1,a\nx,b"}))
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
+        landed = LandedFiles(stage.line_batches(), COMMA_FORMAT, PAIRS)
+        assert not re.search(r"Exchange hash|split\(", executed_plan(landed.good_records()))
+    assert rows_of(landed.numbered_lines().select("line_no", "line")) == [(1, "head"), (2, None), (3, "x,b")]
 
 
 def test_only_the_exact_null_spellings_become_null(spark, tmp_path):
     stage = Stage(spark, write_files(tmp_path, {"f": "head\nNULL,null,Null, NULL, ,\n \t"}))
-    records = LandedFiles(stage.lines(), COMMA_FORMAT).records()
+    records = LandedFiles(stage.line_batches(), COMMA_FORMAT).records()
     fields = records.select(*[COMMA_FORMAT.field(at).alias(f"f{at}") for at in range(7)])
     assert rows_of(fields) == [(None, None, "Null", " NULL", " ", None, None)]
 
@@ -124,11 +157,11 @@ def test_only_the_exact_null_spellings_become_null(spark, tmp_path):
 def test_a_format_sets_the_delimiter_and_the_header_lines(spark, tmp_path, header_lines, split_bytes):
     lines = ["1.a", "", "x.bad", "4.b", "x.bad", "1.a", "", "x.bad"]
     stage = Stage(spark, write_files(tmp_path, {"long": "\n".join(lines), "short": "x.bad"}))
-    table = Table("pairs", (Field("number", "int"), Field("letter")))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
-        landed = LandedFiles(stage.lines(), DelimitedFormat(".", header_lines), table)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        landed = LandedFiles(stage.line_batches(), DelimitedFormat(".", header_lines), PAIRS)
+        untyped = LandedFiles(stage.line_batches(), DelimitedFormat(".", header_lines))
     records, of_short = [line for line in lines[header_lines:] if line], int(header_lines == 0)
-    assert rows_of(landed.records().where("file_path = 'long'").select("fields")) == sorted(
+    assert rows_of(untyped.records().where("file_path = 'long'").select("fields")) == sorted(
         (line.split("."),) for line in records
     )
     assert rows_of(landed.file_counts()) == [
