@@ -15,7 +15,16 @@ _PLACEHOLDER_CHAIN = r"\?(?:(?:\.|, ?+)\?)++"
 
 _TARGET = r"\A(?:insert into|create table|create or replace table) ([^ ]++)"
 _SOURCE = r"(?<= )(?:from|join|clone)(?= ([^ ]++))"
-_DOTTED_NAME = r"\A[^(),;']++"
+
+_LITERAL_OR_COMMENT = rf"(?s)(?=('?))(?:{_LITERAL}|--[^\n]*+|/\*.*?\*/)"
+_FROM_WITHOUT_TABLE = r"\b(?:extract|substring|trim|overlay) ?\([^()]*?\bfrom\b|\bis (?:not )?distinct from\b"
+_NO_KEYWORD = r"(?!(?:from|into|join|lateral|select|values)\b)"
+_TABLE = _NO_KEYWORD + r'((?:[\p{L}_][\p{L}0-9_$]*+|"[^"]++")(?:\.++(?:[\p{L}0-9_$]++|"[^"]++"))*+)'
+_CHANGE = (
+    r"\A(?:insert (?:overwrite )?(?:into )?(?:table )?|(?:copy|merge) into |update |delete from |truncate (?:table )?"
+    rf"|create (?:or replace )?(?:temp |temporary |transient )?table )(?:if (?:not )?exists )?+{_TABLE}"
+)
+_READ = rf"\b(?:from|join|clone|using) {_TABLE}(?! ?\()"
 
 
 def plain_words(statement: Column) -> Column:
@@ -47,6 +56,17 @@ def tables_read(words: Column) -> Column:
     return F.regexp_extract_all(words, F.lit(_SOURCE), 1)
 
 
-def table_name(word: Column) -> Column:
-    """The dotted name that a word starts with, as in ``sales.orders);``. Null for the start of a subquery."""
-    return F.regexp_substr(word, F.lit(_DOTTED_NAME))
+def code_words(statement: Column) -> Column:
+    """:func:`plain_words` without comments and each ``from`` inside an expression. A literal leaves one quote mark."""
+    words = plain_words(F.regexp_replace(statement, _LITERAL_OR_COMMENT, " $1 "))
+    return F.regexp_replace(words, _FROM_WITHOUT_TABLE, "")
+
+
+def table_changed(words: Column) -> Column:
+    """The table whose rows a statement in :func:`code_words` creates, loads, alters or removes; null if none."""
+    return F.nullif(F.regexp_extract(words, _CHANGE, 1), F.lit(""))
+
+
+def tables_consulted(words: Column) -> Column:
+    """The distinct tables that a statement in :func:`code_words` takes rows from. Stages and functions are none."""
+    return F.array_distinct(F.regexp_extract_all(F.regexp_replace(words, _CHANGE, ""), F.lit(_READ), 1))

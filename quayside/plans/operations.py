@@ -79,6 +79,8 @@ def table_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how often and how lately each table is read and filled, to find those that are filled for nothing.
 
     Tables are recognised in the text of successful statements, and a statement counts once per table and role.
+    INSERT, COPY INTO, CREATE TABLE, MERGE, UPDATE, DELETE and TRUNCATE write to their target. Stages, literals and
+    comments name no table.
     """
     return statements.table_usage(read_table(spark, data_dir, QUERY_HISTORY))
 

@@ -119,15 +119,24 @@ waves(source_table, hops, newly_reached, seen) AS (
 SELECT source_table, unnest(newly_reached) AS target_table, hops FROM waves WHERE hops > 0
 """
 
-TABLE_USAGE = f"""
-WITH uses AS (
-    SELECT DISTINCT query_id, start_time, is_write, regexp_split_to_array(word, $$[(),;']$$)[1] AS table_name
-    FROM (SELECT *, target AS word, true AS is_write FROM {_NAMED_TABLES}
-          UNION ALL SELECT *, unnest(sources), false FROM {_NAMED_TABLES}))
+TABLE_USAGE = rf"""
+WITH statements AS (
+    SELECT query_id, start_time, regexp_extract_all({_plain_words("query_text")}, $$'[^']*'|[\pL\d_.@]+|\S$$) AS w
+    FROM {_SUCCESSFUL}),
+targets AS (
+    SELECT *, CASE WHEN w[1:4] = ['create', 'or', 'replace', 'table'] THEN 5
+                   WHEN w[1:5] = ['create', 'table', 'if', 'not', 'exists'] THEN 6
+                   WHEN w[1] IN ('insert', 'copy', 'merge', 'delete') OR w[1:2] = ['create', 'table'] THEN 3
+                   WHEN w[1] = 'update' THEN 2 ELSE 0 END AS target,
+           unnest(range(2, len(w) + 1)) AS i FROM statements),
+uses AS (
+    SELECT DISTINCT query_id, start_time, i = target AS is_write, w[i] AS table_name FROM targets
+    WHERE regexp_matches(w[i], '^[\pL_]') AND w[i] NOT IN ('from', 'join')
+      AND (i = target OR i > target AND w[i - 1] IN ('from', 'join', 'clone', 'using')))
 SELECT table_name, count(*) FILTER (NOT is_write) AS reads, count(*) FILTER (is_write) AS writes,
        max(start_time) FILTER (NOT is_write) AS last_read_at, max(start_time) FILTER (is_write) AS last_written_at,
        first(is_write ORDER BY start_time DESC, is_write DESC) AS unread_since_write
-FROM uses WHERE table_name <> '' GROUP BY table_name
+FROM uses GROUP BY table_name
 """
 
 WAREHOUSE_DAILY_LOAD = f"""

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import computed_once
 from quayside.functions.statements import (
+    code_words,
     may_write_table,
     plain_words,
     statement_shape,
-    table_name,
+    table_changed,
     table_written,
+    tables_consulted,
     tables_read,
 )
 from quayside.operators.graphs import shortest_paths
@@ -110,14 +112,13 @@ def table_lineage(history: DataFrame) -> DataFrame:
 
 
 def table_usage(history: DataFrame) -> DataFrame:
-    """For each table that successful statements name: how many read it and filled it, and when last.
+    """For each table that successful statements name: how many read it and wrote to it, and when last.
 
-    ``unread_since_write`` marks a table that no statement has read since it was last filled.
+    ``unread_since_write`` marks a table that no statement has read since it was last written to.
     """
     words = F.col("words")
-    statements = history.where(SUCCEEDED).withColumn("words", computed_once(plain_words(F.col("query_text"))))
-    sources = F.array_distinct(F.transform(tables_read(words), table_name))
-    written_then_read = F.concat(F.array(table_name(table_written(words))), sources)
+    statements = history.where(SUCCEEDED).withColumn("words", computed_once(code_words(F.col("query_text"))))
+    written_then_read = F.concat(F.array(table_changed(words)), tables_consulted(words))
     uses = statements.select("start_time", F.posexplode(written_then_read).alias("place", "table_name"))
     is_write, time = F.col("place") == 0, F.col("start_time")
     usage = (

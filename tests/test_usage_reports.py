@@ -95,3 +95,26 @@ def test_a_table_is_unread_until_a_later_statement_reads_it(spark):
         ("raw", 1, 0, at(0), None, False),
         ("used", 1, 1, at(1), at(0), False),
     ]
+
+
+def test_every_kind_of_write_is_recognised_and_only_tables_are_listed(spark):
+    statements = [
+        "COPY INTO loaded FROM @inbound PATTERN = '.* from quoted.*'",
+        "COPY INTO @outbound FROM unloaded",
+        "COPY INTO loaded FROM 's3://bucket.example/x' PATTERN = 'y'",
+        "CREATE TABLE IF NOT EXISTS made AS SELECT EXTRACT(year FROM sold_on) FROM /* from noted */ db.source",
+        "DELETE FROM purged WHERE a IS DISTINCT FROM b -- from noted",
+        "UPDATE altered SET a = (SELECT max(a) FROM altered)",
+        "MERGE INTO merged USING db.source ON true",
+        "SELECT 'it''s from quoted' FROM table(generator(1)) JOIN db.source USING (ref)",
+    ]
+    usage = table_usage(history(spark, *[(number, 1, text) for number, text in enumerate(statements)]))
+    assert rows_of(usage.select("table_name", "reads", "writes")) == [
+        ("altered", 1, 1),
+        ("db.source", 3, 0),
+        ("loaded", 0, 2),
+        ("made", 0, 1),
+        ("merged", 0, 1),
+        ("purged", 0, 1),
+        ("unloaded", 1, 0),
+    ]
