@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 MAX_CELLS = 32_768
 RESTARTS = 20
-MAX_PASSES = 50
 TOLERANCE = 1e-3
+_ROUNDING_NOISE = 1e-24
 
 
 def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: str, seed: int = 0) -> DataFrame:
@@ -28,6 +28,8 @@ def assign_clusters(rows: DataFrame, features: Sequence[Column], k: int, name: s
     scaled, cells = [], []
     steps = round(MAX_CELLS ** (1 / len(features))) - 1
     for value, (mean, spread, low, high) in zip(features, rows.agg(*summaries).first()):
+        if mean is not None and not np.isfinite(mean):
+            raise ValueError("Points with an infinite or undefined feature can't be clustered")
         if low != high:
             scaled.append((value - mean) / spread)
             cells.append(F.round((value - low) / (high - low) * steps))
@@ -54,8 +56,11 @@ def _with_nearest(points: DataFrame, axes: list[str], centres: np.ndarray) -> Da
 
 
 def _refined(points: DataFrame, axes: list[str], centres: np.ndarray, k: int) -> np.ndarray:
-    """Lloyd's passes over all points, until each centre has some and moving the centres gains little."""
-    for _ in range(MAX_PASSES):
+    """Lloyd's passes over all points, until each centre has some and moving the centres gains little.
+
+    Every pass but the last lowers the cost by a fixed share, so they end.
+    """
+    while True:
         per_cluster = _with_nearest(points, axes, centres).groupBy("_cluster")
         clusters = sorted(
             per_cluster.agg(
@@ -68,15 +73,14 @@ def _refined(points: DataFrame, axes: list[str], centres: np.ndarray, k: int) ->
         means = np.array([cluster["mean"] for cluster in clusters])
         if len(clusters) < k and any(cluster["worst"] > 0 for cluster in clusters):
             farthest = _with_nearest(points, axes, means).orderBy(F.desc("_cost"), *axes).first()
-            if farthest["_cost"] > 1e-24:
+            if farthest["_cost"] > _ROUNDING_NOISE:
                 centres = np.vstack([means, [farthest[axis] for axis in axes]])
                 continue
         if len(clusters) == len(centres):
             gain = sum(cluster["size"] * shift for cluster, shift in zip(clusters, ((means - centres) ** 2).sum(1)))
-            if gain <= TOLERANCE * sum(cluster["cost"] for cluster in clusters):
-                break
+            if gain <= sum(TOLERANCE * cluster["cost"] + _ROUNDING_NOISE * cluster["size"] for cluster in clusters):
+                return centres
         centres = means
-    return centres
 
 
 def _best_start(cells: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
@@ -100,11 +104,10 @@ def _spread_out(cells: np.ndarray, weights: np.ndarray, k: int, random: np.rando
 
 
 def _settle(cells: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
+    while True:
         nearest = _distances(cells, centres).argmin(1)
         shares = (nearest == np.unique(nearest)[:, None]) * weights
         moved = shares @ cells / shares.sum(1, keepdims=True)
         if moved.shape == centres.shape and np.allclose(moved, centres, atol=TOLERANCE):
-            break
+            return centres
         centres = moved
-    return centres

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.frames import stack
-from quayside.operators.joins import lookup
+from quayside.operators.joins import lookup, many_to_many, narrowed
+from quayside.sizes import measured
 from quayside.workspace import materialize
 
 EDGES_PER_CHUNK = 1_000_000
@@ -91,7 +92,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     around hubs, where it would find the same pairs many times over, it falls back to single edges.
     """
     found = [materialize(edges.where("source != target").select("source", "target", F.lit(1).alias("hops")).distinct())]
-    reach = 1
+    reach, ends = 1, ["source", "target"]
     while True:
         known = stack(found)
         longest = found[-1].where(F.col("hops") == reach).selectExpr("source", "target AS via")
@@ -99,10 +100,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
         stride = _affordable_stride(longest, onward)
         if not stride:
             return known
-        extended = lookup(longest, onward.where(F.col("hops") <= stride), "via").where("source != target")
-        candidates = extended.select("source", "target", (F.col("hops") + reach).alias("hops")).unionByName(known)
-        fewest = candidates.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-        found.append(materialize(fewest.where(F.col("hops") > reach)))
+        extended = many_to_many(longest, onward.where(F.col("hops") <= stride), "via").where("source != target")
+        candidates = measured(extended.groupBy(*ends).agg((F.min("hops") + reach).alias("hops")))
+        found.append(materialize(candidates.join(narrowed(known, candidates.select(*ends)), ends, "left_anti")))
         reach += stride
 
 

@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when a few keys hold most of the rows."""
+"""Joins that stay balanced when a few keys hold most of the rows."""
 
 from __future__ import annotations
 
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from quayside.functions.evaluation import is_one_of
 from quayside.session import shuffle_partitions
 from quayside.sizes import fits_broadcast, measured
+from quayside.workspace import materialize
 
 HOT_KEY_ROWS = 25_000
 MAX_HOT_KEYS = 1_000
 SALTS_PER_TASK = 4
+TILE_ROWS = 1_000
 _SAMPLED_ROWS_OF_HOT_KEY = 25
 
 ORIGIN = "_origin"
@@ -75,18 +77,44 @@ def salted_join(
 
 
 def left_join_few(few: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left-join rows that are probably few to a table, both with one row per key.
+    """Left-join rows that are probably few to a table with one row per key.
 
     Spark can't broadcast the left side of a left join, and would shuffle the whole table. If the keys
     pass the size check, the table is cut down to them first.
     """
     if not fits_broadcast(table):
         few = measured(few)
-        if fits_broadcast(keys := few.select(key)):
-            table = table.join(F.broadcast(keys), key, "left_semi")
+        table = narrowed(table, few.select(key))
     return few.join(table, key, "left")
 
 
+def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare a large ``table`` most of a coming shuffle: only its rows with ``keys``, if those pass the size check."""
+    if fits_broadcast(table) or not fits_broadcast(keys := measured(keys)):
+        return table
+    return table.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which one key may have many rows on both sides. Each side is read twice.
+
+    The pairs of a key that has over ``TILE_ROWS`` squared are cut into tiles, which are spread over all tasks.
+    """
+    counts = [rows.groupBy(key).agg(F.count("*").alias(name)) for rows, name in ((left, "_rows"), (right, "_columns"))]
+    hubs = materialize(counts[0].join(counts[1], key).where(F.col("_rows") > TILE_ROWS**2 / F.col("_columns")))
+    if hubs.isEmpty():
+        return left.join(right, key)
+    tile = [key, "_rows", "_columns"]
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        own_tiles, other_tiles = (F.ceil(F.coalesce(name, F.lit(1)) / TILE_ROWS) for name in (own, other))
+        placed = lookup(rows, hubs, key, "left").withColumn(own, F.pmod(F.xxhash64(*rows.columns), own_tiles))
+        copied = placed.withColumn(other, F.explode(F.sequence(F.lit(0), other_tiles - 1)))
+        return copied.repartition(shuffle_partitions(rows.sparkSession), *tile)
+
+    return tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile).drop(*tile[1:])
+
+
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """The hashes of the most frequent keys. Any other key holds under 1/MAX_HOT_KEYS of the rows, or few."""
     sample = rows.selectExpr(f"{key_hash} AS hash").sample(_SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS, seed=0)

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from quayside.functions.evaluation import is_one_of
 from quayside.sizes import useful_tasks
+from quayside.workspace import materialize
 
 SLICES_PER_TASK = 8
 ROWS_PER_SLICE = 1_000_000
@@ -98,7 +99,7 @@ class SlicedOrder:
         tasks = useful_tasks(like)
         # The groups of a table that would end up in one task anyway are left whole.
         sample = [] if by and tasks == 1 else _sorted_sample(positions, tasks)
-        large = {group for group, drawn in Counter(group for group, _ in sample).items() if drawn > 1}
+        large = {group for group, drawn in Counter(group for group, _ in sample).items() if drawn > 1 or not by}
         self._cuts = list(dict.fromkeys(cut for group, cut in sample if group in large))
         self._is_cut = is_one_of(group_hash, large)
 
@@ -108,8 +109,9 @@ class SlicedOrder:
         ``order`` must identify a row within its group, so fold ties and copies into one row first.
         """
         rows = self._with_slice(rows)
-        for measures in passes:
-            rows = self._add(rows, measures)
+        for number, measures in enumerate(passes):
+            # A pass over slices reads its input twice, which would double the work of each pass before it.
+            rows = self._add(materialize(rows) if number and self._cuts else rows, measures)
         return rows.drop("_slice")
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:

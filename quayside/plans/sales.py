@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.plans.inputs import read_retail
-from quayside.reports import customers, orders, sales
+from quayside.reports import baskets, customers, orders, sales
 from quayside.schemas import ORDER_ITEMS
 from quayside.sources.tables import read_table
 
@@ -55,6 +55,16 @@ def top_products_per_category(spark: SparkSession, data_dir: str, per_category:
     return sales.top_products(read_retail(spark, data_dir), per_category)
 
 
+def products_bought_together(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """Find for each product the ``top`` others that are most often in the same order, for recommendations.
+
+    An order holds a product once if any of its lines has a positive quantity of it; unknown orders and products are
+    left out. Ties go to the lower id. ``confidence`` is the share of the product's orders that hold the companion,
+    and ``lift`` divides that by the companion's share of all orders.
+    """
+    return baskets.companions(read_retail(spark, data_dir), top)
+
+
 def category_buyers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gauge each category's reach: its distinct buyers in each month, and in all months up to it.
 

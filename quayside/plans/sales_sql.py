@@ -89,3 +89,16 @@ SELECT order_id, order_date, (SELECT count(*) FROM order_items i WHERE i.order_i
        status IS NOT DISTINCT FROM 'CANCELLED' AS was_cancelled
 FROM retail_orders o JOIN customers USING (customer_id)
 """
+
+PRODUCT_COMPANIONS = """
+WITH held AS (
+    SELECT DISTINCT order_id, product_id
+    FROM order_items JOIN retail_orders USING (order_id) JOIN products USING (product_id) WHERE quantity > 0),
+counted AS (SELECT *, count(*) OVER (PARTITION BY product_id) AS orders FROM held)
+SELECT a.product_id, b.product_id AS companion_id,
+       row_number() OVER (PARTITION BY a.product_id ORDER BY count(*) DESC, b.product_id)::INT AS companion_rank,
+       count(*) AS orders_together, count(*) / a.orders AS confidence,
+       count(*) / a.orders / (b.orders / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM counted a JOIN counted b ON a.order_id = b.order_id AND a.product_id <> b.product_id
+GROUP BY a.product_id, b.product_id, a.orders, b.orders QUALIFY companion_rank <= 5
+"""

@@ -16,6 +16,7 @@ from quayside.functions.times import epoch_micros, from_epoch_micros
 from quayside.operators.ordered import Measure, SlicedOrder, running_max, running_sum
 from quayside.reports.credits import WAREHOUSE_DAY, daily_credits, with_usage_date
 from quayside.reports.statements import elapsed_seconds, mb_scanned
+from quayside.sizes import measured
 
 
 def daily_load(history: DataFrame, usage: DataFrame) -> DataFrame:
@@ -95,9 +96,10 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
 def _timeline(history: DataFrame, *further: Mapping[str, Measure]) -> DataFrame:
     """One row per warehouse and ``start``, with ``busy_until``: the latest end of all earlier statements."""
     runs = _runs(history.where("total_elapsed_time >= 0"))
-    starts = runs.groupBy("warehouse_name", "start").agg(F.max("end").alias("end"), F.count("*").alias("queries"))
+    by_start = runs.groupBy("warehouse_name", "start")
+    starts = measured(by_start.agg(F.max("end").alias("end"), F.count("*").alias("queries")))
     busy_until = running_max(F.col("end"), include_current=False)
-    return SlicedOrder(runs, ["warehouse_name"], ["start"]).scan(starts, {"busy_until": busy_until}, *further)
+    return SlicedOrder(starts, ["warehouse_name"], ["start"]).scan(starts, {"busy_until": busy_until}, *further)
 
 
 def _runs(history: DataFrame) -> DataFrame:

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from quayside.operators.joins import left_join_few, lookup, with_origin
-from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, rows_of, settings
+from quayside.operators import joins
+from quayside.operators.joins import left_join_few, lookup, many_to_many, with_origin
+from quayside.session import changed_settings
+from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, rows_of
 
 FACTS = 240_000
 
@@ -24,20 +26,20 @@ def dimension(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_the_plain_join(spark, facts, dimension, how):
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         salted, plain = lookup(facts, dimension, "key", how), facts.join(dimension, "key", how)
         assert "_salt" in executed_plan(salted)
         assert rows_of(salted.groupBy(*salted.columns).count()) == rows_of(plain.groupBy(*plain.columns).count())
 
 
 def test_hot_keys_and_copies_are_spread_over_the_tasks(spark, facts, dimension):
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         assert largest_partition_share(facts.join(dimension, "key", "left"), of=FACTS) >= 0.5
         assert largest_partition_share(lookup(facts, dimension, "key", "left"), of=FACTS) < 0.3
 
 
 def test_a_hot_key_stays_spread_through_a_chain_of_lookups(spark, facts, dimension):
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         chained = with_origin(facts)
         for _ in range(4):
             chained = lookup(chained, dimension.select("key"), "key", "left", keys_like=facts)
@@ -46,7 +48,7 @@ def test_a_hot_key_stays_spread_through_a_chain_of_lookups(spark, facts, dimensi
 
 def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, facts, dimension):
     assert "BroadcastHashJoin" in executed_plan(lookup(facts, dimension, "key"))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
         assert "Broadcast" not in executed_plan(lookup(facts, dimension, "key"))
 
 
@@ -54,7 +56,18 @@ def test_a_dimension_is_broadcast_only_within_the_size_limit(spark, facts, dimen
 def test_a_large_table_is_cut_down_to_few_keys_before_a_left_join(spark, wanted, is_cut_down):
     table = spark.range(0, 200_000, 2).selectExpr("id", "id * 2 AS label")
     few = spark.range(200_000).where(f"id < {wanted}")
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         joined = left_join_few(few, table, "id")
         assert ("LeftSemi" in executed_plan(joined)) == is_cut_down
         assert rows_of(joined) == rows_of(few.join(table, "id", "left"))
+
+
+@pytest.mark.parametrize(("arriving", "leaving"), [(200, 200), (1, 4000)])
+def test_the_pairs_of_a_hub_are_all_made_once_and_by_many_tasks(spark, monkeypatch, arriving, leaving):
+    monkeypatch.setattr(joins, "TILE_ROWS", 20)
+    left = spark.range(-5, arriving).selectExpr("least(id, 0) AS key", "id AS source")
+    right = spark.range(-9, leaving).selectExpr("least(id, 0) AS key", "id AS target")
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
+        pairs = many_to_many(left, right, "key")
+        assert largest_partition_share(pairs, of=arriving * leaving + 5) < 0.3
+        assert rows_of(pairs) == rows_of(left.join(right, "key"))

@@ -10,7 +10,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quayside.operators.ordered import SlicedOrder, next_row, number_rows, previous_row, running_max, running_sum
-from tests.support import LIKE_A_LARGE_CLUSTER, frame, largest_partition_share, rows_of, settings
+from quayside.session import changed_settings
+from tests.support import LIKE_A_LARGE_CLUSTER, frame, largest_partition_share, rows_of
 
 SCHEMA = "name string, time timestamp_ntz, id int, amount bigint"
 
@@ -60,6 +61,6 @@ def test_numbers_have_no_gaps_and_ignore_partitioning(spark, partitions):
 @pytest.mark.parametrize("by", [[], ["name"]], ids=["no key", "one hot key"])
 def test_no_task_gets_the_whole_group(spark, by):
     rows = spark.range(50_000).selectExpr("'hot' AS name", "id")
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         scanned = SlicedOrder(rows, by, ["id"]).scan(rows, {"count": running_sum(F.lit(1))})
         assert largest_partition_share(scanned.where("count = id + 1"), of=50_000) < 0.3
