@@ -65,6 +65,11 @@ class Table:
     name: str
     fields: tuple[Field, ...]
 
+    @classmethod
+    def like(cls, name: str, rows: DataFrame) -> Table:
+        """A table with the columns of ``rows`` and no rules."""
+        return cls(name, tuple(Field(*column) for column in rows.dtypes))
+
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
@@ -96,6 +101,10 @@ class Table:
         """The table as other systems deliver it."""
         return replace(self, fields=tuple(field for field in self.fields if not field.computed))
 
+    def of_any_length(self) -> Table:
+        """The table without its length limits, for repairing values that came in unchecked."""
+        return replace(self, fields=tuple(replace(field, max_length=None) for field in self.fields))
+
     def with_defaults(self, rows: DataFrame) -> DataFrame:
         """Add the columns that ``rows`` omits. A column that is present keeps its nulls."""
         omitted = [field for field in self.supplied_fields if field.name not in rows.columns]

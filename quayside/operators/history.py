@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import moment
 from quayside.operators.frames import latest_per_key, stack
-from quayside.operators.joins import left_join_few, lookup
+from quayside.operators.joins import left_join_few, lookup, narrowed
 from quayside.operators.ordered import SlicedOrder, next_row, previous_row, running_max, running_sum
 from quayside.sizes import measured
 
@@ -82,7 +82,10 @@ class History:
         Each keyword gives a struct column with the row under the changes that satisfy its condition,
         null if the key is then absent. ``last_changed_at`` is the time of the key's last change.
         """
-        decided = self.changes.groupBy(self.key).agg(
+        changes = self.changes
+        if touched is not None:
+            changes = narrowed(changes, changes.where(touched).select(self.key).distinct())
+        decided = changes.groupBy(self.key).agg(
             F.bool_or(F.lit(True) if touched is None else touched).alias("touched"),
             F.max("changed_at").alias("last_changed_at"),
             *[self._decision(condition).alias(name) for name, condition in counted.items()],
@@ -97,7 +100,8 @@ class History:
 
     def net_changes(self, old: Column, new: Column) -> DataFrame:
         """The rows that differ between two states, each given as a condition on the changes it counts."""
-        return as_changes(self.states(touched=old != new, before=old, after=new))
+        counted = replace(self, changes=self.changes.where(old | new))
+        return as_changes(counted.states(touched=(old & ~new) | (new & ~old), before=old, after=new))
 
     def versions(self) -> DataFrame:
         """Every version of every row, with ``version_no``, ``valid_from``, ``valid_to`` and ``is_current``."""
@@ -151,9 +155,10 @@ class History:
         decision = F.struct(change_rank().alias("rank"), F.when(is_insert(), F.struct(column)).alias("row"))
         unranked = F.lit(None).cast("struct<commit_version: bigint, is_insert: boolean, change_id: bigint>")
         original = F.struct(unranked.alias("rank"), F.struct(column).alias("row"))
-        daily = self.changes.groupBy(self.key, day).agg(F.max(decision).alias("decision"))
+        counted = self.until(datetime.combine(last_day, datetime.max.time())).changes
+        daily = counted.groupBy(self.key, day).agg(F.max(decision).alias("decision"))
         originals = self.snapshot.select(self.key, original.alias("decision"))
-        steps = stack([originals, daily.where(F.col("day") <= last_day)])
+        steps = stack([originals, daily])
         by_key = Window.partitionBy(self.key).orderBy("day")
         moves = (
             steps.withColumn("arrived", F.max("decision").over(by_key)["row"])

@@ -41,7 +41,8 @@ class Replica:
         """Apply inserts, updates and deletes."""
         self._rows.upsert(tx, changes.select(*self.table.columns, *_DECIDING_CHANGE))
 
-    def read(self, tables: Snapshot) -> DataFrame:
-        """The rows now present, with ``last_version``; that is null for rows that never changed."""
-        present = self._rows.read(tables).where(F.isnull("change_action") | is_insert())
+    def read(self, tables: Snapshot, keys: DataFrame | None = None) -> DataFrame:
+        """The rows now present, or those among distinct ``keys``. ``last_version`` is null if a row never changed."""
+        rows = self._rows.read(tables) if keys is None else self._rows.read_keys(tables, keys)
+        present = rows.where(F.isnull("change_action") | is_insert())
         return present.select(*self.table.columns, F.col("commit_version").alias("last_version"))

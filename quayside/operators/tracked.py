@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -11,20 +11,26 @@ from pyspark.sql import functions as F
 
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import Table
-from quayside.functions.times import moment, moment_sql, utc_now
-from quayside.operators.history import History, as_changes
+from quayside.functions.times import moment, moment_sql
+from quayside.operators import capture
+from quayside.operators.frames import latest_per_key
+from quayside.operators.history import History, change_rank
 from quayside.operators.ordered import number_rows
-from quayside.operators.writes import append_numbered, conform, greatest_id, updated
-from quayside.schemas import change_feed_of
+from quayside.operators.writes import conform, greatest_id, insert_rows, update_rows, updated
 from quayside.workspace import materialize
 
 
+class ExpiredHistory(LookupError):
+    """The changes that a read needs lie before the table's retention horizon."""
+
+
 @dataclass(frozen=True)
 class TrackedTable:
-    """A table stored as ``<name>_snapshot`` and the feed ``<name>_feed``.
+    """A table with one row per key, stored as ``<name>_snapshot`` and the feed ``<name>_feed``.
 
-    A write appends its changes to the feed under one ``commit_version``, so it costs what it changes,
-    and the table and its feed can never disagree.
+    A write appends its changes to the feed under one ``commit_version``, so it costs what it changes.
+    A table that was an ordinary one before :meth:`track` also keeps its present rows under its own name,
+    and may go on taking ordinary writes. Either way the table and its feed can never disagree.
     """
 
     table: Table
@@ -33,53 +39,100 @@ class TrackedTable:
     def _snapshot(self) -> str:
         return f"{self.table.name}_snapshot"
 
+    @property
+    def _horizon_mark(self) -> str:
+        return f"retention horizon of {self.table.name.lower()}"
+
     @property
     def feed(self) -> Table:
         """The declaration of the table's change feed."""
-        return change_feed_of(self.table, f"{self.table.name}_feed")
+        return capture.feed_of(self.table)
+
+    def exists(self, tables: Snapshot) -> bool:
+        """Whether the table is tracked."""
+        return tables.has(self._snapshot) and capture.is_captured(tables, self.table)
 
     def start(self, tx: Transaction, snapshot_location: str, changes_location: str | None = None) -> None:
-        """Start from Parquet data and any changes made to it so far, unless started. Neither is altered."""
-        if tx.has(self._snapshot):
+        """Start from Parquet data and any changes made to it so far, unless started. Neither is altered.
+
+        An ordinary table of this name is tracked as it stands instead.
+        """
+        if self.exists(tx):
+            return
+        if tx.has(self.table.name):
+            if changes_location:
+                raise ValueError(f"{self.table.name} is already stored, so it can't take on another table's changes")
+            self.track(tx)
             return
         tx.link(self._snapshot, snapshot_location, self.table.schema)
         if changes_location:
             tx.link(self.feed.name, changes_location, self.feed.schema)
         else:
-            tx.create(self.feed.name, self.feed.schema)
-
-    def history(self, tables: Snapshot) -> History:
-        """The table's snapshot and changes."""
+            capture.start_feed(tx, self.table)
+
+    def track(self, tx: Transaction, source: str | None = None) -> None:
+        """Start from the stored table of this name, or from another ``source``, unless started. No row is copied."""
+        if not self.exists(tx):
+            tx.clone(self._snapshot, source or self.table.name)
+            capture.start_feed(tx, self.table)
+
+    def history(self, tables: Snapshot, needed_from: datetime | None = None) -> History:
+        """The table's snapshot and changes. ``needed_from`` is the earliest time whose state will be asked for."""
+        if needed_from and needed_from < (horizon := self.horizon(tables)[0]):
+            raise ExpiredHistory(f"{self.table.name} can be read only from {horizon} on")
         return History(tables.read(self._snapshot), tables.read(self.feed.name), self.table.key)
 
     def read(self, tables: Snapshot, at: datetime | None = None) -> DataFrame:
         """The table as it is, or as it was at a commit time."""
-        history = self.history(tables)
-        return (history.until(at) if at else history).state()
+        if at:
+            return self.history(tables, at).until(at).state()
+        return tables.read(self.table.name) if tables.has(self.table.name) else self.history(tables).state()
 
-    def last_commit(self, tables: Snapshot) -> tuple[int, datetime]:
-        """The greatest ``commit_version`` and ``changed_at`` so far."""
-        version, time = tables.read(self.feed.name).agg(F.max("commit_version"), F.max("changed_at")).first()
-        return version or 0, time or datetime.min
+    def last_commit(self, tables: Snapshot) -> capture.Commit:
+        """The greatest version, time and change id so far."""
+        return capture.last_commit(tables, self.table)
+
+    def horizon(self, tables: Snapshot) -> tuple[datetime, int]:
+        """The earliest time, and the earliest version, whose state can still be read."""
+        time, version = tables.marks.get(self._horizon_mark) or (datetime.min.isoformat(), 0)
+        return datetime.fromisoformat(time), version
 
     def insert(self, tx: Transaction, rows: DataFrame, order: Sequence[str]) -> None:
         """Insert rows under new ids that follow ``order``. The id of a deleted row is never reused."""
+        if tx.has(self.table.name):
+            insert_rows(tx, self.table, rows, order)
+            return
         history = self.history(tx)
         last_id = greatest_id(self.table, history.snapshot, history.changes)
         complete = materialize(conform(self.table.with_defaults(rows), self.table, numbered=False))
-        numbered = number_rows(complete, self.table.key, order, after=last_id or 0)
-        self._commit(tx, numbered.select(self._no_row().alias("before"), self._row().alias("after")))
+        capture.record_inserts(tx, self.table, number_rows(complete, self.table.key, order, after=last_id or 0))
 
     def update(self, tx: Transaction, where: Column, assignments: Mapping[str, Column]) -> None:
         """Update the matching rows. Those that keep their values leave no change."""
-        matching = self.read(tx).where(where).withColumn("before", self._row())
-        self._commit(tx, updated(matching, self.table, F.lit(True), assignments).withColumn("after", self._row()))
+        if tx.has(self.table.name):
+            update_rows(tx, self.table, where, assignments)
+            return
+        row = F.struct(*self.table.columns)
+        matching = self.read(tx).where(where).withColumn("before", row)
+        self._commit(tx, updated(matching, self.table, F.lit(True), assignments).withColumn("after", row))
 
     def overwrite(self, tx: Transaction, rows: DataFrame) -> None:
         """Make the table equal ``rows``, one per key, recording only the difference."""
-        old = self.read(tx).select(self.table.key, self._row().alias("before"))
-        new = rows.select(self.table.key, self._row().alias("after"))
-        self._commit(tx, old.join(new, self.table.key, "full"))
+        self._commit(tx, capture.paired(self.table, self.read(tx), rows))
+
+    def compact(self, tx: Transaction, horizon: datetime) -> None:
+        """Expire the versions that were superseded by ``horizon``, and refuse earlier reads from now on.
+
+        Each key keeps its latest change up to the horizon, even a deletion, so that a late change can't bring
+        its row back. Repeated changes are kept once. The horizon never moves back.
+        """
+        history, key, horizon = self.history(tx), self.table.key, max(horizon, self.horizon(tx)[0])
+        capture.note_last_commit(tx, self.table, self.last_commit(tx))
+        deciding = materialize(latest_per_key(history.until(horizon).changes, [key], change_rank()))
+        recent = history.changes.where(F.col("changed_at") > moment(horizon)).distinct()
+        tx.replace(self.feed.name, deciding.unionByName(recent))
+        tx.replace(self._snapshot, history.snapshot.join(deciding, key, "left_anti"))
+        tx.marks[self._horizon_mark] = [horizon.isoformat(), deciding.agg(F.max("commit_version")).first()[0] or 0]
 
     def undo(self, tx: Transaction, start: datetime, end: datetime) -> DataFrame:
         """Take back the changes made from ``start`` until just before ``end``, as a new commit.
@@ -88,7 +141,7 @@ class TrackedTable:
         it didn't exist before, or CONFLICT if it has changed again since and is left alone.
         """
         changed_at = F.col("changed_at")
-        affected = self.history(tx).states(
+        affected = self.history(tx, start - timedelta.resolution).states(
             touched=(changed_at >= moment(start)) & (changed_at < moment(end)),
             earlier=changed_at < moment(start),
             before=F.lit(True),
@@ -102,23 +155,29 @@ class TrackedTable:
 
     def clone(self, tx: Transaction, name: str, at: datetime | None = None) -> TrackedTable:
         """A table that starts as this one is, or was, and then goes its own way. No row is copied."""
-        clone = TrackedTable(self.table.renamed(name))
+        clone, (horizon, version) = TrackedTable(self.table.renamed(name)), self.horizon(tx)
+        if at and at < horizon:
+            raise ExpiredHistory(f"{self.table.name} can be cloned only from {horizon} on")
         tx.clone(clone._snapshot, self._snapshot)
         tx.clone(clone.feed.name, self.feed.name, where=f"changed_at <= {moment_sql(at)}" if at else "true")
+        capture.note_last_commit(tx, clone.table, self.last_commit(tx))
+        tx.marks[clone._horizon_mark] = [horizon.isoformat(), version]
         return clone
 
-    def _commit(self, tx: Transaction, pairs: DataFrame) -> None:
-        version, time = self.last_commit(tx)
-        now = moment(max(utc_now(), time + timedelta(microseconds=1)))
-        stamps = {"commit_version": F.lit(version + 1).cast("bigint"), "changed_at": now, "published_at": now}
-        changes = materialize(as_changes(pairs)).withColumns(stamps)
-        append_numbered(tx, self.feed, changes, [self.table.key, "change_action"])
+    def beside_clone(self, tables: Snapshot, clone: TrackedTable, *columns: str) -> DataFrame:
+        """Each key's ``columns`` as a ``source`` and a ``clone`` struct, null where absent.
 
-    def _row(self) -> Column:
-        return F.struct(*self.table.columns)
+        The snapshot is read once for both, so neither table may have been compacted since the cloning.
+        """
+        history, in_clone = self.history(tables).only(*columns), F.col("in_clone")
+        of_source = history.changes.withColumn("in_clone", F.lit(False))
+        of_clone = clone.history(tables).changes.withColumn("in_clone", F.lit(True))
+        return replace(history, changes=of_source.unionByName(of_clone)).states(source=~in_clone, clone=in_clone)
 
-    def _no_row(self) -> Column:
-        return F.lit(None).cast(f"struct<{self.table.schema}>")
+    def _commit(self, tx: Transaction, pairs: DataFrame) -> None:
+        capture.record_changes(tx, self.table, pairs)
+        if tx.has(self.table.name):
+            tx.replace(self.table.name, self.history(tx).state())
 
 
 @dataclass(frozen=True)
@@ -137,10 +196,19 @@ class ChangeStream:
         if self._position not in tx.marks:
             self._move_to_end(tx)
 
+    def has_pending(self, tables: Snapshot) -> bool:
+        """Whether anything was committed since the position. This reads no rows."""
+        return self.source.last_commit(tables).version > tables.marks[self._position]
+
     def pending(self, tables: Snapshot) -> DataFrame:
         """The net changes since the position. Looking at them doesn't consume them."""
-        consumed = F.col("commit_version") <= tables.marks[self._position]
-        return self.source.history(tables).net_changes(old=consumed, new=F.lit(True))
+        return self.source.history(tables).net_changes(old=self._consumed(tables), new=F.lit(True))
+
+    def consume_commits(self, tx: Transaction) -> DataFrame:
+        """Like :meth:`consume`, but gives every feed row since the position instead of their net effect."""
+        changes = tx.read(self.source.feed.name).where(~self._consumed(tx))
+        self._move_to_end(tx)
+        return changes
 
     def consume(self, tx: Transaction) -> DataFrame:
         """The pending changes. The position moves past them if, and only if, ``tx`` is published."""
@@ -148,5 +216,10 @@ class ChangeStream:
         self._move_to_end(tx)
         return changes
 
+    def _consumed(self, tables: Snapshot) -> Column:
+        if tables.marks[self._position] < self.source.horizon(tables)[1]:
+            raise ExpiredHistory(f"Changes that stream {self.name} hasn't consumed have been compacted away")
+        return F.col("commit_version") <= tables.marks[self._position]
+
     def _move_to_end(self, tx: Transaction) -> None:
-        tx.marks[self._position] = self.source.last_commit(tx)[0]
+        tx.marks[self._position] = self.source.last_commit(tx).version

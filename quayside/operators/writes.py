@@ -1,4 +1,4 @@
-"""Insert, update and merge under a table's declaration."""
+"""Insert, update and merge under a table's declaration. If the table is tracked, each write also extends its feed."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from quayside.database import Snapshot, Transaction
 from quayside.declarations import BAD_VALUE, Check, Table, first_error
+from quayside.functions.text import named
+from quayside.operators.capture import feed_of, is_captured, paired, record_changes, record_inserts
 from quayside.operators.frames import stack
 from quayside.operators.ordered import number_rows
 from quayside.sources.literals import literal_rows
@@ -25,20 +27,29 @@ def refused_table(table: Table) -> str:
 def store_checked(tx: Transaction, table: Table, rows: DataFrame) -> None:
     """Create or replace the table. A row that breaks a declared rule is refused whole."""
     checked = table.with_computed(rows).select(*table.columns, first_error(table.checks()).alias("error"))
-    tx.replace(table.name, checked.where("error IS NULL").drop("error"))
+    replace_rows(tx, table, checked.where("error IS NULL"))
     tx.replace(refused_table(table), checked.where("error IS NOT NULL").select(*table.columns, "error.*"))
 
 
+def replace_rows(tx: Transaction, table: Table, rows: DataFrame) -> None:
+    """Create or replace the table, without checking the rows."""
+    before = tx.read(table.name) if is_captured(tx, table) else None
+    stored = tx.replace(table.name, rows.select(*map(named, table.columns)))
+    if before is not None:
+        record_changes(tx, table, paired(table, before, stored.result()))
+
+
 def last_id(tables: Snapshot, table: Table) -> int:
-    """The greatest id that the table holds, has refused or has reserved; 0 if there is none."""
-    stored = [tables.read(name) for name in (table.name, refused_table(table)) if tables.has(name)]
+    """The greatest id that the table holds, has held, has refused or has reserved; 0 if there is none."""
+    stored = [tables.read(name) for name in (table.name, feed_of(table).name, refused_table(table)) if tables.has(name)]
     known = [greatest_id(table, *stored), tables.marks.get(_reservation(table))]
     return max((number for number in known if number is not None), default=0)
 
 
 def reserve_ids(tx: Transaction, table: Table, *sources: DataFrame) -> None:
     """Never issue an id that occurs in ``sources``. Other tables may still refer to a row that is gone."""
-    tx.marks[_reservation(table)] = greatest_id(table, *sources)
+    known = [greatest_id(table, *sources), tx.marks.get(_reservation(table))]
+    tx.marks[_reservation(table)] = max((number for number in known if number is not None), default=None)
 
 
 def greatest_id(table: Table, *sources: DataFrame) -> int | None:
@@ -57,7 +68,17 @@ def append_numbered(tx: Transaction, table: Table, rows: DataFrame, order: Seque
     Those columns are read several times: materialize ``rows`` first if they are costly or may vary.
     """
     numbered = number_rows(rows, table.key, order, after=last_id(tx, table))
-    return tx.append(table.name, numbered.select(*table.columns))
+    return _append(tx, table, numbered)
+
+
+def _append(tx: Transaction, table: Table, rows: DataFrame) -> Future[DataFrame]:
+    if not is_captured(tx, table):
+        return tx.append(table.name, rows.select(*table.columns))
+    if not tx.has(table.name):
+        raise ValueError(f"{table.name} is stored as its changes only; insert through its TrackedTable")
+    stored = tx.append(table.name, rows.select(*table.columns))
+    record_inserts(tx, table, stored.result())
+    return stored
 
 
 def insert_rows(tx: Transaction, table: Table, rows: DataFrame, order: Sequence[str]) -> Future[DataFrame]:
@@ -78,7 +99,7 @@ def insert_values(tx: Transaction, table: Table, *rows: Mapping[str, Any]) -> ra
     ids = range(first_id, first_id + len(rows))
     schema = ", ".join(f"{field.name} {field.type}" for field in (table[table.key], *given))
     literals = literal_rows(tx.spark, [{table.key: number, **row} for number, row in zip(ids, rows)], schema)
-    tx.append(table.name, conform(table.with_defaults(literals), table).select(*table.columns))
+    _append(tx, table, conform(table.with_defaults(literals), table))
     return ids
 
 
@@ -124,7 +145,16 @@ def updated(rows: DataFrame, table: Table, where: Column, assignments: Mapping[s
 
 def update_rows(tx: Transaction, table: Table, where: Column, assignments: Mapping[str, Column]) -> None:
     """Update the stored table in one pass without a shuffle, keeping computed columns in step."""
-    tx.replace(table.name, updated(tx.read(table.name), table, where, assignments).select(*table.columns))
+    rows = tx.read(table.name)
+    if is_captured(tx, table):
+        # Stored once, so that the table and its feed agree even if an assignment is random or reads the clock.
+        row = F.struct(*table.columns)
+        rows = updated(rows.withColumn("before", row), table, where, assignments)
+        rows = materialize(rows.withColumn("before", F.nullif("before", row)))
+        record_changes(tx, table, rows.where("before IS NOT NULL").withColumn("after", row))
+    else:
+        rows = updated(rows, table, where, assignments)
+    tx.replace(table.name, rows.select(*table.columns))
 
 
 def merge_rows(tx: Transaction, table: Table, source: DataFrame) -> DataFrame:
@@ -132,11 +162,10 @@ def merge_rows(tx: Transaction, table: Table, source: DataFrame) -> DataFrame:
 
     Returns the merged rows with ``merge_action``: INSERTED, UPDATED or UNCHANGED.
     """
-    old = tx.read(table.name).select(table.key, F.struct(*table.columns).alias("old"))
-    new = source.select(table.key, F.struct(*table.columns).alias("new"))
-    action = (
-        F.when(F.isnull("old"), "INSERTED").when(F.col("old") != F.col("new"), "UPDATED").otherwise("UNCHANGED")
-    )
-    pairs = old.join(new, table.key, "full").withColumn("merged", F.coalesce("new", "old"))
-    tx.replace(table.name, pairs.select("merged.*"))
-    return pairs.select("merged.*", action.alias("merge_action"))
+    before, after = F.col("before"), F.col("after")
+    pairs = paired(table, tx.read(table.name), source).withColumn("after", F.coalesce(after, before))
+    tx.replace(table.name, pairs.select("after.*"))
+    if is_captured(tx, table):
+        record_changes(tx, table, pairs)
+    action = F.when(before.isNull(), "INSERTED").when(before != after, "UPDATED").otherwise("UNCHANGED")
+    return pairs.select("after.*", action.alias("merge_action"))

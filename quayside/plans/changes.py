@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from quayside.database import Database
 from quayside.functions.text import tidy_email
-from quayside.functions.times import moment
+from quayside.functions.times import moment, utc_now
 from quayside.ingest.retail import NEW_CUSTOMERS
-from quayside.operators.history import is_insert
+from quayside.operators.frames import stack
+from quayside.operators.history import INSERT, is_insert
 from quayside.operators.loading import FILE_ORDER, accept_files
 from quayside.operators.replica import Replica
 from quayside.operators.tracked import ChangeStream, TrackedTable
-from quayside.operators.writes import update_rows
 from quayside.plans.inputs import customer_history, order_history, restore_stage
 from quayside.reports.orders import status_transitions
 from quayside.schemas import CUSTOMER_CHANGES, CUSTOMERS, ORDER_CHANGES, ORDERS
-from quayside.sources.tables import database_with, read_table, table_location
+from quayside.sources.tables import read_table, table_location
 
 
 def _tracked_orders(spark: SparkSession, data_dir: str, database: str | None) -> tuple[Database, TrackedTable]:
@@ -43,16 +43,20 @@ def orders_update_look_back(
 ) -> DataFrame:
     """Cancel the orders that are still PLACED and dated before ``stale_before``, and show the effect.
 
-    One row per order, matched or not. ``status_before`` is read from the table as it was a moment before the
-    update was published.
+    One row per order, matched or not. Only the changed orders are written, and ``status_before`` is read from the
+    table's history as of a moment before the update.
     """
-    db = database_with(spark, database, data_dir, ORDERS)
+    db, orders = Database(spark, database), TrackedTable(ORDERS)
     is_stale = (F.col("status") == "PLACED") & (F.col("order_date") < stale_before)
     with db.transaction() as tx:
-        update_rows(tx, ORDERS, is_stale, {"status": F.lit("CANCELLED")})
-    just_before = db.snapshot().committed_at - timedelta(microseconds=1)
-    before = db.read(ORDERS.name, at=just_before).selectExpr("order_id", "status AS status_before")
-    return db.read(ORDERS.name).withColumnRenamed("status", "status_now").join(before, "order_id")
+        orders.start(tx, table_location(data_dir, ORDERS.name))
+        just_before = max(utc_now(), orders.last_commit(tx).changed_at)
+        orders.update(tx, is_stale, {"status": F.lit("CANCELLED")})
+    history = orders.history(db.snapshot(), just_before)
+    states = history.states(now=F.lit(True), before=F.col("changed_at") <= moment(just_before)).where("now IS NOT NULL")
+    return states.selectExpr(
+        "order_id", "now.customer_id", "now.order_date", "now.status AS status_now", "before.status AS status_before"
+    )
 
 
 def orders_as_of(
@@ -78,13 +82,31 @@ def orders_clone_diverge(
     with db.transaction() as tx:
         clone = source.clone(tx, "orders_clone", at=cloned_at)
         clone.update(tx, F.col("status") == "CANCELLED", {"status": F.lit("REFUNDED")})
+    both = source.beside_clone(db.snapshot(), clone, "status").selectExpr(
+        "order_id",
+        "source IS NOT NULL AS in_source",
+        "clone IS NOT NULL AS in_clone",
+        "source.status AS source_status",
+        "clone.status AS clone_status",
+    )
+    return both.where("in_source OR in_clone")
+
 
-    def statuses(table: TrackedTable, side: str) -> DataFrame:
-        rows = table.history(db.snapshot()).only("status").state()
-        return rows.selectExpr("order_id", f"true AS in_{side}", f"status AS {side}_status")
+def order_history_compact(
+    spark: SparkSession, data_dir: str, database: str | None = None, horizon: datetime = datetime(2025, 3, 1)
+) -> DataFrame:
+    """Shrink the stored history of the orders by expiring the versions that were superseded by ``horizon``.
 
-    both = statuses(source, "source").join(statuses(clone, "clone"), "order_id", "full").fillna(False)
-    return both.select("order_id", "in_source", "in_clone", "source_status", "clone_status")
+    Every state from the horizon on stays readable, and earlier ones are refused. Returns what is kept: each later
+    change once, and each order's last version up to the horizon. A row of the snapshot shows as an INSERT without
+    an id, a version or a time.
+    """
+    db, orders = _tracked_orders(spark, data_dir, database)
+    with db.transaction() as tx:
+        orders.compact(tx, horizon)
+    history = orders.history(db.snapshot())
+    kept = stack([history.changes, history.snapshot.withColumn("change_action", F.lit(INSERT))])
+    return kept.select("order_id", "change_id", *ORDERS.columns[1:], "change_action", "commit_version", "changed_at")
 
 
 def orders_undo_window(
@@ -109,13 +131,13 @@ def orders_undo_window(
 def customers_update_feed(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Lower-case and trim the customers' emails, and return what a change stream then has pending.
 
-    Each email that differs gives a DELETE of the old row and an INSERT of the new one. Reading them leaves them
-    pending.
+    Each email that differs, however long, gives a DELETE of the old row and an INSERT of the new one. Reading them
+    leaves them pending.
     """
     db, email = Database(spark, database), F.col("email")
     stream = _open_customer_stream(db, data_dir, "email_updates")
     with db.transaction() as tx:
-        stream.source.update(tx, email != tidy_email(email), {"email": tidy_email(email)})
+        TrackedTable(CUSTOMERS.of_any_length()).update(tx, email != tidy_email(email), {"email": tidy_email(email)})
     return stream.pending(db.snapshot())
 
 

@@ -124,3 +124,11 @@ SELECT * FROM (
     FROM replayed r WHERE change_id IS NOT NULL)
 WHERE problem IS NOT NULL
 """
+
+COMPACTED_ORDER_HISTORY = """
+SELECT order_id, change_id, customer_id, order_date, status, change_action, commit_version, changed_at
+FROM (SELECT DISTINCT * FROM order_changes UNION ALL BY NAME SELECT *, 'INSERT' AS change_action FROM retail_orders)
+QUALIFY changed_at > '2025-03-01' OR 1 = row_number() OVER (
+    PARTITION BY order_id, coalesce(changed_at > '2025-03-01', false)
+    ORDER BY commit_version DESC NULLS LAST, change_action = 'INSERT' DESC, change_id DESC)
+"""

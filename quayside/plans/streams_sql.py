@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from quayside.plans.operations_sql import READINGS
-from quayside.plans.shared_sql import customer_status, order_state
+from quayside.plans.shared_sql import LINES, customer_status, order_state
+from quayside.plans.tables_sql import CUSTOMERS_INSERT
 
 LOGGED_CHANGES = """
 SELECT customer_id, first_name, last_name, email, change_action AS change_type FROM customer_changes
@@ -38,3 +39,23 @@ SELECT warehouse_name, usage_month, count(*) AS readings, max(used_at) AS last_u
        CASE WHEN credits_used >= 5 THEN 'SUSPEND' WHEN credits_used >= 3.75 THEN 'NOTIFY' ELSE 'OK' END AS quota_state
 FROM {READINGS} GROUP BY warehouse_name, usage_month
 """
+
+LOGGED_CUSTOMER_WRITES = f"""
+WITH inserted AS ({CUSTOMERS_INSERT}),
+everyone AS (SELECT *, trim(email, ' ') AS trimmed FROM (FROM customers UNION ALL BY NAME FROM inserted)),
+logged (write_no, customer_id, logged_email, change_type) AS (
+    SELECT 1, customer_id, email, 'INSERT' FROM inserted
+    UNION ALL
+    SELECT 2, customer_id, unnest([email, trimmed]), unnest(['DELETE', 'INSERT']) FROM everyone WHERE email <> trimmed
+    UNION ALL
+    SELECT 3, customer_id, unnest([trimmed, NULL]), unnest(['DELETE', 'INSERT']) FROM everyone WHERE '@' NOT IN email)
+SELECT write_no, customer_id, first_name, last_name, logged_email AS email, change_type,
+       if(write_no = 3, 2, 1) AS run_no
+FROM logged JOIN everyone USING (customer_id)
+"""
+
+REVENUE_BY_MONTH_AND_STATUS = f"""
+SELECT date_trunc('month', order_date)::DATE AS order_month, status, count(DISTINCT order_id) AS num_orders,
+       coalesce(sum(line_total), 0)::DECIMAL(20,2) AS revenue
+FROM {order_state()} LEFT JOIN {LINES} USING (order_id) GROUP BY ALL
+"""

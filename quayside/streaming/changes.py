@@ -16,21 +16,25 @@ from quayside.operators.audit import log_validation
 from quayside.operators.history import DELETE, is_insert, is_late
 from quayside.operators.joins import lookup
 from quayside.operators.replica import Replica
+from quayside.operators.tracked import ChangeStream, TrackedTable
 from quayside.operators.upsert import KeyedTable, take_once
 from quayside.operators.validation import Validator
 from quayside.schemas import CUSTOMERS, VALIDATION_RULES
-from quayside.streaming.tasks import Feed, Task, totals_task
+from quayside.streaming.tasks import Feed, PollingTask, Task, totals_task
 
 CHANGE_LOG = "customers_change_log"
 CLEAN_CUSTOMERS = "customer_changes_clean"
 QUARANTINED_CUSTOMERS = "customer_changes_quarantine"
 
+_LOGGED_FILES = "customers_change_log_files"
 _CHANGE_LOG_SCHEMA = (
     "customer_id bigint, first_name string, last_name string, email string, "
-    "change_type string, processed_at timestamp_ntz, run_no int, feed_file string"
+    "change_type string, processed_at timestamp_ntz, run_no int, commit_version bigint"
 )
 _COUNTS = ("inserts", "updates", "deletes", "feed_rows", "late_rows")
 
+CUSTOMER_WRITES = ChangeStream("customer_writes", TrackedTable(CUSTOMERS))
+
 HOURLY_CHANGES = KeyedTable(
     "hourly_changes",
     ("window_start",),
@@ -44,27 +48,51 @@ def change_log_task(db: Database, feed: Feed, run_no: int = 1) -> Task:
         tx.create_if_missing(CHANGE_LOG, _CHANGE_LOG_SCHEMA)
 
     def log(tx: Transaction, batch: DataFrame) -> None:
-        entries = batch.select(
-            "customer_id",
-            "first_name",
-            "last_name",
-            "email",
-            F.col("change_action").alias("change_type"),
-            moment(utc_now()).alias("processed_at"),
-            F.lit(run_no).alias("run_no"),
-            "feed_file",
-        )
-        tx.append(CHANGE_LOG, entries)
+        _log_changes(tx, batch, run_no)
+        tx.append(_LOGGED_FILES, batch.select("feed_file").distinct())
 
     return Task(db, CHANGE_LOG, _with_feed_file(feed.stream()), log)
 
 
+def capture_log_task(db: Database, run_no: int = 1) -> Task:
+    """Append each change that is written to the database's own customers to the change log, labelled with ``run_no``.
+
+    The table is tracked from when the task is first made, so the rows that it has then are never logged.
+    """
+    with db.transaction() as tx:
+        tx.create_if_missing(CHANGE_LOG, _CHANGE_LOG_SCHEMA)
+        CUSTOMER_WRITES.source.track(tx)
+        CUSTOMER_WRITES.open(tx)
+
+    def log(tx: Transaction) -> None:
+        if CUSTOMER_WRITES.has_pending(tx):
+            _log_changes(tx, CUSTOMER_WRITES.consume_commits(tx), run_no)
+
+    return PollingTask(db, CUSTOMER_WRITES.name, log)
+
+
+def _log_changes(tx: Transaction, changes: DataFrame, run_no: int) -> None:
+    entries = changes.select(
+        "customer_id",
+        "first_name",
+        "last_name",
+        "email",
+        F.col("change_action").alias("change_type"),
+        moment(utc_now()).alias("processed_at"),
+        F.lit(run_no).alias("run_no"),
+        "commit_version",
+    )
+    tx.append(CHANGE_LOG, entries)
+
+
 def unlogged_changes(tables: Snapshot, feed: Feed) -> DataFrame:
-    """The changes that await the change log task. Looking at them doesn't consume them."""
-    if not tables.has(CHANGE_LOG):
-        return feed.delivered()
-    logged_files = tables.read(CHANGE_LOG).select("feed_file").distinct()
-    return lookup(_with_feed_file(feed.delivered()), logged_files, "feed_file", "left_anti").drop("feed_file")
+    """The changes that await :func:`change_log_task`. Looking at them consumes none, and opens no logged file."""
+    delivered = feed.delivered()
+    if not tables.has(_LOGGED_FILES):
+        return delivered
+    listed = _with_feed_file(tables.spark.read.format("binaryFile").load(feed.url))
+    waiting = listed.join(tables.read(_LOGGED_FILES), "feed_file", "left_anti").select("feed_file").collect()
+    return delivered.where(F.col("_metadata.file_path").isin([row["feed_file"] for row in waiting]))
 
 
 def _with_feed_file(rows: DataFrame) -> DataFrame:
@@ -81,14 +109,14 @@ def validation_task(db: Database, feed: Feed) -> Task:
             tx.create_if_missing(table, f"change_id bigint, {CUSTOMERS.schema}, validation_status string")
 
     def route(tx: Transaction, batch: DataFrame) -> None:
-        fresh = take_once(tx, "customer_changes_received", batch, "change_id")
+        fresh = take_once(tx, "customer_changes_received", batch, "change_id", "changed_at").drop("changed_at")
         if not fresh.isEmpty():
             validated = Validator(CUSTOMERS.name, CUSTOMERS.columns, tx.read(VALIDATION_RULES.name)).validate(fresh)
             tx.append(CLEAN_CUSTOMERS, validated.clean)
             tx.append(QUARANTINED_CUSTOMERS, validated.rejected)
             log_validation(tx, CUSTOMERS.name, validated)
 
-    new_rows = feed.stream().where(is_insert()).select("change_id", *CUSTOMERS.columns)
+    new_rows = feed.stream().where(is_insert()).select("change_id", *CUSTOMERS.columns, "changed_at")
     return Task(db, "customer_validation", new_rows, route)
 
 
@@ -112,4 +140,4 @@ def change_rate_task(db: Database, feed: Feed) -> Task:
         start_of_hour(F.col("changed_at")).alias("window_start"),
         *[flag.cast("bigint").alias(name) for name, flag in zip(_COUNTS, flags)],
     )
-    return totals_task(db, HOURLY_CHANGES, tallies, "change_id")
+    return totals_task(db, HOURLY_CHANGES, tallies, "change_id", "window_start")

@@ -31,7 +31,7 @@ def usage_task(db: Database, feed: Feed) -> Task:
         F.col("used_at").alias("last_used_at"),
         F.col("credits").cast(TOTAL).alias("credits_used"),
     )
-    return totals_task(db, MONTHLY_USAGE, tallies, "usage_id")
+    return totals_task(db, MONTHLY_USAGE, tallies, "usage_id", "last_used_at")
 
 
 def quota_states(tables: Snapshot, quota: Quota = MONTHLY_QUOTA) -> DataFrame:

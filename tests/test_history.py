@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.times import moment
 from quayside.operators.history import History
-from tests.support import frame, in_order, rows_of, settings
+from quayside.session import changed_settings
+from tests.support import frame, in_order, rows_of
 
 DAYS = [datetime(2025, 1, 1) + timedelta(days=number) for number in range(5)]
 FEED = (
@@ -52,7 +53,7 @@ few_examples = hypothesis_settings(max_examples=10, deadline=None, database=None
 
 @pytest.fixture(scope="module", autouse=True)
 def sliced_like_long_histories(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}):
         yield
 
 
