@@ -11,10 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from quayside.database import Database
+from quayside.declarations import Table
 from quayside.ingest import contacts, directory, retail
 from quayside.operators import audit, loading, validation
 from quayside.operators.mapping import ColumnMapping
 from quayside.operators.replica import Replica
+from quayside.operators.writes import replace_rows
 from quayside.plans.catalog import JOBS, job_arguments, job_defaults, parameter_text
 from quayside.plans.elt import full_elt_run
 from quayside.schemas import (
@@ -35,6 +37,7 @@ from quayside.streaming import changes
 from quayside.streaming.files import file_load_task
 from quayside.streaming.quota import MONTHLY_USAGE, usage_task
 from quayside.streaming.tasks import Feed, Task
+from quayside.table_commands import add_table_commands, apply_table_command, present_rows, tracked_tables
 
 FEEDS = {
     "contacts": contacts.CONTACT_FILES,
@@ -95,7 +98,8 @@ def run_elt(options: Namespace) -> None:
 def add_table(options: Namespace) -> None:
     """Create or replace a table from Parquet data."""
     with _database(options).transaction() as tx:
-        tx.replace(options.table, tx.spark.read.parquet(options.location))
+        rows = tx.spark.read.parquet(options.location)
+        replace_rows(tx, Table.like(options.table, rows), rows)
         loading.forget_loads(tx, options.table)
 
 
@@ -108,7 +112,7 @@ def load(options: Namespace) -> None:
     """Load a stage's new delimited files and report on each."""
     db, feed = _database(options), FEEDS[options.feed]
     with db.transaction() as tx:
-        load_id = loading.load_files(tx, Stage(db.spark, options.stage), feed).load_id
+        load_id = loading.load_files(tx, Stage(db.spark, options.stage), feed, options.path).load_id
     _emit(loading.load_report(db.snapshot(), feed.table.name, load_id), options)
 
 
@@ -116,7 +120,8 @@ def load_json(options: Namespace) -> None:
     """Load a stage's new JSON files as documents and report on each."""
     db = _database(options)
     with db.transaction() as tx:
-        load_id = loading.load_json_files(tx, Stage(db.spark, options.stage), options.table, options.pattern).load_id
+        stage = Stage(db.spark, options.stage)
+        load_id = loading.load_json_files(tx, stage, options.table, options.pattern, options.path).load_id
     _emit(loading.load_report(db.snapshot(), options.table, load_id), options)
 
 
@@ -143,7 +148,7 @@ def ingest_users(options: Namespace) -> None:
 def map_table(options: Namespace) -> None:
     """Apply the stored mapping rules to a table and save the mapped table."""
     with _database(options).transaction() as tx:
-        mapping = ColumnMapping(options.table, tx.read(options.table), tx.read(MAPPING_RULES.name))
+        mapping = ColumnMapping(options.table, present_rows(tx, options.table), tx.read(MAPPING_RULES.name))
         mapping.save(tx)
     print(f"{mapping.mapped_table}: {len(mapping.applied)} rules applied, {len(mapping.columns)} columns")
 
@@ -152,7 +157,7 @@ def validate_table(options: Namespace) -> None:
     """Validate a table by the stored rules, then save and show its rejects."""
     db = _database(options)
     with db.transaction() as tx:
-        validation.quarantine(tx, options.table, tx.read(options.table), tx.read(VALIDATION_RULES.name))
+        validation.quarantine(tx, options.table, present_rows(tx, options.table), tx.read(VALIDATION_RULES.name))
     _emit(db.read(validation.rejects_table(options.table)), options)
 
 
@@ -160,7 +165,7 @@ def audit_table(options: Namespace) -> None:
     """Validate a table, save its rejects, append an audit row and show the latest runs."""
     db = _database(options)
     with db.transaction() as tx:
-        audit.validate_and_audit(tx, options.table, tx.read(options.table), tx.read(VALIDATION_RULES.name))
+        audit.validate_and_audit(tx, options.table, present_rows(tx, options.table), tx.read(VALIDATION_RULES.name))
     _emit(audit.latest_runs(db.snapshot(), options.rows), options)
 
 
@@ -176,11 +181,12 @@ def stream(options: Namespace) -> None:
     if options.orders_snapshot:
         with db.transaction() as tx:
             Replica(ORDERS).start(tx, options.orders_snapshot)
-    task = TASKS[options.task](db, options.location)
-    if options.once:
-        task.catch_up()
-    else:
-        task.start(options.every).awaitTermination()
+    _run_task(TASKS[options.task](db, options.location), options)
+
+
+def log_writes(options: Namespace) -> None:
+    """Log each change that is written to the database's customers, until stopped."""
+    _run_task(changes.capture_log_task(_database(options)), options)
 
 
 def show_pending(options: Namespace) -> None:
@@ -196,12 +202,16 @@ def read_event_logs(options: Namespace) -> None:
 
 
 def query(options: Namespace) -> None:
-    """Run Spark SQL over the database's tables, as they are or as they were."""
-    tables = _database(options).snapshot(options.at)
-    tables.create_views()
-    for keyed in KEYED_TABLES:
-        if keyed.exists(tables):
-            keyed.read(tables).createOrReplaceTempView(keyed.name)
+    """Run Spark SQL over the database's tables, or over its tracked tables as they were."""
+    tables = _database(options).snapshot()
+    if not options.at:
+        tables.create_views()
+        for keyed in KEYED_TABLES:
+            if keyed.exists(tables):
+                keyed.read(tables).createOrReplaceTempView(keyed.name)
+    for tracked in tracked_tables(tables):
+        if not options.at or options.at >= tracked.horizon(tables)[0]:
+            tracked.read(tables, options.at).createOrReplaceTempView(tracked.table.name)
     _emit(tables.spark.sql(options.statement), options)
 
 
@@ -209,6 +219,13 @@ def _database(options: Namespace) -> Database:
     return Database(build_session(), options.database)
 
 
+def _run_task(task: Task, options: Namespace) -> None:
+    if options.once:
+        task.catch_up()
+    else:
+        task.start(options.every).awaitTermination()
+
+
 def _emit(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -220,12 +237,14 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="quayside", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    database, feed, stage, pattern, table, result = (ArgumentParser(add_help=False) for _ in range(6))
+    database, feed, stage, pattern, table, polling, result = (ArgumentParser(add_help=False) for _ in range(7))
     database.add_argument("database", help="location of the database")
     feed.add_argument("feed", choices=FEEDS)
     stage.add_argument("stage", help="URL of the stage")
     pattern.add_argument("--pattern", help="regular expression for the whole path of a file within the stage")
     table.add_argument("--table", default=CUSTOMERS.name)
+    polling.add_argument("--every", default="1 minute", help="polling interval")
+    polling.add_argument("--once", action="store_true", help="stop when what has come so far is consumed")
     result.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     result.add_argument("--output", help="save the whole result as Parquet at this new location instead")
 
@@ -246,10 +265,15 @@ def _parser() -> ArgumentParser:
     add = command("add-table", add_table, database)
     add.add_argument("table")
     add.add_argument("location")
+    for write in add_table_commands(commands.add_parser):
+        write.set_defaults(action=lambda options: apply_table_command(build_session(), options))
+
     command("list-stage", list_stage, stage, pattern, result)
-    command("load", load, database, feed, stage, result)
+    records = command("load", load, database, feed, stage, result)
     documents = command("load-json", load_json, database, stage, pattern, result)
     documents.add_argument("--table", default=contacts.CONTACT_DOCUMENTS)
+    for loader in (records, documents):
+        loader.add_argument("--path", default="", help="list and load only the paths in the stage that start so")
     command("load-errors", show_load_errors, database, feed, result).add_argument("load_id")
     origin = command("ingest-users", ingest_users, database, result).add_mutually_exclusive_group(required=True)
     origin.add_argument("--urls", nargs="+", help="pages to request")
@@ -260,11 +284,10 @@ def _parser() -> ArgumentParser:
     command("audit", audit_table, database, table, result)
     command("email-summary", summarize_emails, database)
 
-    task = command("stream", stream, database)
+    command("log-writes", log_writes, database, polling)
+    task = command("stream", stream, database, polling)
     task.add_argument("task", choices=TASKS)
     task.add_argument("location", help="folder into which the rows or files are delivered")
-    task.add_argument("--every", default="1 minute", help="polling interval")
-    task.add_argument("--once", action="store_true", help="stop when what has been delivered so far is consumed")
     task.add_argument("--orders-snapshot", help="Parquet data from which the orders task starts")
     command("pending", show_pending, database, result).add_argument("location", help="folder of the change feed")
     logs = command("event-logs", read_event_logs, stage, pattern, result)

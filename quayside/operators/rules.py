@@ -11,7 +11,8 @@ MAX_RULES = 10_000
 def rules_for(rules: DataFrame, table: str, order: str) -> list[Row]:
     """The rules whose ``source_table`` is ``table``, ignoring case, sorted by the column ``order``.
 
-    Rules become column expressions, so their number is limited. Exceeding it is an error.
+    Rules become column expressions, so their number is limited, and exceeding it is an error. Leave the
+    inactive and unusable ones out of ``rules`` first.
     """
     found = rules.where(F.lower("source_table") == table.lower()).orderBy(order).take(MAX_RULES + 1)
     if len(found) > MAX_RULES:

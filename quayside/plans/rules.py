@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from quayside.operators.audit import (
 )
 from quayside.operators.frames import stack
 from quayside.operators.mapping import ColumnMapping
+from quayside.operators.publishing import publish_clean
 from quayside.operators.validation import (
     STATUS,
     Validated,
@@ -33,6 +35,7 @@ from quayside.plans.inputs import customer_history, read_retail
 from quayside.reports.customers import revenue_by_status
 from quayside.schemas import AUDIT_LOG, CUSTOMERS, MAPPING_RULES, ORDERS, PRODUCTS, RETAIL_TABLES, VALIDATION_RULES
 from quayside.sources.tables import database_with, read_table
+from quayside.table_commands import present_rows, run_table_command
 from quayside.workspace import materialize
 
 # The rule that mapping_rule_added inserts. Its id and active flag come from the table's declaration.
@@ -43,6 +46,15 @@ _UPPER_CASE_EMAIL = {
     "transformation": "UPPER",
 }
 
+# The rule that customers_repair_trial inserts, and the repair that it tries.
+_NAME_IS_REQUIRED = {
+    "source_table": "customers",
+    "column_name": "first_name",
+    "rule_type": "NOT_NULL",
+    "fail_code": "FAIL_NULL_NAME",
+}
+_EMAIL_REPAIR = "email = replace(replace(email, ' at ', '@'), '\N{FULLWIDTH COMMERCIAL AT}', '@')"
+
 
 def _customer_mapping(spark: SparkSession, data_dir: str) -> ColumnMapping:
     customers = read_table(spark, data_dir, CUSTOMERS)
@@ -166,6 +178,47 @@ def retail_rule_audit(spark: SparkSession, data_dir: str, database: str | None =
     return db.read(AUDIT_LOG.name)
 
 
+def retail_clean_publish(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Publish clean copies of the retail tables in which no row fails a rule and no reference dangles.
+
+    A row is withheld if it fails a stored rule (RULE), or if its customer, order or product is missing (ORPHAN) or
+    withheld itself (PARENT_WITHHELD). Each table gets its rejects and an audit row. One row per withheld id gives
+    the cause, the fail code or the parent's table, and the number of its copies.
+    """
+    db, rules = Database(spark, database), read_table(spark, data_dir, VALIDATION_RULES)
+    with db.transaction() as tx:
+        publish_clean(tx, {table: read_table(spark, data_dir, table) for table in RETAIL_TABLES}, rules)
+    withheld = stack(
+        db.read(rejects_table(table.name)).selectExpr(
+            f"'{table.name}' AS table_name", f"{table.key} AS row_id", "cause", "detail"
+        )
+        for table in RETAIL_TABLES
+    )
+    return withheld.groupBy(*withheld.columns).agg(F.count("*").alias("row_count"))
+
+
+def customers_repair_trial(spark: SparkSession, data_dir: str) -> DataFrame:
+    """See what an email repair would do before making it, by the ``insert``, ``clone`` and ``update`` commands.
+
+    A rule that requires a first name is added, and in a clone of the customers " at " and the full-width at sign
+    become ``@`` in emails without one. One row per customer, with the email and validation status in both tables.
+    """
+    db, trial = database_with(spark, None, data_dir, CUSTOMERS, VALIDATION_RULES), "customers_trial"
+    run_table_command(spark, "insert", db.url, VALIDATION_RULES.name, json.dumps(_NAME_IS_REQUIRED))
+    run_table_command(spark, "clone", db.url, CUSTOMERS.name, trial, "--tracked")
+    run_table_command(spark, "update", db.url, trial, _EMAIL_REPAIR, "--where", "email NOT LIKE '%@%'", "--any-length")
+
+    tables = db.snapshot()
+    status = Validator(CUSTOMERS.name, CUSTOMERS.columns, tables.read(VALIDATION_RULES.name)).status()
+
+    def validated(name: str, side: str) -> DataFrame:
+        rows = present_rows(tables, name)
+        return rows.select("customer_id", F.col("email").alias(f"{side}_email"), status.alias(f"{side}_status"))
+
+    both = validated(CUSTOMERS.name, "source").join(validated(trial, "clone"), "customer_id")
+    return both.select("customer_id", "source_email", "clone_email", "source_status", "clone_status")
+
+
 def customers_email_summary(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
     """Make a quick check of the customers' emails that needs no rule table.
 

@@ -145,3 +145,38 @@ FROM ({CUSTOMERS_VALIDATE_QUARANTINE})
 LEFT JOIN retail_orders USING (customer_id) LEFT JOIN {LINES} USING (order_id)
 GROUP BY validation_status
 """
+
+_WITH_NAME_RULE = "if({0} = 'PASS' AND first_name IS NULL, 'FAIL_NULL_NAME', {0})"
+
+EMAILS_BEFORE_AND_AFTER_REPAIR = f"""
+WITH repaired AS (
+    SELECT * REPLACE (if('@' IN email, email, regexp_replace(email, ' at |＠', '@', 'g')) AS email)
+    FROM customers),
+source AS (SELECT *, {customer_status("c")} AS old FROM customers c),
+trial AS (SELECT customer_id, email, {customer_status("c")} AS new FROM repaired c)
+SELECT customer_id, source.email AS source_email, trial.email AS clone_email,
+       {_WITH_NAME_RULE.format("old")} AS source_status, {_WITH_NAME_RULE.format("new")} AS clone_status
+FROM source JOIN trial USING (customer_id)
+"""
+
+
+def _with_reason(table: str, **parents: str) -> str:
+    status = validation_status(table, "r", RETAIL_COLUMNS[table])
+    inherited = " ".join(
+        f"""WHEN {key} NOT IN (SELECT row_id FROM judged_{parent}) THEN ['ORPHAN', '{parent}']
+            WHEN {key} IN (SELECT row_id FROM judged_{parent} WHERE reason NOT NULL)
+            THEN ['PARENT_WITHHELD', '{parent}']"""
+        for parent, key in parents.items()
+    )
+    return f"""judged_{table} AS (
+        SELECT '{table}' AS table_name, {RETAIL_COLUMNS[table][0]} AS row_id,
+               CASE WHEN code <> 'PASS' THEN ['RULE', code] {inherited} END AS reason
+        FROM (SELECT *, {status} AS code FROM {table} r))"""
+
+
+WITHHELD_RETAIL_ROWS = f"""
+WITH {_with_reason("customers")}, {_with_reason("products")}, {_with_reason("retail_orders", customers="customer_id")},
+     {_with_reason("order_items", retail_orders="order_id", products="product_id")}
+SELECT table_name, row_id, reason[1] AS cause, reason[2] AS detail, count(*) AS row_count
+FROM ({" UNION ALL ".join(f"FROM judged_{table}" for table in RETAIL_COLUMNS)}) WHERE reason NOT NULL GROUP BY ALL
+"""

@@ -12,13 +12,14 @@ from quayside.database import Database, Snapshot
 from quayside.declarations import Table
 from quayside.functions.money import AMOUNT, total_of
 from quayside.ingest import retail
+from quayside.operators.accounts import merge_accounts
 from quayside.operators.constraints import column_violations, key_violations
 from quayside.operators.frames import preview, stack
 from quayside.operators.loading import dry_run, forget_loads, load_files
 from quayside.operators.profiling import column_profile
 from quayside.operators.writes import refused_table, store_checked, update_rows
 from quayside.plans.inputs import RETAIL_DELIVERIES, restore_stage
-from quayside.schemas import ORDER_ITEMS, PRODUCTS, RETAIL_TABLES
+from quayside.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, RETAIL_TABLES
 from quayside.sources.tables import copy_table, database_with, read_table
 
 
@@ -141,6 +142,20 @@ def order_totals_refresh(spark: SparkSession, data_dir: str, database: str | Non
     return retail.ORDER_TOTALS.read(db.snapshot())
 
 
+def customers_dedupe_merge(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Merge the accounts of customers who signed up more than once, and move their orders to the surviving one.
+
+    Accounts with the same email, ignoring case and outer spaces, merge into the lowest id, which fills in missing
+    names from the others. One row per survivor counts its accounts and its orders. No order is lost, and merging
+    again changes nothing.
+    """
+    db = database_with(spark, database, data_dir, CUSTOMERS, ORDERS)
+    with db.transaction() as tx:
+        survivors = merge_accounts(tx)
+    orders = db.read(ORDERS.name).groupBy("customer_id").agg(F.count("*").alias("num_orders"))
+    return survivors.join(orders, "customer_id", "left").fillna(0, "num_orders")
+
+
 def column_contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that the retail tables' declarations would refuse, without storing anything.
 

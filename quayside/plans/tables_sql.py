@@ -203,3 +203,12 @@ EXACT_COLUMN_PROFILE = " UNION ALL ".join(
     for column in columns
     for is_text in [any(column == name for _, name, _ in _MAX_LENGTHS)]
 )
+
+MERGED_CUSTOMER_ACCOUNTS = """
+SELECT min(id) AS customer_id, first(first_name ORDER BY first_name IS NULL, id) AS first_name,
+       first(last_name ORDER BY last_name IS NULL, id) AS last_name, first(email ORDER BY id) AS email,
+       min(signup_date) AS signup_date, count(*) AS num_accounts, sum(orders)::BIGINT AS num_orders
+FROM (SELECT *, customer_id AS id, lower(trim(email, ' ')) AS tidy,
+             (SELECT count(*) FROM retail_orders o WHERE o.customer_id = c.customer_id) AS orders FROM customers c)
+GROUP BY CASE WHEN contains(tidy[2:-2], '@') THEN tidy ELSE id::VARCHAR END
+"""

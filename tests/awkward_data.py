@@ -35,6 +35,7 @@ TIMES = [boundary + ticks * TICK for boundary in BOUNDARIES for ticks in (-1, 0,
 DATES = [date(2023, 1, 31), *(date(2024, *day) for day in [(2, 29), (9, 30), (10, 1), (11, 30), (12, 1)])]
 NAMES = [None, "", " ", " Ona ", "\tGroß", "Туве", "😀" * 50, "x" * 51]
 EMAILS = [None, "", "@", "＠", "plain", "a@x.example", " A@X.example ", "\ta@x.example", "É@x.example", "@" * 101]
+EMAILS += ["A" + "x" * 100 + "@e.example", " " + "x" * 100 + " at e at at f"]
 STATUSES = [None, "", "PLACED", "PLACED", "placed", "CANCELLED", "CANCELLED", " CANCELLED", "s" * 21]
 PRICES = [Decimal(text) for text in ("0", "0.05", "-0.15", "19.99", "99999999.99")]
 WAREHOUSES = [None, "", "shared", "shared", "shared", "SHARED"]

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from quayside.database import Database
-from quayside.session import build_session
+from quayside.session import build_session, changed_settings
 from quayside.workspace import SHARED_FOLDER_SETTING
 from tests.awkward_data import awkward_tables, write_data_folder
-from tests.support import LIKE_A_LARGE_CLUSTER, settings
+from tests.support import LIKE_A_LARGE_CLUSTER, noting_writer
 
 JVM_OPTIONS = "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms3g"
 
@@ -30,7 +30,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("quayside-tests", "local[*]", settings)
     if not session.conf.get(SHARED_FOLDER_SETTING, None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
-    yield session
+    with pytest.MonkeyPatch.context() as patches:
+        patches.setattr(type(session.range(0)), "write", property(noting_writer))
+        yield session
     session.stop()
 
 
@@ -59,7 +61,7 @@ def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) ->
 @pytest.fixture(params=[{}, LIKE_A_LARGE_CLUSTER], ids=["small", "large"])
 def any_size(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Runs a test once with the plans for small data and once with those for large data."""
-    with settings(spark, request.param):
+    with changed_settings(spark, request.param):
         yield
 
 

@@ -26,7 +26,7 @@ from quayside.plans import (
     tables,
     tables_sql,
 )
-from tests.support import assert_same_table, executed_plan, run_sql
+from tests.support import assert_same_table, executed_plan, run_sql, written_plans
 
 # Python called row by row, a join without keys, or a window without one.
 _UNSCALABLE_STEP = re.compile(r"BatchEvalPython|CartesianProduct|NestedLoopJoin|Window .*\n.*Sort.*\n.*SinglePartition")
@@ -38,8 +38,9 @@ class Stated(NamedTuple):
     open_column: str | None = None
 
     def check(self, spark: SparkSession, data_dir: str) -> None:
-        result = self.job(spark, data_dir)
-        unscalable = _UNSCALABLE_STEP.search(executed_plan(result))
+        with written_plans() as plans:
+            result = self.job(spark, data_dir)
+        unscalable = _UNSCALABLE_STEP.search("".join([*plans, executed_plan(result)]))
         actual = result.toArrow()
         # An empty table has no rows at which an order could be cut into slices.
         assert not unscalable or actual.num_rows == 0
@@ -57,6 +58,7 @@ STATED_JOBS = [
     Stated(files.contacts_load_report, files_sql.CONTACTS_LOAD_REPORT),
     Stated(files.contacts_salvage_load, files_sql.SALVAGED_CONTACTS),
     Stated(files.contacts_incremental_load, files_sql.CONTACTS_INCREMENTAL_LOAD),
+    Stated(files.contacts_subpath_load, files_sql.CONTACTS_BY_LOAD),
     Stated(files.contacts_load_validate, files_sql.CONTACTS_LOAD_VALIDATE),
     Stated(files.contacts_latest_upsert, files_sql.CONTACTS_LATEST_UPSERT),
     Stated(files.contact_identity_clusters, files_sql.CONTACT_IDENTITY_CLUSTERS),
@@ -77,6 +79,7 @@ STATED_JOBS = [
     Stated(tables.order_items_reprice, tables_sql.ORDER_ITEMS_REPRICE),
     Stated(tables.products_price_merge, tables_sql.PRODUCTS_PRICE_MERGE),
     Stated(tables.order_totals_refresh, tables_sql.ORDER_TOTALS_REFRESH),
+    Stated(tables.customers_dedupe_merge, tables_sql.MERGED_CUSTOMER_ACCOUNTS),
     Stated(tables.column_contract_violations, tables_sql.COLUMN_CONTRACT_VIOLATIONS),
     Stated(tables.retail_key_check, tables_sql.RETAIL_KEY_CHECK),
     Stated(rules.customers_config_mapping, rules_sql.CUSTOMERS_CONFIG_MAPPING),
@@ -86,6 +89,8 @@ STATED_JOBS = [
     Stated(rules.customers_map_then_validate, rules_sql.CUSTOMERS_MAP_THEN_VALIDATE),
     Stated(rules.customers_validation_audit, rules_sql.REPEATED_AUDIT_COUNTS, open_column="run_timestamp"),
     Stated(rules.retail_rule_audit, rules_sql.RETAIL_AUDIT_COUNTS, open_column="run_timestamp"),
+    Stated(rules.retail_clean_publish, rules_sql.WITHHELD_RETAIL_ROWS),
+    Stated(rules.customers_repair_trial, rules_sql.EMAILS_BEFORE_AND_AFTER_REPAIR),
     Stated(rules.customers_email_summary, rules_sql.CUSTOMERS_EMAIL_SUMMARY),
     Stated(rules.latest_audit_runs, rules_sql.LATEST_AUDIT_RUNS),
     Stated(rules.rule_hit_counts, rules_sql.RULE_HIT_COUNTS),
@@ -94,6 +99,7 @@ STATED_JOBS = [
     Stated(changes.orders_update_look_back, changes_sql.ORDERS_UPDATE_LOOK_BACK),
     Stated(changes.orders_as_of, changes_sql.ORDERS_AS_OF),
     Stated(changes.orders_clone_diverge, changes_sql.ORDERS_CLONE_DIVERGE),
+    Stated(changes.order_history_compact, changes_sql.COMPACTED_ORDER_HISTORY),
     Stated(changes.orders_undo_window, changes_sql.ORDERS_UNDO_WINDOW),
     Stated(changes.customers_update_feed, changes_sql.CUSTOMERS_UPDATE_FEED),
     Stated(changes.customers_insert_feed, changes_sql.CUSTOMERS_INSERT_FEED),
@@ -109,6 +115,7 @@ STATED_JOBS = [
     Stated(sales.revenue_by_nation, sales_sql.REVENUE_BY_NATION),
     Stated(sales.category_revenue_rollup, sales_sql.CATEGORY_REVENUE_ROLLUP),
     Stated(sales.top_products_per_category, sales_sql.TOP_PRODUCTS_PER_CATEGORY),
+    Stated(sales.products_bought_together, sales_sql.PRODUCT_COMPANIONS),
     Stated(sales.customer_value, sales_sql.CUSTOMER_VALUE),
     Stated(sales.signup_cohort_retention, sales_sql.SIGNUP_COHORT_RETENTION),
     Stated(operations.query_history_from_logs, operations_sql.QUERY_HISTORY_FROM_LOGS),
@@ -128,9 +135,11 @@ STATED_JOBS = [
     Stated(operations.credit_usage_forecast, operations_sql.CREDIT_USAGE_FORECAST),
     Stated(streams.customer_change_log_stream, streams_sql.LOGGED_CHANGES, open_column="processed_at"),
     Stated(streams.customer_change_log_restart, streams_sql.LOGGED_CHANGES_BY_RUN, open_column="processed_at"),
+    Stated(streams.customers_change_capture, streams_sql.LOGGED_CUSTOMER_WRITES, open_column="processed_at"),
     Stated(streams.customer_changes_stream_validate, streams_sql.VALIDATED_CHANGES),
     Stated(streams.customer_change_rate_stream, streams_sql.HOURLY_CHANGES),
     Stated(streams.orders_stream_upsert, streams_sql.CURRENT_ORDERS),
+    Stated(streams.revenue_summary_stream, streams_sql.REVENUE_BY_MONTH_AND_STATUS),
     Stated(streams.quota_monitor_stream, streams_sql.QUOTA_STATES),
     Stated(streams.contacts_file_stream_load, files_sql.LOADED_CONTACTS),
 ]

@@ -5,14 +5,15 @@ from __future__ import annotations
 import gzip
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -79,25 +80,29 @@ def write_files(folder: Path, texts: Mapping[str, str], modified_at: datetime |
     return str(folder)
 
 
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan of a DataFrame."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+_noted_plans: ContextVar[list[str] | None] = ContextVar("noted_plans", default=None)
+
+
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
+def written_plans() -> Iterator[list[str]]:
+    """Gather the physical plan of everything that the block writes, including its writes in the background."""
+    token = _noted_plans.set(plans := [])
     try:
-        yield
+        yield plans
     finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        _noted_plans.reset(token)
 
 
-def executed_plan(rows: DataFrame) -> str:
-    """The physical plan of a DataFrame."""
-    return rows._jdf.queryExecution().executedPlan().toString()
+def noting_writer(rows: DataFrame) -> DataFrameWriter:
+    """Stands in for ``DataFrame.write`` during the tests, to serve :func:`written_plans`."""
+    if (plans := _noted_plans.get()) is not None:
+        plans.append(executed_plan(rows))
+    return DataFrameWriter(rows)
 
 
 def largest_partition_share(rows: DataFrame, of: int) -> float:

@@ -11,8 +11,9 @@ import pytest
 from quayside.cli import main
 from quayside.plans import streams_sql
 from quayside.plans.catalog import JOBS, job_arguments, job_defaults
-from quayside.schemas import CREDIT_USAGE, CUSTOMER_CHANGES, ORDER_CHANGES
+from quayside.schemas import CREDIT_USAGE, CUSTOMER_CHANGES, ORDER_CHANGES, ORDERS
 from quayside.sources.tables import read_table, table_location
+from quayside.table_commands import present_rows
 from tests.support import rows_of, run_sql, write_files
 
 
@@ -51,6 +52,7 @@ def test_the_rule_routines_share_a_database(db, data_dir, capsys):
         main(["add-table", db.url, table, table_location(data_dir, table)])
     for command in ("map", "validate", "audit"):
         main([command, db.url])
+    main(["track", db.url, "audit_log"])
     after_first_audit = db.snapshot().committed_at.isoformat()
     main(["email-summary", db.url])
     main(["ingest-users", db.url, "--replies", table_location(data_dir, "api_responses")])
@@ -63,6 +65,32 @@ def test_the_rule_routines_share_a_database(db, data_dir, capsys):
         assert shown in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("clone_options", [[], ["--tracked"]], ids=["whole", "tracked"])
+def test_rows_are_inserted_updated_and_cloned(spark, db, clone_options):
+    with db.transaction() as tx:
+        tx.create(ORDERS.name, ORDERS.schema)
+    order = '{"customer_id": 7, "order_date": "2025-01-02"}'
+    main(["insert", db.url, ORDERS.name, order, order])
+    main(["clone", db.url, ORDERS.name, "trial", *clone_options])
+    main(["update", db.url, "trial", "status = lower(status)", "customer_id=order_id", "--where", "order_id = 2"])
+    main(["insert", db.url, "trial", order])
+    placed = [(number, 7, date(2025, 1, 2), "PLACED") for number in (1, 2, 3)]
+    assert rows_of(db.read(ORDERS.name)) == placed[:2]
+    assert rows_of(present_rows(db.snapshot(), "trial")) == [placed[0], (2, 2, date(2025, 1, 2), "placed"), placed[2]]
+    for refused in (["clone", db.url, ORDERS.name, "trial"], ["insert", db.url, "trial", '{"order_id": 9}']):
+        with pytest.raises(ValueError, match="trial"):
+            main(refused)
+
+
+def test_a_named_file_is_not_loaded_again_with_its_stage(db, tmp_path):
+    stage = write_files(tmp_path / "stage", {name: "header\n1,2025-01-01" for name in ("monday/a", "tuesday/a")})
+    counts = []
+    for path in ("tuesday/a", "", "tues"):
+        main(["load", db.url, "orders", stage, "--path", path])
+        counts.append(db.read(ORDERS.name).count())
+    assert counts == [1, 2, 2]
+
+
 def test_a_load_can_be_looked_up_by_its_id(db, tmp_path, capsys):
     main(["load", db.url, "orders", write_files(tmp_path / "stage", {"f": "header\n1,2025-01-01\n2,someday"})])
     load_id = db.read("retail_orders_load_history").first().load_id

@@ -7,20 +7,25 @@ from dataclasses import replace
 
 import pytest
 
-from quayside.plans import changes, directory, operations, rules, sales
+from quayside.plans import changes, directory, operations, rules, sales, streams
 from quayside.plans.inputs import read_retail
 from quayside.reports.sales import order_details
-from quayside.session import build_session, byte_setting
+from quayside.session import build_session, byte_setting, changed_settings
 from quayside.sizes import fits_broadcast, measured
-from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, settings
+from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share
 
 
 @pytest.fixture(autouse=True)
 def whole_plans(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
         yield
 
 
+def all_large_plans(spark, data_dir, job) -> str:
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER), written_plans() as plans:
+        return executed_plan(job(spark, data_dir)) + "".join(plans)
+
+
 @pytest.mark.parametrize(
     ("job", "pushed"),
     [
@@ -28,10 +33,24 @@ def whole_plans(spark):
         (operations.query_shape_costs, "EqualTo(execution_status,SUCCESS)"),
         (changes.orders_as_of, "LessThanOrEqual(changed_at,"),
         (changes.orders_customer_at_placement, "EqualTo(change_action,INSERT)"),
+        (changes.customer_net_changes, "GreaterThan(changed_at,2025-02-01"),
+        (changes.order_status_daily_counts, "LessThanOrEqual(changed_at,2025-03-31"),
+        (changes.customers_update_feed, "GreaterThan(commit_version,0)"),
+        (streams.orders_stream_upsert, "GreaterThanOrEqual(published_at,"),
     ],
 )
 def test_filters_reach_the_scan(spark, data_dir, job, pushed):
-    assert pushed in executed_plan(job(spark, data_dir))
+    assert pushed in all_large_plans(spark, data_dir, job)
+
+
+@pytest.mark.parametrize("job", [changes.orders_update_look_back, changes.orders_clone_diverge])
+def test_two_states_come_from_one_scan_of_the_snapshot(spark, data_dir, job):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
+        assert executed_plan(job(spark, data_dir)).count("retail_orders.parquet") == 1
+
+
+def test_uptime_reads_the_statements_once(spark, data_dir):
+    assert all_large_plans(spark, data_dir, operations.warehouse_uptime_spells).count("query_history.parquet") == 1
 
 
 def test_only_the_needed_columns_are_read(spark, data_dir):
@@ -44,8 +63,10 @@ def test_only_the_needed_columns_are_read(spark, data_dir):
 
 
 @pytest.mark.parametrize("job", [directory.api_users_customer_match, directory.json_path_profile])
-def test_each_reply_is_parsed_once(spark, data_dir, job):
-    assert executed_plan(job(spark, data_dir)).count("from_json(") == 1
+def test_each_reply_is_converted_once_and_in_the_jvm(spark, data_dir, job):
+    plan = executed_plan(job(spark, data_dir))
+    assert plan.count("from_json(ArrayType") == 1
+    assert not re.search("Python|Arrow", plan)
 
 
 @pytest.mark.parametrize("job", [operations.recent_queries, operations.slowest_queries])
@@ -73,7 +94,7 @@ def test_a_top_list_per_group_is_cut_before_the_shuffle(spark, data_dir, job):
     ],
 )
 def test_no_table_is_broadcast_beyond_the_size_limit(spark, data_dir, job):
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         assert "Broadcast" not in executed_plan(job(spark, data_dir))
 
 
@@ -82,7 +103,7 @@ def test_the_copies_of_one_line_are_sorted_by_many_tasks(spark, data_dir):
     order_id = retail.with_customer_name(retail.orders).first().order_id
     line = f"1L, {order_id}L, {retail.products.first().product_id}L, 1L, CAST(1 AS decimal(10,2))"
     copies = spark.sql(f"SELECT {line} FROM range(0, 200000, 1, 1)").toDF(*retail.items.columns)
-    with settings(spark, LIKE_A_LARGE_CLUSTER):
+    with changed_settings(spark, LIKE_A_LARGE_CLUSTER):
         details = order_details(replace(retail, items=copies))
         assert largest_partition_share(details, of=200_000) < 0.4
 
@@ -90,16 +111,16 @@ def test_the_copies_of_one_line_are_sorted_by_many_tasks(spark, data_dir):
 def test_a_small_result_of_a_large_input_is_recognised_as_small(spark):
     rows = spark.range(200_000)
     totals = rows.selectExpr("id % 3 AS key").groupBy("key").count()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
         assert [fits_broadcast(table) for table in (totals, measured(totals), measured(rows))] == [False, True, False]
 
 
 @pytest.mark.parametrize(("text", "size"), [("-1", -1), ("7", 7), ("7b", 7), ("2k", 2048), ("10MB", 10 * 2**20)])
 def test_size_settings_are_read_in_any_unit(spark, text, size):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": text}):
         assert byte_setting(spark, "spark.sql.autoBroadcastJoinThreshold") == size
 
 
 def test_a_setting_of_the_cluster_wins_over_a_preferred_one(spark):
-    with settings(spark, {"spark.sql.files.openCostInBytes": "9m"}):
+    with changed_settings(spark, {"spark.sql.files.openCostInBytes": "9m"}):
         assert build_session().conf.get("spark.sql.files.openCostInBytes") == "9m"
