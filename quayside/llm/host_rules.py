@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.evaluation import let
 from quayside.llm.steps import with_lookup, with_results
-from quayside.llm.text import WORD, let, lines_of, or_empty, window_starts, words_of
+from quayside.llm.text import WORD, lines_of, or_empty, window_starts, words_of
 from quayside.workspace import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

@@ -13,8 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.functions.evaluation import let
 from quayside.llm.steps import DOCUMENT, document_key, join_large, with_findings, working_steps
-from quayside.llm.text import WORD, let, lines_of, words_of
+from quayside.llm.text import WORD, lines_of, words_of
 from quayside.workspace import materialize
 
 WILDCARD = "<*>"

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.evaluation import let
 from quayside.llm.batches import (
     block_function,
     lists,
@@ -34,7 +35,7 @@ from quayside.llm.batches import (
     word_hashes,
 )
 from quayside.llm.steps import DOCUMENT, document_key, join_large, with_findings, working_steps
-from quayside.llm.text import SPANS, covered_spans, let, without_spans, words_of
+from quayside.llm.text import SPANS, covered_spans, without_spans, words_of
 from quayside.workspace import materialize
 
 WINDOW_WORDS = 50
