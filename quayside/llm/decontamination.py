@@ -14,9 +14,8 @@ WINDOW_WORDS = 10
 #: The most hashes that are broadcast, at 8 bytes each. A larger benchmark is matched by a shuffled join alone.
 MAX_BROADCAST_WINDOWS = 10_000_000
 
-# Every ASCII character but letters and digits separates words.
-_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
-_WORD = f"[^{_SEPARATORS}]+"
+# Every ASCII character but letters and digits separates words. The JVM tests a list faster than ranges.
+_SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
@@ -32,7 +31,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
     """
     no_items = F.array().cast(ArrayType(benchmark.select("item_id").schema[0].dataType))
     return with_findings(
-        docs.withColumn("n_words", F.size(words_of("text", _WORD)).cast("bigint")),
+        docs.withColumn("n_words", F.size(words_of("text", _SEPARATORS)).cast("bigint")),
         _hits(docs, benchmark, window_words),
         lambda hit: {
             "n_hit": F.coalesce(hit["n_hit"], F.lit(0)).cast("bigint"),
@@ -70,7 +69,7 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = WINDOW_WORDS) ->
 
 
 def _normalized_words() -> Column:
-    return words_of(ascii_lower("text"), _WORD)
+    return words_of(ascii_lower("text"), _SEPARATORS)
 
 
 def _windows(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import let
 from quayside.llm.steps import with_lookup, with_results
-from quayside.llm.text import WORD, lines_of, or_empty, window_starts, words_of
+from quayside.llm.text import has_words, lines_of, or_empty, window_starts, words_of
 from quayside.workspace import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -43,7 +44,7 @@ def measure_documents(docs: DataFrame) -> DataFrame:
     eight-word window that occurs twice or more in the text.
     """
     text = or_empty("text")
-    lines = F.filter(lines_of(text), lambda line: line.rlike(WORD))
+    lines = F.filter(lines_of(text), has_words)
 
     def measures(words: Column) -> Column:
         return F.struct(
@@ -128,10 +129,10 @@ def _n_duplicates(items: Column) -> Column:
 
 def _n_repeat_words(words: Column) -> Column:
     """Hashes rule out most texts cheaply; the others are sorted by their windows' own words."""
-    starts = window_starts(words, REPEAT_WINDOW_WORDS)
 
-    def window(start: Column) -> Column:
-        return F.slice(words, start, REPEAT_WINDOW_WORDS)
+    def entry_at(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW_WORDS))
+        return F.struct(window.alias("words"), start.alias("start"))
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
@@ -141,8 +142,19 @@ def _n_repeat_words(words: Column) -> Column:
         positions = F.transform(repeated, lambda start: F.sequence(start, start + REPEAT_WINDOW_WORDS - 1))
         return F.size(F.array_distinct(F.flatten(positions)))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    entries = F.transform(
-        starts, lambda start: F.struct(F.concat_ws(" ", window(start)).alias("words"), start.alias("start"))
-    )
-    return F.when(let(hashes, _n_duplicates) > 0, let(F.sort_array(entries), covered)).otherwise(0)
+    entries = F.transform(window_starts(words, REPEAT_WINDOW_WORDS), entry_at)
+    return F.when(let(_window_hashes(words), _n_duplicates) > 0, let(F.sort_array(entries), covered)).otherwise(0)
+
+
+def _window_hashes(words: Column) -> Column:
+    """A hash of each window. Each word is hashed once, and then the width doubles in each step."""
+
+    def widened(hashes: Column, step: int) -> Column:
+        count = F.greatest(F.size(hashes) - step, F.lit(0))
+        left, right = F.slice(hashes, 1, count), F.slice(hashes, step + 1, count)
+        return F.zip_with(left, right, lambda first, second: F.shiftleft(first, step).bitwiseXOR(second))
+
+    hashes, width = F.transform(words, lambda word: F.xxhash64(word.cast("binary"))), 1
+    while step := min(width, REPEAT_WINDOW_WORDS - width):
+        hashes, width = let(hashes, partial(widened, step=step)), width + step
+    return hashes

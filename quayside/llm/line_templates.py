@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import let
 from quayside.llm.steps import DOCUMENT, document_key, join_large, with_findings, working_steps
-from quayside.llm.text import WORD, lines_of, words_of
+from quayside.llm.text import has_words, lines_of, words_of
 from quayside.workspace import materialize
 
 WILDCARD = "<*>"
@@ -64,7 +64,7 @@ def strip_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
         docs,
         _lines_to_drop(docs, tree, keep_first),
         lambda finding: {"text": _remaining_text(finding)},
-        where=lambda finding: finding.isNull() | _remaining_text(finding).rlike(WORD),
+        where=lambda finding: finding.isNull() | has_words(_remaining_text(finding)),
     )
 
 
@@ -105,7 +105,7 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _numbered_lines() -> Column:
     numbered = F.transform(lines_of("text"), lambda line, index: F.struct(index.alias("line_no"), line.alias("line")))
-    return F.filter(numbered, lambda entry: entry["line"].rlike(WORD))
+    return F.filter(numbered, lambda entry: has_words(entry["line"]))
 
 
 def _lines_in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from quayside.functions.evaluation import let
 
-#: ASCII white space, as the inside of a character class.
-WHITE_SPACE = r"\x20\x09-\x0D"
-WORD = f"[^{WHITE_SPACE}]+"
+#: ASCII white space (U+0020 and U+0009 to U+000D), as the inside of a Java character class.
+WHITE_SPACE = r"\s"
 #: Ranges of words, counted from 1, in order and apart from each other.
 SPANS = "array<struct<first: int, last: int>>"
 
@@ -22,9 +21,14 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
-def words_of(text: Column | str, word: str = WORD) -> Column:
-    """All matches of the pattern ``word``; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(word), 0)
+def words_of(text: Column | str, separators: str = WHITE_SPACE) -> Column:
+    """The runs of characters between ``separators``; none for null. Splitting is twice as fast as matching them."""
+    return F.array_remove(F.split(or_empty(text), f"[{separators}]"), "")
+
+
+def has_words(text: Column) -> Column:
+    """Whether ``text`` holds anything but white space."""
+    return text.rlike(f"[^{WHITE_SPACE}]")
 
 
 def lines_of(text: Column | str) -> Column:
@@ -61,4 +65,5 @@ def without_spans(text: Column, spans: Column, separators: str = WHITE_SPACE) ->
         return F.array_join(F.flatten(F.zip_with(firsts, ends, lambda at, end: F.slice(pieces, at, end - at))), "")
 
     before_first_word = F.regexp_extract(text, f"^[{separators}]*", 0)
-    return F.concat(before_first_word, let(words_of(text, f"[^{separators}]+[{separators}]*"), kept))
+    pieces = F.regexp_extract_all(text, F.lit(f"[^{separators}]+[{separators}]*"), 0)
+    return F.concat(before_first_word, let(pieces, kept))
