@@ -64,7 +64,7 @@ def filter_urls(
     The longest rule that fits gives the verdict; of equally long ones, the first. Other pages get the
     verdict of their host. The rules also seed the hosts: a host starts with the share of its pages that they
     allow as trust, and the share that they block as distrust. One with any of ``blocked_terms`` as a word of its
-    name is wholly blocked. :func:`spread_reputation` carries both over the links between hosts.
+    name is wholly distrusted, and stays blocked. :func:`spread_reputation` carries both over the links between hosts.
 
     A URL that is null or lacks ``://`` has an empty host and path, no reputation, and is allowed. Null HTML
     has no links. Repeated pages weigh more in their host's seed, but a link between two hosts counts once.
@@ -74,11 +74,12 @@ def filter_urls(
     located = pages.withColumns({"host": ascii_lower(host), "path": path})
     fitting = _longest_fitting(rules, F.col("host"), F.col("path"))
     ruled = located.withColumns({"rule": fitting["name"], "verdict": fitting["verdict"]})
-    reputation = spread_reputation(host_links(ruled), _seeds(ruled, blocked_terms), propagation)
+    ill_named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(blocked_terms)).cast("array<string>"))
+    reputation = spread_reputation(host_links(ruled), _seeds(ruled, ill_named), propagation)
 
     def judged(of_host: Column) -> dict[str, Column]:
         trust, distrust = (F.coalesce(of_host[name], F.lit(0.0)) for name in ("trust", "distrust"))
-        by_reputation = F.when(distrust - trust >= propagation.block_margin, BLOCK).otherwise(ALLOW)
+        by_reputation = F.when(ill_named | (distrust - trust >= propagation.block_margin), BLOCK).otherwise(ALLOW)
         return {"verdict": F.coalesce("verdict", by_reputation), "trust": trust, "distrust": distrust}
 
     return with_lookup(ruled, F.col("host"), reputation, "host", judged)
@@ -132,9 +133,8 @@ def _longest_fitting(rules: Sequence[UrlRule], host: Column, path: Column) -> Co
     return F.coalesce(*choices, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
-def _seeds(ruled: DataFrame, blocked_terms: Sequence[str]) -> DataFrame:
+def _seeds(ruled: DataFrame, ill_named: Column) -> DataFrame:
     allowed, blocked = (F.count_if(F.col("verdict") == verdict) / F.count("*") for verdict in (ALLOW, BLOCK))
-    ill_named = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(blocked_terms)).cast("array<string>"))
     by_host = ruled.where("host != ''").groupBy("host")
     return by_host.agg(
         F.when(ill_named, 0.0).otherwise(allowed).alias("trust"),

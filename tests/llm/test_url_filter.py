@@ -14,7 +14,7 @@ from tests.support import frame, rows_of
 
 
 def pages_of(spark, pages):
-    return frame(spark, "doc_id bigint, url string, html string", [(number, *page) for number, page in enumerate(pages)])
+    return frame(spark, "doc_id bigint, url string, html string", [(at, *page) for at, page in enumerate(pages)])
 
 
 def test_the_longest_fitting_rule_decides(spark):
@@ -32,7 +32,8 @@ def test_the_longest_fitting_rule_decides(spark):
     }
     judged = filter_urls(pages_of(spark, [(url, None) for url in cases]), URL_RULES)
     assert by_id(judged, "host", "path", "rule") == list(cases.values())
-    assert by_id(judged, "verdict") == [ALLOW, BLOCK, BLOCK, BLOCK, *[ALLOW] * 6]
+    # No rule fits the bare example.net, but half of that host's pages are blocked.
+    assert by_id(judged, "verdict") == [ALLOW, BLOCK, BLOCK, BLOCK, ALLOW, ALLOW, BLOCK, ALLOW, ALLOW, ALLOW]
 
 
 def test_only_anchors_to_other_hosts_are_links(spark):
