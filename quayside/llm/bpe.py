@@ -21,6 +21,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _WHITE = range(5)
 _BLOCK_BYTES = 4 << 20
+_REMEMBERED_WORDS, _REMEMBERED_IDS = 600_000, 4_000_000
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -79,7 +80,7 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class ByteCodec:
-    """Encodes and decodes blocks of rows. Each distinct word of a block is merged once."""
+    """Encodes and decodes blocks of rows, remembering the ids of a bounded number of words."""
 
     def __init__(self, spellings: list[bytes], rules: np.ndarray, specials: dict[str, int]) -> None:
         self._spellings = pa.array([*spellings, b""], pa.binary())
@@ -89,6 +90,7 @@ class ByteCodec:
         longest_first = sorted(specials, key=len, reverse=True)
         self._special = re.compile("({})".format("|".join(map(re.escape, longest_first)) or "(?!)"))
         self._kinds = np.full(0x110000, _UNSEEN, np.uint8)
+        self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -118,16 +120,24 @@ class ByteCodec:
         text_offsets = offsets_of([len(text) for text in texts])
         word_offsets = self._word_offsets(code_points(joined), text_offsets)
         words = _utf8_parts(joined, word_offsets).dictionary_encode()
-
-        byte_offsets = offsets_of(pc.binary_length(words.dictionary).to_numpy())
-        distinct_bytes = np.frombuffer(words.dictionary.buffers()[2], np.uint8, byte_offsets[-1])
-        merged = self._merges.apply(self._byte_ids[distinct_bytes], byte_offsets)
-        token_offsets = offsets_of(merged != GAP)[byte_offsets]
-
-        which = words.indices.to_numpy()
-        counts = np.diff(token_offsets)[which]
-        ids = merged[merged != GAP][ranges(token_offsets[which], counts)]
-        return ids, offsets_of(counts)[np.searchsorted(word_offsets, text_offsets)]
+        encoded = self._ids_of(words.dictionary).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
+
+    def _ids_of(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Only those that aren't remembered from earlier blocks are merged."""
+        found = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        places = np.full(len(words), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new_words = words.filter(places < 0)
+        places[places < 0] = len(self._known_words) + np.arange(len(new_words))
+
+        byte_offsets = offsets_of(pc.binary_length(new_words).to_numpy())
+        new_bytes = np.frombuffer(new_words.buffers()[2] or b"", np.uint8, byte_offsets[-1])
+        merged = self._merges.apply(self._byte_ids[new_bytes], byte_offsets)
+        ids = pa.concat_arrays([self._known_ids, lists(offsets_of(merged != GAP)[byte_offsets], merged[merged != GAP])])
+        if len(ids) <= _REMEMBERED_WORDS and len(ids.values) <= _REMEMBERED_IDS:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new_words]), ids
+        return ids.take(places)
 
     def _word_offsets(self, characters: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Where the words start that merges stay within, and where the last one ends.
@@ -154,7 +164,7 @@ class ByteCodec:
 
     def _kinds_of(self, characters: np.ndarray) -> np.ndarray:
         """The class of each character. ``tokenizers`` is asked once for each, since Unicode versions differ."""
-        kinds = self._kinds[characters]
+        kinds = self._kinds.take(characters)
         unseen = kinds == _UNSEEN
         split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
         for character in np.unique(characters[unseen]).tolist():
