@@ -52,8 +52,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A null text is encoded as the empty one.
     """
-    tokenizer = tokenizer_file(BYTE_TOKENIZER)
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return bpe.round_trip(docs, tokenizer_file(BYTE_TOKENIZER)).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

@@ -13,8 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import pre_tokenizers
 
-from quayside.llm.batches import as_strings, block_function, code_points, lists, offsets_of, once_per_worker, ranges
+from quayside.functions.evaluation import computed_once
+from quayside.llm.batches import as_strings, block_function, code_points, lists, offsets_of, once_per_worker, structs
 from quayside.llm.merge_tree import GAP, Merges
+from quayside.llm.steps import with_results
 
 # The endings that byte-level tokenizers split off together with their apostrophe.
 CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -32,7 +34,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """
     codec = _codec(docs.sparkSession, tokenizer_path)
     to_ids = block_function(lambda texts: codec().encode(texts), "array<int>", _BLOCK_BYTES)
-    return docs.withColumn("token_ids", to_ids("text"))
+    return docs.withColumn("token_ids", computed_once(to_ids("text")))
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -44,6 +46,31 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded_text", block_function(lambda ids: codec().decode(ids), "string")("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str, packed: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one visit to a Python worker.
+
+    With ``packed``, ``token_ids`` holds little-endian unsigned 32-bit integers, as training shards do.
+    """
+    codec = _codec(docs.sparkSession, tokenizer_path)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = codec().encode(texts)
+        return structs(token_ids=_packed(ids) if packed else ids, decoded_text=codec().decode(ids))
+
+    returns = f"struct<token_ids: {'binary' if packed else 'array<int>'}, decoded_text: string>"
+    results = block_function(both, returns, _BLOCK_BYTES)("text")
+    return with_results(docs, results, lambda value: {name: value[name] for name in ("token_ids", "decoded_text")})
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return _binary_array(ids.values.to_numpy().astype("<u4"), 4 * ids.offsets.to_numpy())
+
+
+def _binary_array(data: bytes | np.ndarray, offsets: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def _codec(spark: SparkSession, tokenizer_path: str) -> Callable[[], ByteCodec]:
     return once_per_worker(spark, ByteCodec, *read_tokenizer(tokenizer_path))
 
@@ -181,5 +208,4 @@ def _utf8_parts(text: str, offsets: np.ndarray) -> pa.Array:
     continuations = np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 == 0x80)
     characters_before = continuations - np.arange(len(continuations))
     added = np.bincount(np.searchsorted(offsets, characters_before), minlength=len(offsets)).cumsum()
-    buffers = [None, pa.py_buffer((offsets + added).astype(np.int32)), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+    return _binary_array(data, offsets + added)

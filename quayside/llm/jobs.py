@@ -2,18 +2,14 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import bpe
-from quayside.llm.batches import block_function
 from quayside.llm.decontamination import find_contamination
 from quayside.llm.host_rules import MEASURES, apply_host_rules, measure_documents
 from quayside.llm.line_templates import drop_template_lines
@@ -128,10 +124,10 @@ def template_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document with byte-level BPE, and give its token count and digests of both results."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.decode(bpe.encode(_texts(spark, sf_dir), tokenizer), tokenizer).select(
+    return bpe.round_trip(_texts(spark, sf_dir), tokenizer, packed=True).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        block_function(_digests_of_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("octet_length(token_ids) div 4 AS n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_text", 256).alias("decoded_sha256"),
     )
 
@@ -150,10 +146,3 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str, shingle_words: int =
 
 def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "documents").select("doc_id", "text")
-
-
-def _digests_of_ids(id_lists: pa.ListArray) -> pa.Array:
-    """SHA-256 of each list as little-endian unsigned 32-bit integers."""
-    ids = id_lists.flatten().to_numpy().astype("<u4")
-    offsets = id_lists.offsets.to_numpy()
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(offsets - offsets[0])])
