@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,7 +38,7 @@ BLOCKED_HOST_TERMS = ("ads", "adult", "bets", "betting", "casino", "pills", "pok
 
 @dataclass(frozen=True)
 class LabelTask:
-    """A column of ``labels`` to learn, the fold that is held out to measure the model, and the score that predicts 1."""
+    """A column of ``labels`` to learn, the fold held out to measure the model, and the score that predicts 1."""
 
     label: str
     folds: int
@@ -50,9 +49,9 @@ class LabelTask:
         """Whether a row's ``doc_id`` is in the held-out fold. A null id is in none."""
         return (F.crc32(F.col("doc_id").cast("string")) % self.folds).eqNullSafe(self.held_out_fold)
 
-    def training_labels(self, spark: SparkSession, sf_dir: str) -> DataFrame:
+    def training_labels(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """``doc_id`` and ``label`` of all other folds."""
-        labels = read_table(spark, sf_dir, "labels").where(~self.held_out())
+        labels = read_table(spark, data_dir, "labels").where(~self.held_out())
         return labels.select("doc_id", F.col(self.label).alias("label"))
 
     def predictions(self, scored: DataFrame, score: str) -> DataFrame:
@@ -70,9 +69,9 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 4096) -> DataFrame:
     """Each document's size in UTF-8 bytes and SentencePiece tokens, and whether it overflows a context of ``limit``."""
-    return count_tokens(_texts(spark, sf_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)).select(
+    return count_tokens(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir)).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -80,51 +79,51 @@ def token_counts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
     )
 
 
-def repeated_span_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+def repeated_span_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to 50-word passages of earlier ones, and a digest of the words it keeps."""
-    trimmed = remove_repeated_spans(_texts(spark, sf_dir)).withColumn("kept", words_of("text"))
+    trimmed = remove_repeated_spans(_texts(spark, data_dir)).withColumn("kept", words_of("text"))
     n_words = (F.size("kept") + F.col("n_removed")).alias("n_words")
     return trimmed.select("doc_id", n_words, "n_removed", F.sha2(F.concat_ws(" ", "kept"), 256).alias("kept_sha256"))
 
 
-def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in ten-word windows of benchmark items, and a digest of those items' ids."""
-    found = find_contamination(_texts(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    found = find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     digest = F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256)
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
     return found.select("doc_id", "n_words", "n_hit", n_items, digest.alias("items_sha256"), "contaminated")
 
 
-def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality with a model fitted to four fifths of the labels."""
-    docs = _texts(spark, sf_dir)
-    model = fit_quality_model(docs, QUALITY.training_labels(spark, sf_dir))
+    docs = _texts(spark, data_dir)
+    model = fit_quality_model(docs, QUALITY.training_labels(spark, data_dir))
     return QUALITY.predictions(score_quality(docs, model), "quality_score")
 
 
-def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Score each document's toxicity, seeing through disguised words, with a model fitted to two thirds of the labels."""
-    docs = _texts(spark, sf_dir)
-    model = fit_toxicity_model(docs, TOXICITY.training_labels(spark, sf_dir))
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's toxicity, seeing through disguises, with a model fitted to two thirds of the labels."""
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity_model(docs, TOXICITY.training_labels(spark, data_dir))
     return TOXICITY.predictions(score_toxicity(docs, model), "toxicity_score")
 
 
-def host_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+def host_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality measures, and whether it and its ``source`` pass the rules."""
-    measured = measure_documents(read_table(spark, sf_dir, "documents")).select("doc_id", "source", *MEASURES)
+    measured = measure_documents(read_table(spark, data_dir, "documents")).select("doc_id", "source", *MEASURES)
     verdicts = ("base_failed", "kept", "host_failure_rate", "host_blocked")
     return apply_host_rules(materialize(measured), "source").select("doc_id", *MEASURES, *verdicts)
 
 
-def template_line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def template_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines whose template recurs across documents, and how many lines went."""
-    return drop_template_lines(_texts(spark, sf_dir)).select("doc_id", "n_lines", "n_dropped_lines", "text")
+    return drop_template_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_dropped_lines", "text")
 
 
-def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document with byte-level BPE, and give its token count and digests of both results."""
     tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)
-    return bpe.round_trip(_texts(spark, sf_dir), tokenizer, packed=True).select(
+    return bpe.round_trip(_texts(spark, data_dir), tokenizer, packed=True).select(
         "doc_id",
         F.expr("octet_length(token_ids) div 4 AS n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -132,17 +131,31 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
     )
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str, rules: Sequence[UrlRule] = URL_RULES) -> DataFrame:
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block each page, by the longest rule that fits its URL or else by its host's reputation."""
-    judged = filter_urls(read_table(spark, sf_dir, "pages"), rules, BLOCKED_HOST_TERMS)
+    judged = filter_urls(read_table(spark, data_dir, "pages"), URL_RULES, BLOCKED_HOST_TERMS)
     return judged.select("page_id", "host", "path", "rule", "verdict", "trust", "distrust")
 
 
-def near_duplicate_groups(spark: SparkSession, sf_dir: str, shingle_words: int = 4) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 4) -> DataFrame:
     """Group documents whose shingle sets are at least 80% alike, and keep the smallest id of each group."""
-    grouped = find_near_duplicates(_texts(spark, sf_dir), MinMaxHash(shingle_words))
+    grouped = find_near_duplicates(_texts(spark, data_dir), MinMaxHash(shingle_words))
     return grouped.select("doc_id", "n_shingles", "component_id", "kept")
 
 
-def _texts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "documents").select("doc_id", "text")
+JOBS = (
+    token_counts,
+    repeated_span_removal,
+    benchmark_overlap,
+    quality_scores,
+    toxicity_scores,
+    host_quality,
+    template_line_dedup,
+    bpe_round_trip,
+    url_verdicts,
+    near_duplicate_groups,
+)
+
+
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")

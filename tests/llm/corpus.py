@@ -30,10 +30,8 @@ ODD_TEXTS = (
 def words(count: int, seed: object) -> list[str]:
     """Invented words, a quarter of them short and frequent."""
     draw = random.Random(str(seed))
-    return [
-        draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else "".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4)))
-        for _ in range(count)
-    ]
+    invented = ["".join(draw.choices(_SYLLABLES, k=draw.randint(2, 4))) for _ in range(count)]
+    return [draw.choice(_FUNCTION_WORDS) if draw.random() < 0.25 else word for word in invented]
 
 
 def prose(count: int, seed: object) -> str:

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quayside.llm import jobs, jobs_sql
+from quayside.llm.__main__ import main
 from quayside.llm.host_rules import MEASURES
 from quayside.workspace import materialize
 from tests.llm.corpus import by_id
@@ -66,13 +67,16 @@ def test_host_quality_measures_every_document(spark, data_dir, texts):
 
 def test_no_line_is_left_in_five_documents_and_few_others_go(spark, data_dir, texts):
     remaining = by_id(jobs.template_line_dedup(spark, data_dir), "text")
-    before, after = (pa.array(line for text in corpus for line in set(text.splitlines())) for corpus in (texts, remaining))
+    before, after = (
+        pa.array(line for text in corpus for line in set(text.splitlines())) for corpus in (texts, remaining)
+    )
     assert max(after.value_counts().field("counts").to_pylist()) < 5
     assert len(after.unique()) > 0.99 * len(before.unique())
 
 
-def test_every_page_gets_the_verdict_of_its_rule(spark, data_dir):
-    judged = rows_of(jobs.url_verdicts(spark, data_dir).select("rule", "verdict"))
+def test_the_command_line_saves_a_verdict_for_every_page(spark, data_dir, tmp_path):
+    main(["url_verdicts", data_dir, "--output", str(tmp_path / "verdicts")])
+    judged = rows_of(pq.read_table(tmp_path / "verdicts", columns=["rule", "verdict"]))
     assert len(judged) == pq.read_table(f"{data_dir}/pages.parquet").num_rows
     assert {row for row in judged if row[0]} == {(rule.name, rule.verdict) for rule in jobs.URL_RULES}
 

@@ -77,7 +77,7 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
 
 def test_minima_and_maxima_both_estimate_the_similarity_without_bias():
     hashing = MinMaxHash(shingle_words=1)
-    texts = [" ".join(f"{pair}.{word}" for word in range(start, start + 60)) for pair in range(200) for start in (0, 20)]
+    texts = [" ".join(f"{pair}.{word}" for word in range(at, at + 60)) for pair in range(200) for at in (0, 20)]
     signatures = hashing.signatures(hashing.shingle_sets(pa.array(texts)))
     of_minima, of_maxima = (half.mean(axis=1) for half in np.split(signatures[::2] == signatures[1::2], 2, axis=1))
     assert [of_minima.mean(), of_maxima.mean()] == pytest.approx([0.5, 0.5], abs=0.015)

@@ -63,7 +63,7 @@ def test_the_statistics_of_a_text_do_not_depend_on_its_neighbours():
 
 def test_every_text_gets_a_score_and_the_end_of_a_long_one_counts(spark, model):
     long = prose(3000, 1)
-    texts = [*ODD_TEXTS, long, f"{long} {SPOILERS[0](words(3000, 2))}"]
+    texts = [*ODD_TEXTS, long, f"{long} {SPOILERS[0](words(12_000, 2))}"]
     scores = by_id(score_quality(documents(spark, texts), model), "quality_score")
     assert all(0 <= score <= 1 for score in scores)
     assert scores[:4] == [0, 0, 0, 0]
@@ -79,7 +79,8 @@ def test_without_both_classes_all_texts_get_the_prior(spark, marks, score):
 
 def test_odd_labels_are_ignored_and_the_sample_is_bounded(spark):
     docs = documents(spark, [str(number) for number in range(500)])
-    odd = frame(spark, "doc_id bigint, label int", [(0, 1), (0, 1), (1, 0), (1, 1), (2, 7), (3, None), (None, 1), (4, 0)])
+    rows = [(0, 1), (0, 1), (1, 0), (1, 1), (2, 7), (3, None), (None, 1), (4, 0)]
+    odd = frame(spark, "doc_id bigint, label int", rows)
     assert rows_of(labelled_texts(docs, odd)) == [("0", 1), ("4", 0)]
     every = labels(spark, [1] * 500)
     sample = rows_of(labelled_texts(docs, every, max_examples=100))

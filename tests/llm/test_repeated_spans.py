@@ -22,7 +22,8 @@ def kept_by_brute_force(rows: list[tuple], k: int) -> list[tuple]:
     results = []
     for doc_id, text in split:
         starts = [] if doc_id is None else range(len(text) - k + 1)
-        gone = {at for start in starts if owners[tuple(text[start : start + k])] < doc_id for at in range(start, start + k)}
+        repeated = [start for start in starts if owners[tuple(text[start : start + k])] < doc_id]
+        gone = {at for start in repeated for at in range(start, start + k)}
         results.append((doc_id, [word for at, word in enumerate(text) if at not in gone], len(gone)))
     return in_order(results)
 
