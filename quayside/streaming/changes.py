@@ -14,7 +14,6 @@ from quayside.database import Database, Snapshot, Transaction
 from quayside.functions.times import moment, start_of_hour, utc_now
 from quayside.operators.audit import log_validation
 from quayside.operators.history import DELETE, is_insert, is_late
-from quayside.operators.joins import lookup
 from quayside.operators.replica import Replica
 from quayside.operators.tracked import ChangeStream, TrackedTable
 from quayside.operators.upsert import KeyedTable, take_once

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quayside.database import Database, Snapshot, Transaction
 from quayside.declarations import Table
 from quayside.operators.tracked import TrackedTable
-from quayside.operators.writes import insert_rows, update_rows
+from quayside.operators.writes import insert_rows
 from quayside.schemas import AUDIT_LOG, MAPPING_RULES, RETAIL_TABLES, VALIDATION_RULES
 from quayside.sources.literals import literal_rows
 

@@ -12,7 +12,7 @@ from quayside.plans.inputs import read_retail
 from quayside.reports.sales import order_details
 from quayside.session import build_session, byte_setting, changed_settings
 from quayside.sizes import fits_broadcast, measured
-from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share
+from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, written_plans
 
 
 @pytest.fixture(autouse=True)
