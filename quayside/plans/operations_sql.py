@@ -127,12 +127,13 @@ targets AS (
     SELECT *, CASE WHEN w[1:4] = ['create', 'or', 'replace', 'table'] THEN 5
                    WHEN w[1:5] = ['create', 'table', 'if', 'not', 'exists'] THEN 6
                    WHEN w[1] IN ('insert', 'copy', 'merge', 'delete') OR w[1:2] = ['create', 'table'] THEN 3
-                   WHEN w[1] = 'update' THEN 2 ELSE 0 END AS target,
-           unnest(range(2, len(w) + 1)) AS i FROM statements),
+                   WHEN w[1] = 'update' THEN 2 ELSE 0 END AS target FROM statements),
+words AS (
+    SELECT * EXCLUDE (w), generate_subscripts(w, 1) AS i, unnest(w) AS word, unnest([''] || w) AS before FROM targets),
 uses AS (
-    SELECT DISTINCT query_id, start_time, i = target AS is_write, w[i] AS table_name FROM targets
-    WHERE regexp_matches(w[i], '^[\pL_]') AND w[i] NOT IN ('from', 'join')
-      AND (i = target OR i > target AND w[i - 1] IN ('from', 'join', 'clone', 'using')))
+    SELECT DISTINCT query_id, start_time, i = target AS is_write, word AS table_name FROM words
+    WHERE regexp_matches(word, '^[\pL_]') AND word NOT IN ('from', 'join')
+      AND (i = target OR i > target AND before IN ('from', 'join', 'clone', 'using')))
 SELECT table_name, count(*) FILTER (NOT is_write) AS reads, count(*) FILTER (is_write) AS writes,
        max(start_time) FILTER (NOT is_write) AS last_read_at, max(start_time) FILTER (is_write) AS last_written_at,
        first(is_write ORDER BY start_time DESC, is_write DESC) AS unread_since_write
