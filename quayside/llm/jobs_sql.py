@@ -48,20 +48,25 @@ FROM texts LEFT JOIN hits USING (doc_id) GROUP BY doc_id
 NEAR_DUPLICATE_COMPONENTS = rf"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_ASCII_LOWER}, '[^\x20\x09-\x0D]+') AS words FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct([
-        array_to_string(words[i:i + 3], ' ') FOR i IN range(1, greatest(len(words) - 3, least(len(words), 1)) + 1)
-    ]) AS shingles FROM texts
-), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
-    SELECT a.doc_id, b.doc_id AS other FROM members a JOIN members b USING (shingle)
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n_words FROM texts
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc_id,
+           concat_ws(' ', word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    FROM words WINDOW w AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 3, 1)
+), sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
+    SELECT one, other
+    FROM (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+          FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL)
+    JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 80 * (a.size + b.size - common)
 ), reached (doc_id, origin) AS (
     SELECT doc_id, doc_id FROM documents
     UNION
-    SELECT other, origin FROM reached JOIN links USING (doc_id) WHERE origin < other
+    SELECT other, origin FROM reached JOIN links ON one = doc_id WHERE origin < other
 )
-SELECT doc_id, any_value(len(shingles)) AS n_shingles, min(origin) AS component_id, doc_id = component_id AS kept
-FROM sets JOIN reached USING (doc_id) GROUP BY doc_id
+SELECT doc_id, size AS n_shingles, min(origin) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, size
 """
