@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -23,18 +24,22 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     """For undirected edges between bigint nodes ``a`` and ``b``: each linked ``node`` and its ``root``.
 
     The root is some node of the component, the same for all its members. The graph is contracted
-    until no edge is left. In a step, every node joins the node of lowest random priority that it
+    until the rest fits one chunk. In a step, every node joins the node of lowest random priority that it
     meets in any chunk of edges; that is at least as far as its neighbours, so the number of steps
     grows only with the logarithm of a chain's length. A hub's edges are spread over all chunks.
     """
     levels = []
     edges = materialize(_simple(edges))
-    while not edges.isEmpty():
+    while n_edges := edges.count():
         priorities = [F.xxhash64(F.lit(len(levels)), end).alias(f"{end}_priority") for end in "ab"]
-        offers = edges.select("a", "b", *priorities).mapInArrow(
+        in_full_chunks = edges.coalesce(math.ceil(n_edges / edges_per_chunk)).select("a", "b", *priorities)
+        offers = in_full_chunks.mapInArrow(
             lambda batches: map(_contract, _chunks(batches, edges_per_chunk)),
             "node bigint, root bigint, priority bigint",
         )
+        if n_edges <= edges_per_chunk:
+            levels.append(materialize(offers.drop("priority")))
+            break
         roots = materialize(offers.groupBy("node").agg(F.min_by("root", "priority").alias("root")))
         levels.append(roots)
         edges = materialize(_simple(_replaced(_replaced(edges, "a", roots), "b", roots, keys_like=edges)))
