@@ -62,7 +62,7 @@ def _memberships(docs: DataFrame, hashing: MinMaxHash) -> DataFrame:
         if not late_links.isEmpty():
             roots = connected_components(late_links.union(roots))
 
-        smallest = materialize(roots.groupBy("root").agg(F.min("node").alias("smallest")))
+        smallest = roots.groupBy("root").agg(F.min("node").alias("smallest"))
         linked = join_large(roots, smallest, "root").selectExpr("node AS doc_id", "smallest")
         members = join_large(sketches.select(*DOCUMENT, "n_shingles").distinct(), linked, "doc_id", "left", sketches)
         return keep(members.selectExpr(*DOCUMENT, "n_shingles", "coalesce(smallest, doc_id) AS component_id"))
@@ -79,9 +79,9 @@ def _distinct_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _in_shared_buckets(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """The sets that share any bucket: those ``buckets``, the ``text``, and their total size as ``centrality``."""
     members = _by_bucket(sets, *DOCUMENT, "n_shingles")
-    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    sizes = members.groupBy("bucket").count().where("count > 1")
     sharing = join_large(members, sizes, "bucket").groupBy(*DOCUMENT, "n_shingles")
-    sharing = materialize(sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")))
+    sharing = sharing.agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
     return materialize(texts.join(sharing.hint("shuffle_hash"), list(DOCUMENT)).dropDuplicates(["text_hash"]))
 
 
@@ -92,7 +92,7 @@ def _by_bucket(sets: DataFrame, *columns: str) -> DataFrame:
 def _pairs_with_centres(suspects: DataFrame) -> DataFrame:
     """Pair each set with the centres of most of its buckets. The original of many near copies is their centre."""
     members = _by_bucket(suspects, "text_hash", "centrality")
-    centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("centrality", "text_hash")).alias("centre")))
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "text_hash")).alias("centre"))
     met = join_large(members, centres, "bucket").where("text_hash != centre.text_hash")
     counted = met.repartition("text_hash").groupBy("text_hash", "centre").count()
     preference = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("count"), F.desc("centre")))
@@ -114,7 +114,7 @@ def _in_unsettled_buckets(suspects: DataFrame, roots: DataFrame) -> DataFrame:
     rooted = join_large(suspects, roots.toDF("doc_id", "root"), "doc_id", "left")
     placed = materialize(rooted.selectExpr("text_hash", "buckets", "coalesce(root, doc_id) AS component"))
     members = _by_bucket(placed, "text_hash", "component")
-    mixed = materialize(_spanning_components(members, "bucket"))
+    mixed = _spanning_components(members, "bucket")
     unsettled = join_large(members, mixed, "bucket", "left_semi").select("text_hash", "component").distinct()
     return suspects.join(unsettled.hint("shuffle_hash"), "text_hash")
 
@@ -139,16 +139,16 @@ def _pairs_across_components(unsettled: DataFrame, hashing: MinMaxHash) -> DataF
     leaders = per_component.groupBy("shingle").agg(
         F.max_by("component", "members").alias("largest"), F.min("smallest").alias("smallest")
     )
-    hopeful = join_large(prefixes, materialize(leaders.dropna()), "shingle").where("room >= smallest")
-    hopeful = materialize(hopeful)
+    hopeful = materialize(join_large(prefixes, leaders.dropna(), "shingle").where("room >= smallest"))
 
-    def pairs(larger: DataFrame, smaller: DataFrame) -> DataFrame:
-        fits = "a.component != b.component AND b.n_shingles <= least(a.n_shingles, a.room) AND a.n_shingles <= b.room"
-        joined = larger.alias("a").join(smaller.where(can_be_smaller).alias("b").hint("merge"), "shingle").where(fits)
-        return joined.selectExpr("least(a.text_hash, b.text_hash) AS one", "greatest(a.text_hash, b.text_hash) AS other")
-
-    insiders, outsiders = hopeful.where("component = largest"), hopeful.where("component != largest")
-    return pairs(outsiders, hopeful).union(pairs(insiders, outsiders)).distinct()
+    inside = F.col("component") == F.col("largest")
+    larger = hopeful.withColumn("for_insiders", inside)
+    offers = F.when(inside, F.lit([False])).otherwise(F.lit([False, True]))
+    smaller = hopeful.where(can_be_smaller).withColumn("for_insiders", F.explode(offers))
+    fits = "a.component != b.component AND b.n_shingles <= least(a.n_shingles, a.room) AND a.n_shingles <= b.room"
+    pairs = larger.alias("a").join(smaller.alias("b").hint("merge"), ["shingle", "for_insiders"]).where(fits)
+    ends = "a.text_hash", "b.text_hash"
+    return pairs.select(F.least(*ends).alias("one"), F.greatest(*ends).alias("other")).distinct()
 
 
 def _prefixes(unsettled: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -160,7 +160,7 @@ def _prefixes(unsettled: DataFrame, hashing: MinMaxHash) -> DataFrame:
     shingles = block_function(hashing.shingle_lists, "array<bigint>")("text").alias("shingles")
     sets = materialize(unsettled.select("text_hash", "component", "n_shingles", shingles))
     members = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = join_large(members, materialize(_spanning_components(members, "shingle")), "shingle")
+    shared = join_large(members, _spanning_components(members, "shingle"), "shingle")
 
     size, percent = F.col("n_shingles"), hashing.similarity_percent
     remaining = F.row_number().over(Window.partitionBy("text_hash").orderBy(F.desc("frequency"), "shingle"))

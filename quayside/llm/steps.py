@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.evaluation import computed_once
 from quayside.operators.joins import lookup, salted_join
 from quayside.session import changed_settings
 from quayside.workspace import temporary_results
@@ -39,7 +40,9 @@ def join_large(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", keys_like: DataFrame | None = None
 ) -> DataFrame:
     """Join to a ``table`` that has few rows for each key but grows with the corpus, and so is never broadcast."""
-    return salted_join(rows, table.hint("merge"), on, how, keys_like)
+    # Spark splits a skewed partition only if both sides are shuffled for the join. A new key column sees to that.
+    key = on if isinstance(on, str) else on[0]
+    return salted_join(rows, table.withColumn(key, computed_once(key)).hint("merge"), on, how, keys_like)
 
 
 def with_results(rows: DataFrame, value: Column, results: Results) -> DataFrame:
