@@ -71,13 +71,13 @@ def remove_repeated_spans(docs: DataFrame, window_words: int = WINDOW_WORDS) ->
         return {"removed_spans": F.when(claim.isNull(), F.array().cast(SPANS)).otherwise(spans)}
 
     text, spans = F.col("text"), F.col("removed_spans")
-    n_removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda total, span: total + span["last"] - span["first"] + 1)
+    n_removed = F.expr("aggregate(removed_spans, 0L, (total, span) -> total + span.last - span.first + 1)")
     remaining = F.when(F.size(spans) == 0, text).otherwise(without_spans(text, spans))
     return with_findings(docs, claims, verified).withColumns({"text": remaining, "n_removed": n_removed})
 
 
 def _visits_of_shared_anchors(texts: DataFrame, k: int) -> DataFrame:
-    """Each place where a document takes a ``walk`` whose anchor others have too, and whether that anchor ``branches``."""
+    """Each place where a document takes a ``walk`` whose anchor others share, and whether that anchor ``branches``."""
     with working_steps(texts.sparkSession) as keep:
         cut = block_function(partial(_cut_into_walks, k=k), _WALKS)
         visits = materialize(texts.select(*DOCUMENT, F.inline(cut("text"))))
@@ -88,7 +88,7 @@ def _visits_of_shared_anchors(texts: DataFrame, k: int) -> DataFrame:
 
 
 def _distinct_walks(visits: DataFrame) -> DataFrame:
-    """Each walk at its first occurrence, with its ``coverage``. A passage in countless documents shrinks to one copy."""
+    """Each walk at its first occurrence, with its ``coverage``. Countless copies of a passage shrink to one."""
     walks = visits.groupBy("walk", "n_edges", "branches").agg(
         F.min(F.struct(*DOCUMENT, "start")).alias("first"),
         F.max("doc_id").alias("last_id"),
@@ -106,9 +106,8 @@ def _source_texts(texts: DataFrame, walks: DataFrame) -> DataFrame:
 
 def _whole_paths(walks: DataFrame) -> DataFrame:
     """A path is the edges from ``first`` to ``last`` of a ``walk`` whose edge 0 lies at ``origin`` in the source."""
-    return walks.where("NOT branches").selectExpr(
-        "walk", "doc_id AS source_id", "text_hash AS source_hash", "start AS origin", "0 AS first", "n_edges - 1 AS last"
-    )
+    whole = walks.where("NOT branches").selectExpr("walk", *DOCUMENT, "start", "0", "n_edges - 1")
+    return whole.toDF("walk", *_SOURCE, "origin", "first", "last")
 
 
 def _paths_between_branches(sources: DataFrame, k: int) -> DataFrame:
