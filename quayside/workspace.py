@@ -11,6 +11,7 @@ from contextvars import ContextVar, copy_context
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.locations import TemporaryFolder
+from quayside.session import byte_setting, shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,10 +44,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     url = scratch_folder(spark, "result")
-    rows.write.mode("append").parquet(url)
+    _without_tiny_files(rows).write.mode("append").parquet(url)
     return spark.read.schema(rows.schema).parquet(url)
 
 
+def _without_tiny_files(rows: DataFrame) -> DataFrame:
+    """Where Spark doesn't merge small partitions itself, give a small result no more files than its inputs fill."""
+    spark = rows.sparkSession
+    merging = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    if all(spark.conf.get(name).lower() == "true" for name in merging):
+        return rows
+    inputs = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    largest = max(int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
+    splits = largest // byte_setting(spark, "spark.sql.files.maxPartitionBytes")
+    files = max(splits, spark.sparkContext.defaultParallelism)
+    return rows.repartition(files) if 2 * files < shuffle_partitions(spark) else rows
+
+
 @contextmanager
 def temporary_results() -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the block's scratch folders when it ends, so that a long job or stream leaves no trail.
