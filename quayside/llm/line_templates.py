@@ -8,12 +8,14 @@ scan, so the result doesn't depend on the order of rows, and a large leaf needs
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.evaluation import let
+from quayside.functions.evaluation import computed_once, let
 from quayside.llm.steps import DOCUMENT, document_key, join_large, with_findings, working_steps
 from quayside.llm.text import has_words, lines_of, words_of
 from quayside.workspace import materialize
@@ -33,8 +35,8 @@ class TemplateTree:
     constant_percent: int = 70
     #: A template recurs if this many documents have it.
     min_documents: int = 5
-    #: Tokens that match are variable from the start: numbers, dates, ids, mail addresses and links.
-    variable_token: str = "[0-9@/]"
+    #: A token with any of these is variable from the start: numbers, dates, ids, mail addresses and links.
+    variable_characters: str = "0123456789@/"
 
 
 def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -73,7 +75,7 @@ def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
     with working_steps(docs.sparkSession) as keep:
         lines = _lines_in_busy_leaves(materialize(_parsed_lines(docs, tree)), tree)
         templated = materialize(_templates(lines, tree))
-        dropped = join_large(templated, materialize(_recurring(templated, tree)), "template")
+        dropped = join_large(templated, _recurring(templated, tree), "template")
         if keep_first:
             dropped = dropped.where(_precedence() != F.col("first_document"))
         return keep(dropped.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos")))
@@ -81,37 +83,29 @@ def _lines_to_drop(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> Dat
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """For each line with a token: its ``line_no`` from 0, its ``leaf``, and the hashes of its ``fields``."""
-    line = F.col("line")
+    keyed = docs.select(*document_key(), "text").withColumn("text_hash", computed_once("text_hash"))
+    lines = keyed.select(*DOCUMENT, F.posexplode(lines_of("text")).alias("line_no", "line"))
+    tokenized = lines.where(has_words(F.col("line"))).withColumn("tokens", words_of(_masked(F.col("line"), tree)))
 
-    def masked(tokens: Column) -> Column:
-        wildcards = F.transform(tokens, lambda each: F.when(each.rlike(tree.variable_token), WILDCARD).otherwise(each))
-        mixed = line.rlike(tree.variable_token) & F.exists(tokens, lambda each: ~each.rlike(tree.variable_token))
-        return F.when(mixed, wildcards).otherwise(tokens)
+    n_tokens, n_fields = "bigint(size(tokens))", f"least(size(tokens), {tree.max_fields})"
+    bounds = [f"int({number} * {n_tokens} div {n_fields})" for number in range(tree.max_fields + 1)]
+    hashes = ", ".join(f"hash(slice(tokens, {start} + 1, {end} - {start}))" for start, end in pairwise(bounds))
+    leaf = f"xxhash64({n_tokens}, slice(tokens, 1, {tree.leading_tokens})) AS leaf"
+    return tokenized.selectExpr(*DOCUMENT, "line_no", leaf, f"slice(array({hashes}), 1, {n_fields}) AS fields")
 
-    def parsed(tokens: Column) -> Column:
-        n_tokens = F.size(tokens)
-        n_fields = F.least(n_tokens, F.lit(tree.max_fields))
 
-        def field(number: Column) -> Column:
-            start, end = ((bound.cast("bigint") * n_tokens / n_fields).cast("int") for bound in (number - 1, number))
-            return F.hash(F.slice(tokens, start + 1, end - start))
-
-        leaf = F.xxhash64(n_tokens, F.slice(tokens, 1, tree.leading_tokens))
-        return F.array(F.struct(leaf.alias("leaf"), F.transform(F.sequence(F.lit(1), n_fields), field).alias("fields")))
-
-    lines = docs.select(*document_key(), "text").select(*DOCUMENT, F.inline(_numbered_lines()))
-    return lines.select(*DOCUMENT, "line_no", F.inline(let(let(words_of(line), masked), parsed)))
-
-
-def _numbered_lines() -> Column:
-    numbered = F.transform(lines_of("text"), lambda line, index: F.struct(index.alias("line_no"), line.alias("line")))
-    return F.filter(numbered, lambda entry: has_words(entry["line"]))
+def _masked(line: Column, tree: TemplateTree) -> Column:
+    """The line with a wildcard for each variable token, unless that would leave no other."""
+    variable = re.escape(tree.variable_characters)
+    is_mixed = line.rlike(f"[{variable}]") & line.rlike(rf"(?<!\S)[^\s{variable}]++(?!\S)")
+    wildcards = F.regexp_replace(line, rf"(?<!\S)[^\s{variable}]*+[{variable}]\S*", WILDCARD)
+    return F.when(is_mixed, wildcards).otherwise(line) if variable else line
 
 
 def _lines_in_busy_leaves(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """Leave out the leaves that are too small to hold a recurring template, as most prose is."""
     busy = lines.groupBy("leaf").count().where(F.col("count") >= tree.min_documents).select("leaf")
-    return materialize(join_large(lines, materialize(busy), "leaf", "left_semi"))
+    return materialize(join_large(lines, busy, "leaf", "left_semi"))
 
 
 def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -131,7 +125,8 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     needed = F.ceil(F.col("n_fields") * tree.constant_percent / 100).cast("int")
     backbone = F.get("shared", needed - 1)["support"]
     constants = F.filter("shared", lambda field: 2 * field["support"] >= backbone)["field"]
-    return ranked.where(F.size("shared") >= needed).select(*DOCUMENT, "line_no", F.xxhash64(constants).alias("template"))
+    templated = ranked.where(F.size("shared") >= needed)
+    return templated.select(*DOCUMENT, "line_no", F.xxhash64(constants).alias("template"))
 
 
 def _recurring(templated: DataFrame, tree: TemplateTree) -> DataFrame:
