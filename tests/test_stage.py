@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import gzip
 import re
 from datetime import datetime
@@ -171,3 +172,21 @@ def test_a_format_sets_the_delimiter_and_the_header_lines(spark, tmp_path, heade
     assert rows_of(landed.bad_records().where("file_path = 'long'").select("line_no")) == [
         (number,) for number in (3, 5, 8) if number > header_lines
     ]
+
+
+def test_small_plain_files_are_read_as_bytes_and_give_what_the_text_reader_gives(spark, tmp_path):
+    # Made up for the test: odd line ends, byte order marks and bytes that are not UTF-8.
+    endings = [b"a", b"a\n", b"\n", b"\n\na\n\n", b"a\r\nb\r", b"\xe9\x85\n\xff\x00", "ß ü\n".encode()]
+    contents = [*endings, codecs.BOM_UTF8, *((codecs.BOM_UTF8 + ending) * 2 for ending in endings)]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:02}.csv").write_bytes(content)
+        (tmp_path / f"{number:02}.csv.gz").write_bytes(gzip.compress(content))
+    stage = Stage(spark, str(tmp_path))
+
+    def read(pattern):
+        lines = LandedFiles(stage.line_batches(pattern), COMMA_FORMAT).numbered_lines()
+        texts = stage.texts(pattern).selectExpr("left(file_path, 2)", "binary(text)")
+        return rows_of(lines.selectExpr("left(file_path, 2)", "line_no", "binary(line)")), rows_of(texts)
+
+    assert re.search(rf"FileScan binaryFile .*\({len(contents)} paths\)", executed_plan(stage.lines()))
+    assert read(r".*\.csv") == read(r".*\.gz")
