@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from quayside.declarations import TOO_LONG, Check, Table
 from quayside.operators.frames import stack
+from quayside.sizes import tasks_sized_for
+from quayside.workspace import materialize
 
 
 def column_violations(table: Table, rows: DataFrame) -> DataFrame:
@@ -34,7 +36,8 @@ def column_violations(table: Table, rows: DataFrame) -> DataFrame:
 def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
     """Repeated and null primary keys, and foreign keys that their parent table lacks.
 
-    Rows are counted per key value before any join, so a hot key is one row by then.
+    Rows are counted per key value before any join, so a hot key is one row by then. The number of tasks follows
+    the rows of the largest table, so that the keys that one task holds don't grow with it.
     """
     parents = {table.name: rows.select(F.col(table.key).alias("key_value")) for table, rows in tables.items()}
     reports = []
@@ -46,7 +49,9 @@ def key_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
                 used = _counted(table, rows, field.name).where("key_value IS NOT NULL")
                 orphans = used.join(parents[field.references], "key_value", "left_anti")
                 reports.append(orphans.withColumn("violation", F.lit("ORPHAN")))
-    return stack(reports).select("table_name", "column_name", "key_value", "violation", "row_count")
+    report = stack(reports).select("table_name", "column_name", "key_value", "violation", "row_count")
+    with tasks_sized_for(report.sparkSession, max(rows.count() for rows in tables.values())):
+        return materialize(report)
 
 
 def _counted(table: Table, rows: DataFrame, column: str) -> DataFrame:

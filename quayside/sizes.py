@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
 
-from quayside.session import byte_setting, shuffle_partitions, task_slots
+from pyspark.sql import DataFrame, SparkSession
+
+from quayside.session import byte_setting, changed_settings, shuffle_partitions, task_slots
 from quayside.workspace import materialize
 
+#: About how many narrow rows, such as keys or pairs of keys, one task should have to group or sort.
+ROWS_PER_TASK = 2_000_000
+
 _MAX_TASKS = 2**31 - 1
 
 
@@ -49,3 +54,20 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` in more tasks, for work that costs far more than reading them. Large data has enough and stays put."""
     tasks = useful_tasks(rows)
     return rows.repartition(tasks, key) if tasks > full_splits(rows) + 1 else rows
+
+
+def tasks_sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
+    """Give the scans and shuffles that run inside the block a task for every :data:`ROWS_PER_TASK` of ``n_rows``.
+
+    Spark sizes tasks by compressed bytes. A key packs into a few, but takes dozens in a hash table, so a task that
+    looks small may need gigabytes. Materialize the result inside the block: a lazy one runs without these settings.
+    """
+    tasks = min(n_rows // ROWS_PER_TASK + 1, _MAX_TASKS)
+    splits, merged_bytes = "spark.sql.files.minPartitionNum", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    settings = {
+        "spark.sql.shuffle.partitions": max(tasks, shuffle_partitions(spark)),
+        splits: max(tasks, int(spark.conf.get(splits, None) or spark.sparkContext.defaultParallelism)),
+        # Small tasks are still merged, but only as far as is safe for rows that pack into one byte.
+        merged_bytes: min(ROWS_PER_TASK, byte_setting(spark, merged_bytes)),
+    }
+    return changed_settings(spark, settings)
