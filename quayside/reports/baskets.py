@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup, many_to_many
 from quayside.reports.sales import Retail
-from quayside.sizes import measured
+from quayside.sizes import measured, tasks_sized_for
 from quayside.workspace import materialize
 
 
@@ -15,12 +15,20 @@ def companions(retail: Retail, top: int) -> DataFrame:
     """Each product's ``top`` companions by common orders, with the confidence and lift of buying one with it.
 
     Pairs are counted within each task before they are shuffled, and those of a huge order are spread over all tasks.
+    The number of tasks follows the lines, and then the pairs, so that what one task holds doesn't grow with them.
     """
-    bought = retail.items.where("quantity > 0").select("order_id", "product_id").distinct()
-    held = materialize(retail.with_order(retail.with_product(bought), retail.orders.select("order_id")))
-    n_orders = held.select("order_id").distinct().count()
-    reach = measured(held.groupBy("product_id").count())
-
+    spark = retail.items.sparkSession
+    with tasks_sized_for(spark, max(rows.count() for rows in (retail.items, retail.orders, retail.products))):
+        bought = retail.items.where("quantity > 0").select("order_id", "product_id").distinct()
+        held = materialize(retail.with_order(retail.with_product(bought), retail.orders.select("order_id")))
+        reach = measured(held.groupBy("product_id").count())
+        baskets = held.groupBy("order_id").agg(F.count("*").alias("size"))
+        n_orders, n_pairs = baskets.agg(F.count("*"), F.sum(F.col("size") * F.col("size"))).first()
+    with tasks_sized_for(spark, n_pairs or 0):
+        return materialize(_best_pairs(held, reach, n_orders, top))
+
+
+def _best_pairs(held: DataFrame, reach: DataFrame, n_orders: int, top: int) -> DataFrame:
     pairs = many_to_many(held, held.withColumnRenamed("product_id", "companion_id"), "order_id")
     by_pair = pairs.where("product_id != companion_id").groupBy("product_id", "companion_id")
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id"))

@@ -8,6 +8,8 @@ import pytest
 
 from quayside import sizes
 from quayside.operators.constraints import key_violations
+from quayside.reports.baskets import companions
+from quayside.reports.sales import Retail
 from quayside.schemas import CUSTOMERS, ORDERS
 from tests.support import executed_plan, rows_of, written_plans
 
@@ -38,3 +40,12 @@ def test_keys_are_checked_by_as_many_tasks_as_their_number_calls_for(spark):
         ("customers", "customer_id", 1, "DUPLICATE_KEY", 2),
         ("retail_orders", "customer_id", 0, "ORPHAN", 1),
     ]
+
+
+def test_companions_are_counted_by_as_many_tasks_as_the_pairs_call_for(spark):
+    items = spark.range(300).selectExpr("id DIV 100 AS order_id", "id % 100 AS product_id", "1 AS quantity")
+    products, orders = spark.range(100).toDF("product_id"), spark.range(3).toDF("order_id")
+    with written_plans() as plans:
+        best = companions(Retail(spark.range(0), products, orders, items), top=1)
+    assert fewest_tasks([*plans, executed_plan(best)], "product_id, companion_id") >= 30
+    assert rows_of(best) == [(product, int(product == 0), 1, 3, 1.0, 1.0) for product in range(100)]
