products_bought_together: count each pair of products once

Symptom: The report shuffled about ten times the bytes it read.
Evidence: On 0.04 GB of input, 186 of 417 MB written were pair counts: 18.3 million rows, each pair once in either direction.
Fix: Count only the direction with the lower id first, and add the other direction after the counts are complete.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1057 -> 818 s, shuffle 5.24 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.99 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 218 -> 115 MB; at 6 GB of input CPU 5319 -> 3967 s, shuffle 38.48 -> 24.86 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 15.64 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -30,9 +30,13 @@ def companions(retail: Retail, top: int) -> DataFrame:
 
 def _best_pairs(held: DataFrame, reach: DataFrame, n_orders: int, top: int) -> DataFrame:
     pairs = many_to_many(held, held.withColumnRenamed("product_id", "companion_id"), "order_id")
-    by_pair = pairs.where("product_id != companion_id").groupBy("product_id", "companion_id")
+    # A pair has the same count both ways, so only one way is shuffled and the other is added once it is counted.
+    by_pair = pairs.where("product_id < companion_id").groupBy("product_id", "companion_id")
+    both_ways = by_pair.agg(F.count("*").alias("orders_together")).selectExpr(
+        "stack(2, product_id, companion_id, companion_id, product_id) AS (product_id, companion_id)", "orders_together"
+    )
     rank = F.row_number().over(Window.partitionBy("product_id").orderBy(F.desc("orders_together"), "companion_id"))
-    ranked = by_pair.agg(F.count("*").alias("orders_together")).withColumn("companion_rank", rank)
+    ranked = both_ways.withColumn("companion_rank", rank)
     best = ranked.where(F.col("companion_rank") <= top).join(reach.toDF("product_id", "own_orders"), "product_id")
 
     of_companions = reach.toDF("companion_id", "companion_orders")
