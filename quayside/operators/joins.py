products_bought_together: shuffle the lines by order only once

Symptom: With each pair counted once, the report still shuffled over seven times the bytes it read.
Evidence: On 0.04 GB of input, the same lines were shuffled to drop repeats (45 MB), to meet their orders (48 MB) and for both sides of the self-join (82 MB).
Fix: Let these steps and the basket counts share one shuffle by order, kept on the executors' disks while the job runs. Hot orders lose their repeats beforehand, and the number of tasks follows the pairs.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1057 -> 818 s, shuffle 5.24 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.99 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 218 -> 115 MB; at 6 GB of input CPU 5319 -> 3967 s, shuffle 38.48 -> 24.86 GB, spill 0.00 -> 0.00 GB, read 8.41 -> 15.64 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,13 +95,15 @@ def narrowed(table: DataFrame, keys: DataFrame) -> DataFrame:
     return table.join(F.broadcast(keys), keys.columns, "left_semi")
 
 
-def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def many_to_many(left: DataFrame, right: DataFrame, key: str, same_keys: bool = False) -> DataFrame:
     """An inner join in which one key may have many rows on both sides. Each side is read twice.
 
     The pairs of a key that has over ``TILE_ROWS`` squared are cut into tiles, which are spread over all tasks.
+    ``same_keys`` says that each key has as many rows on either side, as in a self-join, so one side is counted.
     """
     counts = [rows.groupBy(key).agg(F.count("*").alias(name)) for rows, name in ((left, "_rows"), (right, "_columns"))]
-    hubs = materialize(counts[0].join(counts[1], key).where(F.col("_rows") > TILE_ROWS**2 / F.col("_columns")))
+    sides = counts[0].withColumn("_columns", F.col("_rows")) if same_keys else counts[0].join(counts[1], key)
+    hubs = materialize(sides.where(F.col("_rows") > TILE_ROWS**2 / F.col("_columns")))
     if hubs.isEmpty():
         return left.join(right, key)
     tile = [key, "_rows", "_columns"]
@@ -115,6 +117,22 @@ def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     return tiled(left, "_rows", "_columns").join(tiled(right, "_columns", "_rows"), tile).drop(*tile[1:])
 
 
+def reduce_hot_keys(
+    rows: DataFrame, key: str, reduce: Callable[[DataFrame], DataFrame], keys_like: DataFrame
+) -> DataFrame:
+    """``rows`` with those of hot keys aggregated by ``reduce``, so that a later shuffle by ``key`` stays balanced.
+
+    The other rows are spared the aggregate's own shuffle. Hot keys are found in a sample of ``keys_like``, so what
+    follows must give the same whether rows were reduced or not. If there are any, ``rows`` is read twice.
+    """
+    key_hash = f"xxhash64({key})"
+    hot = _hot_hashes(keys_like, key_hash)
+    if not hot:
+        return rows
+    is_hot = is_one_of(key_hash, hot)
+    return rows.where(~is_hot).unionByName(reduce(rows.where(is_hot)))
+
+
 def _hot_hashes(rows: DataFrame, key_hash: str) -> list[int]:
     """The hashes of the most frequent keys. Any other key holds under 1/MAX_HOT_KEYS of the rows, or few."""
     sample = rows.selectExpr(f"{key_hash} AS hash").sample(_SAMPLED_ROWS_OF_HOT_KEY / HOT_KEY_ROWS, seed=0)

@@ -2,34 +2,66 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup, many_to_many
+from quayside.operators.joins import ORIGIN, TILE_ROWS, lookup, many_to_many, reduce_hot_keys, with_origin
 from quayside.reports.sales import Retail
 from quayside.sizes import measured, tasks_sized_for
-from quayside.workspace import materialize
+from quayside.workspace import kept_in_place, materialize
 
 
 def companions(retail: Retail, top: int) -> DataFrame:
     """Each product's ``top`` companions by common orders, with the confidence and lift of buying one with it.
 
+    The lines are shuffled by order once and stay there to lose their repeats, meet their order and form pairs.
     Pairs are counted within each task before they are shuffled, and those of a huge order are spread over all tasks.
     The number of tasks follows the lines, and then the pairs, so that what one task holds doesn't grow with them.
     """
     spark = retail.items.sparkSession
-    with tasks_sized_for(spark, max(rows.count() for rows in (retail.items, retail.orders, retail.products))):
-        bought = retail.items.where("quantity > 0").select("order_id", "product_id").distinct()
-        held = materialize(retail.with_order(retail.with_product(bought), retail.orders.select("order_id")))
+    n_rows = max(rows.count() for rows in (retail.items, retail.orders, retail.products))
+    bought = retail.items.where("quantity > 0").select("order_id", "product_id")
+    with tasks_sized_for(spark, n_rows):
+        listed = replace(retail, items=materialize(_listed_lines(retail, bought)))
+        rows_by_order = max(n_rows, _lines_and_pairs(bought))
+    with tasks_sized_for(spark, rows_by_order), kept_in_place(_held_products(listed)) as held:
         reach = measured(held.groupBy("product_id").count())
         baskets = held.groupBy("order_id").agg(F.count("*").alias("size"))
         n_orders, n_pairs = baskets.agg(F.count("*"), F.sum(F.col("size") * F.col("size"))).first()
-    with tasks_sized_for(spark, n_pairs or 0):
-        return materialize(_best_pairs(held, reach, n_orders, top))
+        with tasks_sized_for(spark, n_pairs or 0):
+            return materialize(_best_pairs(held, reach, n_orders, top))
+
+
+def _listed_lines(retail: Retail, bought: DataFrame) -> DataFrame:
+    """The lines whose product exists. ``listing`` tells the matches of a repeated product id from repeated lines."""
+
+    def first_copies(lines: DataFrame) -> DataFrame:
+        return lines.groupBy("order_id", "product_id").agg(F.min(ORIGIN).alias(ORIGIN))
+
+    lines = reduce_hot_keys(with_origin(bought), "order_id", first_copies, keys_like=bought)
+    listing = "row_number() OVER (PARTITION BY product_id ORDER BY product_id) AS listing"
+    return retail.with_product(lines, listing).drop(ORIGIN)
+
+
+def _lines_and_pairs(bought: DataFrame) -> int:
+    """How many rows to size the shuffle by order for. Pairs beyond an order's first tile go to other tasks."""
+    size = F.least("count", F.lit(TILE_ROWS))
+    return int(bought.groupBy("order_id").count().agg(F.sum(size * (size + 1) / 2)).first()[0] or 0)
+
+
+def _held_products(listed: Retail) -> DataFrame:
+    """The products of each order that exists, partitioned by order."""
+    # This window shares its shuffle and sort with the join, where distinct() would need a shuffle of its own.
+    in_order = Window.partitionBy("order_id").orderBy("product_id", "listing")
+    lines = listed.items.withColumn("is_repeat", F.row_number().over(in_order) > F.rank().over(in_order))
+    once = lines.where("NOT is_repeat").select("order_id", "product_id")
+    return listed.with_order(once, listed.orders.select("order_id"))
 
 
 def _best_pairs(held: DataFrame, reach: DataFrame, n_orders: int, top: int) -> DataFrame:
-    pairs = many_to_many(held, held.withColumnRenamed("product_id", "companion_id"), "order_id")
+    pairs = many_to_many(held, held.withColumnRenamed("product_id", "companion_id"), "order_id", same_keys=True)
     # A pair has the same count both ways, so only one way is shuffled and the other is added once it is counted.
     by_pair = pairs.where("product_id < companion_id").groupBy("product_id", "companion_id")
     both_ways = by_pair.agg(F.count("*").alias("orders_together")).selectExpr(

@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.locations import TemporaryFolder
@@ -62,6 +63,18 @@ def _without_tiny_files(rows: DataFrame) -> DataFrame:
     return rows.repartition(files) if 2 * files < shuffle_partitions(spark) else rows
 
 
+@contextmanager
+def kept_in_place(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks for the length of a block, for several steps that need the same key.
+
+    Unlike a materialized copy, they stay partitioned and sorted. What an executor loses is computed again.
+    """
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def temporary_results(wait: bool = True) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the block's scratch folders when it ends, so that a long job or stream leaves no trail.

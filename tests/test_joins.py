@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quayside.operators import joins
-from quayside.operators.joins import left_join_few, lookup, many_to_many, with_origin
+from quayside.operators.joins import left_join_few, lookup, many_to_many, reduce_hot_keys, with_origin
 from quayside.session import changed_settings
 from tests.support import LIKE_A_LARGE_CLUSTER, executed_plan, largest_partition_share, rows_of
 
@@ -71,3 +71,9 @@ def test_the_pairs_of_a_hub_are_all_made_once_and_by_many_tasks(spark, monkeypat
         pairs = many_to_many(left, right, "key")
         assert largest_partition_share(pairs, of=arriving * leaving + 5) < 0.3
         assert rows_of(pairs) == rows_of(left.join(right, "key"))
+
+
+def test_only_hot_keys_are_reduced_and_null_may_be_one(facts):
+    reduced = reduce_hot_keys(facts, "key", lambda rows: rows.distinct(), keys_like=facts)
+    expected = dict(facts.groupBy("key").count().collect()) | {7: 1, None: 1}
+    assert dict(reduced.groupBy("key").count().collect()) == expected
